@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import HOUR, MINUTE, quotient
+from lullwatch.functions.clock import HOUR, MINUTE, floor_to, quotient
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,22 @@ def running(rows: DataFrame, keys: Sequence[str], at: str, **folds: Fold) -> Dat
     return blocks.repartition(*block_keys).join(carried, block_keys).withColumns(merged).drop("_block")
 
 
+def pauses(arrivals: DataFrame, keys: Sequence[str], shortest_us: Column | int) -> DataFrame:
+    """Each key's pauses of at least ``shortest_us`` between values of ``arrival_us``, ties allowed.
+
+    Returns the keys, ``last_us`` and ``next_us``, which is null for the pause after a key's last
+    arrival. No such pause fits inside a cell of that length, so only the ends of cells are shuffled.
+    """
+    cells = arrivals.groupBy(*keys, floor_to(F.col("arrival_us"), shortest_us).alias("_cell")).agg(
+        F.min("arrival_us").alias("first_us"), F.max("arrival_us").alias("last_us")
+    )
+    return (
+        running(cells, keys, "last_us", next_us=min_after("first_us"))
+        .where(F.col("next_us").isNull() | (F.col("next_us") - F.col("last_us") >= shortest_us))
+        .select(*keys, "last_us", "next_us")
+    )
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """Merge each key's overlapping ``[start_us, end_us)`` spans, adding up the columns ``sums``.
 

@@ -55,7 +55,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def cut_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def cut_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``cut_lineage``, and evaluate the aggregates ``measures`` in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
