@@ -9,9 +9,9 @@ from lullwatch.archive.store import Archive, stored_size
 from lullwatch.functions.clock import DAY, HOUR, floor_to
 from lullwatch.operators.joins import lookup
 from lullwatch.operators.messages import decode_payloads, drop_heartbeats
-from lullwatch.operators.shards import choose_shard_counts, scatter_shards, shard_by_key
+from lullwatch.operators.shards import fill_shard_counts, scatter_shards, shard_by_key, shards_needed
 from lullwatch.operators.windows import NAMING, SINK, WINDOW
-from lullwatch.session import cut_and_measure, cut_lineage
+from lullwatch.session import cached, cut_and_measure, cut_lineage
 
 FILE_BYTES = 128 << 20
 
@@ -21,7 +21,8 @@ def write_lines(valid: DataFrame, sinks: DataFrame, archive: Archive, batch_name
 
     A sink that leaves the number of shards open gets files of about ``FILE_BYTES``.
     """
-    archive.write(scatter_shards(choose_shard_counts(valid, stored_size(), FILE_BYTES)), sinks, batch_name)
+    with cached(shards_needed(valid, stored_size(), FILE_BYTES)) as needed:
+        archive.write(scatter_shards(fill_shard_counts(valid, needed)), sinks, batch_name)
 
 
 def write_payloads(messages: DataFrame, archive: Archive, prefix: str = "out", num_shards: int = 3) -> None:
@@ -86,7 +87,8 @@ def compact_by_day(source: Archive, target: Archive, file_bytes: int = FILE_BYTE
             "num_shards": F.lit(None).cast("int"),
         }
     )
-    lines = source.read(choose_shard_counts(daily.drop("source_window"), F.col("byte_count"), file_bytes))
+    needed = shards_needed(daily, F.col("byte_count"), file_bytes)
+    lines = source.read(fill_shard_counts(daily.drop("source_window"), needed))
     sinks = daily.select(*NAMING).dropDuplicates(SINK)
     target.write(shard_by_key(lines, F.xxhash64("position.file", "position.split")), sinks)
     return daily.groupBy(*WINDOW).agg(F.count_distinct("source_window").alias("source_windows"))

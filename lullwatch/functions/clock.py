@@ -10,6 +10,8 @@ SECOND = 1_000 * MILLISECOND
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+# Beyond every real instant, with room left for arithmetic.
+END_OF_TIME = 2**62
 
 
 def duration_us(seconds: int, name: str) -> int:

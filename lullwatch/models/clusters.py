@@ -12,7 +12,7 @@ from lullwatch.functions.payloads import is_heartbeat
 from lullwatch.operators.panes import tally_arrivals
 from lullwatch.operators.subscriptions import SUBSCRIPTION
 from lullwatch.operators.timeline import max_before, running
-from lullwatch.session import cut_and_measure, cut_lineage
+from lullwatch.session import cached, cut_and_measure
 
 FEATURES = ("log_volume", "heartbeat_share", "burst_share")
 # k-means is started again from another seed while it leaves more than this share of the variance.
@@ -56,16 +56,17 @@ def cluster(shapes: DataFrame, clusters: int = 4) -> DataFrame:
         return shapes.withColumn("cluster_id", F.lit(0))
 
     # A seed picks the same starting points only if the rows are laid out in the same way.
-    points = cut_lineage(
+    points = (
         shapes.repartition(1 + found["rows"] // ROWS_PER_PARTITION, "subscription_id")
         .sortWithinPartitions("subscription_id")
         .withColumn("features", array_to_vector(F.array(*scaled)))
     )
     fits = []
-    for seed in range(MAX_STARTS):
-        fits.append(KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points))
-        if fits[-1].summary.trainingCost <= GOOD_FIT * found["rows"] * len(scaled):
-            break
+    with cached(points):
+        for seed in range(MAX_STARTS):
+            fits.append(KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster_id").fit(points))
+            if fits[-1].summary.trainingCost <= GOOD_FIT * found["rows"] * len(scaled):
+                break
     return min(fits, key=lambda fit: round(fit.summary.trainingCost, 6)).transform(points).drop("features")
 
 

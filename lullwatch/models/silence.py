@@ -10,6 +10,7 @@ Three innocent explanations are ruled out in turn:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 from statistics import NormalDist, median
@@ -17,7 +18,7 @@ from statistics import NormalDist, median
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import DAY, MINUTE, SECOND, floor_to, quotient
+from lullwatch.functions.clock import DAY, END_OF_TIME, MINUTE, SECOND, floor_to, quotient
 from lullwatch.functions.payloads import is_heartbeat
 from lullwatch.operators.joins import lookup
 from lullwatch.operators.panes import tally_arrivals
@@ -34,10 +35,12 @@ PRIOR_SPELLS = 5
 # Keeps a producer that ticks like a clock from being flagged for missing a single tick.
 MIN_SPREAD = 0.35
 UPPER_QUANTILE = 0.9
+# Among many spells some are long by chance. At most this many of those are flagged per subscription.
+FALSE_ALARMS = 0.05
 
 
 def abnormal_silences(messages: DataFrame, job_runs: DataFrame, min_score: float = 3.0) -> DataFrame:
-    """The quiet spells whose ``score`` is at least ``min_score``.
+    """The quiet spells whose ``score`` is at least ``min_score`` and beyond what chance explains.
 
     The score counts standard deviations of log duration above the subscription's median spell,
     ``usual_seconds``. Both come from quantiles, so the outages themselves hardly move them.
@@ -49,8 +52,11 @@ def abnormal_silences(messages: DataFrame, job_runs: DataFrame, min_score: float
     pace = _daily_pace(arrivals)
     felt_seconds = (_paced(F.col("end_us"), pace) - _paced(F.col("start_us"), pace)) / SECOND
     spells = cut_lineage(_quiet_spells(arrivals, run_spans(job_runs)).withColumn("length", F.log1p(felt_seconds)))
+    score = (F.col("length") - F.col("centre")) / F.col("spread")
+    normal_tail = F.try_divide(F.exp(-(score**2) / 2), score * math.sqrt(math.tau))
     return (
         lookup(spells, _rhythms(spells), SUBSCRIPTION)
+        .where((score >= min_score) & (F.col("spells") * normal_tail <= FALSE_ALARMS))
         .select(
             "subscription_id",
             "start_us",
@@ -58,18 +64,17 @@ def abnormal_silences(messages: DataFrame, job_runs: DataFrame, min_score: float
             "resumed",
             ((F.col("end_us") - F.col("start_us")) / SECOND).alias("silent_seconds"),
             F.expm1("centre").alias("usual_seconds"),
-            ((F.col("length") - F.col("centre")) / F.col("spread")).alias("score"),
+            score.alias("score"),
         )
-        .where(F.col("score") >= min_score)
     )
 
 
 def _quiet_spells(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
     """The stretches without a real message during which at least one monitor ran."""
     edges = (
-        runs.where("end_us IS NULL OR start_us < end_us")
+        runs.fillna({"end_us": END_OF_TIME})
+        .where("start_us < end_us")
         .selectExpr("subscription_id", "stack(2, start_us, 1, end_us, -1) AS (arrival_us, change)")
-        .dropna()
     )
     events = (
         arrivals.unionByName(edges, allowMissingColumns=True)
@@ -123,7 +128,10 @@ def _slot(micros: Column) -> Column:
 
 
 def _rhythms(spells: DataFrame) -> DataFrame:
-    """Each subscription's ``centre`` and ``spread`` of spell length, leaning on the others' if it has few."""
+    """Each subscription's ``centre`` and ``spread`` of spell length.
+
+    With few spells of its own it gets the benefit of the doubt: both lean up, never down, to the typical.
+    """
     quantiles = F.percentile_approx("length", [0.5, UPPER_QUANTILE])
     own, typical = cut_and_measure(
         spells.groupBy("subscription_id").agg(
@@ -136,11 +144,12 @@ def _rhythms(spells: DataFrame) -> DataFrame:
     )
 
     def blended(name: str) -> Column:
-        prior = round(typical[name] or 0.0, 6)
+        prior = F.greatest(name, F.lit(round(typical[name] or 0.0, 6)))
         return (F.col(name) * F.col("spells") + prior * PRIOR_SPELLS) / (F.col("spells") + PRIOR_SPELLS)
 
     return own.select(
         "subscription_id",
+        "spells",
         blended("centre").alias("centre"),
         F.greatest(blended("spread"), F.lit(MIN_SPREAD)).alias("spread"),
     )

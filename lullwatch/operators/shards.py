@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from lullwatch.operators.joins import explode_range, lookup
 from lullwatch.operators.windows import WINDOW
-from lullwatch.session import cut_lineage
 
 
-def choose_shard_counts(lines: DataFrame, weight: Column, per_shard: int) -> DataFrame:
-    """Where ``num_shards`` is null, give the window one shard for every ``per_shard`` of its total ``weight``."""
-    needed = F.ceil(F.sum(weight) / per_shard).cast("int").alias("_needed")
-    counts = cut_lineage(lines.where(F.isnull("num_shards")).groupBy(*WINDOW).agg(needed))
-    chosen = F.coalesce("num_shards", "_needed")
-    return lookup(lines, counts, WINDOW, "left").withColumn("num_shards", chosen).drop("_needed")
+def shards_needed(lines: DataFrame, weight: Column, per_shard: int) -> DataFrame:
+    """For each window whose ``num_shards`` is null, one shard for every ``per_shard`` of its total ``weight``."""
+    if per_shard < 1:
+        raise ValueError(f"the size of a shard must be at least 1, got {per_shard}")
+    needed = F.ceil(F.sum(weight) / per_shard).cast("int").alias("shards_needed")
+    return lines.where(F.isnull("num_shards")).groupBy(*WINDOW).agg(needed)
+
+
+def fill_shard_counts(lines: DataFrame, needed: DataFrame) -> DataFrame:
+    """Fill in the null ``num_shards`` of ``lines`` from the result of ``shards_needed``."""
+    filled = F.coalesce("num_shards", "shards_needed")
+    return lookup(lines, needed, WINDOW, "left").withColumn("num_shards", filled).drop("shards_needed")
 
 
 def shard_by_key(lines: DataFrame, key: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """The graph in which each monitor links the topic it reads to the topic it forwards to.
 
 Both searches double the distance they cover with every step, so a chain of a thousand monitors
-takes about ten steps. Each step is checkpointed, so a lost executor repeats one step at most.
+takes about ten steps. Each step is written out, so a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lullwatch.operators.joins import lookup
 from lullwatch.session import cut_and_measure, cut_lineage
 
+SCOUT_STEPS = 12
+
 
 def forwarding_links(subscriptions: DataFrame) -> DataFrame:
     """One link from ``source`` to ``target`` for each subscription that has both topics."""
@@ -69,7 +71,7 @@ def _links_within_colours(links: DataFrame) -> DataFrame:
         .agg(
             F.min(F.when(F.col("forward"), F.col("label"))).alias("ahead"),
             F.min(F.when(~F.col("forward"), F.col("label"))).alias("behind"),
-            F.bool_or(F.isnull("jump") & ~F.col("forked")).alias("dead_end"),
+            F.bool_or(F.isnull("junction")).alias("dead_end"),
         )
         .where(~F.col("dead_end"))
         .drop("dead_end")
@@ -84,36 +86,43 @@ def _links_within_colours(links: DataFrame) -> DataFrame:
 def _lowest_labels(links: DataFrame) -> DataFrame:
     """For each topic and direction, the lowest label that can be reached from it.
 
-    A topic takes labels from its neighbours and from ``jump``, a topic along one of its paths that
-    is twice as far away after each step. ``jump`` turns null when that path ends, and ``forked``
-    says whether the path had a choice anywhere. Labels are ids scrambled by a hash that is one to
-    one on bigints, so the order in which topics were numbered cannot slow the search down.
+    Labels are ids scrambled by a hash that is one to one on bigints, so the order in which topics
+    were numbered cannot slow the search down. A topic takes labels from its neighbours and from two
+    shortcuts, which reach twice as far after each step:
+
+    * ``junction`` runs along a plain chain up to its first fork, and turns null at a dead end.
+    * ``scout`` passes forks too, and so misses what they learn later. It sets out again regularly.
     """
-    node = ["forward", "topic"]
-    steps = links.selectExpr("stack(2, true, source, target, false, target, source) AS (forward, topic, other)")
-    ends = steps.selectExpr("forward", "other AS topic", "NULL AS other")
+    node, label, via = ["forward", "topic"], F.col("label"), F.col("via")
+    neighbours = links.selectExpr(
+        "stack(2, true, source, target, false, target, source) AS (forward, topic, other)", "'link' AS via"
+    )
     state = cut_lineage(
-        steps.unionByName(ends)
+        neighbours.unionByName(neighbours.selectExpr("forward", "other AS topic"), allowMissingColumns=True)
         .groupBy(*node)
         .agg(
             F.least(F.xxhash64("topic"), F.min(F.xxhash64(F.coalesce("other", "topic")))).alias("label"),
-            F.min("other").alias("jump"),
-            (~F.min("other").eqNullSafe(F.max("other"))).alias("forked"),
+            F.when(F.min("other") != F.max("other"), F.col("topic")).otherwise(F.min("other")).alias("junction"),
+            F.min("other").alias("scout"),
         )
     )
+    step = 0
     while True:
-        jumps = state.selectExpr(*node, "jump AS other", "label AS own_label", "forked AS own_forked")
-        is_jump = F.col("own_label").isNotNull()
+        step += 1
+        shortcuts = state.selectExpr(
+            *node, "stack(3, topic, 'self', junction, 'junction', scout, 'scout') AS (other, via)"
+        )
+        best_neighbour = F.min_by("other", F.when(via == "link", label))
+        further = F.min(F.when(via == "scout", F.col("scout")))
         advanced = (
-            jumps.unionByName(steps, allowMissingColumns=True)
-            .withColumn("other", F.coalesce("other", "topic"))
+            neighbours.unionByName(shortcuts)
             .join(state.withColumnRenamed("topic", "other"), ["forward", "other"])
             .groupBy(*node)
             .agg(
-                F.min(F.least("own_label", "label")).alias("label"),
-                F.min(F.when(is_jump, F.col("jump"))).alias("jump"),
-                F.bool_or(is_jump & (F.col("own_forked") | F.col("forked"))).alias("forked"),
-                (F.min("label") < F.min("own_label")).alias("lowered"),
+                F.min(label).alias("label"),
+                F.min(F.when(via == "junction", F.col("junction"))).alias("junction"),
+                (further if step % SCOUT_STEPS else best_neighbour).alias("scout"),
+                (F.min(label) < F.min(F.when(via == "self", label))).alias("lowered"),
             )
         )
         state, found = cut_and_measure(advanced, lowered=F.count_if("lowered"))

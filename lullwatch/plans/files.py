@@ -11,7 +11,7 @@ from lullwatch.functions.clock import DAY, floor_to, utc_date
 from lullwatch.functions.payloads import payload_size
 from lullwatch.operators import shards, windows
 from lullwatch.operators.windows import WINDOW
-from lullwatch.session import output_folder
+from lullwatch.session import cut_lineage, output_folder
 from lullwatch.sources.results import AppendTable, save_snapshot
 from lullwatch.sources.tables import read_table, read_tables
 from lullwatch.sources.topics import Topic
@@ -29,7 +29,7 @@ def label_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_windows(spark: SparkSession, data_dir: str, rows_per_shard: int = 500) -> DataFrame:
     """Split each window's lines evenly into shards, as many as its size needs if the sink names no number."""
     valid, _ = _valid_lines_and_sinks(spark, data_dir)
-    counted = shards.choose_shard_counts(valid, F.lit(1), rows_per_shard)
+    counted = shards.fill_shard_counts(valid, cut_lineage(shards.shards_needed(valid, F.lit(1), rows_per_shard)))
     return shards.deal_shards(counted.select("line_id", *WINDOW, "num_shards"))
 
 

@@ -1,4 +1,4 @@
-"""The results of the jobs in ``files`` that leave no choice of shard, stated in DuckDB SQL."""
+"""The results of the jobs in ``files``, stated in DuckDB SQL."""
 
 from lullwatch.plans.common_sql import LOG, VALID_LINES, period_start
 
@@ -56,3 +56,20 @@ SELECT sink_id, window_start_us, window_end_us, count(*) FILTER (NOT late) AS on
        count(*) FILTER (late) AS late_rows,
        count(DISTINCT make_timestamp(arrival_us)::DATE) FILTER (late) AS revisions, sum(size)::BIGINT AS byte_count
 FROM once GROUP BY ALL"""
+
+# The statements below leave out the one column that depends on which shard a line is given.
+
+SHARD_COUNTS = f"""WITH {VALID_LINES}
+SELECT line_id, sink_id, window_start_us, window_end_us,
+       if(num_shards > 0, num_shards, ceil(count(*) OVER in_window / 500)::INTEGER) AS num_shards
+FROM valid WINDOW in_window AS (PARTITION BY sink_id, window_start_us, window_end_us)"""
+
+WRITTEN_LINES = f"""WITH {VALID_LINES}
+SELECT sink_id, window_start_us, window_end_us, label, unnest(lines) AS line FROM valid"""
+
+COMPLETE_WINDOW_SIZES = f"""WITH {VALID_LINES}
+SELECT sink_id, window_start_us, window_end_us, sum(len(lines))::BIGINT AS line_count, sum(size)::BIGINT AS byte_count
+FROM valid
+WHERE arrival_us < window_end_us + 600000000
+  AND window_end_us + 600000000 <= (SELECT epoch_us(max(arrival_ts)) FROM window_lines)
+GROUP BY ALL"""

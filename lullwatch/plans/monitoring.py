@@ -15,28 +15,20 @@ from lullwatch.session import output_folder
 from lullwatch.sources.results import AppendTable
 from lullwatch.sources.tables import read_table
 from lullwatch.sources.topics import Topic
-from lullwatch.streaming import monitor
 from lullwatch.streaming.branches import run
+from lullwatch.streaming.monitor import OUTBOX_COLUMNS, TOPIC_NAMES, Monitor, monitor_all
 from lullwatch.streaming.panes import LIVE_PANES, PaneHandler, recorded_panes
 from lullwatch.streaming.recorded import replay
 
-# The names of a monitor's three topics, by role.
-TOPIC_NAMES = {"forwarded": "bq_topic", "heartbeats": "foo", "signals": "export"}
 LIVE_POLL_SECONDS = 0.1
 
 
-def open_monitor(spark: SparkSession, topics_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> monitor.Monitor:
-    """A monitor whose topics are the folders ``TOPIC_NAMES`` in ``topics_dir``."""
-    topics = {role: Topic(spark, f"{topics_dir}/{name}") for role, name in TOPIC_NAMES.items()}
-    return monitor.Monitor(**topics, delay_seconds=delay_seconds)
-
-
 def monitor_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, delay_seconds: int = DEFAULT_DELAY_SECONDS
 ) -> DataFrame:
     """Run the whole monitor on the recorded clock, and list every message that it published."""
     out = output_folder(spark, out_dir)
-    job = open_monitor(spark, f"{out}/topics", delay_seconds)
+    job = Monitor.in_folder(spark, f"{out}/topics", delay_seconds)
     replay(read_table(spark, data_dir, "messages").drop("attributes"), job.recorded, out)
     published = [getattr(job, role).read().withColumn("topic", F.lit(name)) for role, name in TOPIC_NAMES.items()]
     return steps.decode_payloads(reduce(DataFrame.unionByName, published)).select(
@@ -52,7 +44,8 @@ def monitor_live(
     Returns the panes that fired. It takes at least three delays of real time.
     """
     out = output_folder(spark, out_dir)
-    job, pane_log = open_monitor(spark, f"{out}/topics", delay_seconds), AppendTable(spark, f"{out}/panes", LIVE_PANES)
+    job = Monitor.in_folder(spark, f"{out}/topics", delay_seconds)
+    pane_log = AppendTable(spark, f"{out}/panes", LIVE_PANES)
     messages = read_table(spark, data_dir, "messages")
     if total := messages.count():
         job.heartbeats.publish(messages, "log", "initial")
@@ -71,9 +64,9 @@ def monitor_subscriptions(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Monitor all subscriptions at once, and count what each published to which topic or had rejected."""
     out, messages = output_folder(spark, out_dir), read_table(spark, data_dir, "messages")
     subscriptions = read_table(spark, data_dir, "subscriptions")
-    outbox = Topic(spark, f"{out}/outbox", monitor.OUTBOX_COLUMNS)
+    outbox = Topic(spark, f"{out}/outbox", OUTBOX_COLUMNS)
     rejects = AppendTable(spark, f"{out}/rejects", f"{messages.schema.toDDL()}, problem string")
-    replay(messages, lambda stream: monitor.monitor_subscriptions(stream, subscriptions, outbox, rejects), out)
+    replay(messages, lambda stream: monitor_all(stream, subscriptions, outbox, rejects), out)
     return (
         outbox.read()
         .unionByName(rejects.read().withColumn("branch", F.lit("rejected")), allowMissingColumns=True)

@@ -1,6 +1,6 @@
-"""The results of the exact jobs in ``traffic``, stated in DuckDB SQL."""
+"""The results of the jobs in ``traffic``, stated in DuckDB SQL."""
 
-from lullwatch.plans.common_sql import LOG
+from lullwatch.plans.common_sql import LOG, period_start
 
 TOPIC_PUBLISH_VOLUME = f"""WITH {LOG},
 once AS (
@@ -41,3 +41,26 @@ reach(source, target) AS (
 mutual AS (SELECT source, target FROM reach INTERSECT SELECT target, source FROM reach),
 loops AS (SELECT source, min(target) AS loop_id, count(*) AS loop_topics FROM mutual GROUP BY ALL)
 SELECT subscription_id, loop_id, loop_topics FROM links JOIN mutual USING (source, target) JOIN loops USING (source)"""
+
+# The statements below give the exact values that the sketches estimate.
+
+DISTINCT_TRAFFIC = f"""WITH {LOG},
+periods AS (
+    SELECT *, unnest(['hour', 'day', 'all']) AS grain,
+           unnest([{period_start("arrival_us", 3600)}, {period_start("arrival_us", 86400)}, 0]) AS period_start_us
+    FROM log
+)
+SELECT grain, period_start_us, count(*) AS row_count, count(DISTINCT message_id) AS distinct_messages,
+       count(DISTINCT payload) AS distinct_payloads, count(DISTINCT subscription_id) AS distinct_subscriptions
+FROM periods GROUP BY ALL"""
+
+HOURLY_LAGS = f"""WITH {LOG}
+SELECT {period_start("arrival_us", 3600)} AS hour_start_us, list_sort(list(arrival_us - publish_us)) AS lags
+FROM log GROUP BY hour_start_us"""
+
+SUBSCRIPTION_GAPS = f"""WITH {LOG},
+steps AS (
+    SELECT subscription_id, arrival_us - lag(arrival_us) OVER (PARTITION BY subscription_id ORDER BY arrival_us) AS gap
+    FROM real_log
+)
+SELECT subscription_id, list(gap ORDER BY gap) AS gaps FROM steps WHERE gap > 0 GROUP BY ALL"""

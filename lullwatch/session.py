@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lullwatch.sources.folders import Folder
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -48,11 +50,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into a table in the shared folder, which is removed when the application ends.
+
+    Like a checkpoint, the table outlives any executor. Unlike one, it can be read column by column
+    and tells the optimizer its true size, whereas estimates square with each step of a loop.
+    """
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    path = Folder(spark, shared_folder(spark)).temporary_child(rows.write.parquet)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def cut_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
@@ -62,6 +67,15 @@ def cut_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
     return cut_lineage(observed), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the cache while several actions use them. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Spark's estimate of how many bytes ``rows`` is computed from. It starts no job."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()

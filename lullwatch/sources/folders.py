@@ -80,6 +80,15 @@ class Folder:
             self._committed_here.add(name)
         return won
 
+    def temporary_child(self, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a new child that is removed when the application ends, and return its path."""
+        path = self.child(f"temporary-{uuid.uuid4().hex}")
+        try:
+            write(path)
+        finally:
+            self._files.deleteOnExit(self._to_path(path))
+        return path
+
     def adopt(self, source: str, name: str) -> None:
         """Rename the finished folder ``source`` to the child ``name``."""
         if not self._files.rename(self._to_path(source), self._to_path(self.child(name))):

@@ -6,6 +6,8 @@ stamps what it receives produces it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from lullwatch.operators.joins import lookup
 from lullwatch.operators.messages import real_messages
 from lullwatch.operators.subscriptions import SUBSCRIPTION
 from lullwatch.operators.timeline import merge_spans, pauses
+from lullwatch.session import cached
 from lullwatch.sources.results import AppendTable, VersionedTable
-from lullwatch.streaming.branches import Branch, MicroBatch, shared
+from lullwatch.streaming.branches import Branch, MicroBatch
 from lullwatch.streaming.recorded import ClockStep
 
 WINDOW_COUNTS = (
@@ -29,6 +32,8 @@ ALERTS = "subscription_id long, alert_us long, resumed_us long"
 ALERT_KEY = ["subscription_id", "alert_us"]
 SIGHTINGS = "subscription_id long, real_count long, heartbeat_count long, last_arrival_us long, last_real_us long"
 
+_SINCE_YEAR_ONE_US = 719_162 * DAY
+
 
 def count_windows(
     messages: DataFrame, counts: AppendTable, late: AppendTable, window_seconds: int = 60, grace_seconds: int = 120
@@ -39,7 +44,7 @@ def count_windows(
 
     Windows are cut on one time column and closed by another, which ``F.window`` cannot do. So each
     row holds a session open from its arrival until its deadline. The rows of a window merge into one
-    session, and the watermark on ``arrival_ts`` closes it. Spark skips rows with no time left.
+    session, and the watermark on arrival time closes it. Spark skips rows with no time left.
     """
     width = duration_us(window_seconds, "window_seconds")
     window_start = floor_to(F.unix_micros("publish_ts"), width)
@@ -48,10 +53,9 @@ def count_windows(
         hours=(quotient(time_left, DAY) * 24).cast("int"), secs=(time_left % DAY).cast("decimal(12)") / SECOND
     )
     closed = (
-        _traffic(messages, "publish_ts")
-        .withWatermark("arrival_ts", "0 seconds")
+        _with_watermark(_traffic(messages, "publish_ts"), _SINCE_YEAR_ONE_US, 0)
         .withColumns({"window_start_us": window_start, "until_deadline": until_deadline})
-        .groupBy("subscription_id", "window_start_us", F.session_window("arrival_ts", F.col("until_deadline")))
+        .groupBy("subscription_id", "window_start_us", F.session_window("clock_ts", F.col("until_deadline")))
         .agg(
             F.count("*").alias("message_count"),
             F.count_if("heartbeat").alias("heartbeat_count"),
@@ -74,12 +78,14 @@ def track_rates(
 ) -> list[Branch]:
     """Upsert ``RATES``: the real messages bound for each target topic, over sliding windows of arrival."""
     targets = subscriptions.select("subscription_id", "forward_topic_id").dropna()
+    routed = lookup(real_messages(messages).select("subscription_id", "arrival_ts"), targets, SUBSCRIPTION)
+    slide = duration_us(slide_seconds, "slide_seconds")
+    shift = math.ceil(_SINCE_YEAR_ONE_US / slide) * slide
     changed = (
-        lookup(real_messages(messages).select("subscription_id", "arrival_ts"), targets, SUBSCRIPTION)
-        .withWatermark("arrival_ts", f"{window_seconds} seconds")
-        .groupBy("forward_topic_id", F.window("arrival_ts", f"{window_seconds} seconds", f"{slide_seconds} seconds"))
+        _with_watermark(routed, shift, window_seconds)
+        .groupBy("forward_topic_id", F.window("clock_ts", f"{window_seconds} seconds", f"{slide_seconds} seconds"))
         .agg(F.count("*").alias("message_count"), (F.count("*") / window_seconds).alias("per_second"))
-        .withColumn("window_start_us", F.unix_micros("window.start"))
+        .withColumn("window_start_us", F.unix_micros("window.start") - shift)
     )
     # Old windows can wait for the next batch with data to be dropped, as dropping them emits nothing.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -108,7 +114,7 @@ def cut_sessions(messages: DataFrame, sessions: AppendTable, gap_seconds: int =
             .drop("cell")
         )
         ended = F.col("end_us") <= step.now_us
-        with shared(merge_spans(step.with_carried(cells), SUBSCRIPTION, ["message_count", "payload_bytes"])) as merged:
+        with cached(merge_spans(step.with_carried(cells), SUBSCRIPTION, ["message_count", "payload_bytes"])) as merged:
             sessions.append(merged.where(ended), batch.name)
             step.finish(merged.where(~ended))
 
@@ -128,7 +134,7 @@ def alert_on_silence(messages: DataFrame, alerts: VersionedTable, silence_second
         real = step.rows.where(~F.col("heartbeat"))
         arrivals = step.with_carried(real.select("subscription_id", F.unix_micros("arrival_ts").alias("arrival_us")))
         alert_us, ongoing = F.col("last_us") + silence, F.isnull("next_us")
-        with shared(pauses(arrivals, SUBSCRIPTION, silence)) as quiet:
+        with cached(pauses(arrivals, SUBSCRIPTION, silence)) as quiet:
             changed = quiet.where(~ongoing | ((step.previous_us < alert_us) & (alert_us <= step.now_us)))
             alerts.upsert(changed.withColumns({"alert_us": alert_us, "resumed_us": F.col("next_us")}))
             step.finish(quiet.where(ongoing).select("subscription_id", F.col("last_us").alias("arrival_us")))
@@ -173,6 +179,15 @@ def current_status(sightings: DataFrame, subscriptions: DataFrame, recent_second
     )
 
 
+def _with_watermark(rows: DataFrame, shift_us: int, delay_seconds: int) -> DataFrame:
+    """Add the watermarked ``clock_ts``, which runs ``shift_us`` ahead of ``arrival_ts``.
+
+    A watermark starts out at 1970, and without the shift it would silently drop all earlier rows.
+    """
+    clock = F.timestamp_micros(F.unix_micros("arrival_ts") + shift_us)
+    return rows.withColumn("clock_ts", clock).withWatermark("clock_ts", f"{delay_seconds} seconds")
+
+
 def _traffic(messages: DataFrame, *extra_columns: str) -> DataFrame:
     payload = F.col("payload")
     return messages.select(

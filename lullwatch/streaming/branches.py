@@ -60,15 +60,6 @@ def run(
             queries = [query for query in queries if not query.awaitTermination(_WATCH_SECONDS)]
 
 
-@contextmanager
-def shared(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached while several writes use them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _started(branch: Branch, checkpoint: str, poll_seconds: float | None) -> Iterator[StreamingQuery]:
     """Run ``branch`` for the length of the block, then stop it without cutting a batch's writes short."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import SECOND, duration_us
@@ -22,12 +22,16 @@ from lullwatch.operators.joins import lookup
 from lullwatch.operators.messages import forward_payloads, idle_signals, make_heartbeats
 from lullwatch.operators.panes import DEFAULT_DELAY_SECONDS, with_delay
 from lullwatch.operators.subscriptions import SUBSCRIPTION, configured_delay_us
+from lullwatch.session import cached
 from lullwatch.sources.results import AppendTable
 from lullwatch.sources.topics import Topic
-from lullwatch.streaming.branches import Branch, MicroBatch, shared
+from lullwatch.streaming.branches import Branch, MicroBatch
 from lullwatch.streaming.panes import live_panes, recorded_panes
 from lullwatch.streaming.routing import forward
 
+# The usual names of a monitor's three topics, by role.
+TOPIC_NAMES = {"heartbeats": "foo", "signals": "export", "forwarded": "bq_topic"}
+
 # What a message in the shared outbox of many monitors carries besides the usual columns.
 OUTBOX_COLUMNS = "branch string, topic_id long"
 
@@ -45,6 +49,12 @@ class Monitor:
     def __post_init__(self) -> None:
         duration_us(self.delay_seconds, "delay_seconds")
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, topics_dir: str, delay_seconds: int = DEFAULT_DELAY_SECONDS) -> Monitor:
+        """A monitor whose topics are the folders ``TOPIC_NAMES`` in ``topics_dir``."""
+        topics = {role: Topic(spark, f"{topics_dir}/{name}") for role, name in TOPIC_NAMES.items()}
+        return cls(**topics, delay_seconds=delay_seconds)
+
     def recorded(self, messages: DataFrame) -> list[Branch]:
         """Monitor a stream that comes in order of ``arrival_ts``, taking that column as the clock."""
         add_delay = partial(with_delay, delay_seconds=self.delay_seconds)
@@ -77,9 +87,7 @@ class Monitor:
         self.signals.publish(idle_signals(panes), f"{self.name}-signals", batch_name)
 
 
-def monitor_subscriptions(
-    messages: DataFrame, subscriptions: DataFrame, outbox: Topic, rejects: AppendTable
-) -> list[Branch]:
+def monitor_all(messages: DataFrame, subscriptions: DataFrame, outbox: Topic, rejects: AppendTable) -> list[Branch]:
     """Monitor every subscription in one job on the recorded clock, each with its own settings.
 
     All output goes to ``outbox``, addressed by its ``OUTBOX_COLUMNS``, since a folder per target
@@ -94,7 +102,7 @@ def monitor_subscriptions(
     accepted = settings.where(problem.isNull())
 
     def route(batch: MicroBatch) -> None:
-        with shared(batch.rows) as rows:
+        with cached(batch.rows) as rows:
             payloads = forward_payloads(rows.where("problem IS NULL"))
             outbox.publish(_addressed(payloads, "forward", "forward_topic_id"), "monitors", batch.name)
             rejects.append(rows.where("problem IS NOT NULL"), batch.name)

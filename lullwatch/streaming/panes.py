@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from lullwatch.functions.clock import MILLISECOND, duration_us
 from lullwatch.operators.panes import cut_panes, tally_arrivals
-from lullwatch.streaming.branches import Branch, MicroBatch, shared
+from lullwatch.session import cached
+from lullwatch.streaming.branches import Branch, MicroBatch
 from lullwatch.streaming.recorded import ClockStep
 
 # Called with the panes that a batch fired and with the name of that batch.
@@ -35,7 +36,7 @@ def recorded_panes(
         step = ClockStep(batch)
         arrivals = step.with_carried(tally_arrivals(step.rows, keys))
         fired = F.col("pane_close_us") <= step.now_us
-        with shared(cut_panes(add_delay(arrivals), keys).drop("pane_number")) as panes:
+        with cached(cut_panes(add_delay(arrivals), keys).drop("pane_number")) as panes:
             on_fired(panes.where(fired), batch.name)
             step.finish(panes.where(~fired).select(*keys, F.col("pane_open_us").alias("arrival_us"), "message_count"))
 
@@ -73,7 +74,7 @@ def live_panes(messages: DataFrame, delay_seconds: int, is_fed_back: Column, on_
             state.setTimeoutDuration(max(1, (opened + delay - now) // MILLISECOND - 1))
 
     def handle(batch: MicroBatch) -> None:
-        with shared(batch.rows) as panes:
+        with cached(batch.rows) as panes:
             if panes.count():
                 on_fired(panes, batch.name)
 

@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lullwatch.functions.clock import END_OF_TIME
 from lullwatch.sources.folders import Folder
 from lullwatch.sources.results import AppendTable
 from lullwatch.streaming.branches import Branch, MicroBatch, run
 
 REPLAY_BATCHES = 3
 
-_BEFORE_ALL_TIME = -(2**62)
-
 
 class ClockStep:
     """A batch that moves the recorded clock from ``previous_us`` to ``now_us``.
@@ -36,7 +35,7 @@ class ClockStep:
         self._batch = batch
         self._previous = [self._name(-1)] if batch.number else []
         self.notes = batch.state.read_json(f"{self._name(-1)}/_notes.json") if batch.number else {}
-        self.previous_us = self.notes.pop("clock_us", _BEFORE_ALL_TIME)
+        self.previous_us = self.notes.pop("clock_us", -END_OF_TIME)
         arrival_us = F.greatest(F.unix_micros("arrival_ts"), F.lit(self.previous_us))
         self.rows = batch.rows.withColumn("arrival_ts", F.timestamp_micros(arrival_us))
         latest = batch.rows.agg(F.unix_micros(F.max("arrival_ts"))).first()[0]

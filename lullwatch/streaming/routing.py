@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lullwatch.archive.store import Archive
 from lullwatch.operators.deliveries import MESSAGE_KEY
 from lullwatch.operators.messages import drop_heartbeats, encode_messages, forward_payloads, real_messages
+from lullwatch.session import cached
 from lullwatch.sources.results import AppendTable
 from lullwatch.sources.topics import Topic
-from lullwatch.streaming.branches import Branch, MicroBatch, shared
+from lullwatch.streaming.branches import Branch, MicroBatch
 
 # State that grows with the input belongs on disk and not on the executors' heaps.
 DISK_STATE = {
@@ -34,7 +35,7 @@ def fan_out(stream: DataFrame, outputs: Sequence[tuple[Callable[[DataFrame], Dat
     """
 
     def handle(batch: MicroBatch) -> None:
-        with shared(batch.rows) as rows:
+        with cached(batch.rows) as rows:
             for transform, table in outputs:
                 table.append(transform(rows), batch.name)
 

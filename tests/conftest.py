@@ -1,9 +1,14 @@
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
 from lullwatch.session import build_session
+from lullwatch.sources.folders import Folder
+from tests.tables import awkward_rows, write_tables
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +32,38 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows(seed=1))
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "awkward", "empty"])
+def data_dir(request, tmp_path_factory):
+    """Each of three sets of tables: realistic ones, awkward ones, and ones without any row."""
+    if request.param == "awkward":
+        return request.getfixturevalue("awkward_dir")
+    if request.param == "empty":
+        return write_tables(tmp_path_factory.mktemp("empty"))
+    return str(request.getfixturevalue("data_root") / request.param)
+
+
+@pytest.fixture
+def crash_once(monkeypatch):
+    """Make the ``nth`` commit whose path contains ``marker`` fail after it has written its files."""
+
+    def arm(marker, nth=1):
+        adopt, matches = Folder.adopt, itertools.count(1)
+
+        def failing_adopt(folder, source, name):
+            if marker in folder.child(name) and next(matches) == nth:
+                raise OSError("staged crash")
+            adopt(folder, source, name)
+
+        monkeypatch.setattr(Folder, "adopt", failing_adopt)
+
+    return arm
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

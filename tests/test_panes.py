@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lullwatch.functions.clock import MILLISECOND, SECOND
 from lullwatch.operators import joins, pane_scan, panes
 from tests import brute_force
+from tests.compare import tuples
 
 DELAY = 5 * SECOND
 
@@ -22,10 +23,6 @@ def expected(times_by_key, rule, *settings):
     return sorted((key, *pane) for key, times in times_by_key.items() for pane in rule(times, *settings))
 
 
-def tuples(frame):
-    return sorted(map(tuple, frame.collect()))
-
-
 @pytest.fixture(scope="module")
 def traffic():
     """Timelines that stress block boundaries in different ways."""
