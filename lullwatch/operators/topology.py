@@ -6,7 +6,9 @@ takes about ten steps. Each step is written out, so a lost executor repeats one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.operators.joins import lookup
@@ -86,9 +88,7 @@ def _links_within_colours(links: DataFrame) -> DataFrame:
 def _lowest_labels(links: DataFrame) -> DataFrame:
     """For each topic and direction, the lowest label that can be reached from it.
 
-    Labels are ids scrambled by a hash that is one to one on bigints, so the order in which topics
-    were numbered cannot slow the search down. A topic takes labels from its neighbours and from two
-    shortcuts, which reach twice as far after each step:
+    A topic takes labels from its neighbours and from two shortcuts that double with each step:
 
     * ``junction`` runs along a plain chain up to its first fork, and turns null at a dead end.
     * ``scout`` passes forks too, and so misses what they learn later. It sets out again regularly.
@@ -97,16 +97,7 @@ def _lowest_labels(links: DataFrame) -> DataFrame:
     neighbours = links.selectExpr(
         "stack(2, true, source, target, false, target, source) AS (forward, topic, other)", "'link' AS via"
     )
-    state = cut_lineage(
-        neighbours.unionByName(neighbours.selectExpr("forward", "other AS topic"), allowMissingColumns=True)
-        .groupBy(*node)
-        .agg(
-            F.least(F.xxhash64("topic"), F.min(F.xxhash64(F.coalesce("other", "topic")))).alias("label"),
-            F.when(F.min("other") != F.max("other"), F.col("topic")).otherwise(F.min("other")).alias("junction"),
-            F.min("other").alias("scout"),
-        )
-    )
-    step = 0
+    state, step = cut_lineage(_own_labels(links)), 0
     while True:
         step += 1
         shortcuts = state.selectExpr(
@@ -128,3 +119,28 @@ def _lowest_labels(links: DataFrame) -> DataFrame:
         state, found = cut_and_measure(advanced, lowered=F.count_if("lowered"))
         if not found["lowered"]:
             return state
+
+
+def _own_labels(links: DataFrame) -> DataFrame:
+    """Give each topic a unique label and, in each direction, its first shortcuts.
+
+    Labels are ids scrambled by a hash that is one to one on bigints, so the order in which topics
+    were numbered cannot slow the search down. Forks come before all other topics, which keeps the
+    plain chains that lead into or out of a loop from hiding its label.
+    """
+
+    def forks(side: str) -> Column:
+        return F.min(side) != F.max(side)
+
+    def shortcuts(side: str) -> Column:
+        junction = F.when(forks(side), F.col("topic")).otherwise(F.min(side))
+        return F.struct(F.lit(side == "next").alias("forward"), junction.alias("junction"), F.min(side).alias("scout"))
+
+    passed_through = (F.count("next") > 0) & (F.count("previous") > 0)
+    rank = F.when(passed_through & (forks("next") | forks("previous")), 0).otherwise(Decimal(2**64))
+    return (
+        links.selectExpr("stack(2, source, target, NULL, target, NULL, source) AS (topic, next, previous)")
+        .groupBy("topic")
+        .agg((rank + F.xxhash64("topic")).alias("label"), F.array(*map(shortcuts, ("next", "previous"))).alias("ways"))
+        .select("topic", "label", F.inline("ways"))
+    )
