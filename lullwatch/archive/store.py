@@ -81,10 +81,11 @@ class Archive:
         """The physical lines of ``files``, which are rows of the manifest and default to all of it.
 
         Each row has ``line_text``, split at LF only, its ``position`` and its file's manifest columns.
-        Only the paths leave the cluster, as Spark needs them to plan the scan.
+        Only the paths of the windows' folders are collected, as Spark needs them to plan the scan.
         """
         files = self.manifest() if files is None else files
-        paths = [self.folder.child(row.path) for row in files.select("path").collect()]
+        folders = files.select(F.substring_index("path", "/", 1 + len(WINDOW))).distinct().collect()
+        paths = [self.folder.child(folder) for (folder,) in folders]
         return self.identify(_with_origin(self.spark.read.text(paths, **_TEXT_OPTIONS)), files)
 
     def stream(self) -> DataFrame:

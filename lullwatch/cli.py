@@ -34,9 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by ``arguments``, by default those of the process."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    command = options.pop("command")
+    command, master = options.pop("command"), options.pop("master")
     try:
-        command(build_session(), **options)
+        command(build_session(master), **options)
     except ValueError as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
 
@@ -58,6 +58,7 @@ def _run_job(spark: SparkSession, job: Callable[..., DataFrame], save_to: str |
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lullwatch")
+    parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True)
 
     monitor = commands.add_parser("monitor", help="monitor a topic on the wall clock until stopped")

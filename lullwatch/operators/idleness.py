@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import SECOND, duration_us, quotient
+from lullwatch.functions.clock import SECOND, quotient
 from lullwatch.functions.payloads import is_exact_heartbeat, is_heartbeat, payload_size
 from lullwatch.operators.messages import filter_idle_panes, is_idle, real_messages
-from lullwatch.operators.panes import cut_panes, join_panes, tally_arrivals
+from lullwatch.operators.panes import cut_panes, join_panes, tally_arrivals, with_delay
 from lullwatch.operators.subscriptions import SUBSCRIPTION, with_configured_delay
 from lullwatch.operators.timeline import max_before, merge_spans, min_after, running, sum_before
 from lullwatch.session import cut_lineage
@@ -52,8 +52,7 @@ def sweep_delays(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS)
     All candidates share one pass over the log and one pane scan.
     """
     keys = ["subscription_id", "delay_us"]
-    candidates = F.lit(sorted({duration_us(delay, "delays") for delay in delays})).cast("array<long>")
-    arrivals = tally_arrivals(messages, SUBSCRIPTION).withColumn("delay_us", F.explode(candidates))
+    arrivals = with_delay(tally_arrivals(messages, SUBSCRIPTION), *delays)
     wait_us = (F.col("pane_close_us") - F.col("arrival_us")).cast("double")
     return (
         cut_panes(arrivals, keys, waited=F.sum(wait_us * F.col("message_count")))

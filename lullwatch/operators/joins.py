@@ -12,7 +12,7 @@ from lullwatch.functions.clock import MINUTE, quotient
 from lullwatch.functions.payloads import payload_size
 
 BROADCAST_BYTES = 32 << 20
-SALTS = 32
+SALTS = 16
 RANGE_PIECE = 4096
 SPAN_BLOCK = 5 * MINUTE
 
@@ -31,7 +31,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     # Salting by input partition also separates rows that are exact copies of each other.
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    # Spark's size estimate ignores the copying, so without the hint it might broadcast all copies.
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str, spread_by: Sequence[str]) -> DataFrame:

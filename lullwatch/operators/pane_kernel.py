@@ -30,15 +30,24 @@ class PaneRule:
         names = ["arrival_us", "rank"] if self.max_messages else ["arrival_us"]
         return [prefix + name for name in names]
 
+    def exit_columns(self) -> list[str]:
+        """The columns that say where a stretch of arrivals ends. A single arrival needs none."""
+        return [*self.axes("_exit_"), "_panes"]
+
+    def anchor_columns(self) -> list[str]:
+        """The columns that hold the latest anchor and the number of its pane."""
+        return [*self.axes("anchor_"), "anchor_number"]
+
 
 def condense(batches: Iterator[pa.RecordBatch], groups: Sequence[str], rule: PaneRule) -> Iterator[pa.RecordBatch]:
     """Reduce each group to the rows that could be its first anchor, with where each leads.
 
-    A group that spans batches is reduced as it comes in, so about one pane of it is in memory.
+    ``_leads`` is 1 in the first row of a group. A group that spans batches is reduced as it comes
+    in, so about one pane of it is in memory.
     """
     pending: list[pa.RecordBatch] = []
     for batch in batches:
-        pending.append(batch)
+        pending.append(_with_columns(_with_exits(batch, rule), {"_leads": np.zeros(len(batch), np.int64)}))
         if sum(map(len, pending)) >= 2 * len(pending[0]):
             summary = _Rows(pa.concat_batches(pending), groups, rule).summary()
             unfinished = np.flatnonzero(_group_starts(summary, groups))[-1]
@@ -50,15 +59,14 @@ def condense(batches: Iterator[pa.RecordBatch], groups: Sequence[str], rule: Pan
 
 def walk(batches: Iterator[pa.RecordBatch], groups: Sequence[str], rule: PaneRule) -> Iterator[pa.RecordBatch]:
     """Advance ``anchor_*`` from the anchor before each group to the anchor before each row."""
-    state_columns = [*rule.axes("anchor_"), "anchor_number"]
     last_group = last_state = None
     for batch in batches:
-        state = _matrix(batch, state_columns)
+        state = _matrix(batch, rule.anchor_columns())
         if [batch[name][0] for name in groups] == last_group:
             state[:, 0] = last_state
-        before, last_state = _Rows(batch, groups, rule).anchors_before(state)
+        before, last_state = _Rows(_with_exits(batch, rule), groups, rule).anchors_before(state)
         last_group = [batch[name][-1] for name in groups]
-        yield _with_columns(batch, dict(zip(state_columns, before)))
+        yield _with_columns(batch, dict(zip(rule.anchor_columns(), before)))
 
 
 class _Rows:
@@ -87,7 +95,7 @@ class _Rows:
         outcome = np.vstack([self.exit[:, link], self.panes + gain, self.group])[:, entries]
         keep = self._distinct(entries, outcome)
         *values, group = outcome[:, keep]
-        columns = dict(zip([*self.rule.axes("_exit_"), "_panes"], values), _leads=np.diff(group, prepend=-1) > 0)
+        columns = dict(zip(self.rule.exit_columns(), values), _leads=np.diff(group, prepend=-1))
         return _with_columns(self.batch.take(entries[keep]), columns)
 
     def anchors_before(self, incoming: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -182,6 +190,13 @@ def _matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     return np.vstack([batch[name].to_numpy() for name in names])
 
 
+def _with_exits(batch: pa.RecordBatch, rule: PaneRule) -> pa.RecordBatch:
+    """Rows that come without an exit stand for one arrival, which is its own exit."""
+    if "_panes" in batch.schema.names:
+        return batch
+    exits = [*_matrix(batch, rule.axes()), np.zeros(len(batch), np.int64)]
+    return _with_columns(batch, dict(zip(rule.exit_columns(), exits)))
+
+
 def _with_columns(batch: pa.RecordBatch, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    names = batch.schema.names
-    return pa.record_batch([columns[name] if name in columns else batch[name] for name in names], batch.schema)
+    return pa.record_batch({**dict(zip(batch.schema.names, batch.columns)), **columns})

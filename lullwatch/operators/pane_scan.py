@@ -42,12 +42,9 @@ def find_anchors(arrivals: DataFrame, keys: Sequence[str], rule: PaneRule = Pane
     the same throughout a key. The result adds ``rule.axes("anchor_")``, the place of that earlier
     arrival, and ``anchor_number``, the number of its pane, which is 0 before the first pane.
 
-    Rows that already stand for several arrivals bring their own ``_exit_*`` and ``_panes``.
+    Rows that already stand for several arrivals bring their own ``rule.exit_columns()``.
     """
-    own_exit = {**dict(zip(rule.axes("_exit_"), map(F.col, rule.axes()))), "_panes": _zero()}
-    defaults = {name: value for name, value in own_exit.items() if name not in arrivals.columns}
-    rows = arrivals.withColumns({**defaults, "_leads": F.lit(False)})
-    return _scan(rows, keys, rule, 1, scan_levels(input_bytes(arrivals))).drop(*own_exit, "_leads", "_block")
+    return _scan(arrivals, keys, rule, 1, scan_levels(input_bytes(arrivals))).drop("_block", *rule.exit_columns())
 
 
 def scan_levels(size: int) -> int:
@@ -57,25 +54,24 @@ def scan_levels(size: int) -> int:
 
 def _scan(rows: DataFrame, keys: Sequence[str], rule: PaneRule, level: int, levels: int) -> DataFrame:
     groups = [*keys, "_block"]
-    state = [*rule.axes("anchor_"), "anchor_number"]
 
-    def per_group(blocks: DataFrame, kernel: Callable) -> DataFrame:
+    def per_group(blocks: DataFrame, kernel: Callable, added: Sequence[str] = ()) -> DataFrame:
+        types = {**dict(blocks.dtypes), **dict.fromkeys(added, "bigint")}
+        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
         ordered = blocks.repartition(*groups).sortWithinPartitions(*groups, *rule.axes())
-        return ordered.mapInArrow(partial(kernel, groups=groups, rule=rule), ordered.schema)
+        return ordered.mapInArrow(partial(kernel, groups=groups, rule=rule), schema)
 
     if level > levels:
-        return per_group(rows.withColumns(dict.fromkeys(["_block", *state], _zero())), pane_kernel.walk)
+        nothing_before = dict.fromkeys(["_block", *rule.anchor_columns()], F.lit(0).cast("long"))
+        return per_group(rows.withColumns(nothing_before), pane_kernel.walk)
 
     # Both passes and the join want this partitioning, so Spark shuffles the rows only once.
     blocks = rows.withColumn("_block", _block(level)).repartition(*groups)
-    summaries = _scan(per_group(blocks, pane_kernel.condense), keys, rule, level + 1, levels)
-    incoming = summaries.where("_leads").select(*keys, _block(level).alias("_block"), *state)
+    summaries = per_group(blocks, pane_kernel.condense, [*rule.exit_columns(), "_leads"])
+    leading = _scan(summaries, keys, rule, level + 1, levels).where("_leads = 1")
+    incoming = leading.select(*keys, _block(level).alias("_block"), *rule.anchor_columns())
     return per_group(blocks.join(incoming, groups, "left"), pane_kernel.walk)
 
 
 def _block(level: int) -> Column:
     return quotient(quotient("arrival_us", F.col("delay_us")), FAN_IN**level)
-
-
-def _zero() -> Column:
-    return F.lit(0).cast("long")

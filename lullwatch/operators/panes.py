@@ -33,9 +33,11 @@ def tally_arrivals(messages: DataFrame, keys: Sequence[str] = (), **measures: Co
     )
 
 
-def with_delay(rows: DataFrame, delay_seconds: int) -> DataFrame:
-    """Give all rows the same ``delay_us``. A delay below one second is refused."""
-    return rows.withColumn("delay_us", F.lit(duration_us(delay_seconds, "delay_seconds")).cast("long"))
+def with_delay(rows: DataFrame, delay_seconds: int, *other_delays: int) -> DataFrame:
+    """Give all rows the same ``delay_us``, or repeat them for several. Less than a second is refused."""
+    delays = sorted({duration_us(seconds, "delay_seconds") for seconds in (delay_seconds, *other_delays)})
+    # Spark would fold a plain constant into one pass of the scan, which then could not share its shuffle.
+    return rows.withColumn("delay_us", F.explode(F.lit(delays).cast("array<long>")))
 
 
 def cut_panes(arrivals: DataFrame, keys: Sequence[str] = (), **measures: Column) -> DataFrame:
@@ -167,9 +169,10 @@ def _ways_into_instant(instants: DataFrame, capacity: int) -> DataFrame:
     count, offset = F.col("message_count"), F.col("_offset")
     rank = F.col("first_rank") + offset
     further_panes = quotient(count - 1 - offset, capacity)
+    way_out = (F.col("arrival_us"), rank + further_panes * capacity, further_panes)
     return (
         instants.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.least(count, F.lit(capacity)) - 1)))
-        .withColumns({"rank": rank, "_exit_rank": rank + further_panes * capacity, "_panes": further_panes})
+        .withColumns({"rank": rank, **dict(zip(PaneRule(max_messages=capacity).exit_columns(), way_out))})
         .drop("_offset")
     )
 

@@ -53,7 +53,8 @@ def running(rows: DataFrame, keys: Sequence[str], at: str, **folds: Fold) -> Dat
     the largest group, a minute of one key, however many messages it had.
     """
     block_keys = [*keys, "_block"]
-    blocks = rows.withColumn("_block", quotient(at, MINUTE))
+    # The join would infer this filter for one side only, and the two could not share their input.
+    blocks = rows.withColumn("_block", quotient(at, MINUTE)).where(F.isnotnull("_block"))
     totals = blocks.groupBy(*block_keys).agg(*(fold.aggregate(fold.value).alias(n) for n, fold in folds.items()))
     carried = totals.withColumns({name: fold.over(name, keys, "_block") for name, fold in folds.items()})
     merged = {name: fold.merge(F.col(name), fold.over(fold.value, block_keys, at)) for name, fold in folds.items()}

@@ -47,17 +47,17 @@ def fixed_shards() -> Column:
     return F.when(F.col("num_shards") > 0, F.col("num_shards"))
 
 
-def label_windows(rows: DataFrame, sinks: DataFrame) -> DataFrame:
-    """Add the ``NAMING`` columns of each row's sink, and the ``folder`` and ``label`` they give its window."""
-    prefix = F.col("filename_prefix")
-    label = window_label(prefix, F.col("window_start_us"), F.col("window_end_us"))
-    return lookup(rows, sinks.select(*NAMING), SINK).withColumns({"folder": folder_name(prefix), "label": label})
+def label_windows(lines: DataFrame, sinks: DataFrame) -> DataFrame:
+    """Add the ``label`` that each line's sink gives its window."""
+    prefixes = sinks.select("sink_id", "filename_prefix")
+    return lookup(lines, prefixes, SINK).withColumn("label", _label()).drop("filename_prefix")
 
 
-def name_files(shards: DataFrame, sinks: DataFrame) -> DataFrame:
-    """Add ``folder``, ``label`` and ``file_name`` to rows with a window, ``shard`` and ``num_shards``."""
-    name = shard_file_name(F.col("label"), F.col("shard"), F.col("num_shards"), F.col("file_suffix"))
-    return label_windows(shards, sinks).withColumn("file_name", name)
+def name_files(files: DataFrame, sinks: DataFrame) -> DataFrame:
+    """Add the sink's ``NAMING`` columns, ``folder``, ``label`` and ``file_name`` to one row per shard file."""
+    name = shard_file_name(_label(), F.col("shard"), F.col("num_shards"), F.col("file_suffix"))
+    names = {"folder": folder_name(F.col("filename_prefix")), "label": _label(), "file_name": name}
+    return files.join(sinks.select(*NAMING), SINK).withColumns(names)
 
 
 def file_manifest(sharded: DataFrame, sinks: DataFrame) -> DataFrame:
@@ -101,3 +101,7 @@ def coverage_gaps(valid: DataFrame) -> DataFrame:
         .where("kind != 'covered' AND end_us IS NOT NULL")
         .select("sink_id", "start_us", "end_us", "kind")
     )
+
+
+def _label() -> Column:
+    return window_label(F.col("filename_prefix"), F.col("window_start_us"), F.col("window_end_us"))

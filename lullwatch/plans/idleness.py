@@ -51,9 +51,10 @@ def export_on_idle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     messages, subscriptions = read_tables(spark, data_dir, "messages", "subscriptions")
     schedule = cut_lineage(idleness.schedule_exports(messages, subscriptions))
-    exported = idleness.exported_messages(messages, subscriptions, schedule)
-    table = AppendTable(spark, f"{output_folder(spark, out_dir)}/exports", exported.schema)
-    table.append_new(exported, ["subscription_id", "batch_number"])
+    columns = f"{messages.schema.toDDL()}, batch_number long, exported_us long"
+    table = AppendTable(spark, f"{output_folder(spark, out_dir)}/exports", columns)
+    due = table.lacking(schedule, ["subscription_id", "batch_number"])
+    table.append(idleness.exported_messages(messages, subscriptions, due))
 
     batch = ["subscription_id", "batch_number", "exported_us"]
     stored = table.read().select(

@@ -124,7 +124,7 @@ def import_message_dump(spark: SparkSession, data_dir: str, out_dir: str | None
     quarantine = AppendTable(spark, f"{out}/quarantine", f"{DUMP_LINES.toDDL()}, status string")
     lines = cut_lineage(parse_dump_lines(read_table(spark, data_dir, "dump_lines")))
     topic.publish_new(lines.where("status = 'ok'"), "dump", ["dump_line_id"])
-    quarantine.append_new(lines.where("status != 'ok'"), ["dump_line_id"])
+    quarantine.append(quarantine.lacking(lines.where("status != 'ok'"), ["dump_line_id"]))
 
     published = topic.read().select(
         "dump_line_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -15,17 +16,33 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a small cached batch be written as one file and not as one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Unlike the default type, this one has statistics, so that filters on time can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Only narrow rows reach Python, and measuring a batch after each one costs more than sending it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # Streams build the same plans for every batch. These three make that cheap and reuse the code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Spark's defaults for these assume large tasks and a remote file system.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.buffer.pageSize": "2m",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. They affect speed, never results."""
-    builder = SparkSession.builder.appName("lullwatch")
+    builder = SparkSession.builder.appName("lullwatch").config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lullwatch-"))
     return context.getCheckpointDir()
@@ -80,3 +97,7 @@ def input_bytes(rows: DataFrame) -> int:
     """Spark's estimate of how many bytes ``rows`` is computed from. It starts no job."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(scans.apply(i).computeStats().sizeInBytes())) for i in range(scans.size()))
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _CHILD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.=-]*")
+# The folders that this process made and may remove again.
+_RETIRABLE: set[str] = set()
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -32,7 +34,6 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._committed_here: set[str] = set()
 
     def child(self, name: str) -> str:
         """The path of the child ``name``."""
@@ -57,7 +58,7 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._to_path(self.path)))
         return sorted(name for name in names if _CHILD_NAME.fullmatch(name))
 
-    def commit(self, name: str, write: Callable[[str], None]) -> bool:
+    def commit(self, name: str, write: Callable[[str], None], retirable: bool = False) -> bool:
         """Let ``write`` fill a hidden folder, then show it as ``name``.
 
         Returns False, and changes nothing, if ``name`` was committed before or meanwhile.
@@ -76,8 +77,8 @@ class Folder:
         finally:
             for leftover in (draft, beaten_draft):
                 self._files.delete(self._to_path(self.child(leftover)), True)
-        if won:
-            self._committed_here.add(name)
+        if won and retirable:
+            _RETIRABLE.add(self.child(name))
         return won
 
     def temporary_child(self, write: Callable[[str], None]) -> str:
@@ -95,9 +96,9 @@ class Folder:
             raise OSError(f"could not rename {source} to {self.child(name)}")
 
     def retire(self, name: str) -> None:
-        """Remove the child ``name`` if this very object committed it. Anything else is left alone."""
-        if name in self._committed_here:
-            self._committed_here.remove(name)
+        """Remove the child ``name`` if this process committed it as ``retirable``. Leave all else alone."""
+        if self.child(name) in _RETIRABLE:
+            _RETIRABLE.remove(self.child(name))
             self._files.delete(self._to_path(self.child(name)), True)
 
     def read(self, names: Sequence[str], schema: StructType) -> DataFrame:

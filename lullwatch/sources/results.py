@@ -19,13 +19,13 @@ class AppendTable:
         self.folder = Folder(spark, path)
         self.schema = _as_struct(schema)
 
-    def append(self, rows: DataFrame, batch_name: str) -> bool:
+    def append(self, rows: DataFrame, batch_name: str | None = None) -> bool:
         """Add ``rows``, unless a batch of that name is already there. Returns whether it added."""
-        return self.folder.commit(batch_name, _conform(rows, self.schema).write.parquet)
+        return self.folder.commit(batch_name or uuid.uuid4().hex, _conform(rows, self.schema).write.parquet)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose ``keys`` the table does not hold yet. For one writer at a time."""
-        self.append(rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti"), uuid.uuid4().hex)
+    def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose ``keys`` the table does not hold yet."""
+        return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
 
     def read(self) -> DataFrame:
         """All rows committed so far."""

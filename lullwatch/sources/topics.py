@@ -31,7 +31,7 @@ class Topic:
 
     def publish_new(self, messages: DataFrame, producer: str, keys: Sequence[str]) -> None:
         """Append the messages whose ``keys`` this producer has not published here before."""
-        self._table.append_new(self._stamp(messages, producer), ["producer", *keys])
+        self._table.append(self._table.lacking(self._stamp(messages, producer), ["producer", *keys]))
 
     def read(self) -> DataFrame:
         """Every message published so far."""

@@ -19,7 +19,7 @@ from lullwatch.operators.subscriptions import SUBSCRIPTION
 from lullwatch.operators.timeline import merge_spans, pauses
 from lullwatch.session import cached
 from lullwatch.sources.results import AppendTable, VersionedTable
-from lullwatch.streaming.branches import Branch, MicroBatch
+from lullwatch.streaming.branches import IDLE_BATCHES, Branch, MicroBatch
 from lullwatch.streaming.recorded import ClockStep
 
 WINDOW_COUNTS = (
@@ -62,9 +62,9 @@ def count_windows(
             F.sum("payload_bytes").alias("payload_bytes"),
         )
     )
-    combine_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true", IDLE_BATCHES: "true"}
     return [
-        Branch("windows", closed, lambda batch: counts.append(batch.rows, batch.name), settings=combine_before_shuffle),
+        Branch("windows", closed, lambda batch: counts.append(batch.rows, batch.name), settings=settings),
         Branch("late", messages.where(time_left <= 0), lambda batch: late.append(batch.rows, batch.name)),
     ]
 
@@ -88,8 +88,7 @@ def track_rates(
         .withColumn("window_start_us", F.unix_micros("window.start") - shift)
     )
     # Old windows can wait for the next batch with data to be dropped, as dropping them emits nothing.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return [Branch("rates", changed, lambda batch: rates.upsert(batch.rows), "update", settings)]
+    return [Branch("rates", changed, lambda batch: rates.upsert(batch.rows), "update", {IDLE_BATCHES: "false"})]
 
 
 def cut_sessions(messages: DataFrame, sessions: AppendTable, gap_seconds: int = 5) -> list[Branch]:

@@ -12,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lullwatch.sources.folders import Folder
 
+# Whether Spark runs a batch without input when a timer or the watermark calls for one.
+IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
 _WATCH_SECONDS = 0.1
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from lullwatch.functions.clock import MILLISECOND, duration_us
 from lullwatch.operators.panes import cut_panes, tally_arrivals
 from lullwatch.session import cached
-from lullwatch.streaming.branches import Branch, MicroBatch
+from lullwatch.streaming.branches import IDLE_BATCHES, Branch, MicroBatch
 from lullwatch.streaming.recorded import ClockStep
 
 # Called with the panes that a batch fired and with the name of that batch.
@@ -90,4 +90,4 @@ def live_panes(messages: DataFrame, delay_seconds: int, is_fed_back: Column, on_
             GroupStateTimeout.ProcessingTimeTimeout,
         )
     )
-    return Branch("live-panes", fired, handle, settings={"spark.sql.shuffle.partitions": "1"})
+    return Branch("live-panes", fired, handle, settings={"spark.sql.shuffle.partitions": "1", IDLE_BATCHES: "true"})

@@ -54,7 +54,7 @@ class ClockStep:
                 carry.write.parquet(draft)
             Folder(state.spark, draft).write_json("_notes.json", {**notes, "clock_us": self.now_us})
 
-        state.commit(self._name(0), write)
+        state.commit(self._name(0), write, retirable=True)
         # Only the latest batch can be retried, and that needs no more than its predecessor's rows.
         state.retire(self._name(-2))
 
@@ -84,7 +84,7 @@ def replay(
 
 def _sliced(log: DataFrame, count: int) -> DataFrame:
     arrival_us = F.unix_micros("arrival_ts")
-    shares = [(index + 1) / count for index in range(count)]
+    shares = [index / count for index in range(1, count + 1)]
     ends = log.agg(F.percentile_approx(arrival_us, shares, 20 * count)).first()[0] or []
-    earlier_slices = F.size(F.filter(F.lit(ends).cast("array<long>"), lambda end: end < arrival_us))
+    earlier_slices = sum(((arrival_us > end).cast("int") for end in ends[:-1]), F.lit(0))
     return log.withColumn("slice", F.lpad(earlier_slices.cast("string"), 6, "0"))

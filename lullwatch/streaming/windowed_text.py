@@ -46,7 +46,7 @@ def write_complete_windows(
         early, name = on_time.where(deadline > step.now_us), f"held-{batch.number:010d}"
         last = early.agg(F.max(deadline)).first()[0]
         if last is not None:
-            batch.state.commit(name, early.write.parquet)
+            batch.state.commit(name, early.write.parquet, retirable=True)
             held[name] = last
         step.finish(held=held)
         for drained in last_deadlines.keys() - held.keys():

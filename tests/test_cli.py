@@ -8,7 +8,7 @@ from tests.tables import message, write_tables
 
 @pytest.fixture(autouse=True)
 def reuse_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
 def test_a_job_takes_its_settings_from_the_command_line(spark, tmp_path):

@@ -57,16 +57,16 @@ def test_names_that_would_hide_or_escape_are_refused(spark, tmp_path, name):
 def test_a_folder_removes_only_what_it_committed_itself(spark, tmp_path):
     (tmp_path / "foreign").mkdir()
     folder = Folder(spark, tmp_path)
-    folder.commit("own", pairs(spark, a=1).write.parquet)
-    folder.retire("own")
-    folder.retire("foreign")
-    assert folder.names() == ["foreign"]
+    for name, retirable in (("scratch", True), ("foreign", True), ("output", False)):
+        folder.commit(name, pairs(spark, a=1).write.parquet, retirable)
+        folder.retire(name)
+    assert folder.names() == ["foreign", "output"]
 
 
-def test_append_new_skips_known_keys_but_keeps_repeats_of_new_ones(spark, tmp_path):
+def test_appending_what_is_lacking_skips_known_keys_but_keeps_repeats_of_new_ones(spark, tmp_path):
     table = AppendTable(spark, tmp_path / "table", PAIRS)
-    table.append_new(pairs(spark, a=1), ["key"])
-    table.append_new(pairs(spark, b=1, c=2, d=2), ["key"])
+    table.append(table.lacking(pairs(spark, a=1), ["key"]))
+    table.append(table.lacking(pairs(spark, b=1, c=2, d=2), ["key"]))
     assert tuples(table.read()) == [(1, "a"), (2, "c"), (2, "d")]
 
 
