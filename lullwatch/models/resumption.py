@@ -13,6 +13,7 @@ from lullwatch.operators.messages import filter_idle_panes
 from lullwatch.operators.panes import DEFAULT_DELAY_SECONDS, cut_panes, tally_arrivals, with_delay
 from lullwatch.operators.subscriptions import SUBSCRIPTION
 from lullwatch.operators.timeline import max_before, min_after, running, sum_before
+from lullwatch.session import cut_lineage
 
 HORIZON_US = 15 * SECOND
 
@@ -30,7 +31,7 @@ def idle_examples(messages: DataFrame, delay_seconds: int = DEFAULT_DELAY_SECOND
         reals=F.sum("reals"),
     )
     history = running(
-        panes,
+        cut_lineage(panes),
         SUBSCRIPTION,
         "pane_open_us",
         earlier_reals=sum_before("reals"),

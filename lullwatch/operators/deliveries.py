@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import SECOND
-from lullwatch.operators.joins import lookup
+from lullwatch.operators.joins import join_weighted, lookup
+from lullwatch.operators.panes import tally_arrivals
 from lullwatch.operators.subscriptions import SUBSCRIPTION, read_subscriptions
 from lullwatch.operators.timeline import coverage_depth, max_before, running
 from lullwatch.session import cut_lineage
@@ -89,28 +90,24 @@ def lateness_profile(messages: DataFrame, allowances: Sequence[int] = ALLOWED_LA
     """Per subscription and allowance in seconds, the rows that a watermark on ``publish_ts`` would lose.
 
     A row is as late as it trails the newest publish time among the rows that arrived before it.
+    Most instants have no late row at all, and only the others are joined back to their rows.
     """
-    instant = ["subscription_id", "arrival_us"]
-    stamps = messages.groupBy(
-        "subscription_id",
-        F.unix_micros("arrival_ts").alias("arrival_us"),
-        F.unix_micros("publish_ts").alias("publish_us"),
-    ).count()
-    newest = stamps.groupBy(*instant).agg(F.max("publish_us").alias("newest_us"))
-    watermarks = running(newest, SUBSCRIPTION, "arrival_us", watermark_us=max_before("newest_us"))
-    lateness = F.col("watermark_us") - F.col("publish_us")
-    outcomes = [
-        F.struct(
-            F.lit(seconds).alias("allowed_seconds"),
-            F.sum(F.when(lateness > seconds * SECOND, F.col("count")).otherwise(0)).alias("late_rows"),
-        )
-        for seconds in allowances
-    ]
-    return (
-        stamps.join(watermarks, instant)
+    published, watermark = F.unix_micros("publish_ts"), F.col("watermark_us")
+    instants = tally_arrivals(messages, SUBSCRIPTION, oldest_us=F.min(published), newest_us=F.max(published))
+    watermarks = running(instants, SUBSCRIPTION, "arrival_us", watermark_us=max_before("newest_us"))
+    overtaken = cut_lineage(watermarks.where(F.col("oldest_us") < watermark))
+    stamps = messages.select("subscription_id", "publish_ts", F.unix_micros("arrival_ts").alias("arrival_us"))
+    late_rows = F.array(*(F.count_if(watermark - published > seconds * SECOND) for seconds in allowances))
+    late = (
+        join_weighted(stamps, overtaken, ["subscription_id", "arrival_us"], "message_count")
         .groupBy("subscription_id")
-        .agg(F.sum("count").alias("rows"), F.array(*outcomes).alias("outcomes"))
-        .select("subscription_id", F.inline("outcomes"), "rows")
-        .withColumn("late_share", F.col("late_rows") / F.col("rows"))
-        .drop("rows")
+        .agg(late_rows.alias("late_rows"))
+    )
+    lost = F.zeroifnull(F.col("late_rows")[F.col("position")])
+    return (
+        messages.groupBy("subscription_id")
+        .count()
+        .join(late, SUBSCRIPTION, "left")
+        .select("*", F.posexplode(F.lit(list(allowances))).alias("position", "allowed_seconds"))
+        .select("subscription_id", "allowed_seconds", lost.alias("late_rows"), (lost / F.col("count")).alias("late_share"))
     )

@@ -20,25 +20,24 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """
     message = F.col("_message")
     data = F.coalesce(message["data"], F.lit(""))
-    message_id = F.when(message["messageId"].rlike(_ID), message["messageId"].try_cast("long"))
-    publish_ts = F.when(message["publishTime"].rlike(_TIME), message["publishTime"].try_cast("timestamp"))
+    fields = {
+        "message_id": F.when(message["messageId"].rlike(_ID), message["messageId"].try_cast("long")),
+        "publish_ts": F.when(message["publishTime"].rlike(_TIME), message["publishTime"].try_cast("timestamp")),
+        "payload": F.when(data.rlike(_BASE64) & (F.octet_length(data) % 4 == 0), F.unbase64(data)),
+        "attributes": message["attributes"],
+    }
     status = (
         F.when(message.isNull(), "bad_json")
-        .when(message_id.isNull(), "bad_id")
-        .when(publish_ts.isNull(), "bad_time")
-        .when(~data.rlike(_BASE64) | (F.length(data) % 4 != 0), "bad_data")
+        .when(F.isnull("message_id"), "bad_id")
+        .when(F.isnull("publish_ts"), "bad_time")
+        .when(F.isnull("payload"), "bad_data")
         .otherwise("ok")
     )
-    fields = {
-        "message_id": message_id,
-        "publish_ts": publish_ts,
-        "payload": F.unbase64(data),
-        "attributes": message["attributes"],
-    }
     return (
         _with_json_object(lines, F.col("raw_line"), "_message")
+        .withColumns(fields)
         .withColumn("status", status)
-        .withColumns({name: F.when(F.col("status") == "ok", value) for name, value in fields.items()})
+        .withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in fields})
         .drop("_message")
     )
 
@@ -47,9 +46,9 @@ def _with_json_object(lines: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the fields of ``text`` as the struct ``name``, null unless it is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of
-    two array elements, and the second, a seal that the text cannot forge, must come right after it.
+    two array elements, and the second, which holds a hash of the text, must come right after it.
     """
-    seal = F.sha2(text, 256)
+    seal = F.hex(F.xxhash64(text))
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.col(name)
     intact = F.get(parsed, 1)["seal"] == seal

@@ -13,6 +13,8 @@ from lullwatch.functions.payloads import payload_size
 
 BROADCAST_BYTES = 32 << 20
 SALTS = 16
+HEAVY_KEYS = 10_000
+ROWS_PER_SALT = 100_000
 RANGE_PIECE = 4096
 SPAN_BLOCK = 5 * MINUTE
 
@@ -35,6 +37,25 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def join_weighted(facts: DataFrame, summary: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """Join ``facts`` to a ``summary`` of any size, whose ``weight`` says how many facts each row stands for.
+
+    Only heavy keys are salted, each in proportion to its weight. The list of them is cut off at
+    ``HEAVY_KEYS`` to bound its broadcast. A key beyond that is joined all the same, just unsalted.
+    """
+    heavy = F.broadcast(
+        summary.where(F.col(weight) > ROWS_PER_SALT)
+        .groupBy(*on)
+        .agg(F.ceil(F.sum(weight) / ROWS_PER_SALT).alias("_salts"))
+        .orderBy(F.desc("_salts"), *on)
+        .limit(HEAVY_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = facts.join(heavy, list(on), "left").withColumn("_salt", F.spark_partition_id() % salts)
+    copies = summary.join(heavy, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, "_salt"]).drop("_salt", "_salts")
+
+
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str, spread_by: Sequence[str]) -> DataFrame:
     """Repeat each row for every integer ``name`` from ``first`` to ``last``, which may be none.
 

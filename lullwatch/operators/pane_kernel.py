@@ -157,9 +157,10 @@ class _Rows:
         return (self.at[0, rows] - anchors[0]) // self.period + 1 if self.rule.echo_us else 1
 
     def _entries(self) -> np.ndarray:
-        """The rows that some anchor before their group would make its first anchor."""
+        """The rows that some anchor before the start of their group, ``_block``, would make its first."""
         if not self.rule.echo_us:
-            furthest = self._first_outside(self.at[:, self.heads], self.heads)
+            latest_anchor = _matrix(self.batch, ["_block", *self.rule.axes()[1:]])[:, self.heads]
+            furthest = self._first_outside(latest_anchor, self.heads)
             return np.flatnonzero(self.index <= furthest[self.group])
         # The first anchor only changes at the phases where a row enters or leaves a gap between panes.
         is_entry = np.zeros(len(self.index), dtype=bool)

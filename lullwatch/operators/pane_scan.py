@@ -21,14 +21,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import quotient
+from lullwatch.functions.clock import END_OF_TIME, floor_to
 from lullwatch.operators import pane_kernel
 from lullwatch.operators.pane_kernel import PaneRule
 from lullwatch.session import input_bytes
 
-FAN_IN = 32
+# A prime, so that blocks do not keep starting just when producers that run on the hour burst.
+FAN_IN = 31
 TOP_LEVEL_BYTES = 64 << 20
-# Blocks of the fifth level span a year even at the shortest delay.
+# Blocks of the fifth level span most of a year even at the shortest delay.
 MAX_LEVELS = 5
 
 # The kernel travels with its tasks, so executors need not have this package installed.
@@ -74,4 +75,6 @@ def _scan(rows: DataFrame, keys: Sequence[str], rule: PaneRule, level: int, leve
 
 
 def _block(level: int) -> Column:
-    return quotient(quotient("arrival_us", F.col("delay_us")), FAN_IN**level)
+    """The start of a row's block. A delay so long that its blocks would overflow gets shorter ones."""
+    pane = F.least("delay_us", F.lit(END_OF_TIME // FAN_IN**MAX_LEVELS))
+    return floor_to(F.col("arrival_us"), pane * FAN_IN**level)

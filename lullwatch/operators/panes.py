@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import MILLISECOND, duration_us, quotient
-from lullwatch.operators.joins import explode_range
+from lullwatch.operators.joins import explode_range, join_weighted
 from lullwatch.operators.pane_kernel import PaneRule
 from lullwatch.operators.pane_scan import find_anchors
 from lullwatch.operators.timeline import max_before, running, sum_before
+from lullwatch.session import cut_lineage
 
 DEFAULT_DELAY_SECONDS = 5
 PANE_COLUMNS = ("pane_number", "pane_open_us", "pane_close_us")
@@ -67,24 +68,25 @@ def assign_panes(
     messages: DataFrame, keys: Sequence[str] = (), delay_seconds: int = DEFAULT_DELAY_SECONDS
 ) -> DataFrame:
     """Add ``PANE_COLUMNS`` to every message."""
-    panes = count_per_pane(messages, keys, delay_seconds).drop("message_count")
+    panes = cut_lineage(count_per_pane(messages, keys, delay_seconds))
     return join_panes(with_delay(messages, delay_seconds), panes, keys).select(*messages.columns, *PANE_COLUMNS)
 
 
 def join_panes(messages: DataFrame, panes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Join messages, which carry their key's ``delay_us``, to the panes they fall in.
 
-    Both sides meet on a grid one pane wide. A cell touches two panes at most, and a busy key is
-    spread over as many cells as it has panes.
+    Both sides meet on a grid one pane wide, in which a cell touches two panes at most. Cells are
+    split further by the ``message_count`` of their panes. ``panes`` is read twice, so store it first.
     """
     arrival, opening, close = F.unix_micros("arrival_ts"), F.col("pane_open_us"), F.col("pane_close_us")
     cells = F.sequence(quotient(opening, close - opening), quotient(close - 1, close - opening))
-    return (
-        messages.withColumn("_cell", quotient(arrival, F.col("delay_us")))
-        .join(panes.withColumn("_cell", F.explode(cells)), [*keys, "_cell"])
-        .where((opening <= arrival) & (arrival < close))
-        .drop("_cell")
+    candidates = join_weighted(
+        messages.withColumn("_cell", quotient(arrival, F.col("delay_us"))),
+        panes.withColumn("_cell", F.explode(cells)),
+        on=[*keys, "_cell"],
+        weight="message_count",
     )
+    return candidates.where((opening <= arrival) & (arrival < close)).drop("_cell")
 
 
 def feedback_panes(
@@ -119,7 +121,7 @@ def feedback_panes(
         .agg(F.sum("message_count").alias("message_count"))
     )
     number = F.col("pane_number")
-    return running(panes, keys, "pane_open_us", previous=max_before(number)).select(
+    return running(cut_lineage(panes), keys, "pane_open_us", previous=max_before(number)).select(
         *keys,
         "pane_number",
         "pane_open_us",

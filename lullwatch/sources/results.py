@@ -21,7 +21,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_name: str | None = None) -> bool:
         """Add ``rows``, unless a batch of that name is already there. Returns whether it added."""
-        return self.folder.commit(batch_name or uuid.uuid4().hex, _conform(rows, self.schema).write.parquet)
+        name = uuid.uuid4().hex if batch_name is None else batch_name
+        return self.folder.commit(name, _conform(rows, self.schema).write.parquet)
 
     def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``keys`` the table does not hold yet."""

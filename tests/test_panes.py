@@ -41,10 +41,12 @@ def traffic():
 
 @pytest.fixture(params=["default", "deep"])
 def scan_shape(request, monkeypatch, configure):
-    """Run once as configured and once with many levels, tiny batches and no broadcasts."""
+    """Run once as configured and once with many levels, tiny batches and salted joins."""
     if request.param == "deep":
         monkeypatch.setattr(pane_scan, "FAN_IN", 3)
         monkeypatch.setattr(joins, "RANGE_PIECE", 7)
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+        monkeypatch.setattr(joins, "HEAVY_KEYS", 50)
         configure("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(pane_scan, "scan_levels", lambda size: 3 if request.param == "deep" else 1)
