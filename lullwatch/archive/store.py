@@ -39,6 +39,14 @@ class Archive:
         self.spark = spark
         self.folder = Folder(spark, path)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> Archive:
+        """The archive at ``path``, which must have been written to, so that a wrong path is not read as empty."""
+        archive = cls(spark, path)
+        if not any(name.startswith("revision=") for name in archive.folder.names()):
+            raise ValueError(f"there is no archive at {path}")
+        return archive
+
     def write(
         self, lines: DataFrame, sinks: DataFrame, batch_name: str | None = None, line_ids: DataFrame | None = None
     ) -> None:
@@ -90,7 +98,6 @@ class Archive:
 
     def stream(self) -> DataFrame:
         """The raw lines of every file ever written, as a stream. Pass each batch to ``identify``."""
-        self.folder.create()
         return _with_origin(self.spark.readStream.text(self.folder.path, **_TEXT_OPTIONS))
 
     def identify(self, raw: DataFrame, files: DataFrame) -> DataFrame:

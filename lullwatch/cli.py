@@ -8,6 +8,7 @@ import signal
 import threading
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lullwatch.operators.panes import DEFAULT_DELAY_SECONDS
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, master = options.pop("command"), options.pop("master")
     try:
         command(build_session(master), **options)
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
 
 

@@ -115,6 +115,8 @@ def frequent_payloads(messages: DataFrame, one_in: int = 1000) -> DataFrame:
     hash buckets instead. A frequent payload makes its bucket frequent, so the second pass counts,
     exactly, only the payloads in those buckets.
     """
+    if one_in < 1:
+        raise ValueError(f"one_in must be at least 1, got {one_in}")
     payloads = real_messages(messages).select(F.coalesce("payload", F.lit(b"")).alias("payload"))
     hashed = payloads.withColumn("bucket", F.pmod(F.xxhash64("payload"), one_in * BUCKETS_PER_FREQUENT_PAYLOAD))
     buckets, found = cut_and_measure(hashed.groupBy("bucket").count(), total=F.zeroifnull(F.sum("count")))

@@ -102,7 +102,7 @@ def merge_late_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def replay_archive(spark: SparkSession, archive_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the lines of an archive as messages again, without heartbeats, and total them by window."""
-    out, archive = output_folder(spark, out_dir), Archive(spark, archive_dir)
+    out, archive = output_folder(spark, out_dir), Archive.existing(spark, archive_dir)
     topic = Topic(spark, f"{out}/topic", "sink_id long, window_start_us long, window_end_us long")
     run([republish_archive(archive, topic)], f"{out}/checkpoint")
     published = (
@@ -117,7 +117,7 @@ def replay_archive(spark: SparkSession, archive_dir: str, out_dir: str | None =
 def compact_window_files(spark: SparkSession, archive_dir: str, out_dir: str | None = None) -> DataFrame:
     """Roll the many small files of an archive into a second one with few files per sink and day."""
     daily = Archive(spark, f"{output_folder(spark, out_dir)}/daily")
-    days = writers.compact_by_day(Archive(spark, archive_dir), daily)
+    days = writers.compact_by_day(Archive.existing(spark, archive_dir), daily)
     return days.join(writers.window_sizes(daily), WINDOW).select(
         "sink_id",
         utc_date(F.col("window_start_us")).alias("window_day"),

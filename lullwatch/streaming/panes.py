@@ -78,9 +78,12 @@ def live_panes(messages: DataFrame, delay_seconds: int, is_fed_back: Column, on_
             if panes.count():
                 on_fired(panes, batch.name)
 
+    # A restarted query checks no timer until it has had input, which on a silent topic never comes.
+    ticks = messages.sparkSession.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
     fired = (
         messages.select(is_fed_back.alias("fed_back"))
         .mapInArrow(count_partition, "stream long, message_count long, fed_back long")
+        .unionByName(ticks.selectExpr("0L AS stream", "0L AS message_count", "0L AS fed_back"))
         .groupBy("stream")
         .applyInPandasWithState(
             advance,

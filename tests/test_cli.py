@@ -23,6 +23,13 @@ def test_the_monitor_refuses_a_delay_below_one_second(tmp_path, capsys):
     assert "delay_seconds must be at least 1" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("job", ["idle_episodes", "replay_archive", "compact_window_files"])
+def test_a_mistyped_input_path_is_refused_and_not_created(tmp_path, capsys, job):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["run", job, f"{tmp_path}/mistyped"])
+    assert "mistyped" in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main(["run", "--help"])

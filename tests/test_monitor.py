@@ -133,7 +133,8 @@ def test_the_live_monitor_resumes_its_open_pane_and_its_loop(spark, tmp_path):
     monitor.heartbeats.publish(arrivals(spark, 1, 4, 5), "test", "0")
     checkpoint = tmp_path / "checkpoint"
 
-    run(monitor.live(log), checkpoint, 0.1, soon((checkpoint / "live-panes/commits/0").exists))
+    # The long poll makes the stop fall between batches, so the restart finds no batch to repeat.
+    run(monitor.live(log), checkpoint, 86_400, soon((checkpoint / "live-panes/commits/0").exists))
     restarted_us = time.time() * SECOND
     assert log.read().isEmpty()
     run(monitor.live(log), checkpoint, 0.1, soon(lambda: len(log.folder.names()) >= 2))
