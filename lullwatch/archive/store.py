@@ -82,8 +82,17 @@ class Archive:
         return self._files(current=False)
 
     def line_ids(self) -> DataFrame:
-        """The remembered line ids, each with its window, its arrival and the ``revision`` that added it."""
-        return self._index("line_ids")
+        """The remembered line ids, each with its window, its arrival and the ``revision`` that added it.
+
+        A write that remembers no ids starts its windows afresh, so their earlier ids are forgotten.
+        """
+        ids = self._index("line_ids")
+        afresh = [name for name in self.folder.names() if not self.folder.has(f"{name}/_index/line_ids")]
+        if not afresh:
+            return ids
+        rewritten = self._index("manifest").where(F.col("revision").isin(afresh))
+        resets = rewritten.groupBy(*WINDOW).agg(F.max("revision").alias("reset"))
+        return lookup(ids, resets, WINDOW, "left").where("reset IS NULL OR revision > reset").drop("reset")
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """The physical lines of ``files``, which are rows of the manifest and default to all of it.

@@ -35,6 +35,7 @@ class MicroBatch:
 class Branch:
     """A stream and what to do with each of its batches, which must be safe to do twice.
 
+    ``handle`` returns False if it leaves a batch unread because its output is already there.
     ``settings`` are Spark settings for this query alone.
     """
 
@@ -74,7 +75,10 @@ def _started(branch: Branch, checkpoint: str, poll_seconds: float | None) -> Ite
         with handling:
             if stopping.is_set():
                 raise InterruptedError(f"stopping, so batch {number} is left to the next run")
-            branch.handle(MicroBatch(rows, number, f"{root.read_json('metadata')['id']}-{number:010d}", state))
+            name = f"{root.read_json('metadata')['id']}-{number:010d}"
+            if branch.handle(MicroBatch(rows, number, name, state)) is False:
+                # Spark commits a query's keyed state only as the batch is read.
+                rows.write.format("noop").mode("append").save()
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = branch.stream.writeStream.outputMode(branch.output_mode).foreachBatch(handle).trigger(**trigger)

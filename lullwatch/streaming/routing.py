@@ -57,11 +57,11 @@ def forward_once(messages: DataFrame, topic: Topic, producer: str = "forwarder")
     deliveries = forward_payloads(messages).drop("attributes")
     totals = real_messages(messages).groupBy(*MESSAGE_KEY).agg(F.count("*").alias("ever_delivered"))
 
-    def handle(batch: MicroBatch) -> None:
+    def handle(batch: MicroBatch) -> bool:
         earliest = F.min_by(F.struct("publish_ts", "arrival_ts", "payload"), "arrival_ts")
         is_new = F.count("arrival_ts") == F.max("ever_delivered")
         judged = batch.rows.groupBy(*MESSAGE_KEY).agg(earliest.alias("earliest"), is_new.alias("is_new"))
-        topic.publish(judged.where("is_new").select(*MESSAGE_KEY, "earliest.*"), producer, batch.name)
+        return topic.publish(judged.where("is_new").select(*MESSAGE_KEY, "earliest.*"), producer, batch.name)
 
     both = deliveries.unionByName(totals, allowMissingColumns=True)
     return Branch("forward-once", both, handle, "update", DISK_STATE)

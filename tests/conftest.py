@@ -49,15 +49,17 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture
 def crash_once(monkeypatch):
-    """Make the ``nth`` commit whose path contains ``marker`` fail after it has written its files."""
+    """Make the ``nth`` commit whose path contains ``marker`` fail, just before or just after it shows."""
 
-    def arm(marker, nth=1):
+    def arm(marker, nth=1, moment="before"):
         adopt, matches = Folder.adopt, itertools.count(1)
 
         def failing_adopt(folder, source, name):
-            if marker in folder.child(name) and next(matches) == nth:
+            fails = marker in folder.child(name) and next(matches) == nth
+            if moment == "after" or not fails:
+                adopt(folder, source, name)
+            if fails:
                 raise OSError("staged crash")
-            adopt(folder, source, name)
 
         monkeypatch.setattr(Folder, "adopt", failing_adopt)
 

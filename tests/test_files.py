@@ -158,6 +158,14 @@ def test_a_merge_touches_only_windows_with_new_lines(valid, sinks, archive):
     assert [content for _, content in on_disk(archive)] == [b"a\nc\n", b"b\n"]
 
 
+def test_lines_can_be_merged_again_into_a_window_that_was_replaced(valid, sinks, archive):
+    late = valid(line(1, "late"), line(2, "elsewhere", NEXT_DAY))
+    writers.merge_lines(late, sinks, archive)
+    writers.write_lines(valid(line(3, "rewritten")), sinks, archive)
+    assert [writers.merge_lines(late, sinks, archive) for _ in range(2)] == [1, 0]
+    assert [content for _, content in on_disk(archive)] == [b"elsewhere\n", b"rewritten\nlate\n"]
+
+
 def test_merged_windows_stay_within_their_shard_counts(spark, awkward_dir, tmp_path):
     files.merge_late_lines(spark, awkward_dir, str(tmp_path))
     merged = Archive(spark, tmp_path / "archive")

@@ -8,39 +8,46 @@ from tests.test_jobs_against_sql import STATEMENTS
 
 
 @pytest.mark.parametrize(
-    ("job", "failing_output", "nth_write"),
+    ("job", "failing_output", "nth_write", "moment"),
     [
-        (monitoring.monitor_stream, "/topics/bq_topic/", 2),
-        (monitoring.monitor_stream, "/topics/export/", 2),
-        (monitoring.monitor_stream, "/carried/", 3),
-        (monitoring.monitor_subscriptions, "/rejects/", 2),
-        (monitoring.monitor_subscriptions, "/carried/", 2),
-        (monitoring.idle_signals, "/carried/", 2),
-        (monitoring.stream_pane_counts, "/pane_counts/", 2),
-        (monitoring.stream_pane_counts, "/replay/feed/", 2),
-        (messages.read_messages, "/log/", 1),
-        (messages.publish_messages, "/topic/", 2),
-        (messages.fan_out, "/text/", 1),
-        (messages.forward_payloads, "/forwarded/", 1),
-        (messages.stream_forward_once, "/forwarded/", 2),
-        (messages.import_message_dump, "/quarantine/", 1),
-        (messages.load_payload_table, "/payloads/", 2),
-        (panes.subscription_pane_counts, "/pane_history/", 1),
-        (idleness.export_on_idle, "/exports/", 1),
-        (audits.quarantine_malformed_payloads, "/malformed/", 1),
-        (files.archive_payloads, "/archive/", 1),
-        (files.merge_late_lines, "/archive/", 3),
-        (activity.stream_window_counts, "/window_counts/", 3),
-        (activity.stream_sliding_rates, "/rates/", 2),
-        (activity.stream_sessions, "/carried/", 2),
-        (activity.stream_silence_alerts, "/carried/", 2),
-        (activity.stream_subscription_status, "/status/", 1),
+        (monitoring.monitor_stream, "/topics/bq_topic/", 2, "before"),
+        (monitoring.monitor_stream, "/topics/export/", 2, "before"),
+        (monitoring.monitor_stream, "/carried/", 3, "before"),
+        (monitoring.monitor_subscriptions, "/rejects/", 2, "before"),
+        (monitoring.monitor_subscriptions, "/carried/", 2, "before"),
+        (monitoring.idle_signals, "/carried/", 2, "before"),
+        (monitoring.stream_pane_counts, "/pane_counts/", 2, "before"),
+        (monitoring.stream_pane_counts, "/replay/feed/", 2, "before"),
+        (messages.read_messages, "/log/", 1, "before"),
+        (messages.publish_messages, "/topic/", 2, "before"),
+        (messages.fan_out, "/text/", 1, "before"),
+        (messages.forward_payloads, "/forwarded/", 1, "before"),
+        (messages.stream_forward_once, "/forwarded/", 2, "before"),
+        (messages.import_message_dump, "/quarantine/", 1, "before"),
+        (messages.load_payload_table, "/payloads/", 2, "before"),
+        (panes.subscription_pane_counts, "/pane_history/", 1, "before"),
+        (idleness.export_on_idle, "/exports/", 1, "before"),
+        (audits.quarantine_malformed_payloads, "/malformed/", 1, "before"),
+        (files.archive_payloads, "/archive/", 1, "before"),
+        (files.merge_late_lines, "/archive/", 3, "before"),
+        (activity.stream_window_counts, "/window_counts/", 3, "before"),
+        (activity.stream_sliding_rates, "/rates/", 2, "before"),
+        (activity.stream_sessions, "/carried/", 2, "before"),
+        (activity.stream_silence_alerts, "/carried/", 2, "before"),
+        (activity.stream_subscription_status, "/status/", 1, "before"),
+        (monitoring.monitor_stream, "/carried/", 2, "after"),
+        (monitoring.stream_pane_counts, "/replay/feed/", 3, "after"),
+        (messages.forward_payloads, "/forwarded/", 1, "after"),
+        (messages.stream_forward_once, "/forwarded/", 2, "after"),
+        (activity.stream_window_counts, "/window_counts/", 2, "after"),
+        (activity.stream_sliding_rates, "/rates/", 2, "after"),
+        (activity.stream_subscription_status, "/status/", 1, "after"),
     ],
 )
 def test_reruns_after_a_crash_lose_and_repeat_nothing(
-    spark, awkward_dir, tmp_path, crash_once, job, failing_output, nth_write
+    spark, awkward_dir, tmp_path, crash_once, job, failing_output, nth_write, moment
 ):
-    crash_once(failing_output, nth_write)
+    crash_once(failing_output, nth_write, moment)
     with pytest.raises(Exception, match="staged crash"):
         job(spark, awkward_dir, str(tmp_path))
     assert not spark.streams.active
