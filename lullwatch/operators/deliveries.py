@@ -109,5 +109,6 @@ def lateness_profile(messages: DataFrame, allowances: Sequence[int] = ALLOWED_LA
         .count()
         .join(late, SUBSCRIPTION, "left")
         .select("*", F.posexplode(F.lit(list(allowances))).alias("position", "allowed_seconds"))
-        .select("subscription_id", "allowed_seconds", lost.alias("late_rows"), (lost / F.col("count")).alias("late_share"))
+        .withColumns({"late_rows": lost, "late_share": lost / F.col("count")})
+        .select("subscription_id", "allowed_seconds", "late_rows", "late_share")
     )

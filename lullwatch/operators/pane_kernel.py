@@ -70,7 +70,10 @@ def walk(batches: Iterator[pa.RecordBatch], groups: Sequence[str], rule: PaneRul
 
 
 class _Rows:
-    """One batch as arrays, with a column per row. All its groups are processed side by side."""
+    """One batch as arrays whose last axis is the row. All its groups are processed side by side.
+
+    ``heads`` are the first rows of the groups. ``head`` and ``stop`` bound the group of each row.
+    """
 
     def __init__(self, batch: pa.RecordBatch, groups: Sequence[str], rule: PaneRule) -> None:
         self.batch, self.rule = batch, rule
@@ -87,39 +90,46 @@ class _Rows:
 
     def summary(self) -> pa.RecordBatch:
         """The entry rows of each group, with their exits moved to the end of the group."""
-        link = self._links()
-        gain = np.where(link == self.index, 0, self._panes_until(self.exit, link) + self.panes[link])
-        while not np.array_equal(link[link], link):
-            gain, link = gain + gain[link], link[link]
+        last, panes = self._chain_ends()
         entries = self._entries()
-        outcome = np.vstack([self.exit[:, link], self.panes + gain, self.group])[:, entries]
+        outcome = np.vstack([self.exit[:, last], panes, self.group])[:, entries]
         keep = self._distinct(entries, outcome)
-        *values, group = outcome[:, keep]
-        columns = dict(zip(self.rule.exit_columns(), values), _leads=np.diff(group, prepend=-1))
+        *exits, group = outcome[:, keep]
+        columns = dict(zip(self.rule.exit_columns(), exits), _leads=np.diff(group, prepend=-1))
         return _with_columns(self.batch.take(entries[keep]), columns)
 
     def anchors_before(self, incoming: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The state (anchor and pane number) before each row, and the one after the last row."""
-        incoming = incoming[:, self.head]
-        fresh = incoming[-1] == 0
-        resumed = self._next_anchor(incoming[:-1, self.heads], self.heads)
-        first = np.where(fresh[self.heads], self.heads, resumed)
-        is_anchor = np.zeros(len(self.index), dtype=bool)
-        is_anchor[first[first < self.stop[self.heads]]] = True
+        """From the anchor and pane number before each group, those before each row and after the last."""
+        anchor, number = incoming[:-1, self.head], incoming[-1, self.head]
+        starts_key = (number == 0) & (self.index == self.head)
+        first = np.where(starts_key[self.heads], self.heads, self._next_anchor(anchor[:, self.heads], self.heads))
+        is_anchor = self._chains_from(first[first < self.stop[self.heads]])
+
+        previous = np.append(-1, np.maximum.accumulate(np.where(is_anchor, self.index, -1))[:-1])
+        anchor = np.where(previous >= self.head, self.exit[:, previous], anchor)
+        opened = is_anchor * (np.where(starts_key, 1, self._panes_until(anchor, self.index)) + self.panes)
+        opened_earlier = np.cumsum(opened) - opened
+        number = number + opened_earlier - opened_earlier[self.head]
+
+        last_anchor = self.exit[:, -1] if is_anchor[-1] else anchor[:, -1]
+        return np.vstack([anchor, number]), np.append(last_anchor, number[-1] + opened[-1])
+
+    def _chain_ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each row, the last anchor that would follow it and the panes until then, by pointer doubling."""
         link = self._links()
-        while not is_anchor[link[is_anchor]].all():
-            is_anchor[link[is_anchor]] = True
+        panes = np.where(link == self.index, 0, self._panes_until(self.exit, link) + self.panes[link])
+        while not np.array_equal(link[link], link):
+            panes, link = panes + panes[link], link[link]
+        return link, self.panes + panes
+
+    def _chains_from(self, anchors: np.ndarray) -> np.ndarray:
+        """A mask of the rows ``anchors`` and of all anchors that follow them, by pointer doubling."""
+        reached, link = np.zeros(len(self.index), dtype=bool), self._links()
+        reached[anchors] = True
+        while not reached[link[reached]].all():
+            reached[link[reached]] = True
             link = link[link]
-
-        latest = np.maximum.accumulate(np.where(is_anchor, self.index, -1))
-        previous = np.append(-1, latest[:-1])
-        anchor_before = np.where(previous >= self.head, self.exit[:, previous], incoming[:-1])
-        steps = np.where(fresh & (self.index == self.head), 1, self._panes_until(anchor_before, self.index))
-        gain = np.where(is_anchor, steps + self.panes, 0)
-        gained = np.cumsum(gain) - gain
-        before = np.vstack([anchor_before, incoming[-1] + gained - gained[self.head]])
-        last_anchor = self.exit[:, -1] if is_anchor[-1] else anchor_before[:, -1]
-        return before, np.append(last_anchor, before[-1, -1] + gain[-1])
+        return reached
 
     def _links(self) -> np.ndarray:
         """For each row, the anchor that would follow it in its group, or itself if none would."""
@@ -182,13 +192,19 @@ class _Rows:
 def _group_starts(batch: pa.RecordBatch, groups: Sequence[str]) -> np.ndarray:
     starts = np.arange(len(batch)) == 0
     for name in groups:
-        values = batch[name].to_numpy(zero_copy_only=False)
+        values = _values(batch, name)
         starts[1:] |= values[1:] != values[:-1]
     return starts
 
 
 def _matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    return np.vstack([batch[name].to_numpy() for name in names])
+    return np.vstack([_values(batch, name) for name in names])
+
+
+def _values(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    if batch[name].null_count:
+        raise ValueError(f"panes cannot be cut where {name} is null")
+    return batch[name].to_numpy(zero_copy_only=False)
 
 
 def _with_exits(batch: pa.RecordBatch, rule: PaneRule) -> pa.RecordBatch:

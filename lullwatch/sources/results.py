@@ -121,4 +121,4 @@ def _as_struct(schema: StructType | str) -> StructType:
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*schema.names).to(schema.toNullable())
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))

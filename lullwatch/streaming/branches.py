@@ -16,6 +16,8 @@ from lullwatch.sources.folders import Folder
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 _WATCH_SECONDS = 0.1
+# Lets a small cached batch be written as one file and not as one per shuffle partition.
+_COMMON_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ def _started(branch: Branch, checkpoint: str, poll_seconds: float | None) -> Ite
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = branch.stream.writeStream.outputMode(branch.output_mode).foreachBatch(handle).trigger(**trigger)
-    with _changed_settings(spark, branch.settings):
+    with _changed_settings(spark, {**_COMMON_SETTINGS, **branch.settings}):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         yield query

@@ -114,7 +114,8 @@ def awkward_rows(seed):
         for _ in range(rng.choice([1, 1, 2, 5])):
             lag = rng.choice([0, 0, 0, 1, 5, 60, 125, 180, -1, -400, 4000]) * SECOND
             reader = rng.choice([1, 1, 1, *range(-2, 9)])
-            messages += [(message_id, reader, published, published + lag, payload, attributes)] * rng.choice([1, 1, 1, 2])
+            delivery = (message_id, reader, published, published + lag, payload, attributes)
+            messages += [delivery] * rng.choice([1, 1, 1, 2])
     messages += [messages[0]] * 60
     messages = [row for row in messages if row[3] <= DAY + 90 * SECOND]
     rng.shuffle(messages)
@@ -131,7 +132,8 @@ def awkward_rows(seed):
         start, end = rng.choice(windows)
         window = rng.choice([(start, end)] * 12 + [None, (None, end), (start, None), (start, start), (end, start)])
         arrival = end + rng.choice([-1, -1, -SECOND, 0, 10 * MINUTE - 1, 10 * MINUTE, 20 * HOUR * (start < DAY)])
-        lines += [(line_id, rng.choice([1, 2, 3, 4, -5, 99]), window, rng.choice(TEXTS), arrival)] * rng.choice([1, 1, 3])
+        sink_id = rng.choice([1, 2, 3, 4, -5, 99])
+        lines += [(line_id, sink_id, window, rng.choice(TEXTS), arrival)] * rng.choice([1, 1, 3])
 
     def dump_line():
         fields = {

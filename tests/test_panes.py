@@ -2,9 +2,11 @@ import random
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import MILLISECOND, SECOND
+from lullwatch.functions.clock import DAY, MILLISECOND, SECOND
 from lullwatch.operators import joins, pane_scan, panes
 from tests import brute_force
 from tests.compare import tuples
@@ -91,6 +93,19 @@ def test_an_empty_log_has_no_panes(spark):
     assert panes.count_per_pane(log_of(spark, {})).isEmpty()
 
 
+@pytest.mark.parametrize("times_by_key", [{None: [1]}, {"key": [None]}])
+def test_nulls_are_refused_and_not_miscounted(spark, times_by_key):
+    # Spark wraps the error once more when both passes that share a shuffle report it.
+    with pytest.raises((PythonException, Py4JJavaError), match="panes cannot be cut"):
+        panes.count_per_pane(log_of(spark, times_by_key), ["key"]).collect()
+
+
+def test_the_longest_delay_and_the_widest_span_of_time_do_not_overflow(spark, scan_shape):
+    times, delay_seconds = {"key": [year * 365 * DAY for year in range(-1900, 8000, 25)]}, 2**31 - 1
+    found = panes.count_per_pane(log_of(spark, times), ["key"], delay_seconds)
+    assert tuples(found) == expected(times, brute_force.plain_panes, delay_seconds * SECOND)
+
+
 def test_larger_inputs_get_more_levels():
     assert [pane_scan.scan_levels(size) for size in (0, 1 << 30, 1 << 35, 1 << 40, 100 << 40)] == [1, 1, 2, 3, 5]
 

@@ -67,15 +67,16 @@ DUMP_LINES = {
 
 def test_byte_expressions_agree_with_python_on_random_corrupted_payloads(spark):
     # The payloads are made up for the test, from fragments of UTF-8 and of the heartbeat.
-    pieces = [bytes([b]) for b in b"\x00\n\rA\x80\x85\x8f\x90\x9f\xa0\xa8\xa9\xbd\xbf\xc0\xc2\xe0\xe2\xed\xef\xf0\xf4\xff"]
-    pieces += [b"\xef\xbf\xbd", b"\xe2\x80"]
+    fragments = "00 0A 0D 41 80 85 8F 90 9F A0 A8 A9 BD BF C0 C2 E0 E2 ED EF F0 F4 FF EFBFBD E280"
+    pieces = list(map(bytes.fromhex, fragments.split()))
     rng = random.Random(3)
     samples = {rng.choice([b"", b"dummy"]) + b"".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(8000)}
 
     def by_python(payload):
         text = payload.decode(errors="replace")
         replaced = text.count(payloads.REPLACEMENT) - payload.count(payloads.REPLACEMENT.encode())
-        return payload, text, bool(re.fullmatch(f"dummy[^{''.join(payloads.LINE_BREAKS)}]*", text)), replaced > 0, replaced
+        heartbeat = re.fullmatch(f"dummy[^{''.join(payloads.LINE_BREAKS)}]*", text)
+        return payload, text, bool(heartbeat), replaced > 0, replaced
 
     functions = (payloads.payload_text, payloads.is_heartbeat, payloads.is_malformed, payloads.replacement_count)
     rows = spark.createDataFrame([(sample,) for sample in samples], "payload binary")
@@ -102,12 +103,14 @@ def test_dump_lines_get_the_status_of_their_first_fault(spark, status):
 
 
 def test_imported_messages_keep_their_attributes(spark, tmp_path):
-    lines = [(1, 7, dump_line()), (2, 7, dump_line(attributes='{"k":"v"}'))]
+    repeated_key = dump_line(messageId="13").replace('"k": "v"', '"k": "old", "k": "v"')
+    lines = [(1, 7, dump_line()), (2, 7, dump_line(attributes='{"k":"v"}')), (3, 7, repeated_key)]
     import_message_dump(spark, write_tables(tmp_path, dump_lines=lines), str(tmp_path))
     topic = Topic(spark, tmp_path / "topic").read()
     assert tuples(topic, "message_id", F.unix_micros("publish_ts"), "payload", "attributes") == [
         (12, 1_500_000, b"hi", None),
         (12, 1_500_000, b"hi", {"k": "v"}),
+        (13, 1_500_000, b"hi", {"k": "v"}),
     ]
 
 

@@ -22,8 +22,8 @@ def random_links(seed, topics, count):
 
 
 GRAPHS = {
-    "rings in a row": [link for first in range(0, 24, 4) for link in [*ring(range(first, first + 4)), (first, first + 4)]],
-    "loops, tails and doubles": [*ring(range(-9, 8)), (50, 50), (50, 0), (0, 60), (60, 61), (1, 2), (None, 1), (1, None)],
+    "rings in a row": [link for n in range(0, 24, 4) for link in [*ring(range(n, n + 4)), (n, n + 4)]],
+    "tails and doubles": [*ring(range(-9, 8)), (50, 50), (50, 0), (0, 60), (60, 61), (1, 2), (None, 1), (1, None)],
     "ladder without a loop": [(topic, topic + step) for topic in range(30) for step in (1, 2)],
     "sparse": random_links(1, 120, 150),
     "dense": random_links(2, 40, 120),
