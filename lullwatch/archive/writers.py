@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.archive.store import Archive, stored_size
-from lullwatch.functions.clock import DAY, HOUR, floor_to
+from lullwatch.functions.clock import DAY, floor_to
 from lullwatch.operators.joins import lookup
 from lullwatch.operators.messages import decode_payloads, drop_heartbeats
 from lullwatch.operators.shards import fill_shard_counts, scatter_shards, shard_by_key, shards_needed
-from lullwatch.operators.windows import NAMING, SINK, WINDOW
+from lullwatch.operators.windows import NAMING, SINK, WINDOW, to_single_sink, valid_lines
 from lullwatch.session import cached, cut_and_measure, cut_lineage
 
 FILE_BYTES = 128 << 20
@@ -25,6 +25,12 @@ def write_lines(valid: DataFrame, sinks: DataFrame, archive: Archive, batch_name
         archive.write(scatter_shards(fill_shard_counts(valid, needed)), sinks, batch_name)
 
 
+def write_text(rows: DataFrame, text: str, archive: Archive, prefix: str, num_shards: int | None = None) -> None:
+    """Write the column ``text`` as one set of files per ``window`` of ``rows``. Null texts are skipped."""
+    lines, sink = to_single_sink(rows, text, prefix, num_shards)
+    write_lines(valid_lines(lines, sink), sink, archive)
+
+
 def write_payloads(messages: DataFrame, archive: Archive, prefix: str = "out", num_shards: int = 3) -> None:
     """Archive the text of every real message by UTC hour of arrival, sharded by message id.
 
@@ -32,19 +38,9 @@ def write_payloads(messages: DataFrame, archive: Archive, prefix: str = "out", n
     """
     if num_shards < 1:
         raise ValueError(f"num_shards must be at least 1, got {num_shards}")
-    sink_id, hour = F.lit(0).cast("long").alias("sink_id"), floor_to(F.unix_micros("arrival_ts"), HOUR)
-    sink = messages.sparkSession.range(0, 1, numPartitions=1).select(
-        sink_id, F.lit(prefix).alias("filename_prefix"), F.lit("").alias("file_suffix")
-    )
-    lines = drop_heartbeats(decode_payloads(messages)).select(
-        sink_id,
-        hour.alias("window_start_us"),
-        (hour + HOUR).alias("window_end_us"),
-        F.lit(num_shards).alias("num_shards"),
-        F.col("payload_text").alias("line_text"),
-        "message_id",
-    )
-    archive.write(shard_by_key(lines, F.col("message_id")), sink)
+    texts = drop_heartbeats(decode_payloads(messages)).withColumn("window", F.window("arrival_ts", "1 hour"))
+    lines, sink = to_single_sink(texts, "payload_text", prefix, num_shards)
+    archive.write(shard_by_key(valid_lines(lines, sink), F.col("message_id")), sink)
 
 
 def merge_lines(valid: DataFrame, sinks: DataFrame, archive: Archive) -> int:

@@ -20,8 +20,9 @@ def configured_delay_us() -> Column:
 
 def with_configured_delay(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Add ``delay_us``. Unlisted subscriptions get the default; those with no valid delay are left out."""
+    exceptions = subscriptions.where(F.col("delay_seconds") != DEFAULT_DELAY_SECONDS)
     return (
-        lookup(rows, subscriptions.select("subscription_id", "delay_seconds"), SUBSCRIPTION, "left")
+        lookup(rows, exceptions.select("subscription_id", "delay_seconds"), SUBSCRIPTION, "left")
         .withColumn("delay_us", configured_delay_us())
         .where(F.col("delay_us") >= SECOND)
         .drop("delay_seconds")

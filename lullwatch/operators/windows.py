@@ -8,12 +8,39 @@ from pyspark.sql import functions as F
 from lullwatch.functions.file_names import folder_name, shard_file_name, window_label
 from lullwatch.operators.joins import lookup
 from lullwatch.operators.timeline import coverage_depth, min_after, running
+from lullwatch.schemas import TIME_WINDOW
 
 SINK = ["sink_id"]
 NAMING = ["sink_id", "filename_prefix", "file_suffix"]
 WINDOW = ["sink_id", "window_start_us", "window_end_us"]
 
 
+def to_single_sink(
+    rows: DataFrame, text: str, prefix: str, num_shards: int | None = None, suffix: str = ""
+) -> tuple[DataFrame, DataFrame]:
+    """Address the column ``text`` of ``rows`` to one sink, and return those lines and that sink.
+
+    ``rows`` needs a ``window`` as ``F.window`` makes it, and keeps its other columns. A line without
+    a ``line_id`` is identified by its window and text.
+    """
+    if "window" not in rows.columns:
+        raise ValueError("rows need a window column, a struct of start and end")
+    sink_id = F.lit(0).cast("long")
+    sink = rows.sparkSession.range(0, 1, numPartitions=1).select(
+        sink_id.alias("sink_id"),
+        F.lit(prefix).cast("string").alias("filename_prefix"),
+        F.lit(num_shards).cast("int").alias("num_shards"),
+        F.lit(suffix).alias("file_suffix"),
+    )
+    line = {
+        "line_id": F.col("line_id") if "line_id" in rows.columns else F.xxhash64("window", text),
+        "sink_id": sink_id,
+        "time_window": F.col("window").cast(TIME_WINDOW),
+        "line_text": F.col(text),
+    }
+    return rows.withColumns(line).drop("window"), sink
+
+
 def check_lines(lines: DataFrame, sinks: DataFrame) -> DataFrame:
     """Flatten ``time_window`` and add the sink's ``num_shards`` and the line's ``problem``, if any.
 

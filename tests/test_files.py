@@ -100,6 +100,21 @@ def test_input_without_a_window_is_refused(spark, sinks):
         check_lines(frame(spark, "window_lines", []).drop("time_window"), sinks)
 
 
+@pytest.mark.parametrize(
+    ("prefix", "width", "names"),
+    [
+        ("dir/out", "5 minutes", ["out-10:00-10:05-0-of-1"] * 2),
+        ("dir/", "5 seconds", ["-10:00-10:00-0-of-1"] * 2),
+    ],
+)
+def test_any_windowed_frame_can_be_written(spark, archive, prefix, width, names):
+    rows = spark.createDataFrame([(TEN_O_CLOCK[0], "a"), (NEXT_DAY[0], "b")], "at long, value string")
+    with pytest.raises(ValueError, match="window"):
+        writers.write_text(rows, "value", archive, prefix)
+    writers.write_text(rows.withColumn("window", F.window(F.timestamp_micros("at"), width)), "value", archive, prefix)
+    assert on_disk(archive) == list(zip(names, [b"a\n", b"b\n"]))
+
+
 def test_shards_are_even(spark, data_dir):
     sharded = files.shard_windows(spark, data_dir)
     assert_matches_sql(sharded.drop("shard"), files_sql.SHARD_COUNTS, data_dir)

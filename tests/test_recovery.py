@@ -4,7 +4,7 @@ import pytest
 
 from lullwatch.plans import activity, audits, files, idleness, messages, monitoring, panes
 from tests.compare import assert_matches_sql
-from tests.test_jobs_against_sql import STATEMENTS
+from tests.statements import STATEMENTS
 
 
 @pytest.mark.parametrize(
