@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import SECOND, quotient
-from lullwatch.functions.payloads import is_exact_heartbeat, is_heartbeat, payload_size
+from lullwatch.functions.payloads import is_exact_heartbeat
 from lullwatch.operators.messages import filter_idle_panes, is_idle, real_messages
 from lullwatch.operators.panes import cut_panes, join_panes, tally_arrivals, with_delay
-from lullwatch.operators.subscriptions import SUBSCRIPTION, with_configured_delay
+from lullwatch.operators.subscriptions import SUBSCRIPTION, subscription_panes, with_configured_delay
 from lullwatch.operators.timeline import max_before, merge_spans, min_after, running, sum_before
 from lullwatch.session import cut_lineage
 
@@ -92,43 +92,33 @@ def heartbeat_round_trips(messages: DataFrame, subscriptions: DataFrame) -> Data
     )
 
 
-def schedule_exports(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The panes that hold real messages, each with the export that takes them.
+def assign_exports(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The real messages, each with the export that takes it.
 
-    Every idle pane exports what has gathered since the last one. ``batch_number`` counts the
-    exports that are not empty, and ``exported_us`` is null for the batch that is still pending.
+    Every idle pane exports at its close what has gathered since the last one. ``batch_number`` counts
+    the exports that are not empty, and ``exported_us`` is null for the batch that is still pending.
     """
-    real = ~is_heartbeat(F.col("payload"))
-    arrivals = tally_arrivals(
-        messages, SUBSCRIPTION, reals=F.count_if(real), size=F.sum(F.when(real, payload_size(F.col("payload"))))
-    )
-    panes = cut_panes(
-        with_configured_delay(arrivals, subscriptions),
-        SUBSCRIPTION,
-        first_arrival_us=F.min(F.when(F.col("reals") > 0, F.col("arrival_us"))),
-        row_count=F.sum("reals"),
-        payload_bytes=F.sum("size"),
-    )
-    has_rows = F.col("row_count") > 0
+    schedule = cut_lineage(_export_schedule(cut_lineage(subscription_panes(messages, subscriptions))))
+    real = with_configured_delay(real_messages(messages), subscriptions)
+    return join_panes(real, schedule, SUBSCRIPTION).select(*messages.columns, "batch_number", "exported_us")
+
+
+def _export_schedule(panes: DataFrame) -> DataFrame:
+    """The panes that hold real messages, with their ``batch_number`` and ``exported_us``."""
+    has_real = F.col("message_count") > F.col("heartbeat_count")
     idle_close = F.when(is_idle(), F.col("pane_close_us"))
-    filled = running(
-        cut_lineage(panes),
+    surrounded = running(
+        panes,
         SUBSCRIPTION,
         "pane_open_us",
-        last_filled=max_before(F.when(has_rows, F.col("pane_close_us"))),
+        last_filled=max_before(F.when(has_real, F.col("pane_close_us"))),
         last_export=max_before(idle_close),
         next_export=min_after(idle_close),
-    ).where(has_rows)
+    )
+    filled = cut_lineage(surrounded.where(has_real))
     starts_batch = F.when(F.col("last_filled").isNull() | (F.col("last_export") >= F.col("last_filled")), 1)
     return running(filled, SUBSCRIPTION, "pane_open_us", earlier_batches=sum_before(starts_batch)).select(
         *panes.columns,
         (F.col("earlier_batches") + F.zeroifnull(starts_batch)).alias("batch_number"),
         F.coalesce(idle_close, "next_export").alias("exported_us"),
     )
-
-
-def exported_messages(messages: DataFrame, subscriptions: DataFrame, schedule: DataFrame) -> DataFrame:
-    """The real messages that ``schedule`` has exported, with ``batch_number`` and ``exported_us``."""
-    real = with_configured_delay(real_messages(messages), subscriptions)
-    due = schedule.where(F.col("exported_us").isNotNull())
-    return join_panes(real, due, SUBSCRIPTION).select(*messages.columns, "batch_number", "exported_us")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 from lullwatch.functions.clock import MINUTE, quotient
 from lullwatch.functions.payloads import payload_size
 
+# Salting copies the rows of the right side, so no join may keep those that find no partner.
+JoinType = Literal["inner", "left", "left_anti"]
+
 BROADCAST_BYTES = 32 << 20
 SALTS = 16
 HEAVY_KEYS = 10_000
@@ -19,15 +23,13 @@ RANGE_PIECE = 4096
 SPAN_BLOCK = 5 * MINUTE
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """Join ``facts``, which may be a stream and may be skewed, to a smaller static ``dimension``.
 
     The dimension is measured first and broadcast only if it fits in ``BROADCAST_BYTES``. Beyond
     that, or where the session forbids broadcasts, each key is salted over ``SALTS`` partitions,
-    which adaptive execution can split further. ``how`` is ``inner`` or ``left``.
+    which adaptive execution can split further.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
     # Salting by input partition also separates rows that are exact copies of each other.
@@ -37,7 +39,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def join_weighted(facts: DataFrame, summary: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+def join_weighted(
+    facts: DataFrame, summary: DataFrame, on: Sequence[str], weight: str, how: JoinType = "inner"
+) -> DataFrame:
     """Join ``facts`` to a ``summary`` of any size, whose ``weight`` says how many facts each row stands for.
 
     Only heavy keys are salted, each in proportion to its weight. The list of them is cut off at
@@ -53,7 +57,7 @@ def join_weighted(facts: DataFrame, summary: DataFrame, on: Sequence[str], weigh
     salts = F.coalesce("_salts", F.lit(1))
     salted = facts.join(heavy, list(on), "left").withColumn("_salt", F.spark_partition_id() % salts)
     copies = summary.join(heavy, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "_salt"]).drop("_salt", "_salts")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt", "_salts")
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str, spread_by: Sequence[str]) -> DataFrame:

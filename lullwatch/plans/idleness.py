@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lullwatch.functions.payloads import payload_size
 from lullwatch.operators import idleness, runs
 from lullwatch.operators.subscriptions import subscription_panes
-from lullwatch.session import cut_lineage, output_folder
+from lullwatch.session import output_folder
 from lullwatch.sources.results import AppendTable
 from lullwatch.sources.tables import read_table, read_tables
 
@@ -46,29 +46,21 @@ def job_run_panes(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_on_idle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export a subscription's gathered messages each time it goes quiet, and list the batches.
 
-    Another run on the same log, or on one that has grown since, adds only the batches that are new.
+    Another run, on the same log or on one that has grown since, adds only what is not yet exported.
     Messages that still wait for an idle pane are listed as a last batch with no ``exported_us``.
     """
-    messages, subscriptions = read_tables(spark, data_dir, "messages", "subscriptions")
-    schedule = cut_lineage(idleness.schedule_exports(messages, subscriptions))
-    columns = f"{messages.schema.toDDL()}, batch_number long, exported_us long"
-    table = AppendTable(spark, f"{output_folder(spark, out_dir)}/exports", columns)
-    due = table.lacking(schedule, ["subscription_id", "batch_number"])
-    table.append(idleness.exported_messages(messages, subscriptions, due))
-
-    batch = ["subscription_id", "batch_number", "exported_us"]
-    stored = table.read().select(
-        *batch,
-        F.unix_micros("arrival_ts").alias("first_arrival_us"),
-        F.lit(1).alias("row_count"),
-        payload_size(F.col("payload")).alias("payload_bytes"),
-    )
+    assigned = idleness.assign_exports(*read_tables(spark, data_dir, "messages", "subscriptions"))
+    table = AppendTable(spark, f"{output_folder(spark, out_dir)}/exports", assigned.schema)
+    delivery, pending = ["subscription_id", "message_id", "arrival_ts"], F.isnull("exported_us")
+    waiting = table.lacking(assigned.where(pending), delivery)
+    table.append(table.lacking(assigned.where(~pending), delivery))
     return (
-        stored.unionByName(schedule.where("exported_us IS NULL").select(*stored.columns))
-        .groupBy(*batch)
+        table.read()
+        .unionByName(waiting)
+        .groupBy("subscription_id", "batch_number", "exported_us")
         .agg(
-            F.min("first_arrival_us").alias("first_arrival_us"),
-            F.sum("row_count").alias("row_count"),
-            F.sum("payload_bytes").alias("payload_bytes"),
+            F.unix_micros(F.min("arrival_ts")).alias("first_arrival_us"),
+            F.count("*").alias("row_count"),
+            F.sum(payload_size(F.col("payload"))).alias("payload_bytes"),
         )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from lullwatch.operators.joins import join_weighted
 from lullwatch.sources.folders import Folder, no_rows
 
 
@@ -25,8 +26,8 @@ class AppendTable:
         return self.folder.commit(name, _conform(rows, self.schema).write.parquet)
 
     def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``keys`` the table does not hold yet."""
-        return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
+        """Those of ``rows`` whose ``keys`` the table does not hold at this moment."""
+        return join_weighted(rows, self.read().groupBy(*keys).count(), keys, "count", "left_anti")
 
     def read(self) -> DataFrame:
         """All rows committed so far."""

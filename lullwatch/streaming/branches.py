@@ -97,11 +97,14 @@ def _started(branch: Branch, checkpoint: str, poll_seconds: float | None) -> Ite
 @contextmanager
 def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back right after."""
-    original = {name: spark.conf.get(name) for name in settings}
+    original = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in original.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -150,7 +150,8 @@ def test_a_failing_branch_stops_the_whole_live_monitor(spark, tmp_path, crash_on
     monitor = Monitor.in_folder(spark, tmp_path, 1)
     monitor.heartbeats.publish(arrivals(spark, 1), "test", "0")
     crash_once("/export/")
+    settings = spark.conf.getAll
     with pytest.raises(StreamingQueryException, match="staged crash"):
         run(monitor.live(), tmp_path / "checkpoint", 0.1, soon(lambda: False))
     assert not spark.streams.active
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spark.conf.getAll == settings

@@ -2,9 +2,11 @@
 
 import pytest
 
+from lullwatch.functions.clock import SECOND
 from lullwatch.plans import activity, audits, files, idleness, messages, monitoring, panes
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, tuples
 from tests.statements import STATEMENTS
+from tests.tables import message, write_tables
 
 
 @pytest.mark.parametrize(
@@ -54,3 +56,13 @@ def test_reruns_after_a_crash_lose_and_repeat_nothing(
 
     job(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(job(spark, awkward_dir, str(tmp_path)), STATEMENTS[job], awkward_dir)
+
+
+def test_a_message_that_joins_an_exported_pane_later_is_still_exported_once(spark, tmp_path):
+    def export(*log):
+        batches = idleness.export_on_idle(spark, write_tables(tmp_path / str(len(log)), messages=log), str(tmp_path))
+        return tuples(batches, "exported_us", "row_count")
+
+    assert export(message(1, 0)) == [(5 * SECOND, 1)]
+    assert export(message(1, 0), message(2, 0)) == [(None, 1), (5 * SECOND, 1)]
+    assert export(message(1, 0), message(2, 0), message(3, 6, b"dummy")) == [(5 * SECOND, 1), (11 * SECOND, 1)]
