@@ -2,14 +2,15 @@
 
 This is a prefix scan over blocks of time:
 
-1. Each key's arrivals are cut into blocks of ``FAN_IN`` pane lengths. A block is condensed to the
-   few arrivals that could open its first pane, each with the opening that its last pane then has.
-2. ``FAN_IN`` such summaries are condensed into one in the same way, level upon level, until what
-   is left of a key is small. Larger inputs get more levels.
+1. Each key's arrivals are cut into blocks of a few pane lengths. A block is condensed to the
+   arrivals that could open its first pane, each with the opening that its last pane then has.
+   Those are one pane's worth at most, and usually far fewer.
+2. A few such summaries are condensed into one in the same way, level upon level, until what is left
+   of a key is small. Larger inputs get more levels.
 3. Going down again, each level tells the blocks below it which pane is open when they begin.
 
-However busy a key is, a group therefore holds the distinct arrival times of ``FAN_IN`` pane
-lengths, and it streams through its task in batches.
+However busy a key is, a group therefore holds the distinct arrival times of a few pane lengths,
+and it streams through its task in batches.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ from lullwatch.operators import pane_kernel
 from lullwatch.operators.pane_kernel import PaneRule
 from lullwatch.session import input_bytes
 
-# A prime, so that blocks do not keep starting just when producers that run on the hour burst.
-FAN_IN = 31
+# Widths are counted in pane lengths. They are built from primes, so that blocks do not keep
+# starting just when producers that run on the hour burst.
+SINGLE_LEVEL_WIDTH = 31
+FAN_IN = 7
+# More than a year even at the shortest delay.
+MAX_WIDTH = FAN_IN**9
 TOP_LEVEL_BYTES = 64 << 20
-# Blocks of the fifth level span most of a year even at the shortest delay.
-MAX_LEVELS = 5
 
 # The kernel travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(pane_kernel)
@@ -45,15 +48,23 @@ def find_anchors(arrivals: DataFrame, keys: Sequence[str], rule: PaneRule = Pane
 
     Rows that already stand for several arrivals bring their own ``rule.exit_columns()``.
     """
-    return _scan(arrivals, keys, rule, 1, scan_levels(input_bytes(arrivals))).drop("_block", *rule.exit_columns())
+    return _scan(arrivals, keys, rule, block_widths(input_bytes(arrivals))).drop("_block", *rule.exit_columns())
 
 
-def scan_levels(size: int) -> int:
-    """How often ``size`` bytes of input must be condensed for one task to finish any key."""
-    return next((n for n in range(1, MAX_LEVELS) if size <= TOP_LEVEL_BYTES * FAN_IN**n), MAX_LEVELS)
+def block_widths(size: int) -> list[int]:
+    """The width of the blocks at each level, so that ``size`` bytes of input shrink to what one task can finish.
+
+    Small input is best served by few stages, and large input by narrow blocks that keep tasks short.
+    """
+    if size <= TOP_LEVEL_BYTES * SINGLE_LEVEL_WIDTH:
+        return [SINGLE_LEVEL_WIDTH]
+    widths = [FAN_IN]
+    while size > TOP_LEVEL_BYTES * widths[-1] and widths[-1] < MAX_WIDTH:
+        widths.append(widths[-1] * FAN_IN)
+    return widths
 
 
-def _scan(rows: DataFrame, keys: Sequence[str], rule: PaneRule, level: int, levels: int) -> DataFrame:
+def _scan(rows: DataFrame, keys: Sequence[str], rule: PaneRule, widths: Sequence[int]) -> DataFrame:
     groups = [*keys, "_block"]
 
     def per_group(blocks: DataFrame, kernel: Callable, added: Sequence[str] = ()) -> DataFrame:
@@ -62,19 +73,19 @@ def _scan(rows: DataFrame, keys: Sequence[str], rule: PaneRule, level: int, leve
         ordered = blocks.repartition(*groups).sortWithinPartitions(*groups, *rule.axes())
         return ordered.mapInArrow(partial(kernel, groups=groups, rule=rule), schema)
 
-    if level > levels:
+    if not widths:
         nothing_before = dict.fromkeys(["_block", *rule.anchor_columns()], F.lit(0).cast("long"))
         return per_group(rows.withColumns(nothing_before), pane_kernel.walk)
 
     # Both passes and the join want this partitioning, so Spark shuffles the rows only once.
-    blocks = rows.withColumn("_block", _block(level)).repartition(*groups)
+    block = _block_start(widths[0])
+    blocks = rows.withColumn("_block", block).repartition(*groups)
     summaries = per_group(blocks, pane_kernel.condense, [*rule.exit_columns(), "_leads"])
-    leading = _scan(summaries, keys, rule, level + 1, levels).where("_leads = 1")
-    incoming = leading.select(*keys, _block(level).alias("_block"), *rule.anchor_columns())
+    leading = _scan(summaries, keys, rule, widths[1:]).where("_leads = 1")
+    incoming = leading.select(*keys, block.alias("_block"), *rule.anchor_columns())
     return per_group(blocks.join(incoming, groups, "left"), pane_kernel.walk)
 
 
-def _block(level: int) -> Column:
-    """The start of a row's block. A delay so long that its blocks would overflow gets shorter ones."""
-    pane = F.least("delay_us", F.lit(END_OF_TIME // FAN_IN**MAX_LEVELS))
-    return floor_to(F.col("arrival_us"), pane * FAN_IN**level)
+def _block_start(width: int) -> Column:
+    """A delay so long that its blocks would overflow gets shorter ones, which is just as correct."""
+    return floor_to(F.col("arrival_us"), F.least("delay_us", F.lit(END_OF_TIME // MAX_WIDTH)) * width)

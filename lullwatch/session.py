@@ -34,6 +34,9 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
 }
 
+_UNKNOWN_SIZE = 2**63 - 1
+_TYPICAL_ROW_BYTES = 32
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. They affect speed, never results."""
@@ -92,9 +95,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of how many bytes ``rows`` is computed from. It starts no job."""
+    """About how many bytes ``rows`` is computed from. It runs a count only if a source cannot tell its size."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(i).computeStats().sizeInBytes())) for i in range(scans.size()))
+    size = sum(int(str(scans.apply(i).computeStats().sizeInBytes())) for i in range(scans.size()))
+    return size if size < _UNKNOWN_SIZE else rows.count() * _TYPICAL_ROW_BYTES
 
 
 def _is_local(master: str) -> bool:

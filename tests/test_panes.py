@@ -45,13 +45,12 @@ def traffic():
 def scan_shape(request, monkeypatch, configure):
     """Run once as configured and once with many levels, tiny batches and salted joins."""
     if request.param == "deep":
-        monkeypatch.setattr(pane_scan, "FAN_IN", 3)
+        monkeypatch.setattr(pane_scan, "block_widths", lambda size: [3, 9, 27])
         monkeypatch.setattr(joins, "RANGE_PIECE", 7)
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
         monkeypatch.setattr(joins, "HEAVY_KEYS", 50)
         configure("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(pane_scan, "scan_levels", lambda size: 3 if request.param == "deep" else 1)
 
 
 def test_panes_are_neither_tumbling_windows_nor_sessions(spark):
@@ -107,7 +106,15 @@ def test_the_longest_delay_and_the_widest_span_of_time_do_not_overflow(spark, sc
 
 
 def test_larger_inputs_get_more_levels():
-    assert [pane_scan.scan_levels(size) for size in (0, 1 << 30, 1 << 35, 1 << 40, 100 << 40)] == [1, 1, 2, 3, 5]
+    sizes = (0, 1 << 30, 1 << 35, 1 << 40, 100 << 40)
+    assert [len(pane_scan.block_widths(size)) for size in sizes] == [1, 1, 4, 5, 8]
+    assert all(size / pane_scan.block_widths(size)[-1] <= pane_scan.TOP_LEVEL_BYTES for size in sizes)
+
+
+def test_the_plan_for_the_largest_inputs_gives_the_same_panes(spark, traffic, monkeypatch):
+    monkeypatch.setattr(pane_scan, "input_bytes", lambda rows: 2**63)
+    found = panes.count_per_pane(log_of(spark, traffic), ["key"])
+    assert tuples(found) == expected(traffic, brute_force.plain_panes, DELAY)
 
 
 @pytest.mark.parametrize(
