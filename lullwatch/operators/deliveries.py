@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lullwatch.functions.clock import SECOND
 from lullwatch.operators.joins import join_weighted, lookup
 from lullwatch.operators.panes import tally_arrivals
-from lullwatch.operators.subscriptions import SUBSCRIPTION, read_subscriptions
+from lullwatch.operators.subscriptions import SUBSCRIPTION, subscriptions_in_use
 from lullwatch.operators.timeline import coverage_depth, max_before, running
 from lullwatch.session import cut_lineage
 
@@ -41,9 +41,9 @@ def missing_deliveries(messages: DataFrame, subscriptions: DataFrame) -> DataFra
 
     A count tells which messages some reader lacks, and only those are checked reader by reader.
     """
-    readers = read_subscriptions(messages, subscriptions).select("subscription_id", "topic_id")
+    readers = subscriptions_in_use(messages, subscriptions).select("subscription_id", "topic_id")
     shared_topics = readers.groupBy("topic_id").agg(F.count("*").alias("readers")).where("readers > 1")
-    siblings = cut_lineage(readers.join(shared_topics, "topic_id"))
+    siblings = cut_lineage(lookup(readers, shared_topics, ["topic_id"]))
     receipts = (
         lookup(messages.select(*MESSAGE_KEY, "arrival_ts"), siblings, SUBSCRIPTION)
         .groupBy(*MESSAGE_KEY, "topic_id", "readers")

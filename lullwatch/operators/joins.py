@@ -11,6 +11,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from lullwatch.functions.clock import MINUTE, quotient
 from lullwatch.functions.payloads import payload_size
+from lullwatch.session import cut_lineage
 
 # Salting copies the rows of the right side, so no join may keep those that find no partner.
 JoinType = Literal["inner", "left", "left_anti"]
@@ -85,7 +86,7 @@ def join_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str], at:
     points = points.withColumn("_block", quotient(at, SPAN_BLOCK))
     extents = points.groupBy(*keys).agg(F.min("_block").alias("_first"), F.max("_block").alias("_last"))
     pieces = explode_range(
-        spans.join(extents, list(keys)),
+        lookup(spans, cut_lineage(extents), keys),
         first=F.greatest(quotient("start_us", SPAN_BLOCK), "_first"),
         last=F.least(quotient("end_us", SPAN_BLOCK), "_last"),
         name="_block",

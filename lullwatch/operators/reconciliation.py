@@ -15,7 +15,7 @@ from lullwatch.functions.clock import duration_us, floor_to
 from lullwatch.functions.payloads import payload_text
 from lullwatch.operators.joins import lookup
 from lullwatch.operators.messages import real_messages
-from lullwatch.operators.subscriptions import SUBSCRIPTION, read_subscriptions
+from lullwatch.operators.subscriptions import SUBSCRIPTION, subscriptions_in_use
 from lullwatch.operators.timeline import min_after, running
 from lullwatch.session import cut_lineage
 
@@ -25,7 +25,7 @@ PAIR = ["upstream_id", "downstream_id"]
 def reconcile_forwarding(messages: DataFrame, subscriptions: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
     """Per monitor and reader of its target: rows to forward, rows unmatched, and the first of those."""
     tolerance = duration_us(tolerance_seconds, "tolerance_seconds")
-    pairs = cut_lineage(_forwarding_pairs(read_subscriptions(messages, subscriptions)))
+    pairs = cut_lineage(_forwarding_pairs(subscriptions_in_use(messages, subscriptions)))
     sent = cut_lineage(
         _texts_of(messages, pairs, "upstream_id")
         .groupBy("upstream_id", "topic_id", "digest", F.unix_micros("arrival_ts").alias("arrival_us"))

@@ -10,6 +10,7 @@ from lullwatch.operators.messages import is_idle
 from lullwatch.operators.panes import cut_panes, tally_arrivals
 from lullwatch.operators.subscriptions import SUBSCRIPTION, with_configured_delay
 from lullwatch.operators.timeline import min_after, pauses, running
+from lullwatch.session import cut_lineage
 
 STALL_DELAYS = 3
 
@@ -42,7 +43,7 @@ def stalled_heartbeats(messages: DataFrame, job_runs: DataFrame, subscriptions:
     quiet = pauses(with_configured_delay(arrivals, subscriptions), ["subscription_id", "delay_us"], limit)
     stall_end = F.least("next_us", "end_us")
     return (
-        join_covering(quiet, run_spans(job_runs), SUBSCRIPTION, "last_us")
+        join_covering(cut_lineage(quiet), run_spans(job_runs), SUBSCRIPTION, "last_us")
         .where(stall_end - F.col("last_us") > limit)
         .select(
             "run_id",
@@ -56,7 +57,7 @@ def stalled_heartbeats(messages: DataFrame, job_runs: DataFrame, subscriptions:
 
 def job_run_panes(messages: DataFrame, job_runs: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Replay each run from empty state: what it fired and signalled, and what its stop left uncounted."""
-    runs = with_configured_delay(run_spans(job_runs), subscriptions)
+    runs = cut_lineage(with_configured_delay(run_spans(job_runs), subscriptions))
     arrivals = join_covering(tally_arrivals(messages, SUBSCRIPTION), runs, SUBSCRIPTION, "arrival_us")
     panes = cut_panes(
         arrivals.select("run_id", "arrival_us", "delay_us", "message_count", "end_us"),

@@ -9,6 +9,7 @@ from lullwatch.functions.clock import SECOND
 from lullwatch.functions.payloads import is_heartbeat
 from lullwatch.operators.joins import lookup
 from lullwatch.operators.panes import DEFAULT_DELAY_SECONDS, cut_panes, tally_arrivals
+from lullwatch.session import cut_lineage
 
 SUBSCRIPTION = ["subscription_id"]
 
@@ -35,6 +36,6 @@ def subscription_panes(messages: DataFrame, subscriptions: DataFrame) -> DataFra
     return cut_panes(with_configured_delay(arrivals, subscriptions), SUBSCRIPTION, heartbeat_count=F.sum("heartbeats"))
 
 
-def read_subscriptions(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def subscriptions_in_use(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The subscriptions that received at least one message."""
-    return subscriptions.join(messages.select("subscription_id").distinct(), SUBSCRIPTION, "left_semi")
+    return cut_lineage(subscriptions.join(messages.select("subscription_id").distinct(), SUBSCRIPTION, "left_semi"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lullwatch.operators.joins import lookup
 from lullwatch.session import cut_and_measure, cut_lineage
 
+# A scout doubles its distance this many times, to 4,096 links, before it sets out again.
 SCOUT_STEPS = 12
 
 
@@ -67,7 +68,7 @@ def forwarding_loops(subscriptions: DataFrame) -> DataFrame:
 
 def _links_within_colours(links: DataFrame) -> DataFrame:
     """The links that may be on a loop. ``loop`` identifies it where that is already certain."""
-    colours = (
+    colours = cut_lineage(
         _lowest_labels(links)
         .groupBy("topic")
         .agg(

@@ -1,7 +1,8 @@
 """Follow the activity of every subscription on a stream: counts, rates, sessions, silences, status.
 
 Except for ``track_status``, these expect their input in order of ``arrival_ts``, as a reader that
-stamps what it receives produces it.
+stamps what it receives produces it. Sessions and alerts count a row that breaks this order as
+arriving now. Counts and rates use a watermark, which drops such a row if its window is gone.
 """
 
 from __future__ import annotations
