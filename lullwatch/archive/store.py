@@ -1,6 +1,6 @@
 """A folder of windowed text files, with a manifest that says which of them are current.
 
-Every write adds one revision, which appears at once and replaces the windows that it holds::
+Every write adds one revision, which appears at once and lists all files of the windows that it changes::
 
     revision=0000000001/sink_id=1/window_start_us=.../window_end_us=.../shard=0-of-2/part-....txt
     revision=0000000001/_index/manifest/
@@ -48,13 +48,19 @@ class Archive:
         return archive
 
     def write(
-        self, lines: DataFrame, sinks: DataFrame, batch_name: str | None = None, line_ids: DataFrame | None = None
+        self,
+        lines: DataFrame,
+        sinks: DataFrame,
+        batch_name: str | None = None,
+        kept_files: DataFrame | None = None,
+        line_ids: DataFrame | None = None,
     ) -> None:
         """Write one file per window and shard, holding each ``line_text`` unescaped and followed by LF.
 
         ``lines`` has the window columns, ``shard`` and ``num_shards``, and may have a ``position``
-        to order each file by. A write whose ``batch_name`` was used before is skipped. The window,
-        ``line_id`` and ``arrival_ts`` of the rows ``line_ids`` are remembered along with the files.
+        to order each file by. The new files replace all earlier ones of their windows, except for
+        the manifest rows ``kept_files``. The window, ``line_id`` and ``arrival_ts`` of the rows
+        ``line_ids`` are remembered. A write whose ``batch_name`` was used before is skipped.
         """
         earlier = self.folder.names()
         if batch_name and any(name.partition(".")[2] == batch_name for name in earlier):
@@ -64,7 +70,10 @@ class Archive:
 
         def write_revision(draft: str) -> None:
             _write_text(lines, draft)
-            index = {"manifest": name_files(_measure_files(self.spark, draft, revision), sinks)}
+            files = _measure_files(self.spark, draft, revision)
+            if kept_files is not None:
+                files = files.unionByName(kept_files.select(*files.columns))
+            index = {"manifest": name_files(files, sinks)}
             if line_ids is not None:
                 index["line_ids"] = line_ids.select(*WINDOW, "line_id", "arrival_ts")
             for name, rows in index.items():
@@ -75,11 +84,15 @@ class Archive:
 
     def manifest(self) -> DataFrame:
         """One row per current file: its window, shard, name and ``path``, and its measured size."""
-        return self._files(current=True)
+        files = self._index("manifest")
+        if len(self.folder.names()) <= 1:
+            return files
+        latest = files.groupBy(*WINDOW).agg(F.max("revision").alias("revision"))
+        return files.join(latest, [*WINDOW, "revision"], "left_semi")
 
     def superseded(self) -> DataFrame:
-        """The manifest rows of files that were replaced, for a retention policy to clear."""
-        return self._files(current=False)
+        """The window and ``path`` of each file that was replaced, for a retention policy to clear."""
+        return self._index("manifest").join(self.manifest(), "path", "left_anti").select(*WINDOW, "path").distinct()
 
     def line_ids(self) -> DataFrame:
         """The remembered line ids, each with its window, its arrival and the ``revision`` that added it.
@@ -98,11 +111,10 @@ class Archive:
         """The physical lines of ``files``, which are rows of the manifest and default to all of it.
 
         Each row has ``line_text``, split at LF only, its ``position`` and its file's manifest columns.
-        Only the paths of the windows' folders are collected, as Spark needs them to plan the scan.
+        Only the files' paths are collected, as Spark needs them to plan the scan.
         """
         files = self.manifest() if files is None else files
-        folders = files.select(F.substring_index("path", "/", 1 + len(WINDOW))).distinct().collect()
-        paths = [self.folder.child(folder) for (folder,) in folders]
+        paths = [self.folder.child(path) for (path,) in files.select("path").collect()]
         return self.identify(_with_origin(self.spark.read.text(paths, **_TEXT_OPTIONS)), files)
 
     def stream(self) -> DataFrame:

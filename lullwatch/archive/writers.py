@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.archive.store import Archive, stored_size
@@ -46,25 +46,25 @@ def write_payloads(messages: DataFrame, archive: Archive, prefix: str = "out", n
 def merge_lines(valid: DataFrame, sinks: DataFrame, archive: Archive) -> int:
     """Add the ``valid`` lines whose ``line_id`` no earlier merge added, and return how many those were.
 
-    Only their windows are rewritten. Lines already there keep their shard and their order, unless
-    the sink now asks for fewer shards.
+    New lines go to the last shards of their window, as few as hold them, and only those files are
+    rewritten. Lines already there keep their order.
     """
     unseen = valid.dropDuplicates(["line_id"]).join(archive.line_ids(), "line_id", "left_anti")
     fresh, found = cut_and_measure(unseen, lines=F.count("*"))
     if not found["lines"]:
         return 0
-    growth = fresh.groupBy(*WINDOW).agg(F.max("num_shards").alias("fixed"), F.sum(stored_size()).alias("byte_count"))
-    touched = cut_lineage(archive.manifest().join(growth, WINDOW, "left_semi"))
-    needed = F.greatest(F.max("num_shards"), F.ceil(F.sum("byte_count") / FILE_BYTES).cast("int"))
-    counts = (
-        touched.unionByName(growth, allowMissingColumns=True)
-        .groupBy(*WINDOW)
-        .agg(F.coalesce(F.max("fixed"), needed).alias("num_shards"))
+    layout = cut_lineage(_merge_layout(fresh, archive.manifest()))
+    files = cut_lineage(archive.manifest().drop("num_shards").join(layout, WINDOW))
+    first_open, open_shards = F.col("num_shards") - F.col("open_shards"), F.col("open_shards")
+    rewritten = F.col("shard") >= first_open
+
+    # A line moves to another shard only if its sink now asks for fewer shards.
+    old = archive.read(files.where(rewritten)).withColumn("shard", F.least("shard", F.col("num_shards") - 1))
+    new = lookup(fresh.drop("num_shards"), layout, WINDOW).withColumn(
+        "shard", first_open + F.pmod(F.xxhash64("line_id"), open_shards)
     )
-    kept = archive.read(touched).select(*WINDOW, "line_text", "position", F.col("shard").alias("seat"))
-    added = fresh.select(*WINDOW, "line_text", F.xxhash64("line_id").alias("seat"))
-    merged = lookup(kept.unionByName(added, allowMissingColumns=True), counts, WINDOW)
-    archive.write(shard_by_key(merged, F.col("seat")), sinks, line_ids=fresh)
+    merged = old.unionByName(new, allowMissingColumns=True)
+    archive.write(merged, sinks, kept_files=files.where(~rewritten), line_ids=fresh)
     return found["lines"]
 
 
@@ -101,3 +101,17 @@ def window_sizes(archive: Archive) -> DataFrame:
             F.count("*").alias("file_count"),
         )
     )
+
+
+def _merge_layout(fresh: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per window with fresh lines, its ``num_shards`` after the merge and how many ``open_shards`` take them."""
+
+    def files_for(size: Column) -> Column:
+        return F.ceil(size / FILE_BYTES).cast("int")
+
+    growth = fresh.groupBy(*WINDOW).agg(F.max("num_shards").alias("fixed"), F.sum(stored_size()).alias("new_bytes"))
+    present = manifest.groupBy(*WINDOW).agg(F.max("num_shards").alias("shards"), F.sum("byte_count").alias("bytes"))
+    num_shards = F.coalesce("fixed", F.greatest("shards", files_for(F.zeroifnull("bytes") + F.col("new_bytes"))))
+    return growth.join(present, WINDOW, "left").select(
+        *WINDOW, num_shards.alias("num_shards"), F.least(num_shards, files_for(F.col("new_bytes"))).alias("open_shards")
+    )

@@ -70,7 +70,7 @@ def forward_once(messages: DataFrame, topic: Topic, producer: str = "forwarder")
 def republish_archive(archive: Archive, topic: Topic, producer: str = "archive") -> Branch:
     """Publish each line of each current file that is not a heartbeat, with its sink and window.
 
-    Every file is read once. A window that is rewritten later has new files and is published again.
+    Every file is read once. A shard that is rewritten later is a new file, and is published again.
     """
 
     def handle(batch: MicroBatch) -> None:

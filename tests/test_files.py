@@ -173,6 +173,24 @@ def test_a_merge_touches_only_windows_with_new_lines(valid, sinks, archive):
     assert [content for _, content in on_disk(archive)] == [b"a\nc\n", b"b\n"]
 
 
+def test_a_small_merge_into_a_large_window_rewrites_one_file(valid, sinks, archive, monkeypatch):
+    monkeypatch.setattr(writers, "FILE_BYTES", 100)
+    lines = [line(number, f"{number:04d}") for number in range(101)]
+    for count, files_now, replaced in ((98, 5, 0), (99, 5, 1), (101, 6, 1)):
+        writers.merge_lines(valid(*lines[:count]), sinks, archive)
+        assert list(dict(on_disk(archive))) == [f"-10:00-10:05-{i}-of-{files_now}.gz" for i in range(files_now)]
+        assert archive.superseded().count() == replaced
+    assert tuples(archive.read(), "line_text") == [(text,) for *_, text, _ in lines]
+
+
+def test_a_merge_follows_a_sink_that_now_asks_for_fewer_shards(valid, sinks, archive):
+    lines = [line(number, f"{number:02d}", sink_id=3) for number in range(40)]
+    writers.write_lines(valid(*lines[1:]), sinks, archive)
+    writers.merge_lines(valid(lines[0]).withColumn("num_shards", F.lit(2)), sinks, archive)
+    assert tuples(archive.manifest(), "shard", "num_shards") == [(0, 2), (1, 2)]
+    assert tuples(archive.read(), "line_text") == [(text,) for *_, text, _ in lines]
+
+
 def test_lines_can_be_merged_again_into_a_window_that_was_replaced(valid, sinks, archive):
     late = valid(line(1, "late"), line(2, "elsewhere", NEXT_DAY))
     writers.merge_lines(late, sinks, archive)
