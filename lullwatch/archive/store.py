@@ -2,8 +2,8 @@
 
 Every write adds one revision, which appears at once and lists all files of the windows that it changes::
 
-    revision=0000000001/sink_id=1/window_start_us=.../window_end_us=.../shard=0-of-2/part-....txt
-    revision=0000000001/_index/manifest/
+    0000000001-write/sink_id=1/window_start_us=.../window_end_us=.../shard=0-of-2/part-....txt
+    0000000001-write/_index/manifest/
 
 A file's own name, such as ``out-10:00-10:05-0-of-2``, is kept in the manifest and not used on disk:
 it repeats from day to day, and Hadoop file systems reject the colons.
@@ -29,6 +29,7 @@ _INDEX_DDL = {
         starts_with_mark boolean""",
     "line_ids": f"{_WINDOW_DDL}, line_id long, arrival_ts timestamp",
 }
+_AMENDMENT = "merge"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
@@ -43,44 +44,27 @@ class Archive:
     def existing(cls, spark: SparkSession, path: str) -> Archive:
         """The archive at ``path``, which must have been written to, so that a wrong path is not read as empty."""
         archive = cls(spark, path)
-        if not any(name.startswith("revision=") for name in archive.folder.names()):
+        if not any(archive.folder.has(f"{name}/_index") for name in archive.folder.names()):
             raise ValueError(f"there is no archive at {path}")
         return archive
 
-    def write(
-        self,
-        lines: DataFrame,
-        sinks: DataFrame,
-        batch_name: str | None = None,
-        kept_files: DataFrame | None = None,
-        line_ids: DataFrame | None = None,
-    ) -> None:
-        """Write one file per window and shard, holding each ``line_text`` unescaped and followed by LF.
+    def write(self, lines: DataFrame, sinks: DataFrame, batch_name: str | None = None) -> None:
+        """Replace the windows of ``lines`` by one file per shard, with each ``line_text`` unescaped before an LF.
 
-        ``lines`` has the window columns, ``shard`` and ``num_shards``, and may have a ``position``
-        to order each file by. The new files replace all earlier ones of their windows, except for
-        the manifest rows ``kept_files``. The window, ``line_id`` and ``arrival_ts`` of the rows
-        ``line_ids`` are remembered. A write whose ``batch_name`` was used before is skipped.
+        ``lines`` has the window columns, ``shard`` and ``num_shards``. If it has a ``position``, files
+        are ordered by it. If it has a ``line_id``, that is remembered with ``arrival_ts`` for later
+        merges. A write whose ``batch_name`` was used before is skipped.
         """
-        earlier = self.folder.names()
-        if batch_name and any(name.partition(".")[2] == batch_name for name in earlier):
-            return
-        number = 1 + max((int(name.partition(".")[0].removeprefix("revision=")) for name in earlier), default=0)
-        revision = f"revision={number:010d}" + (f".{batch_name}" if batch_name else "")
+        label = f"batch-{batch_name}" if batch_name else "write"
+        if not (batch_name and self.folder.labelled(label)):
+            self._commit(label, lines, sinks, lines if "line_id" in lines.columns else None)
 
-        def write_revision(draft: str) -> None:
-            _write_text(lines, draft)
-            files = _measure_files(self.spark, draft, revision)
-            if kept_files is not None:
-                files = files.unionByName(kept_files.select(*files.columns))
-            index = {"manifest": name_files(files, sinks)}
-            if line_ids is not None:
-                index["line_ids"] = line_ids.select(*WINDOW, "line_id", "arrival_ts")
-            for name, rows in index.items():
-                rows.withColumn("revision", F.lit(revision)).write.parquet(f"{draft}/_index/{name}")
+    def amend(self, lines: DataFrame, sinks: DataFrame, kept_files: DataFrame, added: DataFrame) -> None:
+        """Like ``write``, but the windows keep their line ids and the manifest rows ``kept_files``.
 
-        if not self.folder.commit(revision, write_revision):
-            raise RuntimeError(f"another writer changed {self.folder.path} meanwhile")
+        The ids of the lines ``added`` are remembered as well.
+        """
+        self._commit(_AMENDMENT, lines, sinks, added, kept_files)
 
     def manifest(self) -> DataFrame:
         """One row per current file: its window, shard, name and ``path``, and its measured size."""
@@ -97,15 +81,15 @@ class Archive:
     def line_ids(self) -> DataFrame:
         """The remembered line ids, each with its window, its arrival and the ``revision`` that added it.
 
-        A write that remembers no ids starts its windows afresh, so their earlier ids are forgotten.
+        A ``write`` starts its windows afresh, so the ids that they had before it are left out.
         """
         ids = self._index("line_ids")
-        afresh = [name for name in self.folder.names() if not self.folder.has(f"{name}/_index/line_ids")]
+        afresh = sorted(set(self.folder.names()[1:]) - set(self.folder.labelled(_AMENDMENT)))
         if not afresh:
             return ids
         rewritten = self._index("manifest").where(F.col("revision").isin(afresh))
         resets = rewritten.groupBy(*WINDOW).agg(F.max("revision").alias("reset"))
-        return lookup(ids, resets, WINDOW, "left").where("reset IS NULL OR revision > reset").drop("reset")
+        return lookup(ids, resets, WINDOW, "left").where("reset IS NULL OR revision >= reset").drop("reset")
 
     def read(self, files: DataFrame | None = None) -> DataFrame:
         """The physical lines of ``files``, which are rows of the manifest and default to all of it.
@@ -127,12 +111,21 @@ class Archive:
         lines = lookup(raw.withColumn("position", position).drop("split"), files, ["path"])
         return lines if files.where("starts_with_mark").isEmpty() else _restore_marks(lines)
 
-    def _files(self, current: bool) -> DataFrame:
-        files = self._index("manifest")
-        if len(self.folder.names()) <= 1:
-            return files.where(F.lit(current))
-        latest = files.groupBy(*WINDOW).agg(F.max("revision").alias("revision"))
-        return files.join(latest, [*WINDOW, "revision"], "left_semi" if current else "left_anti")
+    def _commit(
+        self, label: str, lines: DataFrame, sinks: DataFrame, line_ids: DataFrame | None, kept: DataFrame | None = None
+    ) -> None:
+        def write_revision(draft: str, revision: str) -> None:
+            _write_text(lines, draft)
+            files = _measure_files(self.spark, draft, revision)
+            if kept is not None:
+                files = files.unionByName(kept.select(*files.columns))
+            index = {"manifest": name_files(files, sinks)}
+            if line_ids is not None:
+                index["line_ids"] = line_ids.select(*WINDOW, "line_id", "arrival_ts")
+            for name, rows in index.items():
+                rows.withColumn("revision", F.lit(revision)).write.parquet(f"{draft}/_index/{name}")
+
+        self.folder.commit_version(label, write_revision)
 
     def _index(self, name: str) -> DataFrame:
         children = [f"{revision}/_index/{name}" for revision in self.folder.names()]

@@ -40,16 +40,17 @@ def write_payloads(messages: DataFrame, archive: Archive, prefix: str = "out", n
         raise ValueError(f"num_shards must be at least 1, got {num_shards}")
     texts = drop_heartbeats(decode_payloads(messages)).withColumn("window", F.window("arrival_ts", "1 hour"))
     lines, sink = to_single_sink(texts, "payload_text", prefix, num_shards)
-    archive.write(shard_by_key(valid_lines(lines, sink), F.col("message_id")), sink)
+    archive.write(shard_by_key(valid_lines(lines, sink), F.col("message_id")).drop("line_id"), sink)
 
 
 def merge_lines(valid: DataFrame, sinks: DataFrame, archive: Archive) -> int:
-    """Add the ``valid`` lines whose ``line_id`` no earlier merge added, and return how many those were.
+    """Add the ``valid`` lines whose ``line_id`` the archive does not hold yet, and return how many those were.
 
     New lines go to the last shards of their window, as few as hold them, and only those files are
     rewritten. Lines already there keep their order.
     """
-    unseen = valid.dropDuplicates(["line_id"]).join(archive.line_ids(), "line_id", "left_anti")
+    known = archive.line_ids().select("line_id").distinct()
+    unseen = valid.dropDuplicates(["line_id"]).join(known, "line_id", "left_anti")
     fresh, found = cut_and_measure(unseen, lines=F.count("*"))
     if not found["lines"]:
         return 0
@@ -64,7 +65,7 @@ def merge_lines(valid: DataFrame, sinks: DataFrame, archive: Archive) -> int:
         "shard", first_open + F.pmod(F.xxhash64("line_id"), open_shards)
     )
     merged = old.unionByName(new, allowMissingColumns=True)
-    archive.write(merged, sinks, kept_files=files.where(~rewritten), line_ids=fresh)
+    archive.amend(merged, sinks, kept_files=files.where(~rewritten), added=fresh)
     return found["lines"]
 
 

@@ -37,6 +37,7 @@ def to_single_sink(
         "sink_id": sink_id,
         "time_window": F.col("window").cast(TIME_WINDOW),
         "line_text": F.col(text),
+        "arrival_ts": F.col("arrival_ts") if "arrival_ts" in rows.columns else F.lit(None).cast("timestamp"),
     }
     return rows.withColumns(line).drop("window"), sink
 

@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of input tables.
 
-Every job takes ``(spark, data_dir)`` and returns a DataFrame in which columns ending in ``_us`` are
-epoch microseconds. A job that writes also takes ``out_dir``, by default a new folder under
-``spark.checkpoint.dir``, and returns what it reads back from there.
+Every job takes a session and its input folder, and returns a DataFrame in which columns ending in
+``_us`` are epoch microseconds. A job that writes also takes ``out_dir``, by default a new folder under
+``spark.checkpoint.dir``.
 
 Beside each module, one ending in ``_sql`` states the same results in DuckDB SQL for the tests.
 """

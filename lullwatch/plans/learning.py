@@ -23,8 +23,8 @@ def predict_traffic_resume(spark: SparkSession, data_dir: str, out_dir: str | No
     examples, close = cut_lineage(resumption.idle_examples(messages)), F.col("pane_close_us")
 
     models = Folder(spark, f"{output_folder(spark, out_dir)}/models")
-    version = f"resumption-{len(models.names()) + 1:06d}"
-    models.commit(version, resumption.train(examples.where(close + resumption.HORIZON_US <= last_day_us)).save)
+    model = resumption.train(examples.where(close + resumption.HORIZON_US <= last_day_us))
+    version = models.commit_version("resumption", lambda draft, _: model.save(draft))
     return resumption.score(LogisticRegressionModel.load(models.child(version)), examples.where(close >= last_day_us))
 
 

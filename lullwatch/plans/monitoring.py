@@ -46,9 +46,8 @@ def monitor_live(
     out = output_folder(spark, out_dir)
     job = Monitor.in_folder(spark, f"{out}/topics", delay_seconds)
     pane_log = AppendTable(spark, f"{out}/panes", LIVE_PANES)
-    messages = read_table(spark, data_dir, "messages")
-    if total := messages.count():
-        job.heartbeats.publish(messages, "log", "initial")
+    job.heartbeats.publish(read_table(spark, data_dir, "messages"), "log", "initial")
+    if total := job.heartbeats.read().where("producer = 'log'").count():
         run(job.live(pane_log), f"{out}/checkpoint", LIVE_POLL_SECONDS, until=_gone_quiet(pane_log, total))
     return pane_log.read().select(
         "pane_number",

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lullwatch.sources.folders import Folder
 
@@ -79,10 +79,9 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def cut_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like ``cut_lineage``, and evaluate the aggregates ``measures`` in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return cut_lineage(observed), observation.get
+    """Like ``cut_lineage``, and also evaluate the aggregates ``measures`` over the stored rows."""
+    stored = cut_lineage(rows)
+    return stored, dict(zip(measures, stored.agg(*measures.values()).first()))
 
 
 @contextmanager

@@ -81,6 +81,21 @@ class Folder:
             _RETIRABLE.add(self.child(name))
         return won
 
+    def commit_version(self, label: str, write: Callable[[str, str], None]) -> str:
+        """Commit a child named ``<next number>-<label>``, for a folder that has one writer and only such children.
+
+        ``write`` is given the hidden folder and the name that it will get, which is also returned.
+        """
+        number = 1 + max((int(name.partition("-")[0]) for name in self.names()), default=0)
+        name = f"{number:010d}-{label}"
+        if not self.commit(name, lambda draft: write(draft, name)):
+            raise RuntimeError(f"another writer changed {self.path} meanwhile")
+        return name
+
+    def labelled(self, label: str) -> list[str]:
+        """The names of the versions that were committed with ``label``, oldest first."""
+        return [name for name in self.names() if name.partition("-")[2] == label]
+
     def temporary_child(self, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new child that is removed when the application ends, and return its path."""
         path = self.child(f"temporary-{uuid.uuid4().hex}")

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from lullwatch.functions.checks import required
 from lullwatch.operators.joins import join_weighted
 from lullwatch.sources.folders import Folder, no_rows
 
@@ -26,8 +27,9 @@ class AppendTable:
         return self.folder.commit(name, _conform(rows, self.schema).write.parquet)
 
     def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``keys`` the table does not hold at this moment."""
-        return join_weighted(rows, self.read().groupBy(*keys).count(), keys, "count", "left_anti")
+        """Those of ``rows`` whose ``keys``, which must not be null, the table does not hold at this moment."""
+        held = self.read().groupBy(*keys).count()
+        return join_weighted(rows.withColumns(required(keys)), held, keys, "count", "left_anti")
 
     def read(self) -> DataFrame:
         """All rows committed so far."""
@@ -43,7 +45,7 @@ class AppendTable:
 
 
 class VersionedTable:
-    """A table with one writer, who replaces it as a whole or upserts rows by ``keys``.
+    """A table with one writer, who replaces it as a whole or upserts rows by non-null ``keys``.
 
     Each write is a numbered folder, holding either a full snapshot or only the changed rows, so an
     upsert costs what it changes. Every ``max_changes`` upserts are folded into a new snapshot.
@@ -85,7 +87,7 @@ class VersionedTable:
         base = self.folder.read(snapshot, self.schema)
         if not changes:
             return base
-        changed = self.folder.read(changes, StructType([*self.schema, StructField("_version", LongType())]))
+        changed = self.folder.read(changes, StructType([*self.schema, StructField("_version", StringType())]))
         if len(changes) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             changed = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
@@ -104,10 +106,11 @@ class VersionedTable:
         return snapshot, [name for name in names if not snapshot or name > snapshot[0]]
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        version = 1 + max((int(name.partition("-")[0]) for name in self.folder.names()), default=0)
-        stamped = _conform(rows, self.schema).withColumn("_version", F.lit(version).cast("long"))
-        if not self.folder.commit(f"{version:010d}-{kind}", stamped.write.parquet):
-            raise RuntimeError(f"another writer changed {self.folder.path} meanwhile")
+        def write(draft: str, version: str) -> None:
+            checked = _conform(rows, self.schema).withColumns({**required(self.keys), "_version": F.lit(version)})
+            checked.write.parquet(draft)
+
+        self.folder.commit_version(kind, write)
 
 
 def save_snapshot(rows: DataFrame, path: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
+from lullwatch.functions.checks import required
 from lullwatch.schemas import TABLES
 from lullwatch.sources.folders import Folder
 
@@ -33,7 +33,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not Folder(spark, path).exists():
         # A file stream takes a folder or a pattern, but not the name of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).parquet(path).select(*map(_guarded, TABLES[name]))
+    stream = spark.readStream.schema(TABLES[name]).parquet(path)
+    return stream.withColumns(required(field.name for field in TABLES[name] if not field.nullable))
 
 
 def require_schema(found: StructType, declared: StructType, source: str) -> None:
@@ -57,9 +58,3 @@ def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def _type_name(data_type: DataType) -> str:
     """A timestamp without a zone passes for an instant, as it is read as UTC."""
     return data_type.simpleString().replace("timestamp_ntz", "timestamp")
-
-
-def _guarded(field: StructField) -> Column:
-    if field.nullable:
-        return F.col(field.name)
-    return F.coalesce(field.name, F.raise_error(f"a row has no {field.name}")).alias(field.name)

@@ -27,6 +27,8 @@ class Topic:
 
         Only ``payload`` is required. The other columns of a message default to null.
         """
+        if "." in producer:
+            raise ValueError(f"a producer's name cannot hold a dot, got {producer!r}")
         return self._table.append(self._stamp(messages, producer), f"{producer}.{batch_name}")
 
     def publish_new(self, messages: DataFrame, producer: str, keys: Sequence[str]) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import SECOND, duration_us
 from lullwatch.operators.joins import lookup
-from lullwatch.operators.messages import forward_payloads, idle_signals, make_heartbeats
+from lullwatch.operators.messages import forward_payloads, idle_signals, is_idle, make_heartbeats
 from lullwatch.operators.panes import DEFAULT_DELAY_SECONDS, with_delay
 from lullwatch.operators.subscriptions import SUBSCRIPTION, configured_delay_us
 from lullwatch.session import cached
@@ -83,8 +83,11 @@ class Monitor:
         return f"{self.name}-heartbeats"
 
     def _announce(self, panes: DataFrame, batch_name: str) -> None:
-        self.heartbeats.publish(make_heartbeats(panes), self._heartbeat_producer, batch_name)
-        self.signals.publish(idle_signals(panes), f"{self.name}-signals", batch_name)
+        fired, idle = panes.agg(F.count("*"), F.count_if(is_idle())).first()
+        if fired:
+            self.heartbeats.publish(make_heartbeats(panes), self._heartbeat_producer, batch_name)
+        if idle:
+            self.signals.publish(idle_signals(panes), f"{self.name}-signals", batch_name)
 
 
 def monitor_all(messages: DataFrame, subscriptions: DataFrame, outbox: Topic, rejects: AppendTable) -> list[Branch]:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lullwatch.functions.checks import required
 from lullwatch.functions.clock import END_OF_TIME
 from lullwatch.sources.folders import Folder
 from lullwatch.sources.results import AppendTable
@@ -38,7 +39,7 @@ class ClockStep:
         self.previous_us = self.notes.pop("clock_us", -END_OF_TIME)
         arrival_us = F.greatest(F.unix_micros("arrival_ts"), F.lit(self.previous_us))
         self.rows = batch.rows.withColumn("arrival_ts", F.timestamp_micros(arrival_us))
-        latest = batch.rows.agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
+        latest = batch.rows.withColumns(required(["arrival_ts"])).agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
         self.now_us = self.previous_us if latest is None else max(latest, self.previous_us)
 
     def with_carried(self, rows: DataFrame) -> DataFrame:

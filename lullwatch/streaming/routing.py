@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.archive.store import Archive
+from lullwatch.functions.checks import required
 from lullwatch.operators.deliveries import MESSAGE_KEY
 from lullwatch.operators.messages import drop_heartbeats, encode_messages, forward_payloads, real_messages
 from lullwatch.session import cached
@@ -44,7 +45,12 @@ def fan_out(stream: DataFrame, outputs: Sequence[tuple[Callable[[DataFrame], Dat
 
 def forward(messages: DataFrame, topic: Topic, producer: str = "forwarder") -> Branch:
     """Publish every real payload to ``topic`` as soon as it is read."""
-    return Branch("forward", forward_payloads(messages), lambda batch: topic.publish(batch.rows, producer, batch.name))
+
+    def handle(batch: MicroBatch) -> None:
+        if not batch.rows.isEmpty():
+            topic.publish(batch.rows, producer, batch.name)
+
+    return Branch("forward", forward_payloads(messages), handle)
 
 
 def forward_once(messages: DataFrame, topic: Topic, producer: str = "forwarder") -> Branch:
@@ -54,12 +60,13 @@ def forward_once(messages: DataFrame, topic: Topic, producer: str = "forwarder")
     may come at any time. A message is new if all its deliveries so far are in the current batch.
     Unlike ``dropDuplicates``, this picks the earliest of those and combines copies before a shuffle.
     """
-    deliveries = forward_payloads(messages).drop("attributes")
+    deliveries = forward_payloads(messages).drop("attributes").withColumns(required(["message_id"]))
     totals = real_messages(messages).groupBy(*MESSAGE_KEY).agg(F.count("*").alias("ever_delivered"))
 
     def handle(batch: MicroBatch) -> bool:
-        earliest = F.min_by(F.struct("publish_ts", "arrival_ts", "payload"), "arrival_ts")
-        is_new = F.count("arrival_ts") == F.max("ever_delivered")
+        is_delivery = F.isnull("ever_delivered")
+        earliest = F.min(F.when(is_delivery, F.struct("arrival_ts", "publish_ts", "payload")))
+        is_new = F.count_if(is_delivery) == F.max("ever_delivered")
         judged = batch.rows.groupBy(*MESSAGE_KEY).agg(earliest.alias("earliest"), is_new.alias("is_new"))
         return topic.publish(judged.where("is_new").select(*MESSAGE_KEY, "earliest.*"), producer, batch.name)
 

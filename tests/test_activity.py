@@ -98,3 +98,10 @@ def test_a_copy_is_recognized_years_and_a_restart_later(spark, tmp_path, deliver
     deliver(job, message(1, 2, b"second"), message(1, 1, b"first"), message(2, 3, b"dummy"))
     deliver(job, message(1, 10**9, b"third"), message(2, 10**9, b"real"), message(1, 10**9, b"other", 2))
     assert tuples(topic.read(), "payload") == [(b"first",), (b"other",), (b"real",)]
+
+
+def test_a_message_with_nothing_but_an_id_and_a_payload_is_forwarded_once(spark, tmp_path):
+    source, topic = Topic(spark, tmp_path / "source"), Topic(spark, tmp_path / "forwarded")
+    source.publish(spark.createDataFrame([(1, b"x")] * 2, "message_id long, payload binary"), "test", "0")
+    run([routing.forward_once(source.subscribe(), topic)], tmp_path / "checkpoint")
+    assert tuples(topic.read(), "message_id", "payload") == [(1, b"x")]

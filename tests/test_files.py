@@ -191,6 +191,13 @@ def test_a_merge_follows_a_sink_that_now_asks_for_fewer_shards(valid, sinks, arc
     assert tuples(archive.read(), "line_text") == [(text,) for *_, text, _ in lines]
 
 
+def test_a_merge_knows_the_lines_that_the_sink_wrote(valid, sinks, archive):
+    writers.write_lines(valid(line(1, "stale")), sinks, archive)
+    writers.write_lines(valid(line(2, "on time")), sinks, archive)
+    assert writers.merge_lines(valid(line(2, "on time", arrival_us=DAY), line(3, "late")), sinks, archive) == 1
+    assert [content for _, content in on_disk(archive)] == [b"on time\nlate\n"]
+
+
 def test_lines_can_be_merged_again_into_a_window_that_was_replaced(valid, sinks, archive):
     late = valid(line(1, "late"), line(2, "elsewhere", NEXT_DAY))
     writers.merge_lines(late, sinks, archive)

@@ -61,6 +61,14 @@ def test_the_recorded_monitor_forwards_at_once_and_keeps_its_pane_across_restart
     assert sent(monitor.forwarded) == [(1, b"a"), (4, b"b"), (5, b"c"), (11, b"d"), (30, b"e")]
     assert sent(monitor.heartbeats) == [(6, b"dummy"), (12, b"dummy"), (17, b"dummy")]
     assert sent(monitor.signals) == [(17, b"1")]
+    assert len(list((tmp_path / "export").iterdir())) == 1
+
+
+def test_the_recorded_clock_refuses_a_message_without_an_arrival_time(spark, tmp_path):
+    source, counts = Topic(spark, tmp_path / "source"), AppendTable(spark, tmp_path / "counts", PANE_COUNTS)
+    source.publish(arrivals(spark, 1).drop("arrival_ts"), "test", "0")
+    with pytest.raises(StreamingQueryException, match="a row has no arrival_ts"):
+        run(counting(counts)(source.subscribe()), tmp_path / "checkpoint")
 
 
 @pytest.mark.parametrize("batches", [1, 2, 7])

@@ -77,6 +77,16 @@ def test_producers_share_a_topic_and_a_retry_adds_nothing(spark, tmp_path):
     assert tuples(topic.read(), "producer", "payload", "attributes") == [("one", b"x", None), ("two", b"x", None)]
 
 
+def test_keys_that_could_not_tell_retries_apart_are_refused(spark, tmp_path):
+    topic, payloads = Topic(spark, tmp_path), spark.createDataFrame([(b"x",)], "payload binary")
+    with pytest.raises(ValueError, match="dot"):
+        topic.publish(payloads, "orders.eu", "1")
+    with pytest.raises(Exception, match="a row has no message_id"):
+        topic.publish_new(payloads, "orders", ["message_id"])
+    with pytest.raises(Exception, match="a row has no key"):
+        VersionedTable(spark, tmp_path, PAIRS, ["key"]).upsert(pairs(spark, a=None))
+
+
 def test_the_latest_upsert_wins_before_and_after_folding(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, PAIRS, ["key"], max_changes=3)
     assert table.read().isEmpty()
