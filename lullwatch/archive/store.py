@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from lullwatch.functions.payloads import payload_size
 from lullwatch.operators.joins import lookup
 from lullwatch.operators.windows import WINDOW, name_files
+from lullwatch.session import MICRO_BATCH_BYTES
 from lullwatch.sources.folders import Folder
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -103,7 +104,8 @@ class Archive:
 
     def stream(self) -> DataFrame:
         """The raw lines of every file ever written, as a stream. Pass each batch to ``identify``."""
-        return _with_origin(self.spark.readStream.text(self.folder.path, **_TEXT_OPTIONS))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+        return _with_origin(reader.text(self.folder.path, **_TEXT_OPTIONS))
 
     def identify(self, raw: DataFrame, files: DataFrame) -> DataFrame:
         """Keep the raw lines that come from ``files``, in the form that ``read`` returns."""

@@ -21,7 +21,7 @@ SALTS = 16
 HEAVY_KEYS = 10_000
 ROWS_PER_SALT = 100_000
 RANGE_PIECE = 4096
-SPAN_BLOCK = 5 * MINUTE
+SPAN_BLOCK = MINUTE
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:

@@ -2,8 +2,8 @@
 
 Forwarding gives a message a new id, so rows are matched by text and time: a real upstream row is
 matched if a downstream row with the same text was published within a tolerance after its arrival.
-The work grows with the rows, the matches and the pairs reported, never with rows times readers or
-with the square of a frequent text.
+An upstream row meets one summary for each reader that saw its text at about that time. So a frequent
+text is not squared, and a reader that got nothing costs nothing.
 """
 
 from __future__ import annotations

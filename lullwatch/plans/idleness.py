@@ -47,6 +47,7 @@ def export_on_idle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Export a subscription's gathered messages each time it goes quiet, and list the batches.
 
     Another run, on the same log or on one that has grown since, adds only what is not yet exported.
+    If an exported batch has grown, the rest follows under the same number with a later ``exported_us``.
     Messages that still wait for an idle pane are listed as a last batch with no ``exported_us``.
     """
     assigned = idleness.assign_exports(*read_tables(spark, data_dir, "messages", "subscriptions"))

@@ -34,6 +34,9 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "2m",
 }
 
+# A larger backlog is worked off in several micro-batches, which bounds what is cached or repeated.
+MICRO_BATCH_BYTES = 512 << 30
+
 _UNKNOWN_SIZE = 2**63 - 1
 _TYPICAL_ROW_BYTES = 32
 

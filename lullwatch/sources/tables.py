@@ -7,6 +7,7 @@ from pyspark.sql.types import DataType, StructType
 
 from lullwatch.functions.checks import required
 from lullwatch.schemas import TABLES
+from lullwatch.session import MICRO_BATCH_BYTES
 from lullwatch.sources.folders import Folder
 
 
@@ -33,7 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not Folder(spark, path).exists():
         # A file stream takes a folder or a pattern, but not the name of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    stream = spark.readStream.schema(TABLES[name]).parquet(path)
+    stream = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(path)
     return stream.withColumns(required(field.name for field in TABLES[name] if not field.nullable))
 
 

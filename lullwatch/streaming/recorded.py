@@ -12,17 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lullwatch.functions.checks import required
 from lullwatch.functions.clock import END_OF_TIME
+from lullwatch.session import MICRO_BATCH_BYTES, input_bytes
 from lullwatch.sources.folders import Folder
 from lullwatch.sources.results import AppendTable
 from lullwatch.streaming.branches import Branch, MicroBatch, run
 
-REPLAY_BATCHES = 3
+MIN_REPLAY_BATCHES = 3
 
 
 class ClockStep:
@@ -64,14 +65,16 @@ class ClockStep:
 
 
 def replay(
-    log: DataFrame, job: Callable[[DataFrame], Sequence[Branch]], work_dir: str, batches: int = REPLAY_BATCHES
+    log: DataFrame, job: Callable[[DataFrame], Sequence[Branch]], work_dir: str, batches: int | None = None
 ) -> None:
     """Feed a recorded ``log`` to a streaming ``job`` in order of ``arrival_ts``, in about equal batches.
 
-    The job is started anew from its checkpoint for each batch. ``work_dir`` belongs to this one
-    log: calling again with it finishes an interrupted replay, and does nothing after a complete one.
+    Their number follows the log's size unless ``batches`` gives it, and the job is started anew from
+    its checkpoint for each. ``work_dir`` belongs to this one log: calling again with it finishes an
+    interrupted replay, and does nothing after a complete one.
     """
     spark = log.sparkSession
+    batches = batches or max(MIN_REPLAY_BATCHES, 1 + input_bytes(log) // MICRO_BATCH_BYTES)
     root = Folder(spark, f"{work_dir}/replay")
     root.commit("waiting", lambda draft: _sliced(log, batches).write.partitionBy("slice").parquet(draft))
     waiting, feed = Folder(spark, root.child("waiting")), AppendTable(spark, root.child("feed"), log.schema)
@@ -87,5 +90,11 @@ def _sliced(log: DataFrame, count: int) -> DataFrame:
     arrival_us = F.unix_micros("arrival_ts")
     shares = [index / count for index in range(1, count + 1)]
     ends = log.agg(F.percentile_approx(arrival_us, shares, 20 * count)).first()[0] or []
-    earlier_slices = sum(((arrival_us > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return log.withColumn("slice", F.lpad(earlier_slices.cast("string"), 6, "0"))
+
+    def slice_among(first: int, last: int) -> Column:
+        if first >= last:
+            return F.lit(f"{first:06d}")
+        middle = (first + last) // 2
+        return F.when(arrival_us <= ends[middle], slice_among(first, middle)).otherwise(slice_among(middle + 1, last))
+
+    return log.withColumn("slice", slice_among(0, len(ends) - 1))

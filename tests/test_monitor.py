@@ -12,6 +12,7 @@ from lullwatch.plans import monitoring
 from lullwatch.schemas import MESSAGES
 from lullwatch.sources.results import AppendTable
 from lullwatch.sources.topics import Topic
+from lullwatch.streaming import recorded
 from lullwatch.streaming.branches import run
 from lullwatch.streaming.monitor import Monitor
 from lullwatch.streaming.panes import LIVE_PANES, recorded_panes
@@ -79,6 +80,14 @@ def test_batch_boundaries_do_not_change_the_panes(spark, tmp_path, batches):
     assert tuples(counts.read()) == [(1 * SECOND, 3), (7 * SECOND, 2), (12 * SECOND, 1)]
 
 
+def test_a_larger_log_is_replayed_in_more_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(recorded, "input_bytes", lambda log: 4 * recorded.MICRO_BATCH_BYTES + 1)
+    counts = AppendTable(spark, tmp_path / "counts", PANE_COUNTS)
+    replay(arrivals(spark, *range(20)), counting(counts), tmp_path)
+    assert len(counts.folder.names()) == 5
+    assert tuples(counts.read(), "message_count") == [(5,)] * 3
+
+
 def test_a_row_from_the_past_counts_now_and_old_state_is_cleared(spark, tmp_path):
     source, counts = Topic(spark, tmp_path / "source"), AppendTable(spark, tmp_path / "counts", PANE_COUNTS)
     batches = [(0, 20), (2,), (40,), (60,)]

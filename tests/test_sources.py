@@ -129,3 +129,12 @@ def test_a_restarted_reader_takes_only_new_files_and_stops_at_a_foreign_one(spar
     pq.write_table(pa.table({"message_id": [3]}), source / "3.parquet")
     with pytest.raises(StreamingQueryException, match="a row has no subscription_id"):
         read_messages(spark, tmp_path, out)
+
+
+def test_a_large_backlog_is_read_in_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lullwatch.sources.tables.MICRO_BATCH_BYTES", 1)
+    (tmp_path / "messages.parquet").mkdir()
+    for number in range(3):
+        pq.write_table(arrow_table("messages", [message(number, 0)]), tmp_path / f"messages.parquet/{number}.parquet")
+    assert tuples(read_messages(spark, tmp_path, str(tmp_path)), "message_id") == [(0,), (1,), (2,)]
+    assert len(list((tmp_path / "log").iterdir())) == 3
