@@ -11,7 +11,7 @@ from lullwatch.functions.clock import SECOND, quotient
 from lullwatch.functions.payloads import is_exact_heartbeat
 from lullwatch.operators.messages import filter_idle_panes, is_idle, real_messages
 from lullwatch.operators.panes import cut_panes, join_panes, tally_arrivals, with_delay
-from lullwatch.operators.subscriptions import SUBSCRIPTION, subscription_panes, with_configured_delay
+from lullwatch.operators.subscriptions import DELAYED, SUBSCRIPTION, subscription_panes, with_configured_delay
 from lullwatch.operators.timeline import max_before, merge_spans, min_after, running, sum_before
 from lullwatch.session import cut_lineage
 
@@ -29,7 +29,7 @@ def idle_episodes(panes: DataFrame) -> DataFrame:
         (F.col("pane_close_us") + delay).alias("end_us"),
         F.lit(1).alias("idle_panes"),
     )
-    return merge_spans(reaches, ["subscription_id", "delay_us"], ["idle_panes"]).select(
+    return merge_spans(reaches, DELAYED, ["idle_panes"]).select(
         "subscription_id", "start_us", (F.col("end_us") - F.col("delay_us")).alias("end_us"), "idle_panes"
     )
 
@@ -51,11 +51,10 @@ def sweep_delays(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS)
 
     All candidates share one pass over the log and one pane scan.
     """
-    keys = ["subscription_id", "delay_us"]
     arrivals = with_delay(tally_arrivals(messages, SUBSCRIPTION), *delays)
     wait_us = (F.col("pane_close_us") - F.col("arrival_us")).cast("double")
     return (
-        cut_panes(arrivals, keys, waited=F.sum(wait_us * F.col("message_count")))
+        cut_panes(arrivals, DELAYED, waited=F.sum(wait_us * F.col("message_count")))
         .groupBy("subscription_id", quotient("delay_us", SECOND).cast("int").alias("delay_seconds"))
         .agg(
             F.count("*").alias("pane_count"),
@@ -73,10 +72,11 @@ def heartbeat_round_trips(messages: DataFrame, subscriptions: DataFrame) -> Data
     kept and no range join is needed.
     """
     heartbeat_id = F.when(is_exact_heartbeat(F.col("payload")), F.col("message_id"))
-    arrivals = tally_arrivals(messages, SUBSCRIPTION, heartbeat_id=F.min(heartbeat_id))
+    marked = messages.select("subscription_id", "arrival_ts", heartbeat_id.alias("heartbeat_id"))
+    arrivals = tally_arrivals(with_configured_delay(marked, subscriptions), DELAYED, heartbeat_id=F.min("heartbeat_id"))
     heartbeat_us = F.when(F.col("heartbeat_id").isNotNull(), F.col("arrival_us"))
     panes = cut_panes(
-        with_configured_delay(arrivals, subscriptions),
+        arrivals,
         SUBSCRIPTION,
         heartbeat_us=F.min(heartbeat_us),
         heartbeat_id=F.min_by("heartbeat_id", heartbeat_us),

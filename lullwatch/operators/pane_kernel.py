@@ -16,14 +16,16 @@ import pyarrow as pa
 
 @dataclass(frozen=True)
 class PaneRule:
-    """What, apart from its delay, ends a pane or opens one. Set at most one of the two.
+    """What, apart from its delay, ends a pane or opens one. Set at most one of the fields.
 
     ``max_messages`` closes a pane as soon as it is full. ``echo_us`` lets a heartbeat open the next
-    pane that long after each close, unless a message comes first.
+    pane that long after each close, unless a message comes first. ``within_stripe`` is for groups that
+    hold only the same thin cell of each pane length: it ends a chain of anchors where that skips a cell.
     """
 
     max_messages: int | None = None
     echo_us: int | None = None
+    within_stripe: bool = False
 
     def axes(self, prefix: str = "") -> list[str]:
         """The columns that locate a row: its time and, if panes can fill up, its rank."""
@@ -134,7 +136,10 @@ class _Rows:
     def _links(self) -> np.ndarray:
         """For each row, the anchor that would follow it in its group, or itself if none would."""
         following = self._next_anchor(self.exit, self.index)
-        return np.where(following < self.stop, following, self.index)
+        links = np.where(following < self.stop, following, self.index)
+        if self.rule.within_stripe:
+            return np.where(self.at[0, links] // self.delay == self.exit[0] // self.delay + 1, links, self.index)
+        return links
 
     def _next_anchor(self, anchors: np.ndarray, start: np.ndarray) -> np.ndarray:
         """The first row from ``start`` on that opens a pane after each anchor, or the group's end."""
@@ -167,7 +172,9 @@ class _Rows:
         return (self.at[0, rows] - anchors[0]) // self.period + 1 if self.rule.echo_us else 1
 
     def _entries(self) -> np.ndarray:
-        """The rows that some anchor before the start of their group, ``_block``, would make its first."""
+        """The rows at which a chain could enter their group: from before ``_block``, or from another stripe."""
+        if self.rule.within_stripe:
+            return np.union1d(self.heads, np.flatnonzero(np.diff(self.at[0] // self.delay)) + 1)
         if not self.rule.echo_us:
             latest_anchor = _matrix(self.batch, ["_block", *self.rule.axes()[1:]])[:, self.heads]
             furthest = self._first_outside(latest_anchor, self.heads)
@@ -182,7 +189,7 @@ class _Rows:
 
     def _distinct(self, entries: np.ndarray, outcome: np.ndarray) -> np.ndarray:
         """Mask out entries for which a neighbour with the same outcome would always step in."""
-        differs = np.diff(outcome).any(axis=0)
+        differs = np.diff(outcome).any(axis=0) | self.rule.within_stripe
         if not self.rule.echo_us:
             return np.append(differs, True)
         differs |= np.diff(self.at[0, entries] // self.rule.echo_us) > 0

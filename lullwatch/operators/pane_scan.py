@@ -33,22 +33,34 @@ SINGLE_LEVEL_WIDTH = 31
 FAN_IN = 7
 # More than a year even at the shortest delay.
 MAX_WIDTH = FAN_IN**9
+# With a longer unit of width, the widest blocks would overflow.
+LONGEST_UNIT_US = END_OF_TIME // MAX_WIDTH
 TOP_LEVEL_BYTES = 64 << 20
 
 # The kernel travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(pane_kernel)
 
 
-def find_anchors(arrivals: DataFrame, keys: Sequence[str], rule: PaneRule = PaneRule()) -> DataFrame:
+def find_anchors(
+    arrivals: DataFrame, keys: Sequence[str], rule: PaneRule = PaneRule(), longest_unit_us: int = LONGEST_UNIT_US
+) -> DataFrame:
     """Tell each arrival which earlier arrival of its key last opened a pane.
 
     ``arrivals`` has the non-null ``keys``, the columns ``rule.axes()`` and ``delay_us``, which is
     the same throughout a key. The result adds ``rule.axes("anchor_")``, the place of that earlier
     arrival, and ``anchor_number``, the number of its pane, which is 0 before the first pane.
 
-    Rows that already stand for several arrivals bring their own ``rule.exit_columns()``.
+    Rows that already stand for several arrivals bring their own ``rule.exit_columns()``. For the
+    width of blocks, a pane counts as ``longest_unit_us`` at most, which never changes the result.
     """
-    return _scan(arrivals, keys, rule, block_widths(input_bytes(arrivals))).drop("_block", *rule.exit_columns())
+    unit = F.least("delay_us", F.lit(longest_unit_us))
+    levels = [floor_to(F.col("arrival_us"), unit * width) for width in block_widths(input_bytes(arrivals))]
+    return _scan(arrivals, keys, rule, levels).drop("_block", *rule.exit_columns())
+
+
+def within_anchor_delay() -> Column:
+    """Whether a row that ``find_anchors`` returns has an anchor and arrives within the delay after it."""
+    return (F.col("anchor_number") > 0) & (F.col("arrival_us") < F.col("anchor_arrival_us") + F.col("delay_us"))
 
 
 def block_widths(size: int) -> list[int]:
@@ -64,28 +76,33 @@ def block_widths(size: int) -> list[int]:
     return widths
 
 
-def _scan(rows: DataFrame, keys: Sequence[str], rule: PaneRule, widths: Sequence[int]) -> DataFrame:
-    groups = [*keys, "_block"]
+def condense(blocks: DataFrame, keys: Sequence[str], rule: PaneRule) -> DataFrame:
+    """Summarize the rows of every key and ``_block``."""
+    return _per_block(blocks, keys, rule, pane_kernel.condense, [*rule.exit_columns(), "_leads"])
 
-    def per_group(blocks: DataFrame, kernel: Callable, added: Sequence[str] = ()) -> DataFrame:
-        types = {**dict(blocks.dtypes), **dict.fromkeys(added, "bigint")}
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
-        ordered = blocks.repartition(*groups).sortWithinPartitions(*groups, *rule.axes())
-        return ordered.mapInArrow(partial(kernel, groups=groups, rule=rule), schema)
 
-    if not widths:
-        nothing_before = dict.fromkeys(["_block", *rule.anchor_columns()], F.lit(0).cast("long"))
-        return per_group(rows.withColumns(nothing_before), pane_kernel.walk)
+def walk_from_start(summaries: DataFrame, keys: Sequence[str], rule: PaneRule) -> DataFrame:
+    """Follow each key's summaries from its first pane on, adding the anchor before each row."""
+    nothing_before = dict.fromkeys(["_block", *rule.anchor_columns()], F.lit(0).cast("long"))
+    return _per_block(summaries.withColumns(nothing_before), keys, rule, pane_kernel.walk)
 
+
+def _scan(rows: DataFrame, keys: Sequence[str], rule: PaneRule, levels: Sequence[Column]) -> DataFrame:
+    """``levels`` gives the start of a row's block at this level and at each one above."""
+    if not levels:
+        return walk_from_start(rows, keys, rule)
     # Both passes and the join want this partitioning, so Spark shuffles the rows only once.
-    block = _block_start(widths[0])
-    blocks = rows.withColumn("_block", block).repartition(*groups)
-    summaries = per_group(blocks, pane_kernel.condense, [*rule.exit_columns(), "_leads"])
-    leading = _scan(summaries, keys, rule, widths[1:]).where("_leads = 1")
-    incoming = leading.select(*keys, block.alias("_block"), *rule.anchor_columns())
-    return per_group(blocks.join(incoming, groups, "left"), pane_kernel.walk)
+    blocks = rows.withColumn("_block", levels[0]).repartition(*keys, "_block")
+    leading = _scan(condense(blocks, keys, rule), keys, rule, levels[1:]).where("_leads = 1")
+    incoming = leading.select(*keys, levels[0].alias("_block"), *rule.anchor_columns())
+    return _per_block(blocks.join(incoming, [*keys, "_block"], "left"), keys, rule, pane_kernel.walk)
 
 
-def _block_start(width: int) -> Column:
-    """A delay so long that its blocks would overflow gets shorter ones, which is just as correct."""
-    return floor_to(F.col("arrival_us"), F.least("delay_us", F.lit(END_OF_TIME // MAX_WIDTH)) * width)
+def _per_block(
+    blocks: DataFrame, keys: Sequence[str], rule: PaneRule, kernel: Callable, added: Sequence[str] = ()
+) -> DataFrame:
+    groups = [*keys, "_block"]
+    types = {**dict(blocks.dtypes), **dict.fromkeys(added, "bigint")}
+    schema = ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
+    ordered = blocks.repartition(*groups).sortWithinPartitions(*groups, *rule.axes())
+    return ordered.mapInArrow(partial(kernel, groups=groups, rule=rule), schema)

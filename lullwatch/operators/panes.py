@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import MILLISECOND, duration_us, quotient
+from lullwatch.operators import crowded_panes
 from lullwatch.operators.joins import explode_range, join_weighted
 from lullwatch.operators.pane_kernel import PaneRule
-from lullwatch.operators.pane_scan import find_anchors
+from lullwatch.operators.pane_scan import find_anchors, within_anchor_delay
 from lullwatch.operators.timeline import max_before, running, sum_before
 from lullwatch.session import cut_lineage
 
@@ -38,7 +39,8 @@ def with_delay(rows: DataFrame, delay_seconds: int, *other_delays: int) -> DataF
     """Give all rows the same ``delay_us``, or repeat them for several. Less than a second is refused."""
     delays = sorted({duration_us(seconds, "delay_seconds") for seconds in (delay_seconds, *other_delays)})
     # Spark would fold a plain constant into one pass of the scan, which then could not share its shuffle.
-    return rows.withColumn("delay_us", F.explode(F.lit(delays).cast("array<long>")))
+    delayed = rows.withColumn("delay_us", F.explode(F.lit(delays).cast("array<long>")))
+    return delayed.withMetadata("delay_us", {"longest": delays[-1]})
 
 
 def cut_panes(arrivals: DataFrame, keys: Sequence[str] = (), **measures: Column) -> DataFrame:
@@ -46,11 +48,11 @@ def cut_panes(arrivals: DataFrame, keys: Sequence[str] = (), **measures: Column)
 
     Returns the keys, ``PANE_COLUMNS``, ``message_count`` and the aggregates ``measures``.
     """
-    opens = ~_within_anchor_delay()
+    opens = ~within_anchor_delay()
     opening = F.when(opens, F.col("arrival_us")).otherwise(F.col("anchor_arrival_us"))
     pane = (F.col("anchor_number") + opens.cast("long"), opening, opening + F.col("delay_us"))
     return (
-        find_anchors(arrivals, keys)
+        crowded_panes.find_anchors(arrivals, keys)
         .withColumns(dict(zip(PANE_COLUMNS, pane)))
         .groupBy(*keys, *PANE_COLUMNS)
         .agg(F.sum("message_count").alias("message_count"), *_named(measures))
@@ -181,7 +183,7 @@ def _ways_into_instant(instants: DataFrame, capacity: int) -> DataFrame:
 
 def _share_among_panes(instants: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
     """Let each instant top up the open pane and then fill new ones, giving each pane its ``share``."""
-    taken = F.when(_within_anchor_delay(), F.col("rank") - F.col("anchor_rank")).otherwise(capacity)
+    taken = F.when(within_anchor_delay(), F.col("rank") - F.col("anchor_rank")).otherwise(capacity)
     filled = taken + F.col("message_count")
     shares = explode_range(
         instants, quotient(taken, capacity), quotient(filled - 1, capacity), "_ahead", [*keys, "arrival_us"]
@@ -195,9 +197,5 @@ def _share_among_panes(instants: DataFrame, keys: Sequence[str], capacity: int)
     )
 
 
-def _within_anchor_delay() -> Column:
-    return (F.col("anchor_number") > 0) & (F.col("arrival_us") < F.col("anchor_arrival_us") + F.col("delay_us"))
-
-
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lullwatch.operators.joins import join_covering
 from lullwatch.operators.messages import is_idle
 from lullwatch.operators.panes import cut_panes, tally_arrivals
-from lullwatch.operators.subscriptions import SUBSCRIPTION, with_configured_delay
+from lullwatch.operators.subscriptions import DELAYED, SUBSCRIPTION, with_configured_delay
 from lullwatch.operators.timeline import min_after, pauses, running
 from lullwatch.session import cut_lineage
 
@@ -40,7 +40,7 @@ def stalled_heartbeats(messages: DataFrame, job_runs: DataFrame, subscriptions:
     """
     limit = STALL_DELAYS * F.col("delay_us")
     arrivals = messages.select("subscription_id", F.unix_micros("arrival_ts").alias("arrival_us"))
-    quiet = pauses(with_configured_delay(arrivals, subscriptions), ["subscription_id", "delay_us"], limit)
+    quiet = pauses(with_configured_delay(arrivals, subscriptions), DELAYED, limit)
     stall_end = F.least("next_us", "end_us")
     return (
         join_covering(cut_lineage(quiet), run_spans(job_runs), SUBSCRIPTION, "last_us")

@@ -12,6 +12,8 @@ from lullwatch.operators.panes import DEFAULT_DELAY_SECONDS, cut_panes, tally_ar
 from lullwatch.session import cut_lineage
 
 SUBSCRIPTION = ["subscription_id"]
+# The key of a subscription together with its pane delay.
+DELAYED = ["subscription_id", "delay_us"]
 
 
 def configured_delay_us() -> Column:
@@ -32,8 +34,9 @@ def with_configured_delay(rows: DataFrame, subscriptions: DataFrame) -> DataFram
 
 def subscription_panes(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The panes of every subscription at its own delay, with ``heartbeat_count`` beside the count."""
-    arrivals = tally_arrivals(messages, SUBSCRIPTION, heartbeats=F.count_if(is_heartbeat(F.col("payload"))))
-    return cut_panes(with_configured_delay(arrivals, subscriptions), SUBSCRIPTION, heartbeat_count=F.sum("heartbeats"))
+    flagged = messages.select("subscription_id", "arrival_ts", is_heartbeat(F.col("payload")).alias("heartbeat"))
+    arrivals = tally_arrivals(with_configured_delay(flagged, subscriptions), DELAYED, beats=F.count_if("heartbeat"))
+    return cut_panes(arrivals, SUBSCRIPTION, heartbeat_count=F.sum("beats"))
 
 
 def subscriptions_in_use(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:

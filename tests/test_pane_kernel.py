@@ -11,8 +11,8 @@ GROUPS = ["_block"]
 
 rules = st.one_of(
     st.just(PaneRule()),
-    st.builds(PaneRule, max_messages=st.integers(1, 5), echo_us=st.none()),
-    st.builds(PaneRule, max_messages=st.none(), echo_us=st.integers(1, DELAY - 1)),
+    st.builds(PaneRule, max_messages=st.integers(1, 5), echo_us=st.none(), within_stripe=st.just(False)),
+    st.builds(PaneRule, max_messages=st.none(), echo_us=st.integers(1, DELAY - 1), within_stripe=st.just(False)),
 )
 
 

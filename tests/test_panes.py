@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import DAY, MILLISECOND, SECOND
-from lullwatch.operators import joins, pane_scan, panes
+from lullwatch.operators import crowded_panes, joins, pane_scan, panes
 from tests import brute_force
 from tests.compare import tuples
 
@@ -88,6 +88,22 @@ def test_feedback_panes_match_sending_every_heartbeat(spark, traffic, scan_shape
     assert tuples(found) == expected(traffic, brute_force.feedback_panes, DELAY, echo_millis * MILLISECOND)
 
 
+@pytest.mark.parametrize(("stripes", "batch_size"), [(3, 13), (40, 13), (1000, 10_000)])
+def test_crowded_panes_match_a_sequential_scan(spark, traffic, monkeypatch, configure, stripes, batch_size):
+    monkeypatch.setattr(crowded_panes, "CHECK_FROM_BYTES", 0)
+    monkeypatch.setattr(crowded_panes, "MAX_PANE_TIMES", 4)
+    monkeypatch.setattr(crowded_panes, "STRIPES", stripes)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
+    log = log_of(spark, traffic)
+
+    arrivals = panes.with_delay(panes.tally_arrivals(log, ["key"]), 5)
+    found = panes.cut_panes(arrivals, ["key"], times=F.sum(F.col("arrival_us") * F.col("message_count"))).collect()
+    assert sorted(pane[:-1] for pane in found) == expected(traffic, brute_force.plain_panes, DELAY)
+    assert sum(pane.times for pane in found) == sum(map(sum, traffic.values()))
+    everything = [time for times in traffic.values() for time in times]
+    assert tuples(panes.count_per_pane(log, delay_seconds=60)) == brute_force.plain_panes(everything, 60 * SECOND)
+
+
 def test_an_empty_log_has_no_panes(spark):
     assert panes.count_per_pane(log_of(spark, {})).isEmpty()
 
