@@ -11,54 +11,46 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from lullwatch.functions.clock import MINUTE, quotient
 from lullwatch.functions.payloads import payload_size
-from lullwatch.session import cut_lineage
+from lullwatch.session import broadcast_threshold, cut_lineage
 
 # Salting copies the rows of the right side, so no join may keep those that find no partner.
 JoinType = Literal["inner", "left", "left_anti"]
 
 BROADCAST_BYTES = 32 << 20
-SALTS = 16
-HEAVY_KEYS = 10_000
 ROWS_PER_SALT = 100_000
+# With this many heavy keys and this many salts for each, no part holds over a ten-thousandth of the rows.
+HEAVY_KEYS = 10_000
+MAX_SALTS = 10_000
+STREAM_SALTS = 16
 RANGE_PIECE = 4096
 SPAN_BLOCK = MINUTE
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
-    """Join ``facts``, which may be a stream and may be skewed, to a smaller static ``dimension``.
+    """Join ``facts``, which may be a stream and may be skewed, to a static ``dimension``.
 
-    The dimension is measured first and broadcast only if it fits in ``BROADCAST_BYTES``. Beyond
-    that, or where the session forbids broadcasts, each key is salted over ``SALTS`` partitions,
-    which adaptive execution can split further.
+    The dimension is measured first and broadcast only if it fits in ``BROADCAST_BYTES`` or the
+    session's own threshold. Beyond that, or where the session forbids broadcasts, the keys of the
+    facts are counted and the heavy ones salted. A stream cannot be counted, so all its keys are.
     """
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    # Salting by input partition also separates rows that are exact copies of each other.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    # Spark's size estimate ignores the copying, so without the hint it might broadcast all copies.
+    if facts.isStreaming:
+        sides = [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, dimension)]
+    else:
+        sides = _mark_heavy_keys([facts, dimension], on, facts.groupBy(*on).count())
+    salted, copies = _salt(*sides)
+    # Spark only estimates sizes, and without the hint might broadcast what was just found too large.
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def join_weighted(
     facts: DataFrame, summary: DataFrame, on: Sequence[str], weight: str, how: JoinType = "inner"
 ) -> DataFrame:
-    """Join ``facts`` to a ``summary`` of any size, whose ``weight`` says how many facts each row stands for.
-
-    Only heavy keys are salted, each in proportion to its weight. The list of them is cut off at
-    ``HEAVY_KEYS`` to bound its broadcast. A key beyond that is joined all the same, just unsalted.
-    """
-    heavy = F.broadcast(
-        summary.where(F.col(weight) > ROWS_PER_SALT)
-        .groupBy(*on)
-        .agg(F.ceil(F.sum(weight) / ROWS_PER_SALT).alias("_salts"))
-        .orderBy(F.desc("_salts"), *on)
-        .limit(HEAVY_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = facts.join(heavy, list(on), "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copies = summary.join(heavy, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt", "_salts")
+    """Join ``facts`` to a ``summary`` whose ``weight`` says how many facts each row stands for, salting heavy keys."""
+    heavy = summary.where(F.col(weight) > ROWS_PER_SALT).groupBy(*on).agg(F.sum(weight).alias("count"))
+    salted, copies = _salt(*_mark_heavy_keys([facts, summary], on, heavy))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str, spread_by: Sequence[str]) -> DataFrame:
@@ -96,11 +88,39 @@ def join_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str], at:
     return points.join(pieces, [*keys, "_block"]).where(covered).drop("_block", "_first", "_last")
 
 
+def _mark_heavy_keys(sides: Sequence[DataFrame], on: Sequence[str], key_counts: DataFrame) -> list[DataFrame]:
+    """Add ``_salts`` to each side: 1, or for a heavy key a number in proportion to its ``count``.
+
+    The list of heavy keys is cut off at ``HEAVY_KEYS`` to bound its broadcast. A key beyond that is
+    joined all the same, just unsalted.
+    """
+    heavy = F.broadcast(
+        key_counts.where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), *on)
+        .limit(HEAVY_KEYS)
+        .select(*on, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+    )
+    return [side.join(heavy, list(on), "left").fillna({"_salts": 1}) for side in sides]
+
+
+def _salt(facts: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each fact one of its ``_salts`` and each other row all of them.
+
+    A fact's salt comes from its input partition, so that it also separates rows that are exact copies.
+    """
+    salts = F.col("_salts")
+    return (
+        facts.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts"),
+        other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts"),
+    )
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    threshold = broadcast_threshold(rows.sparkSession)
+    if threshold < 0:
         return False
     row_bytes = sum(map(_field_bytes, rows.schema), F.lit(16).cast("long"))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max(BROADCAST_BYTES, threshold)
 
 
 def _field_bytes(field: StructField) -> Column:

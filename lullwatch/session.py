@@ -103,5 +103,10 @@ def input_bytes(rows: DataFrame) -> int:
     return size if size < _UNKNOWN_SIZE else rows.count() * _TYPICAL_ROW_BYTES
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes. It is negative where broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"

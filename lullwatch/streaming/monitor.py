@@ -101,11 +101,10 @@ def monitor_all(messages: DataFrame, subscriptions: DataFrame, outbox: Topic, re
     delay = F.col("delay_us")
     problem = F.when(delay.isNull(), "unlisted_subscription").when(delay < SECOND, "invalid_delay")
     routes = settings.select("subscription_id", "delay_us", "forward_topic_id")
-    checked = lookup(messages, routes, SUBSCRIPTION, "left").withColumn("problem", problem)
     accepted = settings.where(problem.isNull())
 
     def route(batch: MicroBatch) -> None:
-        with cached(batch.rows) as rows:
+        with cached(lookup(batch.rows, routes, SUBSCRIPTION, "left").withColumn("problem", problem)) as rows:
             payloads = forward_payloads(rows.where("problem IS NULL"))
             outbox.publish(_addressed(payloads, "forward", "forward_topic_id"), "monitors", batch.name)
             rejects.append(rows.where("problem IS NOT NULL"), batch.name)
@@ -119,7 +118,7 @@ def monitor_all(messages: DataFrame, subscriptions: DataFrame, outbox: Topic, re
         signals = _addressed(idle_signals(panes), "idle", "signal_topic_id")
         outbox.publish(heartbeats.unionByName(signals), "monitors", batch_name)
 
-    return [Branch("route", checked, route), recorded_panes(messages, add_delay, announce, SUBSCRIPTION)]
+    return [Branch("route", messages, route), recorded_panes(messages, add_delay, announce, SUBSCRIPTION)]
 
 
 def _addressed(messages: DataFrame, branch: str, target: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import pytest
 
+from lullwatch.operators import joins
 from lullwatch.plans import activity, audits, files, idleness, monitoring, traffic
 from tests.compare import assert_matches_sql
 from tests.statements import STATEMENTS
@@ -23,6 +24,7 @@ def test_job_matches_its_statement(spark, data_dir, job):
         traffic.forwarding_loops,
     ],
 )
-def test_job_gives_the_same_rows_when_nothing_may_be_broadcast(spark, awkward_dir, configure, job):
+def test_job_gives_the_same_rows_when_nothing_may_be_broadcast(spark, awkward_dir, configure, monkeypatch, job):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(job(spark, awkward_dir), STATEMENTS[job], awkward_dir)

@@ -49,6 +49,13 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, monkeypatch, con
         assert tuples(joined) == [(0, None)] * 34 + [(1, text)] * 33 + [(2, None)] * 33
 
 
+def test_a_dimension_that_only_looks_small_on_disk_is_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    spark.range(2000).select(F.col("id").alias("key"), F.lit("x" * 10_000).alias("text")).write.parquet(f"{tmp_path}/d")
+    dimension = spark.read.parquet(f"{tmp_path}/d")
+    assert "SortMergeJoin" in physical_plan(joins.lookup(spark.range(10**9).toDF("key"), dimension, ["key"]))
+
+
 def test_ranges_of_any_length_are_expanded(spark):
     ranges = [(5, 4), (-2, -2), (0, 3 * joins.RANGE_PIECE)]
     rows = spark.createDataFrame(ranges, "first long, last long")
