@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import SECOND
-from lullwatch.operators.joins import join_weighted, lookup
+from lullwatch.operators.joins import lookup
 from lullwatch.operators.panes import tally_arrivals
 from lullwatch.operators.subscriptions import SUBSCRIPTION, subscriptions_in_use
 from lullwatch.operators.timeline import coverage_depth, max_before, running
@@ -95,11 +95,11 @@ def lateness_profile(messages: DataFrame, allowances: Sequence[int] = ALLOWED_LA
     published, watermark = F.unix_micros("publish_ts"), F.col("watermark_us")
     instants = tally_arrivals(messages, SUBSCRIPTION, oldest_us=F.min(published), newest_us=F.max(published))
     watermarks = running(instants, SUBSCRIPTION, "arrival_us", watermark_us=max_before("newest_us"))
-    overtaken = cut_lineage(watermarks.where(F.col("oldest_us") < watermark))
+    overtaken = watermarks.where(F.col("oldest_us") < watermark).select("subscription_id", "arrival_us", watermark)
     stamps = messages.select("subscription_id", "publish_ts", F.unix_micros("arrival_ts").alias("arrival_us"))
     late_rows = F.array(*(F.count_if(watermark - published > seconds * SECOND) for seconds in allowances))
     late = (
-        join_weighted(stamps, overtaken, ["subscription_id", "arrival_us"], "message_count")
+        lookup(stamps, cut_lineage(overtaken), ["subscription_id", "arrival_us"])
         .groupBy("subscription_id")
         .agg(late_rows.alias("late_rows"))
     )

@@ -44,13 +44,14 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinT
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def join_weighted(
-    facts: DataFrame, summary: DataFrame, on: Sequence[str], weight: str, how: JoinType = "inner"
-) -> DataFrame:
-    """Join ``facts`` to a ``summary`` whose ``weight`` says how many facts each row stands for, salting heavy keys."""
+def join_weighted(facts: DataFrame, summary: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """Join ``facts`` to a ``summary`` of all of them, salting heavy keys without having to count the facts.
+
+    ``weight`` says how many facts each row of the summary stands for.
+    """
     heavy = summary.where(F.col(weight) > ROWS_PER_SALT).groupBy(*on).agg(F.sum(weight).alias("count"))
     salted, copies = _salt(*_mark_heavy_keys([facts, summary], on, heavy))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*on, "_salt"]).drop("_salt")
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str, spread_by: Sequence[str]) -> DataFrame:

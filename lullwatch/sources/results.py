@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lullwatch.functions.checks import required
-from lullwatch.operators.joins import join_weighted
+from lullwatch.operators.joins import lookup
 from lullwatch.sources.folders import Folder, no_rows
 
 
@@ -28,8 +28,7 @@ class AppendTable:
 
     def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``keys``, which must not be null, the table does not hold at this moment."""
-        held = self.read().groupBy(*keys).count()
-        return join_weighted(rows.withColumns(required(keys)), held, keys, "count", "left_anti")
+        return lookup(rows.withColumns(required(keys)), self.read().select(*keys).distinct(), keys, "left_anti")
 
     def read(self) -> DataFrame:
         """All rows committed so far."""
