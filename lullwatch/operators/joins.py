@@ -35,12 +35,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinT
     """
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
+    return join_salted(facts, dimension, on, how)
+
+
+def join_salted(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+    """Join by a shuffle in which each heavy key of ``facts`` is spread over several tasks."""
     if facts.isStreaming:
         sides = [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, dimension)]
     else:
         sides = _mark_heavy_keys([facts, dimension], on, facts.groupBy(*on).count())
     salted, copies = _salt(*sides)
-    # Spark only estimates sizes, and without the hint might broadcast what was just found too large.
+    # Spark only estimates sizes, and without the hint might broadcast what is too large.
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

@@ -96,6 +96,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the work that runs inside."""
+    original = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if original is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, original)
+
+
+def cut_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, and free the disk that its shuffles took at once, not at some later garbage collection."""
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return cut_lineage(rows)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """About how many bytes ``rows`` is computed from. It runs a count only if a source cannot tell its size."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
