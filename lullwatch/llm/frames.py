@@ -31,6 +31,11 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
+def columns_of(rows: DataFrame) -> list[Column]:
+    """The columns of ``rows`` by name, quoted so that a name may hold dots or backticks."""
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns]
+
+
 def unit_hash(*values: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on ``values``."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
@@ -49,9 +54,11 @@ def array_literal(values: Sequence, element: DataType = LongType()) -> Column:
 def count_up_to(value: Column, bounds: Column, size: int) -> Column:
     """How many of the ``size`` ascending ``bounds`` are at most ``value``, by binary search."""
     steps = F.lit([1 << power for power in reversed(range(max(size.bit_length(), 1)))])
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(bounds, below + step - 1) <= value, below + step).otherwise(below)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def range_block(rows: DataFrame, order_by: Sequence[Column | str]) -> Column:
