@@ -167,6 +167,10 @@ class Family:
         """Take back a level of an earlier run."""
         self.levels = sorted([*self.levels, level], key=len, reverse=True)
 
+    def fresh_levels(self) -> list[np.ndarray]:
+        """The levels to store. Entries that lost all their strings go, since packing would drop their anchors."""
+        return [level.compress(level["fresh"] != 0) for level in self.levels if level["fresh"].any()]
+
     def add(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index a batch, and return the ``doc_id``, start and end of the spans that it shows to be repeated.
 

@@ -219,7 +219,7 @@ def _scan_buckets(layout: Layout, rows: Iterable[pa.RecordBatch], keep_levels: b
                     doc_id, start, end = family.add(entries)
                     yield _finding_rows(len(doc_id), doc_id=doc_id, start=start, end=end)
         if keep_levels:
-            for level in family.levels:
+            for level in family.fresh_levels():
                 yield _finding_rows(1, bucket=[bucket], block=[layout.pack(level)])
 
 
