@@ -73,7 +73,7 @@ def fit_severity(
     totals = np.array([totals.get(grade, 0) for grade in range(grades)])
 
     sample = _sample_features(docs, graded, totals, max_rows, max_entries)
-    grade = sample["grade"].to_numpy()
+    grade = sample["grade"].to_numpy() if len(sample) else np.zeros(1, int)
     present, level, counts = np.unique(grade, return_inverse=True, return_counts=True)
     features, weights, inner = np.zeros(0, np.int32), np.zeros(0), np.zeros(0)
     if len(present) > 1:
