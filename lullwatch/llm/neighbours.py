@@ -44,7 +44,7 @@ class CollisionCounting:
     More ``projections`` do not change that, but let fewer other vectors through to verification.
     """
 
-    projections: int = 128
+    projections: int = 240
     miss_rate: float = 0.05
     growth: float = 2.0
     seed: int = 0
@@ -80,7 +80,7 @@ class CollisionCounting:
             unsettled = []
             for query, counts in zip(searching, index.collisions(centres[searching], _HALF_WIDTH * radii[searching])):
                 # The best few are verified even below the threshold, since they bound the next radius.
-                enough = np.cumsum(np.bincount(counts)[::-1])[::-1] >= min(2 * k, len(vectors))
+                enough = np.cumsum(np.bincount(counts)[::-1])[::-1] >= min(4 * k, len(vectors))
                 chosen = counts >= min(threshold, np.flatnonzero(enough)[-1])
                 chosen[found[query][0]] = True
                 found[query] = _best(vectors, queries[query], np.flatnonzero(chosen), k)
