@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ STREAM_SALTS = 16
 RANGE_PIECE = 4096
 SPAN_BLOCK = MINUTE
 
+# These working columns sit beside any that the caller has, so their names must be ones that no table uses.
+_SALT, _SALTS = (f"_{name}_{uuid.uuid4().hex[:8]}" for name in ("salt", "salts"))
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """Join ``facts``, which may be a stream and may be skewed, to a static ``dimension``.
@@ -33,20 +37,25 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinT
     session's own threshold. Beyond that, or where the session forbids broadcasts, the keys of the
     facts are counted and the heavy ones salted. A stream cannot be counted, so all its keys are.
     """
+    return prepare_lookup(dimension, on)(facts, how)
+
+
+def prepare_lookup(dimension: DataFrame, on: Sequence[str]) -> Callable[[DataFrame, JoinType], DataFrame]:
+    """``lookup`` as a function of the facts and the type of join, which measures ``dimension`` only once."""
     if _fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(on), how)
-    return join_salted(facts, dimension, on, how)
+        return lambda facts, how: facts.join(F.broadcast(dimension), list(on), how)
+    return lambda facts, how: join_salted(facts, dimension, on, how)
 
 
 def join_salted(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """Join by a shuffle in which each heavy key of ``facts`` is spread over several tasks."""
     if facts.isStreaming:
-        sides = [side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, dimension)]
+        sides = [side.withColumn(_SALTS, F.lit(STREAM_SALTS)) for side in (facts, dimension)]
     else:
         sides = _mark_heavy_keys([facts, dimension], on, facts.groupBy(*on).count())
     salted, copies = _salt(*sides)
     # Spark only estimates sizes, and without the hint might broadcast what is too large.
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
 
 
 def join_weighted(facts: DataFrame, summary: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
@@ -56,7 +65,7 @@ def join_weighted(facts: DataFrame, summary: DataFrame, on: Sequence[str], weigh
     """
     heavy = summary.where(F.col(weight) > ROWS_PER_SALT).groupBy(*on).agg(F.sum(weight).alias("count"))
     salted, copies = _salt(*_mark_heavy_keys([facts, summary], on, heavy))
-    return salted.join(copies, [*on, "_salt"]).drop("_salt")
+    return salted.join(copies, [*on, _SALT]).drop(_SALT)
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str, spread_by: Sequence[str]) -> DataFrame:
@@ -95,7 +104,7 @@ def join_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str], at:
 
 
 def _mark_heavy_keys(sides: Sequence[DataFrame], on: Sequence[str], key_counts: DataFrame) -> list[DataFrame]:
-    """Add ``_salts`` to each side: 1, or for a heavy key a number in proportion to its ``count``.
+    """Add ``_SALTS`` to each side: 1, or for a heavy key a number in proportion to its ``count``.
 
     The list of heavy keys is cut off at ``HEAVY_KEYS`` to bound its broadcast. A key beyond that is
     joined all the same, just unsalted.
@@ -104,20 +113,20 @@ def _mark_heavy_keys(sides: Sequence[DataFrame], on: Sequence[str], key_counts:
         key_counts.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), *on)
         .limit(HEAVY_KEYS)
-        .select(*on, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+        .select(*on, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias(_SALTS))
     )
-    return [side.join(heavy, list(on), "left").fillna({"_salts": 1}) for side in sides]
+    return [side.join(heavy, list(on), "left").withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1))) for side in sides]
 
 
 def _salt(facts: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each fact one of its ``_salts`` and each other row all of them.
+    """Give each fact one of its ``_SALTS`` and each other row all of them.
 
     A fact's salt comes from its input partition, so that it also separates rows that are exact copies.
     """
-    salts = F.col("_salts")
+    salts = F.col(_SALTS)
     return (
-        facts.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts"),
-        other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts"),
+        facts.withColumn(_SALT, F.spark_partition_id() % salts).drop(_SALTS),
+        other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_SALTS),
     )
 
 
