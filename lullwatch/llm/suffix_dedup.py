@@ -17,7 +17,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.llm.arrays import flat_bytes, offsets_of, runs
-from lullwatch.llm.frames import columns_of, spare_name, unit_hash, utf8
+from lullwatch.llm.frames import columns_of, shuffle_partitions, spare_name, unit_hash, utf8
 from lullwatch.llm.suffix_arrays import Family, Layout, merge_scan, sample_suffixes, suffix_array
 from lullwatch.session import cut_and_release
 from lullwatch.sources.folders import Folder
@@ -39,6 +40,7 @@ FAN_OUT = 256
 FREQUENT_ENTRIES = 20_000
 MAX_FREQUENT_ANCHORS = 1_000_000
 _SAMPLED_ENTRIES = 20
+_MAX_TASKS = 10_000
 
 _BLOCKS = "bucket long, stored boolean, block binary"
 _SPANS = "array<struct<start: long, end: long>>"
@@ -99,11 +101,11 @@ class SuffixIndex:
         while widths[0] * FAN_OUT < layout.buckets:
             widths.insert(0, widths[0] * FAN_OUT)
         blocks = _texts(docs).mapInArrow(lambda rows: _deal(layout, _entries(layout, rows), widths[0]), _BLOCKS)
-        for width in widths[1:]:
-            blocks = _by_bucket(blocks).mapInArrow(lambda rows, width=width: _deal_again(layout, rows, width), _BLOCKS)
+        for wider, width in pairwise(widths):
+            blocks = _shuffle(layout, blocks, wider).mapInArrow(partial(_deal_again, layout, width), _BLOCKS)
         if self.levels is not None:
             blocks = blocks.unionByName(self.levels.withColumn("stored", F.lit(True)))
-        return _by_bucket(blocks).mapInArrow(
+        return _shuffle(layout, blocks, 1).mapInArrow(
             lambda rows: _scan_buckets(layout, rows, keep_levels),
             "bucket long, block binary, doc_id long, start long, end long",
         )
@@ -161,8 +163,13 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), utf8().alias("text"))
 
 
-def _by_bucket(blocks: DataFrame) -> DataFrame:
-    return blocks.repartition("bucket").sortWithinPartitions("bucket", F.desc("stored"))
+def _shuffle(layout: Layout, blocks: DataFrame, width: int) -> DataFrame:
+    """Give each task the same number of buckets. A block for a group of ``width`` may go to any of their tasks."""
+    per_task = math.ceil(layout.buckets / max(_MAX_TASKS, shuffle_partitions(blocks)))
+    first = F.col("bucket") * width
+    bucket = first + F.pmod(F.xxhash64("block"), F.least(F.lit(width), layout.buckets - first))
+    dealt = blocks.repartitionById(math.ceil(layout.buckets / per_task), F.floor(bucket / per_task).cast("int"))
+    return dealt.sortWithinPartitions("bucket", F.desc("stored"))
 
 
 def _spans_by_document(findings: DataFrame) -> DataFrame:
@@ -202,7 +209,7 @@ def _deal(layout: Layout, batches: Iterable[np.ndarray], width: int, first: int
         yield pa.record_batch([groups[order[starts]], [False] * len(blocks), blocks], ["bucket", "stored", "block"])
 
 
-def _deal_again(layout: Layout, rows: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _deal_again(layout: Layout, width: int, rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group, blocks in _blocks_by_bucket(rows):
         yield from _deal(layout, _batches(layout, blocks), width, group * width * FAN_OUT)
 
