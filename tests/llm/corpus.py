@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from lullwatch.llm.tables import CORPUS_TABLES
 
-ODD_TEXTS = [None, "", " \t\n", "a", "\0", "caf\N{LATIN SMALL LETTER E WITH ACUTE} \N{GRINNING FACE}" * 30, "x" * 300_000]
+ODD_TEXTS = [None, "", " \t\n", "a", "\0", "caf\xe9 \N{GRINNING FACE}" * 30, "x" * 300_000]
 INSULTS = ["dolt", "oaf", "ninny", "lout"]
 # Names that operators use for their own working columns, and one that needs quoting.
 CLASHING_NAMES = """_block _place _plan _copy _cut _source _rate _exceedance _number _slot _salt _salts count key

@@ -24,7 +24,8 @@ DICTIONARY = zstandard.train_dictionary(2000, [RECORD + prose(random.Random(n),
 
 def frame(record):
     """A frame that does not state its size, as a streaming writer makes it."""
-    return zstandard.ZstdCompressor(dict_data=DICTIONARY, write_checksum=True, write_content_size=False).compress(record)
+    compressor = zstandard.ZstdCompressor(dict_data=DICTIONARY, write_checksum=True, write_content_size=False)
+    return compressor.compress(record)
 
 
 def archive(*frames, dictionary=DICTIONARY.as_bytes()):
