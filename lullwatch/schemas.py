@@ -24,6 +24,9 @@ MESSAGES = (
     .add("attributes", ATTRIBUTES)
 )
 
+# The columns of a message that forwarding keeps.
+FORWARDED_COLUMNS = [name for name in MESSAGES.names if name != "attributes"]
+
 SUBSCRIPTIONS = (
     StructType()
     .add("subscription_id", LongType(), nullable=False)
@@ -82,6 +85,21 @@ FILE_SINKS = (
     .add("file_suffix", StringType())
 )
 
+FEED_ARRIVALS = (
+    StructType()
+    .add("message_id", LongType(), nullable=False)
+    .add("subscription_id", LongType(), nullable=False)
+    .add("arrival_ts", TimestampType(), nullable=False)
+)
+
+PRODUCER_OUTAGES = (
+    StructType()
+    .add("outage_id", LongType(), nullable=False)
+    .add("subscription_id", LongType(), nullable=False)
+    .add("started_ts", TimestampType(), nullable=False)
+    .add("ended_ts", TimestampType())
+)
+
 # Event times are stored without a zone. Declaring them as instants reads them as UTC.
 EVENTS = StructType().add("event_id", LongType(), nullable=False).add("ts", TimestampType())
 
@@ -96,6 +114,8 @@ TABLES = {
     "dump_lines": DUMP_LINES,
     "window_lines": WINDOW_LINES,
     "file_sinks": FILE_SINKS,
+    "feed_arrivals": FEED_ARRIVALS,
+    "producer_outages": PRODUCER_OUTAGES,
     "events": EVENTS,
     "documents": DOCUMENTS,
 }

@@ -15,6 +15,7 @@ from lullwatch.sources.folders import Folder
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default type, this one has statistics, so that filters on time can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -32,6 +33,10 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.buffer.pageSize": "2m",
+    # On a local disk, the default manager starts several shell commands for each file of a checkpoint.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # A larger backlog is worked off in several micro-batches, which bounds what is cached or repeated.
@@ -87,6 +92,25 @@ def cut_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame,
     return stored, dict(zip(measures, stored.agg(*measures.values()).first()))
 
 
+def split_by(rows: DataFrame, number: Column) -> list[DataFrame]:
+    """Like ``cut_lineage``, but store one table for each value of ``number``, and list them in ascending order."""
+    spark, writer = rows.sparkSession, rows.withColumn("part", number).write.partitionBy("part")
+    folder = Folder(spark, Folder(spark, shared_folder(spark)).temporary_child(writer.parquet))
+    names = sorted(folder.names(), key=lambda name: int(name.removeprefix("part=")))
+    return [folder.read([name], rows.schema) for name in names]
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cut_lineage``, but the table is removed after the block, so a long-running job does not pile them up."""
+    folder, name = Folder(rows.sparkSession, shared_folder(rows.sparkSession)), f"staged-{uuid.uuid4().hex}"
+    folder.commit(name, rows.write.parquet, retirable=True)
+    try:
+        yield folder.read([name], rows.schema)
+    finally:
+        folder.retire(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the cache while several actions use them. Lost partitions are computed again."""

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _CHILD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.=-]*")
@@ -26,6 +27,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of new files that, unlike the default one, does not skip those a week older than the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 class Folder:
     """A folder on any Hadoop file system, filled one committed child folder at a time."""
 
@@ -35,6 +41,17 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @staticmethod
+    def checked_name(name: str) -> str:
+        """``name``, unless a child of that name would be hidden or lie elsewhere."""
+        if not _CHILD_NAME.fullmatch(name):
+            raise ValueError(f"{name!r} must start with a letter or digit and hold only those and _.=-")
+        return name
+
+    def uri(self) -> str:
+        """The folder's full address, with its scheme and with special characters encoded."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         """The path of the child ``name``."""
         return f"{self.path}/{name}"
@@ -51,6 +68,10 @@ class Folder:
         """Whether the child ``name`` is there."""
         return self._files.exists(self._to_path(self.child(name)))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below the folder matches the glob ``pattern``."""
+        return bool(self._files.globStatus(self._to_path(self.child(pattern))))
+
     def names(self) -> list[str]:
         """The sorted names of the committed children."""
         if not self.exists():
@@ -63,9 +84,7 @@ class Folder:
 
         Returns False, and changes nothing, if ``name`` was committed before or meanwhile.
         """
-        if not _CHILD_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} must start with a letter or digit and hold only those and _.=-")
-        if self.has(name):
+        if self.has(self.checked_name(name)):
             return False
         draft = f"_draft-{uuid.uuid4().hex}"
         # A rename onto a name that another writer took first puts the draft inside that folder.
@@ -107,6 +126,7 @@ class Folder:
 
     def adopt(self, source: str, name: str) -> None:
         """Rename the finished folder ``source`` to the child ``name``."""
+        self.create()
         if not self._files.rename(self._to_path(source), self._to_path(self.child(name))):
             raise OSError(f"could not rename {source} to {self.child(name)}")
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lullwatch.functions.checks import required
 from lullwatch.operators.joins import lookup
-from lullwatch.sources.folders import Folder, no_rows
+from lullwatch.sources.folders import Folder, file_stream, no_rows
 
 
 class AppendTable:
@@ -36,11 +37,15 @@ class AppendTable:
             return no_rows(self.folder.spark, self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
 
-    def stream(self) -> DataFrame:
-        """All rows, past and future, as a stream in which no batch is split."""
+    def stream(self, pattern: str = "") -> DataFrame:
+        """All rows, past and future, as a stream in which no batch is split. ``pattern`` picks children by a glob."""
         self.folder.create()
-        reader = self.folder.spark.readStream.schema(self.schema)
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        return file_stream(self.folder.spark, self.schema).parquet(self.folder.child(pattern), recursiveFileLookup=True)
+
+    def watch(self, test: Callable[[DataFrame], bool]) -> Callable[[], bool]:
+        """``test`` of the table's rows, in a form cheap enough to poll: it runs only after a batch was added."""
+        after_batches = lru_cache(maxsize=1)(lambda _: test(self.read()))
+        return lambda: after_batches(len(self.folder.names()))
 
 
 class VersionedTable:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from lullwatch.functions.checks import required
 from lullwatch.schemas import TABLES
 from lullwatch.session import MICRO_BATCH_BYTES
-from lullwatch.sources.folders import Folder
+from lullwatch.sources.folders import Folder, file_stream
 
 
 class SchemaMismatch(ValueError):
@@ -34,8 +39,46 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not Folder(spark, path).exists():
         # A file stream takes a folder or a pattern, but not the name of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
-    stream = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(path)
-    return stream.withColumns(required(field.name for field in TABLES[name] if not field.nullable))
+    stream = file_stream(spark, TABLES[name]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(path)
+    return _with_required(stream, TABLES[name])
+
+
+class TableFiles:
+    """Some ``columns`` of a table, by default all, read by the names that its files have within ``data_dir``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ()) -> None:
+        self.spark, self.name = spark, f"{name}.parquet"
+        self.schema = StructType([field for field in TABLES[name] if not columns or field.name in columns])
+        self._parent, self._path = Folder(spark, data_dir), _checked_path(spark, data_dir, name)
+        self._options = {"basePath": self._path} if Folder(spark, self._path).exists() else {}
+
+    def added_since(self, known: Mapping[str, int]) -> dict[str, int]:
+        """The names and sizes of the files that are not ``known``. Those that are must not have changed."""
+        listing = self.spark.read.load(self._path, "binaryFile", recursiveFileLookup=True)
+        sizes = dict(listing.select(self._file(), "length").collect())
+        # A table that was one file and is now a folder may hold that file's rows under any name.
+        present = {self.name: None} | sizes
+        if changed := [file for file, size in known.items() if present.get(file, size) != size]:
+            raise ValueError(f"{changed[0]} has changed since it was read; add rows as new files, or start afresh")
+        return {file: size for file, size in sizes.items() if file not in known}
+
+    def read(self, files: Sequence[str]) -> DataFrame:
+        """The rows of ``files``, each with the name of its ``file``."""
+        reader = self.spark.read.schema(self.schema).options(**self._options)
+        return reader.parquet(self._pattern(files)).select(*self.schema.names, self._file().alias("file"))
+
+    def stream(self, files: Sequence[str]) -> DataFrame:
+        """The rows of ``files`` as a stream of one micro-batch."""
+        reader = file_stream(self.spark, self.schema).options(**self._options)
+        return _with_required(reader.parquet(self._pattern(files)).select(*self.schema.names), self.schema)
+
+    def _file(self) -> Column:
+        steps = F.split("_metadata.file_path", "/+")
+        return F.array_join(F.slice(steps, len(re.split("/+", self._parent.uri().rstrip("/"))) + 1, F.size(steps)), "/")
+
+    def _pattern(self, files: Sequence[str]) -> str:
+        names = [re.sub(r"[][{},*\\]", "?", unquote(file)) for file in files]
+        return self._parent.child(f"{{{','.join(names) or '_none'}}}")
 
 
 def require_schema(found: StructType, declared: StructType, source: str) -> None:
@@ -56,6 +99,10 @@ def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return path
 
 
+def _with_required(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.withColumns(required(field.name for field in schema if not field.nullable))
+
+
 def _type_name(data_type: DataType) -> str:
     """A timestamp without a zone passes for an instant, as it is read as UTC."""
     return data_type.simpleString().replace("timestamp_ntz", "timestamp")
