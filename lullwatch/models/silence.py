@@ -1,21 +1,19 @@
 """Flag the quiet spells that point to a broken producer and not to an ordinary pause.
 
-Three innocent explanations are ruled out in turn:
+A spell is any stretch between two real messages, however short. Three innocent explanations are ruled out in turn:
 
 * Nobody was listening. Only time in which a monitor ran counts, and only as far as a heartbeat or
   the publish time of the next real message proves that the producer had sent nothing.
-* Everybody was quiet. Time is discounted at the hours of the day when all producers slow down.
-* This producer often pauses. A spell is scored against its own subscription's other spells.
+* It is a quiet time of day. A spell is measured in the messages that were to be expected in it, at
+  the subscription's own rate for those times of day, or at everybody's where it has shown none yet.
+* This producer sends in bursts. That measure is compared with the subscription's other spells.
+
+A spell takes no part in the rates or in the comparison by which it is judged itself.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from itertools import accumulate
-from statistics import NormalDist, median
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import DAY, END_OF_TIME, MINUTE, SECOND, floor_to, quotient
@@ -24,52 +22,57 @@ from lullwatch.operators.joins import lookup
 from lullwatch.operators.panes import tally_arrivals
 from lullwatch.operators.runs import run_spans
 from lullwatch.operators.subscriptions import SUBSCRIPTION
-from lullwatch.operators.timeline import max_before, running, sum_before
-from lullwatch.session import cut_and_measure, cut_lineage
+from lullwatch.operators.timeline import max_before, min_after, running, sum_before
+from lullwatch.session import cut_lineage
 
 SLOT_US = 30 * MINUTE
-# Shorter pauses lie within a burst and say nothing about the rhythm between bursts.
-SHORTEST_SPELL_US = SECOND
-# How many spells' worth of weight the typical subscription has in each subscription's rhythm.
-PRIOR_SPELLS = 5
-# Keeps a producer that ticks like a clock from being flagged for missing a single tick.
-MIN_SPREAD = 0.35
-UPPER_QUANTILE = 0.9
-# Among many spells some are long by chance. At most this many of those are flagged per subscription.
-FALSE_ALARMS = 0.05
+# How many messages' worth of belief the common rhythm has in one slot of a subscription's own.
+PRIOR_MESSAGES = 0.1
+# A subscription must have been watched this long outside a spell for that spell to be judged.
+LEAST_HISTORY_US = MINUTE
+# Among many spells some are long by chance. About this many of those are flagged per subscription.
+FALSE_ALARMS = 0.001
+
+_SLOTS = DAY // SLOT_US
+_SPELL = ["subscription_id", "start_us", "end_us", "resumed"]
+_STEPS_PER_DOUBLING = 8
+# Of messages that come at random, half are expected in the spells that have more than this many expected.
+_RANDOM_MEDIAN = 1.678
 
 
 def abnormal_silences(messages: DataFrame, job_runs: DataFrame, min_score: float = 3.0) -> DataFrame:
-    """The quiet spells whose ``score`` is at least ``min_score`` and beyond what chance explains.
+    """The result of ``judge_spells`` for the spells during which a monitor ran."""
+    real = ~is_heartbeat(F.col("payload"))
+    arrivals = tally_arrivals(messages, SUBSCRIPTION, published_us=F.min(F.when(real, F.unix_micros("publish_ts"))))
+    return judge_spells(_monitored_spells(arrivals, run_spans(job_runs)), min_score)
+
 
-    The score counts standard deviations of log duration above the subscription's median spell,
-    ``usual_seconds``. Both come from quantiles, so the outages themselves hardly move them.
-    ``resumed`` is false for a spell that was still going on at its monitor's last sign of life.
+def feed_outages(arrivals: DataFrame, min_score: float = 3.0) -> DataFrame:
+    """The result of ``judge_spells`` for feeds, which are read without a break until the latest arrival of any."""
+    instants = tally_arrivals(arrivals, SUBSCRIPTION)
+    latest = F.lit(arrivals.agg(F.unix_micros(F.max("arrival_ts"))).first()[0]).cast("long")
+    spells = running(instants, SUBSCRIPTION, "arrival_us", next_us=min_after("arrival_us"))
+    spells = spells.select("subscription_id", "arrival_us", F.coalesce("next_us", latest), F.isnotnull("next_us"))
+    return judge_spells(spells.toDF(*_SPELL).where("start_us < end_us"), min_score)
+
+
+def judge_spells(spells: DataFrame, min_score: float) -> DataFrame:
+    """The spells whose ``score`` is at least ``min_score`` and beyond what chance explains.
+
+    The score is the number of bursts that were missed, where a burst is one message for a producer that
+    sends at random. A spell that long comes by chance with the probability ``exp(-score)``. ``resumed``
+    is false for a spell that was still going on at its reader's last sign of life.
     """
-    real = ~is_heartbeat(F.col("payload"))
-    published_us = F.min(F.when(real, F.unix_micros("publish_ts")))
-    arrivals = cut_lineage(tally_arrivals(messages, SUBSCRIPTION, published_us=published_us))
-    pace = _daily_pace(arrivals)
-    felt_seconds = (_paced(F.col("end_us"), pace) - _paced(F.col("start_us"), pace)) / SECOND
-    spells = cut_lineage(_quiet_spells(arrivals, run_spans(job_runs)).withColumn("length", F.log1p(felt_seconds)))
-    score = (F.col("length") - F.col("centre")) / F.col("spread")
-    normal_tail = F.try_divide(F.exp(-(score**2) / 2), score * math.sqrt(math.tau))
+    measured = cut_lineage(_with_expected_messages(cut_lineage(spells)))
+    score = F.col("expected_messages") / F.col("burst")
     return (
-        lookup(spells, _rhythms(spells), SUBSCRIPTION)
-        .where((score >= min_score) & (F.col("spells") * normal_tail <= FALSE_ALARMS))
-        .select(
-            "subscription_id",
-            "start_us",
-            "end_us",
-            "resumed",
-            ((F.col("end_us") - F.col("start_us")) / SECOND).alias("silent_seconds"),
-            F.expm1("centre").alias("usual_seconds"),
-            score.alias("score"),
-        )
+        lookup(measured, cut_lineage(_burst_sizes(measured)), [*SUBSCRIPTION, "step"])
+        .where((score >= min_score) & (F.col("bursts") * F.exp(-score) <= FALSE_ALARMS))
+        .select(*_SPELL, (_length() / SECOND).alias("silent_seconds"), "expected_messages", score.alias("score"))
     )
 
 
-def _quiet_spells(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
+def _monitored_spells(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
     """The stretches without a real message during which at least one monitor ran."""
     edges = (
         runs.fillna({"end_us": END_OF_TIME})
@@ -87,69 +90,107 @@ def _quiet_spells(arrivals: DataFrame, runs: DataFrame) -> DataFrame:
     )
     at, monitors, is_real = F.col("at_us"), F.col("monitors"), F.col("published_us").isNotNull()
     watched = running(
-        events, SUBSCRIPTION, "at_us", monitors=sum_before("change"), heard_us=max_before(F.when(F.col("heard"), at))
+        cut_lineage(events),
+        SUBSCRIPTION,
+        "at_us",
+        monitors=sum_before("change"),
+        heard_us=max_before(F.when(F.col("heard"), at)),
     )
     marks = cut_lineage(watched.where(is_real | ((monitors > 0) != (monitors + F.col("change") > 0))))
-    proven_end = F.when(is_real, F.least(at, "published_us")).otherwise(F.col("heard_us"))
+    # A message that was published before the one ahead of it arrived still counts, as the shortest of spells.
+    sent = F.greatest(F.least(at, "published_us"), F.col("start_us") + 1)
+    proven_end = F.when(is_real, sent).otherwise(F.col("heard_us"))
     return (
         running(marks, SUBSCRIPTION, "at_us", start_us=max_before(at))
-        .where((monitors > 0) & (proven_end - F.col("start_us") >= SHORTEST_SPELL_US))
+        .where((monitors > 0) & (proven_end > F.col("start_us")))
         .select("subscription_id", "start_us", proven_end.alias("end_us"), is_real.alias("resumed"))
     )
 
 
-def _daily_pace(arrivals: DataFrame) -> list[float]:
-    """For each slot of the day, how active producers are compared with a typical slot, at most 1.
+def _with_expected_messages(spells: DataFrame) -> DataFrame:
+    """Add ``expected_messages`` and its ``step`` on a logarithmic scale.
 
-    Activity is the share of a subscription's arrivals that are real. All subscriptions weigh the same.
+    Each slot counts at the lowest of its own and its two neighbours' rates. Working hours that
+    begin in the middle of a slot would otherwise make the last minutes of every night look like an outage.
     """
-    slots = (
-        arrivals.groupBy("subscription_id", _slot(F.col("arrival_us")).alias("slot"))
-        .agg((F.count("published_us") / F.count("*")).alias("share"))
-        .groupBy("slot")
-        .agg(F.sum("share").alias("shares"), F.count("*").alias("subscriptions"))
-        .collect()
+    slot = F.col("slot")
+    first, last = (quotient(floor_to(at, SLOT_US), SLOT_US) for at in (F.col("start_us"), F.col("end_us") - 1))
+    touched = F.transform(F.sequence(first, F.least(last, first + _SLOTS - 1)), lambda number: F.pmod(number, _SLOTS))
+    pieces = spells.withColumn("slot", F.explode(touched))
+    slots = pieces.groupBy("subscription_id", "slot").agg(
+        F.count_if(F.col("resumed") & (slot == F.pmod(last, _SLOTS))).alias("messages"),
+        F.sum(_time_in(slot)).alias("watched_us"),
     )
-    typical = median([row.shares / row.subscriptions for row in slots if row.shares] or [1.0])
-    # One typical subscription is added to each slot, so that a lone outage cannot pass for a lull.
-    pace = {row.slot: (row.shares / typical + 1) / (row.subscriptions + 1) for row in slots}
-    return [min(pace.get(slot, 1.0), 1.0) for slot in range(DAY // SLOT_US)]
+    history_us = F.col("all_watched_us") - _length()
 
+    def rate(shift: int) -> Column:
+        prior = F.col("all_messages") / history_us * F.col(f"pace{shift}")
+        watched_us = F.col(f"watched_us{shift}") - _time_in(F.pmod(slot + shift, _SLOTS))
+        return (F.col(f"messages{shift}") + PRIOR_MESSAGES) / (watched_us + PRIOR_MESSAGES / prior)
 
-def _paced(micros: Column, pace: Sequence[float]) -> Column:
-    """An instant on a clock that runs at ``pace``."""
-    slot = _slot(micros).cast("int")
-    earlier_slots = quotient(floor_to(micros, DAY), DAY) * sum(pace) + F.lit([0.0, *accumulate(pace)])[slot]
-    return earlier_slots * SLOT_US + F.pmod(micros, SLOT_US) * F.lit(pace)[slot]
-
-
-def _slot(micros: Column) -> Column:
-    return quotient(F.pmod(micros, DAY), SLOT_US)
+    return (
+        lookup(pieces, cut_lineage(_rhythms(cut_lineage(slots))), [*SUBSCRIPTION, "slot"])
+        .where(history_us >= LEAST_HISTORY_US)
+        .groupBy(*_SPELL)
+        .agg(F.sum(_time_in(slot) * F.least(rate(-1), rate(0), rate(1))).alias("expected_messages"))
+        .withColumn("step", F.ceil(F.log2("expected_messages") * _STEPS_PER_DOUBLING))
+    )
 
 
-def _rhythms(spells: DataFrame) -> DataFrame:
-    """Each subscription's ``centre`` and ``spread`` of spell length.
+def _rhythms(slots: DataFrame) -> DataFrame:
+    """For each slot that was watched, the subscription's totals and the figures of that slot and its neighbours.
 
-    With few spells of its own it gets the benefit of the doubt: both lean up, never down, to the typical.
+    ``pace`` is how busy the other subscriptions are in a slot, compared with their own averages and at
+    most 1. All of them weigh the same, and each can at most halve it, so that a few outages at one time
+    do not pass for a common lull. Only one row per slot of the day is collected.
+    """
+    own = Window.partitionBy("subscription_id")
+    totals = {f"all_{name}": F.sum(name).over(own) for name in ("messages", "watched_us")}
+    slots = slots.withColumns(totals).where("all_messages > 0")
+    shares = [F.col("messages") / F.col("all_messages"), F.col("watched_us") / F.col("all_watched_us"), F.lit(1.0)]
+    sums = {slot: values for slot, *values in slots.groupBy("slot").agg(*map(F.sum, shares)).collect()}
+    table = F.lit([sums.get(slot, [0.0] * len(shares)) for slot in range(_SLOTS)])
+    sent, watched, others = (table[F.col("slot")][place] - share for place, share in enumerate(shares))
+    pace = F.greatest(F.try_divide(sent, watched), F.pow(0.5, F.least(others, F.lit(30))))
+    slots = slots.withColumn("pace", F.least(pace, F.lit(1.0)))
+    figures = [
+        F.max(F.when(F.col("shift") == shift, F.col(name))).alias(f"{name}{shift}")
+        for name in ("messages", "watched_us", "pace")
+        for shift in (-1, 0, 1)
+    ]
+    beside = slots.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+    centre = F.pmod(F.col("slot") - F.col("shift"), _SLOTS).alias("slot")
+    return beside.groupBy("subscription_id", centre, *totals).agg(*figures)
+
+
+def _burst_sizes(measured: DataFrame) -> DataFrame:
+    """For a spell of each ``step``, the messages per ``burst`` and the number of ``bursts`` that the others show.
+
+    The size comes from the step by which half of all the other spells' expected messages are reached.
+    That median ignores both the many short gaps within bursts and a few outages. A subscription has
+    some hundreds of steps at most, however many spells it has.
     """
-    quantiles = F.percentile_approx("length", [0.5, UPPER_QUANTILE])
-    own, typical = cut_and_measure(
-        spells.groupBy("subscription_id").agg(
-            F.count("*").alias("spells"),
-            quantiles[0].alias("centre"),
-            ((quantiles[1] - quantiles[0]) / NormalDist().inv_cdf(UPPER_QUANTILE)).alias("spread"),
-        ),
-        centre=F.avg("centre"),
-        spread=F.avg("spread"),
+    steps = measured.groupBy("subscription_id", "step").agg(
+        F.sum("expected_messages").alias("mass"), F.avg("expected_messages").alias("own")
     )
+    whole = Window.partitionBy("subscription_id")
+    steps = steps.withColumn("up_to", F.sum("mass").over(whole.orderBy("step")))
+    steps = steps.withColumn("others", F.sum("mass").over(whole) - F.col("own"))
+    steps = steps.withColumn("ladder", F.sort_array(F.collect_list(F.struct("step", "up_to")).over(whole)))
+    median = F.get(F.filter("ladder", lambda rung: rung["up_to"] >= F.col("others") / 2), 0)["step"]
+    burst = F.greatest(F.pow(2, median / _STEPS_PER_DOUBLING) / _RANDOM_MEDIAN, F.lit(1 / _RANDOM_MEDIAN))
+    return steps.select("subscription_id", "step", burst.alias("burst"), (1 + F.col("others") / burst).alias("bursts"))
 
-    def blended(name: str) -> Column:
-        prior = F.greatest(name, F.lit(round(typical[name] or 0.0, 6)))
-        return (F.col(name) * F.col("spells") + prior * PRIOR_SPELLS) / (F.col("spells") + PRIOR_SPELLS)
 
-    return own.select(
-        "subscription_id",
-        "spells",
-        blended("centre").alias("centre"),
-        F.greatest(blended("spread"), F.lit(MIN_SPREAD)).alias("spread"),
-    )
+def _length() -> Column:
+    return F.col("end_us") - F.col("start_us")
+
+
+def _time_in(slot: Column) -> Column:
+    """How much of a spell falls into ``slot``, on any day."""
+
+    def until(at: Column) -> Column:
+        today = F.greatest(F.least(F.pmod(at, DAY) - slot * SLOT_US, F.lit(SLOT_US)), F.lit(0))
+        return quotient(floor_to(at, DAY), DAY) * SLOT_US + today
+
+    return until(F.col("end_us")) - until(F.col("start_us"))

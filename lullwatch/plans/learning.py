@@ -41,3 +41,8 @@ def cluster_subscriptions(spark: SparkSession, data_dir: str, groups: int = 4) -
 def detect_abnormal_silence(spark: SparkSession, data_dir: str, min_score: float = 3.0) -> DataFrame:
     """Learn each subscription's rhythm and flag the quiet spells that point to a broken producer."""
     return silence.abnormal_silences(*read_tables(spark, data_dir, "messages", "job_runs"), min_score)
+
+
+def detect_feed_outages(spark: SparkSession, data_dir: str, min_score: float = 3.0) -> DataFrame:
+    """Learn the daily hours of each feed, which is read without a break, and flag when its producer broke down."""
+    return silence.feed_outages(read_table(spark, data_dir, "feed_arrivals"), min_score)

@@ -33,3 +33,14 @@ steps AS (
 SELECT subscription_id, ln(count(*) FILTER (NOT heartbeat)) AS log_volume, avg(heartbeat::INTEGER) AS heartbeat_share,
        avg((gap < 1000000)::INTEGER) FILTER (NOT heartbeat) AS burst_share
 FROM steps GROUP BY ALL HAVING count(*) FILTER (NOT heartbeat) >= 2"""
+
+# How well the spells in a further table, ``flagged``, agree with the tickets. The two match where they overlap.
+TICKET_AGREEMENT = """
+WITH matches AS (
+    SELECT subscription_id, start_us, outage_id FROM flagged JOIN producer_outages USING (subscription_id)
+    WHERE epoch_us(started_ts) < end_us AND coalesce(start_us < epoch_us(ended_ts), true)
+)
+SELECT count(DISTINCT (subscription_id, start_us)) / (SELECT count(*) FROM flagged) AS precision,
+       count(DISTINCT outage_id) / (SELECT count(*) FROM producer_outages) AS recall,
+       (SELECT count(*) FROM flagged) AS flags
+FROM matches"""

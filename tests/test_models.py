@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import DAY, SECOND
+from lullwatch.functions.clock import DAY, HOUR, SECOND
 from lullwatch.models import clusters, resumption
 from lullwatch.plans import learning, learning_sql
 from lullwatch.sources.tables import read_table
 from tests.compare import assert_matches_sql, sql_rows, tuples
-from tests.tables import message, write_tables
+from tests.tables import connect, message, write_tables
 
 
 def squared_error(predicted, actual):
@@ -98,3 +98,31 @@ def test_planted_outages_are_flagged_and_innocent_silences_are_not(spark, tmp_pa
         (broken, 1000, True),
         (never_back, 9000, False),
     ]
+
+
+def test_an_outage_is_flagged_at_any_pace_and_a_regular_night_is_not(spark, tmp_path):
+    log = []
+    for reader, spacing in enumerate((0.1, 0.5, 2)):
+        log += [message(0, start + at, b"x", reader) for start in (0, 3900) for at in np.arange(0, 300, spacing)]
+    office_hours = [second for second in range(0, 4 * 86_400, 20) if 9.2 <= second / 3600 % 24 < 17.1]
+    log += [message(0, second, b"x", 3) for second in office_hours]
+    log += [message(0, second, b"x", 4) for second in office_hours if not 60 <= second / 3600 < 61]
+    runs = [(reader, reader, 0, None, None) for reader in range(5)]
+
+    flagged = learning.detect_abnormal_silence(spark, write_tables(tmp_path, messages=log, job_runs=runs))
+    expected = [(reader, 3900 * SECOND) for reader in range(3)] + [(4, 61 * HOUR)]
+    assert tuples(flagged, "subscription_id", "end_us") == expected
+
+
+def test_flagged_feed_outages_agree_with_the_operators_tickets(spark, data_root):
+    flagged = learning.detect_feed_outages(spark, data_root / "sf0.1")
+    with connect(data_root / "sf0.1") as connection:
+        connection.register("flagged", flagged.toArrow())
+        [(precision, recall, _)] = connection.sql(learning_sql.TICKET_AGREEMENT).fetchall()
+    assert precision >= 0.9 and recall >= 0.7
+
+
+@pytest.mark.parametrize("job", [learning.detect_abnormal_silence, learning.detect_feed_outages])
+def test_a_single_spell_is_not_judged(spark, tmp_path, job):
+    rows = {"messages": [message(1, 0), message(2, 9000)], "feed_arrivals": [(1, 1, -DAY), (2, 1, 3 * DAY), (3, 2, 0)]}
+    assert job(spark, write_tables(tmp_path, job_runs=[(1, 1, 0, None, None)], **rows)).isEmpty()
