@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import duration_us, floor_to
 from lullwatch.functions.payloads import payload_text
-from lullwatch.operators.joins import lookup
+from lullwatch.operators.joins import join_salted, lookup
 from lullwatch.operators.messages import real_messages
 from lullwatch.operators.subscriptions import SUBSCRIPTION, subscriptions_in_use
 from lullwatch.operators.timeline import min_after, running
@@ -66,8 +66,7 @@ def _match(sent: DataFrame, received: DataFrame, tolerance: int) -> DataFrame:
         )
     )
     return (
-        sent.withColumn("cell", floor_to(arrived, tolerance))
-        .join(sightings, ["topic_id", "digest", "cell"])
+        join_salted(sent.withColumn("cell", floor_to(arrived, tolerance)), sightings, ["topic_id", "digest", "cell"])
         .where("upstream_id != downstream_id")
         .where((F.col("last_here") >= arrived) | (F.col("first_next") <= arrived + tolerance))
         .groupBy(*PAIR, "arrival_us")

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.operators.joins import lookup
+from lullwatch.operators.joins import join_salted, lookup
 from lullwatch.session import cut_and_measure, cut_lineage
 
 # A scout doubles its distance this many times, to 4,096 links, before it sets out again.
@@ -38,7 +38,7 @@ def topic_reach(subscriptions: DataFrame) -> DataFrame:
             return paths.toDF("source_topic_id", "target_topic_id", "hops")
         first_legs = paths.where(F.col("hops") == known_hops).selectExpr("source", "target AS via")
         longer = (
-            first_legs.join(paths.withColumnRenamed("source", "via"), "via")
+            join_salted(first_legs, paths.withColumnRenamed("source", "via"), ["via"])
             .where("source != target")
             .select("source", "target", (F.col("hops") + known_hops).alias("hops"))
         )
@@ -79,11 +79,9 @@ def _links_within_colours(links: DataFrame) -> DataFrame:
         .where(~F.col("dead_end"))
         .drop("dead_end")
     )
-    return (
-        links.join(colours.withColumnRenamed("topic", "source"), "source")
-        .join(colours.withColumnRenamed("topic", "target"), ["target", "ahead", "behind"])
-        .select(*links.columns, F.when(F.col("ahead") == F.col("behind"), F.col("ahead")).alias("loop"))
-    )
+    coloured = lookup(links, colours.withColumnRenamed("topic", "source"), ["source"])
+    inside = lookup(coloured, colours.withColumnRenamed("topic", "target"), ["target", "ahead", "behind"])
+    return inside.select(*links.columns, F.when(F.col("ahead") == F.col("behind"), F.col("ahead")).alias("loop"))
 
 
 def _lowest_labels(links: DataFrame) -> DataFrame:
@@ -106,9 +104,9 @@ def _lowest_labels(links: DataFrame) -> DataFrame:
         )
         best_neighbour = F.min_by("other", F.when(via == "link", label))
         further = F.min(F.when(via == "scout", F.col("scout")))
+        asking = neighbours.unionByName(shortcuts).where(F.isnotnull("other"))
         advanced = (
-            neighbours.unionByName(shortcuts)
-            .join(state.withColumnRenamed("topic", "other"), ["forward", "other"])
+            join_salted(asking, state.withColumnRenamed("topic", "other"), ["forward", "other"])
             .groupBy(*node)
             .agg(
                 F.min(label).alias("label"),

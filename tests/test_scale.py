@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lullwatch import session
-from lullwatch.operators import joins, timeline
+from lullwatch.operators import joins, reconciliation, timeline, topology
 from lullwatch.operators.pane_scan import find_anchors
 from lullwatch.operators.panes import assign_panes, tally_arrivals, with_delay
-from lullwatch.plans import audits, idleness, panes
+from lullwatch.plans import audits, idleness, panes, traffic
+from tests.tables import message, write_tables
 
 ROWS = 60_000
 
@@ -82,3 +83,21 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(cluster)
+
+
+@pytest.mark.parametrize(
+    ("module", "job"),
+    [
+        (topology, traffic.topic_reach),
+        (topology, traffic.forwarding_loops),
+        (reconciliation, audits.reconcile_forwarding),
+    ],
+)
+def test_a_hub_topic_is_joined_by_many_tasks(spark, tmp_path, no_runtime_help, monkeypatch, module, job):
+    joined = []
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(module, "join_salted", lambda *sides: joined.append(joins.join_salted(*sides)) or joined[-1])
+    readers = [(key, "spoke", key, None, None, 0) for key in range(1, 1000)] + [(0, "hub", 0, None, None, -1)]
+    log = [message(key, 0, b"same text", key) for key in range(1000)]
+    job(spark, write_tables(tmp_path, subscriptions=readers, messages=log))
+    assert largest_task_share(joined[0]) < 0.45
