@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lullwatch.functions.json import json_object, typed_json_object
 
 DUMP_FIELDS = "messageId string, publishTime string, data string, attributes map<string, string>"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ID = r"\A[0-9]{1,18}\z"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 _BASE64 = r"\A[A-Za-z0-9+/]*={0,2}\z"
+_BARE = r"\A(true|[0-9][0-9eE+]*)\z"
 
 
 def parse_dump_lines(lines: DataFrame) -> DataFrame:
@@ -20,11 +23,14 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     """
     message = F.col("_message")
     data = F.coalesce(message["data"], F.lit(""))
+    # A number or ``true`` can spell valid base64. Only such a value needs a second look at its JSON type.
+    as_string = typed_json_object(F.col("raw_line"), StructType.fromDDL("data string"))["data"]
+    is_base64 = data.rlike(_BASE64) & (F.octet_length(data) % 4 == 0) & (~data.rlike(_BARE) | as_string.isNotNull())
     fields = {
         "message_id": F.when(message["messageId"].rlike(_ID), message["messageId"].try_cast("long")),
         "publish_ts": F.when(message["publishTime"].rlike(_TIME), message["publishTime"].try_cast("timestamp")),
-        "payload": F.when(data.rlike(_BASE64) & (F.octet_length(data) % 4 == 0), F.unbase64(data)),
-        "attributes": message["attributes"],
+        "payload": F.when(is_base64, F.unbase64(data)),
+        "attributes": _last_values(message["attributes"]),
     }
     status = (
         F.when(message.isNull(), "bad_json")
@@ -34,7 +40,7 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        _with_json_object(lines, F.col("raw_line"), "_message")
+        lines.withColumn("_message", json_object(F.col("raw_line"), StructType.fromDDL(DUMP_FIELDS)))
         .withColumns(fields)
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == "ok", F.col(name)) for name in fields})
@@ -42,16 +48,11 @@ def parse_dump_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_json_object(lines: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add the fields of ``text`` as the struct ``name``, null unless it is exactly one JSON object.
+def _last_values(pairs: Column) -> Column:
+    """A map as ``from_json`` makes it may hold a key twice. Keep the last value of each."""
+    keys = F.map_keys(pairs)
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of
-    two array elements, and the second, which holds a hash of the text, must come right after it.
-    """
-    seal = F.hex(F.xxhash64(text))
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
-    parsed = F.col(name)
-    intact = F.get(parsed, 1)["seal"] == seal
-    return lines.withColumn(
-        name, F.from_json(sealed, f"array<struct<{DUMP_FIELDS}, seal string>>", _STRICT_JSON)
-    ).withColumn(name, F.when(intact, F.get(parsed, 0)))
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+
+    return F.map_from_entries(F.filter(F.map_entries(pairs), is_last))

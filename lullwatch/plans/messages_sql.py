@@ -50,6 +50,7 @@ checked AS (
                   OR NOT regexp_full_match(stamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?Z')
                 THEN 'bad_time'
                 WHEN NOT regexp_full_match(data, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+                  OR json_type(doc, '$.data') NOT IN ('VARCHAR', 'NULL')
                 THEN 'bad_data'
                 ELSE 'ok' END AS status
     FROM objects
@@ -58,7 +59,8 @@ SELECT dump_line_id, subscription_id, status,
        CASE WHEN status = 'ok' THEN id::BIGINT END AS message_id,
        CASE WHEN status = 'ok' THEN epoch_us(stamp::TIMESTAMP) END AS publish_us,
        CASE WHEN status = 'ok' THEN hex(from_base64(data)) END AS payload_hex,
-       CASE WHEN status = 'ok' THEN coalesce(len(json_keys(doc, '$.attributes')), 0)::INTEGER END AS attribute_count
+       CASE WHEN status = 'ok' THEN coalesce(list_unique(json_keys(doc, '$.attributes')), 0)::INTEGER END
+           AS attribute_count
 FROM checked"""
 
 LOADED_PAYLOAD_TABLE = f"""WITH {LOG},
@@ -71,3 +73,20 @@ SELECT subscription_id, message_id, coalesce(payload_text, first_text) AS payloa
        least(epoch_us(first_arrival_ts), first_us) AS first_arrival_us,
        greatest(epoch_us(last_arrival_ts), last_us) AS last_arrival_us
 FROM stored_payloads FULL JOIN seen USING (subscription_id, message_id)"""
+
+LOADED_JSON_PAYLOADS = f"""WITH {LOG},
+objects AS (
+    SELECT *, CASE WHEN coalesce(replacements, 0) = 0 AND json_valid(payload_text)
+                   THEN CASE WHEN json_type(payload_text) = 'OBJECT' THEN payload_text END END AS doc
+    FROM real_log
+),
+judged AS (
+    SELECT *, CASE WHEN json_type(doc, '$.unit') = 'VARCHAR' AND json_type(doc, '$.ok') = 'BOOLEAN'
+                    AND json_type(doc, '$.reading') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                    AND isfinite(try_cast(doc ->> 'reading' AS DOUBLE)) THEN doc END AS fitting
+    FROM objects
+)
+SELECT message_id, subscription_id, arrival_us,
+       CASE WHEN doc IS NULL THEN 'not_json' WHEN fitting IS NULL THEN 'bad_fields' ELSE 'loaded' END AS status,
+       (fitting ->> 'unit') AS unit, (fitting ->> 'reading')::DOUBLE AS reading, (fitting ->> 'ok')::BOOLEAN AS ok
+FROM judged"""
