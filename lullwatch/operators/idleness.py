@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import SECOND, quotient
 from lullwatch.functions.payloads import is_exact_heartbeat
+from lullwatch.operators.joins import lookup
 from lullwatch.operators.messages import filter_idle_panes, is_idle, real_messages
 from lullwatch.operators.panes import cut_panes, join_panes, tally_arrivals, with_delay
 from lullwatch.operators.subscriptions import DELAYED, SUBSCRIPTION, subscription_panes, with_configured_delay
@@ -103,6 +104,15 @@ def assign_exports(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return join_panes(real, schedule, SUBSCRIPTION).select(*messages.columns, "batch_number", "exported_us")
 
 
+def number_after(fresh: DataFrame, exported: DataFrame) -> DataFrame:
+    """Shift each subscription's ``batch_number`` in ``fresh`` to start right after its highest in ``exported``."""
+    firsts = fresh.groupBy(*SUBSCRIPTION).agg(F.min("batch_number").alias("first"))
+    lasts = exported.groupBy(*SUBSCRIPTION).agg(F.max("batch_number").alias("last"))
+    shifts = firsts.join(lasts, SUBSCRIPTION).select(*SUBSCRIPTION, (F.col("last") + 1 - F.col("first")).alias("shift"))
+    shifted = lookup(fresh, cut_lineage(shifts.where("shift != 0")), SUBSCRIPTION, "left")
+    return shifted.withColumn("batch_number", F.col("batch_number") + F.zeroifnull("shift")).drop("shift")
+
+
 def _export_schedule(panes: DataFrame) -> DataFrame:
     """The panes that hold real messages, with their ``batch_number`` and ``exported_us``."""
     has_real = F.col("message_count") > F.col("heartbeat_count")

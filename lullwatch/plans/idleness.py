@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lullwatch.functions.payloads import payload_size
 from lullwatch.operators import idleness, runs
 from lullwatch.operators.subscriptions import subscription_panes
-from lullwatch.session import output_folder
+from lullwatch.session import cut_lineage, output_folder
 from lullwatch.sources.results import AppendTable
 from lullwatch.sources.tables import read_table, read_tables
 
@@ -47,17 +47,17 @@ def export_on_idle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Export a subscription's gathered messages each time it goes quiet, and list the batches.
 
     Another run, on the same log or on one that has grown since, adds only what is not yet exported.
-    If an exported batch has grown, the rest follows under the same number with a later ``exported_us``.
+    Its batches are numbered on from the subscription's last stored one, so no number is used twice.
     Messages that still wait for an idle pane are listed as a last batch with no ``exported_us``.
     """
     assigned = idleness.assign_exports(*read_tables(spark, data_dir, "messages", "subscriptions"))
     table = AppendTable(spark, f"{output_folder(spark, out_dir)}/exports", assigned.schema)
-    delivery, pending = ["subscription_id", "message_id", "arrival_ts"], F.isnull("exported_us")
-    waiting = table.lacking(assigned.where(pending), delivery)
-    table.append(table.lacking(assigned.where(~pending), delivery))
+    fresh = cut_lineage(table.lacking(assigned, ["subscription_id", "message_id", "arrival_ts"]))
+    fresh, pending = idleness.number_after(fresh, table.read()), F.isnull("exported_us")
+    table.append(fresh.where(~pending))
     return (
         table.read()
-        .unionByName(waiting)
+        .unionByName(fresh.where(pending))
         .groupBy("subscription_id", "batch_number", "exported_us")
         .agg(
             F.unix_micros(F.min("arrival_ts")).alias("first_arrival_us"),
