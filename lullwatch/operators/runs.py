@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lullwatch.functions.clock import END_OF_TIME
 from lullwatch.operators.joins import join_covering
 from lullwatch.operators.messages import is_idle
 from lullwatch.operators.panes import cut_panes, tally_arrivals
-from lullwatch.operators.subscriptions import DELAYED, SUBSCRIPTION, with_configured_delay
-from lullwatch.operators.timeline import min_after, pauses, running
+from lullwatch.operators.subscriptions import DELAYED, SUBSCRIPTION, monitors_among, with_configured_delay
+from lullwatch.operators.timeline import coverage_depth, min_after, pauses, running, uneven_coverage
 from lullwatch.session import cut_lineage
 
 STALL_DELAYS = 3
@@ -75,3 +76,25 @@ def job_run_panes(messages: DataFrame, job_runs: DataFrame, subscriptions: DataF
     return runs.join(totals, "run_id", "left").select(
         "run_id", "subscription_id", "end_state", *(F.zeroifnull(name).alias(name) for name in measures)
     )
+
+
+def coverage_gaps(messages: DataFrame, job_runs: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The stretches in which no run of a monitor, or more than one, was going, and the messages published in each.
+
+    Time starts with the first run of any monitor. ``end_us`` is null where a stretch does not end.
+    """
+    origin = job_runs.agg(F.unix_micros(F.min("started_ts"))).first()[0]
+    runs = run_spans(job_runs).select("subscription_id", "start_us", "end_us").fillna({"end_us": END_OF_TIME})
+    judged = job_runs.select(*SUBSCRIPTION).union(monitors_among(subscriptions).select(*SUBSCRIPTION)).distinct()
+    # One more span over all of time, which is then not counted, gives the first and the last gap their bounds.
+    spans = runs.union(judged.select(*SUBSCRIPTION, F.lit(origin).cast("long"), F.lit(END_OF_TIME)))
+    depths = coverage_depth(cut_lineage(spans), SUBSCRIPTION)
+    depths = depths.withColumns({name: F.col(name) - 1 for name in ("depth_before", "depth")})
+    stretches = cut_lineage(uneven_coverage(depths, SUBSCRIPTION))
+
+    published = messages.select("subscription_id", "message_id", F.unix_micros("publish_ts").alias("at_us")).distinct()
+    within = join_covering(published, stretches, SUBSCRIPTION, "at_us").groupBy("subscription_id", "start_us")
+    counts = within.agg(F.count_distinct("message_id").alias("published_messages"))
+    return stretches.join(counts, ["subscription_id", "start_us"], "left").withColumns(
+        {"end_us": F.nullif("end_us", F.lit(END_OF_TIME)), "published_messages": F.zeroifnull("published_messages")}
+    )

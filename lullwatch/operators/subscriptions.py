@@ -42,3 +42,8 @@ def subscription_panes(messages: DataFrame, subscriptions: DataFrame) -> DataFra
 def subscriptions_in_use(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The subscriptions that received at least one message."""
     return cut_lineage(subscriptions.join(messages.select("subscription_id").distinct(), SUBSCRIPTION, "left_semi"))
+
+
+def monitors_among(subscriptions: DataFrame) -> DataFrame:
+    """The subscriptions that are set up as monitors, which is to say that they name a topic to publish to."""
+    return subscriptions.where(F.isnotnull("signal_topic_id") | F.isnotnull("forward_topic_id"))

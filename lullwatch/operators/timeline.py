@@ -114,6 +114,21 @@ def coverage_depth(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def uneven_coverage(depths: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From the result of ``coverage_depth``, each longest bounded stretch that is a ``gap`` or an ``overlap``."""
+
+    def kind(depth: str) -> Column:
+        return F.when(F.col(depth) == 0, "gap").when(F.col(depth) > 1, "overlap").otherwise("")
+
+    turns = depths.where(kind("depth") != kind("depth_before"))
+    turns = turns.select(*keys, F.col("at_us").alias("start_us"), kind("depth").alias("kind"))
+    return (
+        running(turns, keys, "start_us", end_us=min_after("start_us"))
+        .where("kind != '' AND end_us IS NOT NULL")
+        .select(*keys, "start_us", "end_us", "kind")
+    )
+
+
 def _merge_within(spans: DataFrame, groups: Sequence[str], sums: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*groups).orderBy("start_us", "end_us")
     continues = F.col("start_us") < F.lag("end_us").over(in_order)

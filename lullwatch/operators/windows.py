@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.file_names import folder_name, shard_file_name, window_label
 from lullwatch.operators.joins import lookup
-from lullwatch.operators.timeline import coverage_depth, min_after, running
+from lullwatch.operators.timeline import coverage_depth, uneven_coverage
 from lullwatch.schemas import TIME_WINDOW
 
 SINK = ["sink_id"]
@@ -114,21 +114,8 @@ def name_collisions(valid: DataFrame, sinks: DataFrame) -> DataFrame:
 
 def coverage_gaps(valid: DataFrame) -> DataFrame:
     """Per sink, each longest stretch that is a ``gap`` between its windows or an ``overlap`` of them."""
-
-    def kind(depth: str) -> Column:
-        return F.when(F.col(depth) == 0, "gap").when(F.col(depth) == 1, "covered").otherwise("overlap")
-
     windows = valid.select(*WINDOW).distinct().toDF("sink_id", "start_us", "end_us")
-    turns = (
-        coverage_depth(windows, SINK)
-        .where(kind("depth") != kind("depth_before"))
-        .select("sink_id", F.col("at_us").alias("start_us"), kind("depth").alias("kind"))
-    )
-    return (
-        running(turns, SINK, "start_us", end_us=min_after("start_us"))
-        .where("kind != 'covered' AND end_us IS NOT NULL")
-        .select("sink_id", "start_us", "end_us", "kind")
-    )
+    return uneven_coverage(coverage_depth(windows, SINK), SINK)
 
 
 def _label() -> Column:

@@ -1,10 +1,10 @@
-"""Jobs that audit what forwarding drops or damages, and what the broker repeats, loses or delays."""
+"""Jobs that audit how monitors are set up and run, what they drop, and what the broker repeats, loses or delays."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lullwatch.operators import deliveries, payloads, reconciliation
+from lullwatch.operators import deliveries, payloads, reconciliation, runs, settings
 from lullwatch.plans.columns import delivery_columns, payload_hex
 from lullwatch.session import output_folder
 from lullwatch.sources.results import save_snapshot
@@ -54,3 +54,13 @@ def backlog_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows each allowed lateness would lose, to choose when windows can be closed."""
     return deliveries.lateness_profile(read_table(spark, data_dir, "messages"))
+
+
+def monitor_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when no run or several runs monitored a subscription, and how many messages were published meanwhile."""
+    return runs.coverage_gaps(*read_tables(spark, data_dir, "messages", "job_runs", "subscriptions"))
+
+
+def monitor_settings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the settings that defeat the idle rule, such as two monitors that hear each other's heartbeats."""
+    return settings.audit_settings(*read_tables(spark, data_dir, "subscriptions", "topics"))

@@ -94,3 +94,49 @@ SELECT subscription_id, allowed_seconds, count(*) FILTER (lateness > allowed_sec
        late_rows / count(*) AS late_share
 FROM (SELECT *, unnest([0, 5, 60, 600, 3600]) AS allowed_seconds FROM judged)
 GROUP BY subscription_id, allowed_seconds"""
+
+_MONITORS = "monitors AS (FROM subscriptions WHERE signal_topic_id IS NOT NULL OR forward_topic_id IS NOT NULL)"
+
+MONITOR_COVERAGE_GAPS = f"""WITH {_MONITORS},
+runs AS (
+    SELECT subscription_id, started_ts, coalesce(stopped_ts, (
+        SELECT min(started_ts) FROM job_runs n WHERE n.subscription_id = r.subscription_id AND started_ts > r.started_ts
+    )) AS ended_ts
+    FROM job_runs r
+),
+instants AS (
+    SELECT subscription_id, unnest([started_ts, ended_ts, (SELECT min(started_ts) FROM runs)]) AS ts FROM runs
+    UNION SELECT subscription_id, (SELECT min(started_ts) FROM runs) FROM monitors
+),
+kinds AS (
+    SELECT *, (
+        SELECT CASE count(*) WHEN 0 THEN 'gap' WHEN 1 THEN 'covered' ELSE 'overlap' END FROM runs r
+        WHERE r.subscription_id = i.subscription_id AND started_ts <= ts AND coalesce(ts < ended_ts, true)
+    ) AS kind
+    FROM instants i WHERE ts >= (SELECT min(started_ts) FROM runs)
+),
+turns AS (FROM kinds QUALIFY kind IS DISTINCT FROM lag(kind) OVER (PARTITION BY subscription_id ORDER BY ts)),
+stretches AS (SELECT *, lead(ts) OVER (PARTITION BY subscription_id ORDER BY ts) AS next_ts FROM turns)
+SELECT subscription_id, epoch_us(ts) AS start_us, epoch_us(next_ts) AS end_us, kind, (
+           SELECT count(DISTINCT message_id) FROM messages m
+           WHERE m.subscription_id = s.subscription_id AND publish_ts >= ts AND coalesce(publish_ts < next_ts, true)
+       ) AS published_messages
+FROM stretches s WHERE kind != 'covered'
+"""
+
+SETTINGS_FINDINGS = f"""WITH {_MONITORS},
+pairs AS (
+    SELECT m.subscription_id, c.subscription_id AS cause_id, m.subscription_id = c.subscription_id AS own, unnest([
+        CASE WHEN own AND m.delay_seconds < 1 THEN 'bad_delay' END,
+        CASE WHEN own AND t.topic_id IS NULL THEN 'no_topic' END,
+        CASE WHEN own AND s.topic_id IS NULL THEN 'no_signal_topic' END,
+        CASE WHEN own AND m.forward_topic_id = m.topic_id THEN 'forwards_to_itself' END,
+        CASE WHEN NOT own AND c.topic_id = m.topic_id THEN 'hears_heartbeats' END,
+        CASE WHEN c.signal_topic_id = m.topic_id THEN 'hears_signals' END
+    ]) AS finding
+    FROM monitors m
+    JOIN monitors c ON m.subscription_id = c.subscription_id OR m.topic_id IN (c.topic_id, c.signal_topic_id)
+    LEFT JOIN topics t ON t.topic_id = m.topic_id LEFT JOIN topics s ON s.topic_id = m.signal_topic_id
+)
+SELECT subscription_id, finding, count(*) AS cause_count, min(cause_id) AS first_cause_id
+FROM pairs WHERE finding IS NOT NULL GROUP BY ALL"""
