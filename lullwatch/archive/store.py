@@ -2,11 +2,12 @@
 
 Every write adds one revision, which appears at once and lists all files of the windows that it changes::
 
-    0000000001-write/sink_id=1/window_start_us=.../window_end_us=.../shard=0-of-2/part-....txt
+    0000000001-write/sink_id=1/window_start_us=.../window_end_us=.../shard=0-of-2-lines-40/part-....txt
     0000000001-write/_index/manifest/
 
 A file's own name, such as ``out-10:00-10:05-0-of-2``, is kept in the manifest and not used on disk:
-it repeats from day to day, and Hadoop file systems reject the colons.
+it repeats from day to day, and Hadoop file systems reject the colons. The task that writes a file
+notes the number of its lines in the name of its folder, so the manifest is made from a listing alone.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from lullwatch.functions.payloads import payload_size
 from lullwatch.operators.joins import lookup
 from lullwatch.operators.windows import WINDOW, name_files
 from lullwatch.session import MICRO_BATCH_BYTES
-from lullwatch.sources.folders import Folder
+from lullwatch.sources.folders import Folder, file_stream
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -29,9 +30,11 @@ _INDEX_DDL = {
         folder string, label string, file_name string, path string, line_count long, byte_count long,
         starts_with_mark boolean""",
     "line_ids": f"{_WINDOW_DDL}, line_id long, arrival_ts timestamp",
+    "inherited": "path string, origin string, first_line long, line_count long",
 }
 _AMENDMENT = "merge"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_PATH_BUCKETS = 1 << 16
 
 
 class Archive:
@@ -60,12 +63,29 @@ class Archive:
         if not (batch_name and self.folder.labelled(label)):
             self._commit(label, lines, sinks, lines if "line_id" in lines.columns else None)
 
-    def amend(self, lines: DataFrame, sinks: DataFrame, kept_files: DataFrame, added: DataFrame) -> None:
-        """Like ``write``, but the windows keep their line ids and the manifest rows ``kept_files``.
+    def amend(self, added: DataFrame, sinks: DataFrame, rewritten: DataFrame, kept: DataFrame) -> None:
+        """Write the lines ``added`` after those of the files ``rewritten``, and remember their ids.
 
-        The ids of the lines ``added`` are remembered as well.
+        ``rewritten`` and ``kept`` are all the manifest rows of the windows concerned, with the ``shard`` and
+        ``num_shards`` that they are to have from now on. The files ``kept`` stay as they are.
         """
-        self._commit(_AMENDMENT, lines, sinks, added, kept_files)
+        lines = self.read(rewritten).unionByName(added, allowMissingColumns=True)
+        # This is the order that ``position`` gives the lines of several files.
+        earlier = Window.partitionBy(*WINDOW, "shard").orderBy(F.xxhash64("path"), "first_line")
+        first_line = F.sum("line_count").over(earlier) - F.col("line_count")
+        self._commit(_AMENDMENT, lines, sinks, added, kept, self.parts(rewritten).withColumn("first_line", first_line))
+
+    def parts(self, files: DataFrame) -> DataFrame:
+        """Split rows of the manifest into stretches of ``line_count`` lines from ``first_line`` on.
+
+        A stretch's ``origin`` is the path of the file that first held it, which stays the same through any
+        number of merges. That lets a reader tell the lines of a rewritten file that it has seen before.
+        """
+        inherited, sizes = self._index("inherited"), ["path", "origin", "first_line", "line_count"]
+        before = inherited.groupBy("path").agg(F.sum("line_count").alias("first_line"))
+        own = files.select("path", "line_count").join(before, "path", "left").fillna({"first_line": 0})
+        own = own.select("path", "path", "first_line", F.col("line_count") - F.col("first_line")).toDF(*sizes)
+        return files.drop("line_count").join(own.where("line_count > 0").union(inherited), "path")
 
     def manifest(self) -> DataFrame:
         """One row per current file: its window, shard, name and ``path``, and its measured size."""
@@ -96,15 +116,19 @@ class Archive:
         """The physical lines of ``files``, which are rows of the manifest and default to all of it.
 
         Each row has ``line_text``, split at LF only, its ``position`` and its file's manifest columns.
-        Only the files' paths are collected, as Spark needs them to plan the scan.
+        The scan covers the revisions from the oldest one wanted. It skips the files whose paths hash to
+        none of the wanted buckets, of which there is a fixed number, and the join drops any others.
         """
         files = self.manifest() if files is None else files
-        paths = [self.folder.child(path) for (path,) in files.select("path").collect()]
-        return self.identify(_with_origin(self.spark.read.text(paths, **_TEXT_OPTIONS)), files)
+        bucket = f"pmod(xxhash64(path), {_PATH_BUCKETS})"
+        oldest, buckets = files.agg(F.min(F.substring_index("path", "/", 1)), F.collect_set(F.expr(bucket))).first()
+        revisions = [self.folder.child(name) for name in self.folder.names() if oldest and name >= oldest]
+        raw = _with_origin(self.spark.read.text(revisions, **_TEXT_OPTIONS))
+        return self.identify(raw.where(f"{bucket} IN ({', '.join(map(str, buckets or [-1]))})"), files)
 
     def stream(self) -> DataFrame:
         """The raw lines of every file ever written, as a stream. Pass each batch to ``identify``."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+        reader = file_stream(self.spark, "value string").option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
         return _with_origin(reader.text(self.folder.path, **_TEXT_OPTIONS))
 
     def identify(self, raw: DataFrame, files: DataFrame) -> DataFrame:
@@ -113,17 +137,42 @@ class Archive:
         lines = lookup(raw.withColumn("position", position).drop("split"), files, ["path"])
         return lines if files.where("starts_with_mark").isEmpty() else _restore_marks(lines)
 
+    def identify_parts(self, raw: DataFrame, parts: DataFrame) -> DataFrame:
+        """The window and ``line_text`` of the raw lines in ``parts``, which also say how many ``file_lines`` there are.
+
+        Lines are numbered only in the files that are not wanted whole.
+        """
+        is_whole = (F.sum("line_count") >= F.max("file_lines")).alias("whole")
+        files = parts.groupBy(*WINDOW, "path", "starts_with_mark").agg(is_whole)
+        lines = self.identify(raw, files)
+        if files.where("NOT whole").isEmpty():
+            return lines.select(*WINDOW, "line_text")
+        number = F.row_number().over(Window.partitionBy("path").orderBy("position")) - 1
+        numbered = lines.where("NOT whole").withColumn("number", number)
+        wanted = numbered.join(parts.select("path", "first_line", "line_count"), "path")
+        wanted = wanted.where("number >= first_line AND number < first_line + line_count")
+        return lines.where("whole").select(*WINDOW, "line_text").union(wanted.select(*WINDOW, "line_text"))
+
     def _commit(
-        self, label: str, lines: DataFrame, sinks: DataFrame, line_ids: DataFrame | None, kept: DataFrame | None = None
+        self,
+        label: str,
+        lines: DataFrame,
+        sinks: DataFrame,
+        line_ids: DataFrame | None,
+        kept: DataFrame | None = None,
+        inherited: DataFrame | None = None,
     ) -> None:
         def write_revision(draft: str, revision: str) -> None:
             _write_text(lines, draft)
-            files = _measure_files(self.spark, draft, revision)
+            files = _list_files(self.spark, draft, revision)
             if kept is not None:
                 files = files.unionByName(kept.select(*files.columns))
             index = {"manifest": name_files(files, sinks)}
             if line_ids is not None:
                 index["line_ids"] = line_ids.select(*WINDOW, "line_id", "arrival_ts")
+            if inherited is not None:
+                heirs = inherited.drop("path").join(files.select(*WINDOW, "shard", "path"), [*WINDOW, "shard"])
+                index["inherited"] = heirs.select("path", "origin", "first_line", "line_count")
             for name, rows in index.items():
                 rows.withColumn("revision", F.lit(revision)).write.parquet(f"{draft}/_index/{name}")
 
@@ -140,14 +189,18 @@ def stored_size() -> Column:
 
 
 def _write_text(lines: DataFrame, path: str) -> None:
-    file_key = [*WINDOW, "shard"]
-    order = [F.asc_nulls_last("position")] if "position" in lines.columns else []
+    file_key, text = [*WINDOW, "shard"], F.col("line_text")
+    position = [F.isnull("position"), F.col("position")] if "position" in lines.columns else []
+    order = F.struct(*position, text.startswith(BYTE_ORDER_MARK).alias("marked"))
+    whole_file = Window.partitionBy(*file_key)
+    line_count = F.sum(stored_size() - payload_size(F.replace(text, F.lit("\n")))).over(whole_file)
+    mark = F.when(F.min(order).over(whole_file)["marked"], "marked")
     # Creating a file is slow however little it holds, so small partitions must not be merged.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.withColumn("shard", F.concat_ws("-of-", "shard", "num_shards"))
-        .repartition(tasks, *file_key)
-        .sortWithinPartitions(*file_key, *order)
+        lines.repartition(tasks, *file_key)
+        .withColumn("shard", F.concat_ws("-", "shard", F.lit("of"), "num_shards", F.lit("lines"), line_count, mark))
+        .sortWithinPartitions(*file_key, order)
         .select(*file_key, "line_text")
         .write.partitionBy(*file_key)
         .option("maxRecordsPerFile", 0)
@@ -155,25 +208,19 @@ def _write_text(lines: DataFrame, path: str) -> None:
     )
 
 
-def _measure_files(spark: SparkSession, draft: str, revision: str) -> DataFrame:
-    """Describe the files of a revision by reading them back, so the manifest states what is on disk."""
-    measured = (
-        spark.read.text(draft, **_TEXT_OPTIONS)
-        .select(F.col("value").alias("line_text"), "_metadata.file_path", "_metadata.file_size")
-        .groupBy("file_path", F.col("file_size").alias("byte_count"))
-        .agg(F.count("*").alias("line_count"), F.sum(stored_size()).alias("bytes_read"))
-    )
-    within_revision = F.substring_index("file_path", "/", -5)
+def _list_files(spark: SparkSession, draft: str, revision: str) -> DataFrame:
+    """Describe the files of a revision by their paths and sizes, without opening them."""
+    within_revision = F.substring_index("path", "/", -5)
     folders = F.str_to_map(within_revision, F.lit("/"), F.lit("="))
-    shard_of = F.split(folders["shard"], "-of-").cast("array<int>")
-    return measured.select(
+    words = F.split(folders["shard"], "-")
+    return spark.read.load(draft, "binaryFile", recursiveFileLookup=True).select(
         *(folders[name].cast("long").alias(name) for name in WINDOW),
-        shard_of[0].alias("shard"),
-        shard_of[1].alias("num_shards"),
+        words[0].cast("int").alias("shard"),
+        words[2].cast("int").alias("num_shards"),
         F.concat(F.lit(f"{revision}/"), within_revision).alias("path"),
-        "line_count",
-        "byte_count",
-        (F.col("bytes_read") < F.col("byte_count")).alias("starts_with_mark"),
+        words[4].cast("long").alias("line_count"),
+        F.col("length").alias("byte_count"),
+        F.array_contains(words, "marked").alias("starts_with_mark"),
     )
 
 

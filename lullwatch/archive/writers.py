@@ -25,9 +25,11 @@ def write_lines(valid: DataFrame, sinks: DataFrame, archive: Archive, batch_name
         archive.write(scatter_shards(fill_shard_counts(valid, needed)), sinks, batch_name)
 
 
-def write_text(rows: DataFrame, text: str, archive: Archive, prefix: str, num_shards: int | None = None) -> None:
+def write_text(
+    rows: DataFrame, text: str, archive: Archive, prefix: str, num_shards: int | None = None, suffix: str = ""
+) -> None:
     """Write the column ``text`` as one set of files per ``window`` of ``rows``. Null texts are skipped."""
-    lines, sink = to_single_sink(rows, text, prefix, num_shards)
+    lines, sink = to_single_sink(rows, text, prefix, num_shards, suffix)
     write_lines(valid_lines(lines, sink), sink, archive)
 
 
@@ -47,9 +49,13 @@ def merge_lines(valid: DataFrame, sinks: DataFrame, archive: Archive) -> int:
     """Add the ``valid`` lines whose ``line_id`` the archive does not hold yet, and return how many those were.
 
     New lines go to the last shards of their window, as few as hold them, and only those files are
-    rewritten. Lines already there keep their order.
+    rewritten. Lines already there keep their order. A retried line has the window that it had before,
+    so only the ids of the windows of ``valid`` are looked at.
     """
-    known = archive.line_ids().select("line_id").distinct()
+    start = F.col("window_start_us")
+    touched, span = cut_and_measure(valid.select(*WINDOW).distinct(), first=F.min(start), last=F.max(start))
+    nearby = archive.line_ids().where(start.between(span["first"], span["last"]))
+    known = lookup(nearby, touched, WINDOW).select("line_id").distinct()
     unseen = valid.dropDuplicates(["line_id"]).join(known, "line_id", "left_anti")
     fresh, found = cut_and_measure(unseen, lines=F.count("*"))
     if not found["lines"]:
@@ -60,12 +66,11 @@ def merge_lines(valid: DataFrame, sinks: DataFrame, archive: Archive) -> int:
     rewritten = F.col("shard") >= first_open
 
     # A line moves to another shard only if its sink now asks for fewer shards.
-    old = archive.read(files.where(rewritten)).withColumn("shard", F.least("shard", F.col("num_shards") - 1))
+    old = files.where(rewritten).withColumn("shard", F.least("shard", F.col("num_shards") - 1))
     new = lookup(fresh.drop("num_shards"), layout, WINDOW).withColumn(
         "shard", first_open + F.pmod(F.xxhash64("line_id"), open_shards)
     )
-    merged = old.unionByName(new, allowMissingColumns=True)
-    archive.amend(merged, sinks, kept_files=files.where(~rewritten), added=fresh)
+    archive.amend(new, sinks, rewritten=old, kept=files.where(~rewritten))
     return found["lines"]
 
 

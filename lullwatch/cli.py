@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lullwatch.operators.panes import DEFAULT_DELAY_SECONDS
 from lullwatch.plans import activity, audits, files, idleness, learning, messages, monitoring, panes, traffic
 from lullwatch.session import build_session
-from lullwatch.streaming.branches import run
+from lullwatch.sources.topics import Topic
 from lullwatch.streaming.monitor import TOPIC_NAMES, Monitor
 
 _JOB_MODULES = (monitoring, messages, panes, idleness, files, activity, audits, traffic, learning)
@@ -42,11 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(2, f"{parser.prog}: {refusal}\n")
 
 
-def _monitor(spark: SparkSession, topics_dir: str, checkpoint: str, delay_seconds: int, poll_seconds: float) -> None:
-    branches, stop = Monitor.in_folder(spark, topics_dir, delay_seconds).live(), threading.Event()
+def _monitor(
+    spark: SparkSession, topics_dir: str, checkpoint: str, source: str | None, delay_seconds: int, poll_seconds: float
+) -> None:
+    monitor, stop = Monitor.in_folder(spark, topics_dir, delay_seconds), threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
-    run(branches, checkpoint, poll_seconds, until=stop.is_set)
+    monitor.watch(checkpoint, poll_seconds, stop.is_set, source=Topic(spark, source) if source else None)
 
 
 def _run_job(spark: SparkSession, job: Callable[..., DataFrame], save_to: str | None, **settings: object) -> None:
@@ -65,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     monitor = commands.add_parser("monitor", help="monitor a topic on the wall clock until stopped")
     monitor.add_argument("topics_dir", help=f"the folder of the topics {', '.join(TOPIC_NAMES.values())}")
     monitor.add_argument("checkpoint", help="the folder from which a restart resumes")
+    monitor.add_argument("--source", help="the folder of a further topic to monitor, which is only read")
     monitor.add_argument("--delay-seconds", type=int, default=DEFAULT_DELAY_SECONDS, help="default: %(default)s")
     monitor.add_argument("--poll-seconds", type=float, default=0.5, help="default: %(default)s")
     monitor.set_defaults(command=_monitor)

@@ -29,5 +29,16 @@ def shard_file_name(label: Column, shard: Column, num_shards: Column, suffix: Co
     return F.concat(stem, _or_empty(suffix))
 
 
+def path_part(text: Column) -> Column:
+    """``text`` as part of one file name, with an underscore for each character that file systems reject there."""
+    return F.regexp_replace(_or_empty(text), r"[/:\\\x00-\x1F]", "_")
+
+
+def relative_folder(prefix: Column) -> Column:
+    """``folder_name`` as a path that cannot leave its parent: empty steps, ``.`` and ``..`` are dropped."""
+    steps = F.filter(F.split(folder_name(prefix), "/"), lambda step: ~step.isin("", ".", ".."))
+    return F.array_join(F.transform(steps, lambda step: F.concat(path_part(step), F.lit("/"))), "")
+
+
 def _or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +11,18 @@ from lullwatch.operators.joins import explode_range, lookup
 from lullwatch.operators.windows import WINDOW
 
 
-def shards_needed(lines: DataFrame, weight: Column, per_shard: int) -> DataFrame:
+def shards_needed(lines: DataFrame, weight: Column, per_shard: int, keys: Sequence[str] = WINDOW) -> DataFrame:
     """For each window whose ``num_shards`` is null, one shard for every ``per_shard`` of its total ``weight``."""
     if per_shard < 1:
         raise ValueError(f"the size of a shard must be at least 1, got {per_shard}")
     needed = F.ceil(F.sum(weight) / per_shard).cast("int").alias("shards_needed")
-    return lines.where(F.isnull("num_shards")).groupBy(*WINDOW).agg(needed)
+    return lines.where(F.isnull("num_shards")).groupBy(*keys).agg(needed)
 
 
 def fill_shard_counts(lines: DataFrame, needed: DataFrame) -> DataFrame:
     """Fill in the null ``num_shards`` of ``lines`` from the result of ``shards_needed``."""
     filled = F.coalesce("num_shards", "shards_needed")
-    return lookup(lines, needed, WINDOW, "left").withColumn("num_shards", filled).drop("shards_needed")
+    return lookup(lines, needed, needed.columns[:-1], "left").withColumn("num_shards", filled).drop("shards_needed")
 
 
 def shard_by_key(lines: DataFrame, key: Column) -> DataFrame:

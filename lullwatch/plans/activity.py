@@ -8,10 +8,10 @@ from lullwatch.operators.subscriptions import SUBSCRIPTION
 from lullwatch.schemas import MESSAGES
 from lullwatch.session import output_folder
 from lullwatch.sources.results import AppendTable, VersionedTable
-from lullwatch.sources.tables import read_table, stream_table
+from lullwatch.sources.tables import TableFiles, read_table, stream_table
 from lullwatch.streaming import activity
 from lullwatch.streaming.branches import run
-from lullwatch.streaming.recorded import replay
+from lullwatch.streaming.replay import replay
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,7 +19,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, out_dir)
     counts = AppendTable(spark, f"{out}/window_counts", activity.WINDOW_COUNTS)
     late = AppendTable(spark, f"{out}/late", MESSAGES)
-    replay(read_table(spark, data_dir, "messages"), lambda stream: activity.count_windows(stream, counts, late), out)
+    replay(TableFiles(spark, data_dir, "messages"), lambda stream: activity.count_windows(stream, counts, late), out)
     return counts.read()
 
 
@@ -57,5 +57,5 @@ def stream_subscription_status(spark: SparkSession, data_dir: str, out_dir: str
     return activity.current_status(sightings.read(), read_table(spark, data_dir, "subscriptions"))
 
 
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "messages").select("subscription_id", "arrival_ts", "payload")
+def _arrivals(spark: SparkSession, data_dir: str) -> TableFiles:
+    return TableFiles(spark, data_dir, "messages", ["subscription_id", "arrival_ts", "payload"])

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.archive import writers
+from lullwatch.archive.named_files import PANE
 from lullwatch.archive.store import Archive
 from lullwatch.functions.clock import DAY, floor_to, utc_date
 from lullwatch.functions.payloads import payload_size
 from lullwatch.operators import shards, windows
 from lullwatch.operators.windows import WINDOW
-from lullwatch.session import cut_lineage, output_folder
+from lullwatch.session import cut_lineage, output_folder, split_by
 from lullwatch.sources.results import AppendTable, save_snapshot
-from lullwatch.sources.tables import read_table, read_tables
+from lullwatch.sources.tables import TableFiles, read_table, read_tables
 from lullwatch.sources.topics import Topic
 from lullwatch.streaming.branches import run
-from lullwatch.streaming.recorded import replay
-from lullwatch.streaming.routing import republish_archive
-from lullwatch.streaming.windowed_text import SET_ASIDE_LINES, write_complete_windows
+from lullwatch.streaming.replay import replay
+from lullwatch.streaming.routing import READ_PARTS, republish_archive
+from lullwatch.streaming.windowed_text import SET_ASIDE_LINES, pane_manifest, write_complete_windows, write_panes
 
 
 def label_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +66,27 @@ def stream_windowed_text(
 ) -> DataFrame:
     """Run the text sink on a stream, writing each window's files once, when the window is complete."""
     out = output_folder(spark, out_dir)
-    lines, sinks = read_tables(spark, data_dir, "window_lines", "file_sinks")
+    lines, sinks = TableFiles(spark, data_dir, "window_lines"), read_table(spark, data_dir, "file_sinks")
     archive, set_aside = Archive(spark, f"{out}/archive"), AppendTable(spark, f"{out}/set_aside", SET_ASIDE_LINES)
     replay(lines, lambda stream: write_complete_windows(stream, sinks, archive, set_aside, grace_seconds), out)
     return writers.window_sizes(archive)
 
 
+def stream_pane_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delay_seconds: int = 3600
+) -> DataFrame:
+    """Let each firing of a window add numbered files in its sink's own folder, so that no line is too late."""
+    out = output_folder(spark, out_dir)
+    lines, sinks = TableFiles(spark, data_dir, "window_lines"), read_table(spark, data_dir, "file_sinks")
+    replay(lines, lambda stream: write_panes(stream, sinks, f"{out}/files", delay_seconds), out)
+    return (
+        pane_manifest(spark, f"{out}/files")
+        .read()
+        .groupBy(*PANE, "folder")
+        .agg(*(F.sum(name).alias(name) for name in ("line_count", "byte_count")), F.count("*").alias("file_count"))
+    )
+
+
 def archive_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None, num_shards: int = 3) -> DataFrame:
     """Archive all forwarded payloads as hourly, sharded text files, and list the files."""
     archive = Archive(spark, f"{output_folder(spark, out_dir)}/archive")
@@ -84,9 +100,8 @@ def merge_late_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
     archive = Archive(spark, f"{output_folder(spark, out_dir)}/archive")
     arrival = F.unix_micros("arrival_ts")
     late, day = arrival >= F.col("window_end_us"), floor_to(arrival, DAY)
-    writers.merge_lines(valid.where(~late), sinks, archive)
-    for (day_us,) in sorted(valid.where(late).select(day).distinct().collect()):
-        writers.merge_lines(valid.where(late & (day == day_us)), sinks, archive)
+    for lines in [valid.where(~late), *split_by(valid.where(late), day)]:
+        writers.merge_lines(lines, sinks, archive)
 
     merged = (
         archive.line_ids()
@@ -104,13 +119,14 @@ def replay_archive(spark: SparkSession, archive_dir: str, out_dir: str | None =
     """Publish the lines of an archive as messages again, without heartbeats, and total them by window."""
     out, archive = output_folder(spark, out_dir), Archive.existing(spark, archive_dir)
     topic = Topic(spark, f"{out}/topic", "sink_id long, window_start_us long, window_end_us long")
-    run([republish_archive(archive, topic)], f"{out}/checkpoint")
+    ledger = AppendTable(spark, f"{out}/read_parts", READ_PARTS)
+    run([republish_archive(archive, topic, ledger)], f"{out}/checkpoint")
     published = (
         topic.read()
         .groupBy(*WINDOW)
         .agg(F.count("*").alias("published_count"), F.sum(payload_size(F.col("payload"))).alias("published_bytes"))
     )
-    read = writers.window_sizes(archive).select(*WINDOW, F.col("line_count").alias("lines_read"))
+    read = ledger.read().groupBy(*WINDOW).agg(F.sum("lines_read").alias("lines_read"))
     return read.join(published, WINDOW, "left").fillna({"published_count": 0, "published_bytes": 0})
 
 

@@ -1,6 +1,6 @@
 """The results of the jobs in ``files``, stated in DuckDB SQL."""
 
-from lullwatch.plans.common_sql import LOG, VALID_LINES, period_start
+from lullwatch.plans.common_sql import LOG, VALID_LINES, panes_of, period_start
 
 WINDOW_LABELS = f"WITH {VALID_LINES} SELECT line_id, sink_id, window_start_us, window_end_us, label FROM valid"
 
@@ -73,3 +73,11 @@ FROM valid
 WHERE arrival_us < window_end_us + 600000000
   AND window_end_us + 600000000 <= (SELECT epoch_us(max(arrival_ts)) FROM window_lines)
 GROUP BY ALL"""
+
+_LINE_PANES = panes_of("SELECT *, [sink_id, window_start_us, window_end_us] AS stream, 3600000000 AS delay FROM valid")
+
+FIRED_PANE_SIZES = f"""WITH RECURSIVE {VALID_LINES}, {_LINE_PANES}
+SELECT sink_id, window_start_us, window_end_us, pane_number - 1 AS pane_index, pane_open_us,
+       regexp_replace(prefix, '[^/]*$', '') AS folder, sum(len(lines))::BIGINT AS line_count,
+       sum(size)::BIGINT AS byte_count
+FROM paned WHERE pane_close_us <= (SELECT max(epoch_us(arrival_ts)) FROM window_lines) GROUP BY ALL"""

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lullwatch.functions.payloads import attribute_pairs, payload_size
 from lullwatch.operators import messages as steps
@@ -13,14 +14,14 @@ from lullwatch.operators.deliveries import MESSAGE_KEY
 from lullwatch.operators.dumps import parse_dump_lines
 from lullwatch.operators.payloads import payload_table_changes
 from lullwatch.plans.columns import delivery_columns, in_micros, payload_hex
-from lullwatch.schemas import DUMP_LINES, MESSAGES, STORED_PAYLOADS
+from lullwatch.schemas import DUMP_LINES, FORWARDED_COLUMNS, MESSAGES, STORED_PAYLOADS
 from lullwatch.session import cut_lineage, output_folder
 from lullwatch.sources.results import AppendTable, VersionedTable
-from lullwatch.sources.tables import read_table, stream_table
+from lullwatch.sources.tables import TableFiles, read_table, stream_table
 from lullwatch.sources.topics import Topic
 from lullwatch.streaming import routing
 from lullwatch.streaming.branches import run
-from lullwatch.streaming.recorded import replay
+from lullwatch.streaming.replay import replay
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def stream_forward_once(spark: SparkSession, data_dir: str, out_dir: str | None
     """Forward each real message once per subscription, however often and late it is delivered again."""
     out = output_folder(spark, out_dir)
     topic = Topic(spark, f"{out}/forwarded")
-    log = read_table(spark, data_dir, "messages").drop("attributes")
+    log = TableFiles(spark, data_dir, "messages", FORWARDED_COLUMNS)
     replay(log, lambda stream: [routing.forward_once(stream, topic)], out)
     return steps.decode_payloads(topic.read()).select(*MESSAGE_KEY, in_micros("arrival"), "payload_text")
 
@@ -145,3 +146,18 @@ def load_payload_table(spark: SparkSession, data_dir: str, out_dir: str | None =
         table.replace(read_table(spark, data_dir, "stored_payloads"))
     table.upsert(payload_table_changes(read_table(spark, data_dir, "messages"), table.read()))
     return table.read().select(*MESSAGE_KEY, "payload_text", in_micros("first_arrival"), in_micros("last_arrival"))
+
+
+def load_json_payloads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fields: str = "unit string, reading double, ok boolean",
+) -> DataFrame:
+    """Stream real JSON payloads into a table with typed ``fields``, and set aside those that do not fit it."""
+    out, columns = output_folder(spark, out_dir), StructType.fromDDL(fields)
+    table = AppendTable(spark, f"{out}/table", f"message_id long, subscription_id long, arrival_ts timestamp, {fields}")
+    rejects = AppendTable(spark, f"{out}/rejects", f"{MESSAGES.toDDL()}, status string")
+    run([routing.load_json(stream_table(spark, data_dir, "messages"), columns, table, rejects)], f"{out}/checkpoint")
+    both = table.read().withColumn("status", F.lit("loaded")).unionByName(rejects.read(), allowMissingColumns=True)
+    return both.select(*delivery_columns(), "status", *columns.names)

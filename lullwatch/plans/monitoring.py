@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import duration_us
+from lullwatch.functions.payloads import payload_size
 from lullwatch.operators import messages as steps
 from lullwatch.operators.panes import DEFAULT_DELAY_SECONDS, with_delay
+from lullwatch.schemas import FORWARDED_COLUMNS
 from lullwatch.session import output_folder
 from lullwatch.sources.results import AppendTable
-from lullwatch.sources.tables import read_table
+from lullwatch.sources.tables import TableFiles, read_table, stream_table
 from lullwatch.sources.topics import Topic
-from lullwatch.streaming.branches import run
+from lullwatch.streaming.chain import drain_chain
 from lullwatch.streaming.monitor import OUTBOX_COLUMNS, TOPIC_NAMES, Monitor, monitor_all
 from lullwatch.streaming.panes import LIVE_PANES, PaneHandler, recorded_panes
-from lullwatch.streaming.recorded import replay
+from lullwatch.streaming.replay import replay
 
 LIVE_POLL_SECONDS = 0.1
 
@@ -29,7 +30,7 @@ def monitor_stream(
     """Run the whole monitor on the recorded clock, and list every message that it published."""
     out = output_folder(spark, out_dir)
     job = Monitor.in_folder(spark, f"{out}/topics", delay_seconds)
-    replay(read_table(spark, data_dir, "messages").drop("attributes"), job.recorded, out)
+    replay(TableFiles(spark, data_dir, "messages", FORWARDED_COLUMNS), job.recorded, out)
     published = [getattr(job, role).read().withColumn("topic", F.lit(name)) for role, name in TOPIC_NAMES.items()]
     return steps.decode_payloads(reduce(DataFrame.unionByName, published)).select(
         "topic", "message_id", F.unix_micros("arrival_ts").alias("at_us"), "payload_text"
@@ -48,7 +49,7 @@ def monitor_live(
     pane_log = AppendTable(spark, f"{out}/panes", LIVE_PANES)
     job.heartbeats.publish(read_table(spark, data_dir, "messages"), "log", "initial")
     if total := job.heartbeats.read().where("producer = 'log'").count():
-        run(job.live(pane_log), f"{out}/checkpoint", LIVE_POLL_SECONDS, until=_gone_quiet(pane_log, total))
+        job.watch(f"{out}/checkpoint", LIVE_POLL_SECONDS, pane_log.watch(partial(_gone_quiet, total)), pane_log)
     return pane_log.read().select(
         "pane_number",
         F.col("pane_open_us").alias("open_us"),
@@ -59,9 +60,37 @@ def monitor_live(
     )
 
 
+def drain_monitor_chain(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delay_seconds: int = DEFAULT_DELAY_SECONDS
+) -> DataFrame:
+    """Pass the log through two chained monitors on the wall clock, until their idle signals have shut both down.
+
+    Returns what each stage counted and published. It takes at least three delays of real time.
+    """
+    out = output_folder(spark, out_dir)
+    stages = [Monitor.in_folder(spark, f"{out}/stage-{number}/topics", delay_seconds) for number in (1, 2)]
+    logs = drain_chain(stream_table(spark, data_dir, "messages"), stages, out, LIVE_POLL_SECONDS)
+
+    one, counted = F.lit(1), F.col("message_count") - F.col("fed_back")
+    totals = [
+        rows.read().agg(F.lit(number).alias("stage"), F.zeroifnull(F.sum(value)).alias(name))
+        for number, (stage, log) in enumerate(zip(stages, logs), 1)
+        for name, rows, value in (
+            ("source_rows", log, counted),
+            ("forwarded_rows", stage.forwarded, one),
+            ("forwarded_bytes", stage.forwarded, payload_size(F.col("payload"))),
+            ("fired_panes", log, one),
+            ("heartbeats_sent", stage.heartbeats, one),
+            ("idle_signals", stage.signals, one),
+        )
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), totals)
+    return rows.groupBy("stage").agg(*(F.max(name).alias(name) for name in rows.columns[1:]))
+
+
 def monitor_subscriptions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monitor all subscriptions at once, and count what each published to which topic or had rejected."""
-    out, messages = output_folder(spark, out_dir), read_table(spark, data_dir, "messages")
+    out, messages = output_folder(spark, out_dir), TableFiles(spark, data_dir, "messages")
     subscriptions = read_table(spark, data_dir, "subscriptions")
     outbox = Topic(spark, f"{out}/outbox", OUTBOX_COLUMNS)
     rejects = AppendTable(spark, f"{out}/rejects", f"{messages.schema.toDDL()}, problem string")
@@ -80,7 +109,7 @@ def stream_pane_counts(
     """Append the count of each pane to a table as it fires. The last pane stays open."""
     out = output_folder(spark, out_dir)
     counts = AppendTable(spark, f"{out}/pane_counts", "pane_open_us long, pane_close_us long, message_count long")
-    _replay_panes(read_table(spark, data_dir, "messages"), delay_seconds, counts.append, out)
+    _replay_panes(spark, data_dir, delay_seconds, counts.append, out)
     return counts.read()
 
 
@@ -94,37 +123,23 @@ def idle_signals(
     def signal(panes: DataFrame, batch_name: str) -> None:
         topic.publish(steps.idle_signals(panes), "monitor-signals", batch_name)
 
-    _replay_panes(read_table(spark, data_dir, "messages"), delay_seconds, signal, out)
+    _replay_panes(spark, data_dir, delay_seconds, signal, out)
     close = F.unix_micros("arrival_ts")
     return steps.decode_payloads(topic.read()).select(
         (close - delay).alias("pane_open_us"), close.alias("pane_close_us"), "payload_text"
     )
 
 
-def _replay_panes(messages: DataFrame, delay_seconds: int, on_fired: PaneHandler, work_dir: str) -> None:
+def _replay_panes(spark: SparkSession, data_dir: str, delay_seconds: int, on_fired: PaneHandler, out: str) -> None:
     duration_us(delay_seconds, "delay_seconds")
     add_delay = partial(with_delay, delay_seconds=delay_seconds)
-    replay(messages.select("arrival_ts"), lambda stream: [recorded_panes(stream, add_delay, on_fired)], work_dir)
-
-
-def _gone_quiet(pane_log: AppendTable, total: int) -> Callable[[], bool]:
-    """A test for "``total`` messages are counted, and two more panes held only their heartbeat"."""
-    checked: set[int] = set()
-
-    def test() -> bool:
-        fired = len(pane_log.folder.names())
-        if fired < 3 or fired in checked:
-            return False
-        checked.add(fired)
-        only_heartbeat = steps.is_idle() & (F.col("fed_back") == 1)
-        counted, quiet = (
-            pane_log.read()
-            .agg(
-                F.sum(F.col("message_count") - F.col("fed_back")),
-                F.count_if(only_heartbeat & (F.col("pane_number") > fired - 2)),
-            )
-            .first()
-        )
-        return counted >= total and quiet >= 2
+    arrivals = TableFiles(spark, data_dir, "messages", ["arrival_ts"])
+    replay(arrivals, lambda stream: [recorded_panes(stream, add_delay, on_fired)], out)
+
 
-    return test
+def _gone_quiet(total: int, panes: DataFrame) -> bool:
+    """Whether ``total`` messages are counted, and the last two panes held only their heartbeat."""
+    only_heartbeat = steps.is_idle() & (F.col("fed_back") == 1)
+    quiet_panes = F.max("pane_number") - F.max(F.when(~only_heartbeat, F.col("pane_number")))
+    all_counted = F.sum(F.col("message_count") - F.col("fed_back")) >= total
+    return bool(panes.agg(all_counted & (quiet_panes >= 2)).first()[0])

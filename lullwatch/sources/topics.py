@@ -1,15 +1,25 @@
-"""Topics: folders of messages that many producers append to and many subscribers stream from."""
+"""Topics: folders of messages that many producers append to and many subscribers stream from.
+
+A batch lies in the segment of the time at which it was published, ``topic/0002999999/producer.batch/``.
+A subscriber that has read everything up to some time lists only the segments from there on, so the
+cost of a poll does not grow with the age of the topic.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.schemas import MESSAGES
+from lullwatch.sources.folders import Folder
 from lullwatch.sources.results import AppendTable
 
+SEGMENT_SECONDS = 600
+
 
 class Topic:
     """A folder of messages, each stamped with the name of its producer.
@@ -19,29 +29,49 @@ class Topic:
     """
 
     def __init__(self, spark: SparkSession, path: str, extra_columns: str = "") -> None:
+        self.spark = spark
         columns = [MESSAGES.toNullable().toDDL(), "producer string", extra_columns]
         self._table = AppendTable(spark, path, ", ".join(filter(None, columns)))
+        self._incoming = AppendTable(spark, f"{path}/_incoming", self._table.schema)
 
     def publish(self, messages: DataFrame, producer: str, batch_name: str) -> bool:
-        """Append ``messages`` all at once. A retry under the same two names adds nothing.
+        """Append ``messages`` all at once, and return whether they were read. A retry under the same names is not.
 
         Only ``payload`` is required. The other columns of a message default to null.
         """
         if "." in producer:
             raise ValueError(f"a producer's name cannot hold a dot, got {producer!r}")
-        return self._table.append(self._stamp(messages, producer), f"{producer}.{batch_name}")
+        name, root = Folder.checked_name(f"{producer}.{batch_name}"), self._table.folder
+        if root.has_match(f"[0-9]*/{name}"):
+            return False
+        # The segment is chosen only once the batch is whole, so that a slow write cannot land in a finished one.
+        written = self._incoming.append(self._stamp(messages, producer), name)
+        Folder(self.spark, root.child(_segment(time.time()))).adopt(self._incoming.folder.child(name), name)
+        return written
 
     def publish_new(self, messages: DataFrame, producer: str, keys: Sequence[str]) -> None:
         """Append the messages whose ``keys`` this producer has not published here before."""
-        self._table.append(self._table.lacking(self._stamp(messages, producer), ["producer", *keys]))
+        unpublished = self._table.lacking(self._stamp(messages, producer), ["producer", *keys])
+        self.publish(unpublished, producer, uuid.uuid4().hex)
 
     def read(self) -> DataFrame:
         """Every message published so far."""
         return self._table.read()
 
-    def subscribe(self) -> DataFrame:
-        """Every message, past and future, as a stream."""
-        return self._table.stream()
+    def subscribe(self, since: float = 0) -> DataFrame:
+        """The messages as a stream, leaving out the segments that ended by the epoch second ``since``.
+
+        Batches that were put into the folder by other means, under a name that starts with a letter, are always read.
+        """
+        return self._table.stream(f"{{[A-Za-z]*,{_from_on(_segment(since))}}}" if since else "")
+
+    def consumed(self, until: float) -> list[str]:
+        """The segments that ended by the epoch second ``until``, for a retention policy to clear.
+
+        Pass the least ``read_until`` of all subscriptions.
+        """
+        root = self._table.folder
+        return [root.child(name) for name in root.names() if name.isdigit() and name < _segment(until)]
 
     def _stamp(self, messages: DataFrame, producer: str) -> DataFrame:
         absent = {
@@ -50,3 +80,13 @@ class Topic:
             if field.name not in ("payload", *messages.columns)
         }
         return messages.withColumns({**absent, "producer": F.lit(producer)})
+
+
+def _segment(second: float) -> str:
+    return f"{int(second // SEGMENT_SECONDS):010d}"
+
+
+def _from_on(first: str) -> str:
+    """Glob alternatives for the numbers of this width from ``first`` on: itself, or the same up to a greater digit."""
+    greater = [f"{first[:at]}[{int(digit) + 1}-9]*" for at, digit in enumerate(first) if digit != "9"]
+    return ",".join([first, *greater])

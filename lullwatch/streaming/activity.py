@@ -1,8 +1,8 @@
 """Follow the activity of every subscription on a stream: counts, rates, sessions, silences, status.
 
 Except for ``track_status``, these expect their input in order of ``arrival_ts``, as a reader that
-stamps what it receives produces it. Sessions and alerts count a row that breaks this order as
-arriving now. Counts and rates use a watermark, which drops such a row if its window is gone.
+stamps what it receives produces it. A row that breaks this order counts as arriving now. If that
+makes it too late for its window, it is set aside like any other late row.
 """
 
 from __future__ import annotations
@@ -12,15 +12,15 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import DAY, SECOND, duration_us, floor_to, quotient
+from lullwatch.functions.clock import SECOND, duration_us, floor_to
 from lullwatch.functions.payloads import is_heartbeat, payload_size
-from lullwatch.operators.joins import lookup
+from lullwatch.operators.joins import prepare_lookup
 from lullwatch.operators.messages import real_messages
 from lullwatch.operators.subscriptions import SUBSCRIPTION
 from lullwatch.operators.timeline import merge_spans, pauses
 from lullwatch.session import cached
 from lullwatch.sources.results import AppendTable, VersionedTable
-from lullwatch.streaming.branches import IDLE_BATCHES, Branch, MicroBatch
+from lullwatch.streaming.branches import Branch, MicroBatch
 from lullwatch.streaming.recorded import ClockStep
 
 WINDOW_COUNTS = (
@@ -33,8 +33,6 @@ ALERTS = "subscription_id long, alert_us long, resumed_us long"
 ALERT_KEY = ["subscription_id", "alert_us"]
 SIGHTINGS = "subscription_id long, real_count long, heartbeat_count long, last_arrival_us long, last_real_us long"
 
-_SINCE_YEAR_ONE_US = 719_162 * DAY
-
 
 def count_windows(
     messages: DataFrame, counts: AppendTable, late: AppendTable, window_seconds: int = 60, grace_seconds: int = 120
@@ -42,32 +40,30 @@ def count_windows(
     """Append ``WINDOW_COUNTS`` per subscription and window of publish time, once its deadline passes.
 
     The deadline is ``grace_seconds`` after the window's end. Rows that arrive from then on go to ``late``.
-
-    Windows are cut on one time column and closed by another, which ``F.window`` cannot do. So each
-    row holds a session open from its arrival until its deadline. The rows of a window merge into one
-    session, and the watermark on arrival time closes it. Spark skips rows with no time left.
+    The state is the counts of the windows that are still open.
     """
     width = duration_us(window_seconds, "window_seconds")
     window_start = floor_to(F.unix_micros("publish_ts"), width)
-    time_left = window_start + width + grace_seconds * SECOND - F.unix_micros("arrival_ts")
-    until_deadline = F.make_interval(
-        hours=(quotient(time_left, DAY) * 24).cast("int"), secs=(time_left % DAY).cast("decimal(12)") / SECOND
-    )
-    closed = (
-        _with_watermark(_traffic(messages, "publish_ts"), _SINCE_YEAR_ONE_US, 0)
-        .withColumns({"window_start_us": window_start, "until_deadline": until_deadline})
-        .groupBy("subscription_id", "window_start_us", F.session_window("clock_ts", F.col("until_deadline")))
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if("heartbeat").alias("heartbeat_count"),
-            F.sum("payload_bytes").alias("payload_bytes"),
-        )
-    )
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true", IDLE_BATCHES: "true"}
-    return [
-        Branch("windows", closed, lambda batch: counts.append(batch.rows, batch.name), settings=settings),
-        Branch("late", messages.where(time_left <= 0), lambda batch: late.append(batch.rows, batch.name)),
-    ]
+    allowance = width + grace_seconds * SECOND
+    is_late = F.unix_micros("arrival_ts") >= window_start + allowance
+    measures = {
+        "message_count": F.lit(1),
+        "heartbeat_count": is_heartbeat(F.col("payload")),
+        "payload_bytes": payload_size(F.col("payload")),
+    }
+
+    def handle(batch: MicroBatch) -> None:
+        step = ClockStep(batch)
+        late.append(batch.rows.where(is_late | (step.previous_us >= window_start + allowance)), batch.name)
+        columns = (value.cast("long").alias(name) for name, value in measures.items())
+        added = step.rows.where(~is_late).select("subscription_id", window_start.alias("window_start_us"), *columns)
+        windows = step.with_carried(added).groupBy("subscription_id", "window_start_us")
+        closed = F.col("window_start_us") + allowance <= step.now_us
+        with cached(windows.agg(*(F.sum(name).alias(name) for name in measures))) as totals:
+            counts.append(totals.where(closed), batch.name)
+            step.finish(totals.where(~closed))
+
+    return [Branch("windows", messages, handle)]
 
 
 def track_rates(
@@ -77,19 +73,29 @@ def track_rates(
     window_seconds: int = 300,
     slide_seconds: int = 60,
 ) -> list[Branch]:
-    """Upsert ``RATES``: the real messages bound for each target topic, over sliding windows of arrival."""
-    targets = subscriptions.select("subscription_id", "forward_topic_id").dropna()
-    routed = lookup(real_messages(messages).select("subscription_id", "arrival_ts"), targets, SUBSCRIPTION)
-    slide = duration_us(slide_seconds, "slide_seconds")
-    shift = math.ceil(_SINCE_YEAR_ONE_US / slide) * slide
-    changed = (
-        _with_watermark(routed, shift, window_seconds)
-        .groupBy("forward_topic_id", F.window("clock_ts", f"{window_seconds} seconds", f"{slide_seconds} seconds"))
-        .agg(F.count("*").alias("message_count"), (F.count("*") / window_seconds).alias("per_second"))
-        .withColumn("window_start_us", F.unix_micros("window.start") - shift)
-    )
-    # Old windows can wait for the next batch with data to be dropped, as dropping them emits nothing.
-    return [Branch("rates", changed, lambda batch: rates.upsert(batch.rows), "update", {IDLE_BATCHES: "false"})]
+    """Upsert ``RATES``: the real messages bound for each target topic, over sliding windows of arrival.
+
+    Messages are counted per subscription and cell of time before they meet their targets, so a busy
+    subscription weighs no more in that join than a quiet one. The state is the windows that are still open.
+    """
+    with_target = prepare_lookup(subscriptions.select("subscription_id", "forward_topic_id").dropna(), SUBSCRIPTION)
+    width, slide = duration_us(window_seconds, "window_seconds"), duration_us(slide_seconds, "slide_seconds")
+    if slide > width:
+        raise ValueError("slide_seconds must not exceed window_seconds")
+    cell = floor_to(F.unix_micros("arrival_ts"), math.gcd(width, slide)).alias("cell")
+    starts = F.sequence(floor_to(F.col("cell") - width, slide) + slide, F.col("cell"), F.lit(slide))
+
+    def handle(batch: MicroBatch) -> None:
+        step = ClockStep(batch)
+        cells = with_target(step.rows.groupBy("subscription_id", cell).count(), "inner")
+        added = cells.select("forward_topic_id", F.explode(starts), "count", F.lit(True))
+        windows = step.with_carried(added.toDF(*RATE_KEY, "message_count", "changed")).groupBy(*RATE_KEY)
+        totals = windows.agg(F.sum("message_count").alias("message_count"), F.max("changed").alias("changed"))
+        with cached(totals) as now:
+            rates.upsert(now.where("changed").withColumn("per_second", F.col("message_count") / window_seconds))
+            step.finish(now.where(F.col("window_start_us") + width > step.now_us).withColumn("changed", F.lit(False)))
+
+    return [Branch("rates", real_messages(messages).select("subscription_id", "arrival_ts"), handle)]
 
 
 def cut_sessions(messages: DataFrame, sessions: AppendTable, gap_seconds: int = 5) -> list[Branch]:
@@ -179,21 +185,11 @@ def current_status(sightings: DataFrame, subscriptions: DataFrame, recent_second
     )
 
 
-def _with_watermark(rows: DataFrame, shift_us: int, delay_seconds: int) -> DataFrame:
-    """Add the watermarked ``clock_ts``, which runs ``shift_us`` ahead of ``arrival_ts``.
-
-    A watermark starts out at 1970, and without the shift it would silently drop all earlier rows.
-    """
-    clock = F.timestamp_micros(F.unix_micros("arrival_ts") + shift_us)
-    return rows.withColumn("clock_ts", clock).withWatermark("clock_ts", f"{delay_seconds} seconds")
-
-
-def _traffic(messages: DataFrame, *extra_columns: str) -> DataFrame:
+def _traffic(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     return messages.select(
         "subscription_id",
         "arrival_ts",
         is_heartbeat(payload).alias("heartbeat"),
         payload_size(payload).alias("payload_bytes"),
-        *extra_columns,
     )

@@ -3,21 +3,34 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lullwatch.session import setting
 from lullwatch.sources.folders import Folder
 
 # Whether Spark runs a batch without input when a timer or the watermark calls for one.
 IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
+# How long ``follow`` lets its queries run before it notes how far they have read.
+SHIFT_SECONDS = 600
+# How far a producer's clock may be behind a subscriber's.
+CLOCK_SKEW_SECONDS = 300
+
 _WATCH_SECONDS = 0.1
-# Lets a small cached batch be written as one file and not as one per shuffle partition.
-_COMMON_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_COMMON_SETTINGS = {
+    # Lets a small cached batch be written as one file and not as one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # By default, every poll of a topic with a few dozen batches would run a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 
 
 @dataclass(frozen=True)
@@ -48,22 +61,57 @@ class Branch:
     settings: Mapping[str, str] = field(default_factory=dict)
 
 
+def within(job: str, branches: Sequence[Branch]) -> list[Branch]:
+    """``branches`` with names that start with ``job``, so that several jobs of one kind can run together."""
+    return [replace(branch, name=f"{job}-{branch.name}") for branch in branches]
+
+
 def run(
     branches: Sequence[Branch],
     checkpoint: str,
     poll_seconds: float | None = None,
     until: Callable[[], bool] = lambda: False,
-) -> None:
+) -> float:
     """Run ``branches`` side by side, resuming from ``checkpoint``.
 
     Without ``poll_seconds`` they work off what is there and end. With it they look for new input
     that often, until ``until()`` is true or the caller is interrupted. If one branch fails, all are
     stopped and its error is raised.
+
+    Returns the epoch second at which the slowest branch began its last finished look for input, or 0.
     """
     with ExitStack() as stack:
         queries = [stack.enter_context(_started(b, f"{checkpoint}/{b.name}", poll_seconds)) for b in branches]
-        while queries and not until():
-            queries = [query for query in queries if not query.awaitTermination(_WATCH_SECONDS)]
+        running = queries
+        while running and not until():
+            running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+    return min(map(_last_look, queries), default=0)
+
+
+def follow(
+    spark: SparkSession,
+    job: Callable[[float], Sequence[Branch]],
+    checkpoint: str,
+    poll_seconds: float,
+    until: Callable[[], bool] = lambda: False,
+) -> None:
+    """Like ``run``, for a job that reads topics for days on end.
+
+    ``job`` is given the time up to which its topics have been read, to pass to ``Topic.subscribe``.
+    A query cannot change what it lists, so the job is started anew from its checkpoint for every shift.
+    """
+    marks = Folder(spark, f"{checkpoint}/read-until")
+    while not until():
+        since, shift_end = read_until(spark, checkpoint), time.monotonic() + SHIFT_SECONDS
+        looked = run(job(since), checkpoint, poll_seconds, lambda: until() or time.monotonic() > shift_end)
+        if (reached := int(looked - CLOCK_SKEW_SECONDS)) > since:
+            marks.commit(str(reached), lambda draft: Folder(spark, draft).create(), retirable=True)
+            marks.retire(str(since))
+
+
+def read_until(spark: SparkSession, checkpoint: str) -> int:
+    """The epoch second up to which the job that ``follow`` runs from ``checkpoint`` has read its topics."""
+    return max(map(int, Folder(spark, f"{checkpoint}/read-until").names()), default=0)
 
 
 @contextmanager
@@ -84,7 +132,11 @@ def _started(branch: Branch, checkpoint: str, poll_seconds: float | None) -> Ite
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = branch.stream.writeStream.outputMode(branch.output_mode).foreachBatch(handle).trigger(**trigger)
-    with _changed_settings(spark, {**_COMMON_SETTINGS, **branch.settings}):
+    # A query copies the session's settings and the thread's pool as it starts, so both can be put back right after.
+    with ExitStack() as changes:
+        for name, value in {**_COMMON_SETTINGS, **branch.settings}.items():
+            changes.enter_context(setting(spark, name, value))
+        changes.enter_context(_own_pool(spark, checkpoint))
         query = writer.start(checkpointLocation=checkpoint)
     try:
         yield query
@@ -95,16 +147,17 @@ def _started(branch: Branch, checkpoint: str, poll_seconds: float | None) -> Ite
 
 
 @contextmanager
-def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right after."""
-    original = {name: spark.conf.get(name, None) for name in settings}
+def _own_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Under fair scheduling, this keeps one branch's large write from holding up another's timer."""
+    context, key = spark.sparkContext, "spark.scheduler.pool"
+    original = context.getLocalProperty(key)
+    context.setLocalProperty(key, name)
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in original.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        context.setLocalProperty(key, original)
+
+
+def _last_look(query: StreamingQuery) -> float:
+    progress = query._jsq.lastProgress()
+    return datetime.fromisoformat(progress.timestamp()).timestamp() if progress else 0

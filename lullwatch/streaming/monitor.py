@@ -11,6 +11,7 @@ Forwarding is a query of its own, so a payload never waits for a pane.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import SECOND, duration_us
-from lullwatch.operators.joins import lookup
+from lullwatch.operators.joins import prepare_lookup
 from lullwatch.operators.messages import forward_payloads, idle_signals, is_idle, make_heartbeats
 from lullwatch.operators.panes import DEFAULT_DELAY_SECONDS, with_delay
 from lullwatch.operators.subscriptions import SUBSCRIPTION, configured_delay_us
 from lullwatch.session import cached
 from lullwatch.sources.results import AppendTable
 from lullwatch.sources.topics import Topic
-from lullwatch.streaming.branches import Branch, MicroBatch
+from lullwatch.streaming.branches import Branch, MicroBatch, follow
 from lullwatch.streaming.panes import live_panes, recorded_panes
 from lullwatch.streaming.routing import forward
 
@@ -60,11 +61,14 @@ class Monitor:
         add_delay = partial(with_delay, delay_seconds=self.delay_seconds)
         return [forward(messages, self.forwarded, self.name), recorded_panes(messages, add_delay, self._announce)]
 
-    def live(self, pane_log: AppendTable | None = None) -> list[Branch]:
-        """Monitor the topic ``heartbeats`` itself on the wall clock, which closes the loop.
+    def live(
+        self, pane_log: AppendTable | None = None, source: DataFrame | Topic | None = None, since: float = 0
+    ) -> list[Branch]:
+        """The forwarding and the counting branch on the wall clock, which both also read the topic ``heartbeats``.
 
-        Once a message has come, each pane's heartbeat opens the next pane, so a silent topic signals
-        idle again and again. Run it with a ``poll_seconds`` well below the delay.
+        That closes the loop. Once a message has come, each pane's heartbeat opens the next pane, so a
+        silent stream signals idle again and again. Producers may publish to that topic itself, or
+        ``source`` is any other topic or stream of messages. Topics are subscribed to from ``since``.
         """
 
         def on_fired(panes: DataFrame, batch_name: str) -> None:
@@ -72,12 +76,27 @@ class Monitor:
             if pane_log is not None:
                 pane_log.append(panes, batch_name)
 
+        messages = self.heartbeats.subscribe(since)
+        if source is not None:
+            others = source.subscribe(since) if isinstance(source, Topic) else source
+            messages = messages.unionByName(others.drop("producer"), allowMissingColumns=True)
         is_fed_back = F.col("producer") == self._heartbeat_producer
         return [
-            forward(self.heartbeats.subscribe(), self.forwarded, self.name),
-            live_panes(self.heartbeats.subscribe(), self.delay_seconds, is_fed_back, on_fired),
+            forward(messages, self.forwarded, self.name),
+            live_panes(messages, self.delay_seconds, is_fed_back, on_fired),
         ]
 
+    def watch(
+        self,
+        checkpoint: str,
+        poll_seconds: float,
+        until: Callable[[], bool] = lambda: False,
+        pane_log: AppendTable | None = None,
+        source: DataFrame | Topic | None = None,
+    ) -> None:
+        """Run ``live`` for any length of time, with a ``poll_seconds`` well below the delay."""
+        follow(self.heartbeats.spark, partial(self.live, pane_log, source), checkpoint, poll_seconds, until)
+
     @property
     def _heartbeat_producer(self) -> str:
         return f"{self.name}-heartbeats"
@@ -100,20 +119,19 @@ def monitor_all(messages: DataFrame, subscriptions: DataFrame, outbox: Topic, re
     settings = subscriptions.withColumn("delay_us", configured_delay_us())
     delay = F.col("delay_us")
     problem = F.when(delay.isNull(), "unlisted_subscription").when(delay < SECOND, "invalid_delay")
-    routes = settings.select("subscription_id", "delay_us", "forward_topic_id")
-    accepted = settings.where(problem.isNull())
+    with_settings = prepare_lookup(settings.drop("subscription_name", "delay_seconds"), SUBSCRIPTION)
 
     def route(batch: MicroBatch) -> None:
-        with cached(lookup(batch.rows, routes, SUBSCRIPTION, "left").withColumn("problem", problem)) as rows:
+        with cached(with_settings(batch.rows, "left").withColumn("problem", problem)) as rows:
             payloads = forward_payloads(rows.where("problem IS NULL"))
             outbox.publish(_addressed(payloads, "forward", "forward_topic_id"), "monitors", batch.name)
             rejects.append(rows.where("problem IS NOT NULL"), batch.name)
 
     def add_delay(arrivals: DataFrame) -> DataFrame:
-        return lookup(arrivals, accepted.select("subscription_id", "delay_us"), SUBSCRIPTION)
+        return with_settings(arrivals, "inner").where(problem.isNull()).select(*arrivals.columns, "delay_us")
 
     def announce(fired: DataFrame, batch_name: str) -> None:
-        panes = lookup(fired, accepted.select("subscription_id", "topic_id", "signal_topic_id"), SUBSCRIPTION)
+        panes = with_settings(fired, "inner")
         heartbeats = _addressed(make_heartbeats(panes), "heartbeat", "topic_id")
         signals = _addressed(idle_signals(panes), "idle", "signal_topic_id")
         outbox.publish(heartbeats.unionByName(signals), "monitors", batch_name)

@@ -10,91 +10,86 @@ can be joined to the batch and handed to the same parallel operators that serve
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lullwatch.functions.checks import required
 from lullwatch.functions.clock import END_OF_TIME
-from lullwatch.session import MICRO_BATCH_BYTES, input_bytes
 from lullwatch.sources.folders import Folder
-from lullwatch.sources.results import AppendTable
-from lullwatch.streaming.branches import Branch, MicroBatch, run
-
-MIN_REPLAY_BATCHES = 3
+from lullwatch.streaming.branches import MicroBatch
 
 
 class ClockStep:
     """A batch that moves the recorded clock from ``previous_us`` to ``now_us``.
 
     The clock never runs backwards: in ``rows``, an arrival before ``previous_us`` is moved up to it.
-    ``notes`` holds what the previous batch passed to ``finish``, which every batch must call last.
+    Every batch must call ``finish`` last.
     """
 
     def __init__(self, batch: MicroBatch) -> None:
         self._batch = batch
         self._previous = [self._name(-1)] if batch.number else []
-        self.notes = batch.state.read_json(f"{self._name(-1)}/_notes.json") if batch.number else {}
-        self.previous_us = self.notes.pop("clock_us", -END_OF_TIME)
+        notes = batch.state.read_json(f"{self._name(-1)}/_notes.json") if batch.number else {}
+        self.previous_us = notes.get("clock_us", -END_OF_TIME)
+        # For each folder of held rows, the last deadline in it.
+        self._held = {name: last for name, last in notes.get("held", {}).items() if last > self.previous_us}
+        self._drained = notes.get("held", {}).keys() - self._held.keys()
         arrival_us = F.greatest(F.unix_micros("arrival_ts"), F.lit(self.previous_us))
         self.rows = batch.rows.withColumn("arrival_ts", F.timestamp_micros(arrival_us))
         latest = batch.rows.withColumns(required(["arrival_ts"])).agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
         self.now_us = self.previous_us if latest is None else max(latest, self.previous_us)
 
+    def carried(self, schema: StructType) -> DataFrame:
+        """The rows that the previous batch passed to ``finish``."""
+        return self._batch.state.read(self._previous, schema)
+
     def with_carried(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with the rows of the same shape that the previous batch left."""
-        return rows.unionByName(self._batch.state.read(self._previous, StructType(rows.schema.fields)))
-
-    def finish(self, carry: DataFrame | None = None, **notes: object) -> None:
-        """Leave the rows ``carry``, the clock and ``notes`` to the next batch."""
+        return rows.unionByName(self.carried(StructType(rows.schema.fields)))
+
+    def release(self, rows: DataFrame, deadline_us: Column) -> DataFrame:
+        """Hold ``rows`` until the clock reaches their deadline, and return those of any batch that are due now.
+
+        Rows wait in Parquet files, which are written once and read again only until all in them are due.
+        """
+        state, name = self._batch.state, f"held-{self._batch.number:010d}"
+        waiting = rows.unionByName(state.read(list(self._held), rows.schema))
+        early = rows.where(deadline_us > self.now_us)
+        last = early.agg(F.max(deadline_us)).first()[0]
+        if last is not None:
+            state.commit(name, early.write.parquet, retirable=True)
+            self._held[name] = last
+        return waiting.where((self.previous_us < deadline_us) & (deadline_us <= self.now_us))
+
+    def finish(self, carry: DataFrame | None = None) -> None:
+        """Leave the rows ``carry`` and the clock to the next batch."""
         state = self._batch.state
 
         def write(draft: str) -> None:
             if carry is not None:
                 carry.write.parquet(draft)
-            Folder(state.spark, draft).write_json("_notes.json", {**notes, "clock_us": self.now_us})
+            Folder(state.spark, draft).write_json("_notes.json", {"clock_us": self.now_us, "held": self._held})
 
         state.commit(self._name(0), write, retirable=True)
         # Only the latest batch can be retried, and that needs no more than its predecessor's rows.
-        state.retire(self._name(-2))
+        for name in (self._name(-2), *self._drained):
+            state.retire(name)
 
     def _name(self, offset: int) -> str:
         return f"after-{self._batch.number + offset:010d}"
 
 
-def replay(
-    log: DataFrame, job: Callable[[DataFrame], Sequence[Branch]], work_dir: str, batches: int | None = None
-) -> None:
-    """Feed a recorded ``log`` to a streaming ``job`` in order of ``arrival_ts``, in about equal batches.
+def superseded_state(spark: SparkSession, checkpoint: str) -> list[str]:
+    """The folders of carried and held rows that no branch needs any more, for a retention policy to clear.
 
-    Their number follows the log's size unless ``batches`` gives it, and the job is started anew from
-    its checkpoint for each. ``work_dir`` belongs to this one log: calling again with it finishes an
-    interrupted replay, and does nothing after a complete one.
+    A process clears those that it wrote itself, so these are what earlier ones left when they stopped.
     """
-    spark = log.sparkSession
-    batches = batches or max(MIN_REPLAY_BATCHES, 1 + input_bytes(log) // MICRO_BATCH_BYTES)
-    root = Folder(spark, f"{work_dir}/replay")
-    root.commit("waiting", lambda draft: _sliced(log, batches).write.partitionBy("slice").parquet(draft))
-    waiting, feed = Folder(spark, root.child("waiting")), AppendTable(spark, root.child("feed"), log.schema)
-    branches = job(feed.stream())
-    if feed.folder.names():
-        run(branches, f"{work_dir}/checkpoint")
-    for name in waiting.names():
-        feed.folder.adopt(waiting.child(name), name)
-        run(branches, f"{work_dir}/checkpoint")
-
-
-def _sliced(log: DataFrame, count: int) -> DataFrame:
-    arrival_us = F.unix_micros("arrival_ts")
-    shares = [index / count for index in range(1, count + 1)]
-    ends = log.agg(F.percentile_approx(arrival_us, shares, 20 * count)).first()[0] or []
-
-    def slice_among(first: int, last: int) -> Column:
-        if first >= last:
-            return F.lit(f"{first:06d}")
-        middle = (first + last) // 2
-        return F.when(arrival_us <= ends[middle], slice_among(first, middle)).otherwise(slice_among(middle + 1, last))
-
-    return log.withColumn("slice", slice_among(0, len(ends) - 1))
+    stale = []
+    for branch in Folder(spark, checkpoint).names():
+        state = Folder(spark, f"{checkpoint}/{branch}/carried")
+        latest = [name for name in state.names() if name.startswith("after-")][-2:]
+        held = {name for step in latest for name in state.read_json(f"{step}/_notes.json").get("held", {})}
+        older = [name for name in state.names() if latest and name[-10:] < latest[0][-10:]]
+        stale += [state.child(name) for name in older if name not in held]
+    return stale

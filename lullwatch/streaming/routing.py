@@ -1,14 +1,18 @@
-"""Move messages along: record them, copy them to several outputs, forward them, or replay an archive."""
+"""Move messages along: record them, copy them to several outputs, forward or load them, or replay an archive."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lullwatch.archive.store import Archive
 from lullwatch.functions.checks import required
+from lullwatch.functions.json import typed_json_object
 from lullwatch.operators.deliveries import MESSAGE_KEY
 from lullwatch.operators.messages import drop_heartbeats, encode_messages, forward_payloads, real_messages
 from lullwatch.session import cached
@@ -16,6 +20,9 @@ from lullwatch.sources.results import AppendTable
 from lullwatch.sources.topics import Topic
 from lullwatch.streaming.branches import Branch, MicroBatch
 
+READ_PARTS = """sink_id long, window_start_us long, window_end_us long, path string, starts_with_mark boolean,
+    file_lines long, origin string, first_line long, line_count long, lines_read long"""
+
 # State that grows with the input belongs on disk and not on the executors' heaps.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,14 +81,42 @@ def forward_once(messages: DataFrame, topic: Topic, producer: str = "forwarder")
     return Branch("forward-once", both, handle, "update", DISK_STATE)
 
 
-def republish_archive(archive: Archive, topic: Topic, producer: str = "archive") -> Branch:
-    """Publish each line of each current file that is not a heartbeat, with its sink and window.
+def load_json(messages: DataFrame, fields: StructType, table: AppendTable, rejects: AppendTable) -> Branch:
+    """Append each real message to ``table`` if its payload is a JSON object with all ``fields``, else to ``rejects``.
+
+    Nothing is coerced. Rejects keep their bytes and attributes, and have the ``status`` ``not_json`` or ``bad_fields``.
+    """
+    parsed = F.col("_parsed")
+    complete = reduce(operator.and_, (parsed[name].isNotNull() for name in fields.names))
+    status = F.when(parsed.isNull(), "not_json").otherwise("bad_fields")
+
+    def loaded(rows: DataFrame) -> DataFrame:
+        return rows.where(complete).withColumns({name: parsed[name] for name in fields.names})
+
+    def rejected(rows: DataFrame) -> DataFrame:
+        return rows.where(~complete).withColumn("status", status)
+
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    stream = real_messages(messages).withColumn("_parsed", typed_json_object(text, fields))
+    return fan_out(stream, [(loaded, table), (rejected, rejects)])
+
+
+def republish_archive(archive: Archive, topic: Topic, ledger: AppendTable, producer: str = "archive") -> Branch:
+    """Publish each line of the archive that is not a heartbeat once, with its sink and window.
 
-    Every file is read once. A shard that is rewritten later is a new file, and is published again.
+    Before a batch publishes, it notes in ``ledger`` as ``READ_PARTS`` which stretches of its files it
+    takes and how many lines it found there. Those are passed over in any file that inherits them by a merge.
     """
 
     def handle(batch: MicroBatch) -> None:
-        texts = archive.identify(batch.rows, archive.manifest()).withColumnRenamed("line_text", "payload_text")
-        topic.publish(encode_messages(drop_heartbeats(texts)), producer, batch.name)
+        counted = batch.rows.groupBy("path").agg(F.count("*").alias("file_lines"))
+        with cached(archive.manifest().join(counted, "path")) as files:
+            unread = archive.parts(files).join(ledger.read(), "origin", "left_anti")
+            lines_read = F.least(F.col("file_lines") - F.col("first_line"), "line_count")
+            ledger.append(unread.withColumn("lines_read", lines_read), batch.name)
+
+        texts = archive.identify_parts(batch.rows, ledger.folder.read([batch.name], ledger.schema))
+        messages = encode_messages(drop_heartbeats(texts.withColumnRenamed("line_text", "payload_text")))
+        topic.publish(messages, producer, batch.name)
 
     return Branch("republish", archive.stream(), handle)

@@ -1,16 +1,21 @@
-"""The windowed text sink on a stream: each window's files are written once, when it is complete."""
+"""Windowed text sinks on a stream. One writes a window when it is complete, the other pane by pane."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lullwatch.archive.store import Archive
-from lullwatch.archive.writers import write_lines
-from lullwatch.functions.clock import SECOND
-from lullwatch.operators.windows import check_lines
+from lullwatch.archive import writers
+from lullwatch.archive.named_files import PANE, PANE_FILES, write_pane_files
+from lullwatch.archive.store import Archive, stored_size
+from lullwatch.functions.clock import SECOND, duration_us
+from lullwatch.operators.panes import cut_panes, join_panes, tally_arrivals, with_delay
+from lullwatch.operators.shards import deal_shards, fill_shard_counts, shards_needed
+from lullwatch.operators.windows import WINDOW, check_lines, to_single_sink
+from lullwatch.session import staged
 from lullwatch.sources.results import AppendTable
-from lullwatch.streaming.branches import Branch, MicroBatch
+from lullwatch.streaming.branches import Branch, MicroBatch, run
 from lullwatch.streaming.recorded import ClockStep
 
 SET_ASIDE_LINES = """line_id long, sink_id long, window_start_us long, window_end_us long, line_text string,
@@ -23,9 +28,7 @@ def write_complete_windows(
     """Archive each window once the recorded clock is ``grace_seconds`` past its end.
 
     Lines that are invalid, or arrive from then on, go to ``set_aside`` as ``SET_ASIDE_LINES``.
-
-    A window can be far larger than a row of Spark's state store, so its lines wait in Parquet files
-    beside the checkpoint. They are written there once, and read again only until they are all due.
+    A window can be far larger than a row of Spark's state store, so its lines wait beside the checkpoint.
     """
     deadline = F.col("window_end_us") + grace_seconds * SECOND
     problem = F.coalesce("problem", F.when(F.unix_micros("arrival_ts") >= deadline, "late"))
@@ -34,22 +37,62 @@ def write_complete_windows(
         step = ClockStep(batch)
         checked = step.rows.withColumn("problem", problem)
         set_aside.append(checked.where("problem IS NOT NULL"), batch.name)
-        on_time = checked.where("problem IS NULL").drop("problem")
-
-        last_deadlines = step.notes.get("held", {})
-        held = {name: last for name, last in last_deadlines.items() if last > step.previous_us}
-        waiting = on_time.unionByName(batch.state.read(list(held), on_time.schema))
-        due = waiting.where((step.previous_us < deadline) & (deadline <= step.now_us))
+        due = step.release(checked.where("problem IS NULL").drop("problem"), deadline)
         if not due.isEmpty():
-            write_lines(due, sinks, archive, batch.name)
-
-        early, name = on_time.where(deadline > step.now_us), f"held-{batch.number:010d}"
-        last = early.agg(F.max(deadline)).first()[0]
-        if last is not None:
-            batch.state.commit(name, early.write.parquet, retirable=True)
-            held[name] = last
-        step.finish(held=held)
-        for drained in last_deadlines.keys() - held.keys():
-            batch.state.retire(drained)
+            writers.write_lines(due, sinks, archive, batch.name)
+        step.finish()
 
     return [Branch("windowed-text", check_lines(lines, sinks), handle)]
+
+
+def write_panes(lines: DataFrame, sinks: DataFrame, root: str, delay_seconds: int) -> list[Branch]:
+    """Cut each window's lines into panes by arrival, and write each pane's files when it fires. No line is too late.
+
+    Files go below ``root`` as ``write_pane_files`` says, and are listed in ``pane_manifest``. Invalid
+    lines go to the table ``_set_aside`` there. The state is the number and opening of each window's latest pane.
+    """
+    spark, delay = sinks.sparkSession, duration_us(delay_seconds, "delay_seconds")
+    manifest, set_aside = pane_manifest(spark, root), AppendTable(spark, f"{root}/_set_aside", SET_ASIDE_LINES)
+    latest_panes = StructType.fromDDL(", ".join(f"{name} long" for name in PANE))
+
+    def handle(batch: MicroBatch) -> None:
+        step = ClockStep(batch)
+        set_aside.append(step.rows.where("problem IS NOT NULL"), batch.name)
+        valid, latest = step.rows.where("problem IS NULL"), step.carried(latest_panes)
+        # A window's latest opening rejoins the scan as its first arrival, whether or not that pane has fired.
+        openings = latest.select(*WINDOW, F.col("pane_open_us").alias("arrival_us"), F.lit(1).alias("message_count"))
+        arrivals = with_delay(tally_arrivals(valid, WINDOW).unionByName(openings), delay_seconds)
+        numbered = cut_panes(arrivals, WINDOW).join(latest.drop("pane_open_us"), WINDOW, "left")
+        with staged(numbered.withColumn("pane_index", F.zeroifnull("pane_index") + F.col("pane_number") - 1)) as panes:
+            paned = join_panes(with_delay(valid, delay_seconds), panes, WINDOW)
+            with staged(paned.select(*PANE, "line_id", "line_text", "num_shards")) as arrived:
+                due = step.release(arrived, F.col("pane_open_us") + delay)
+                if not due.isEmpty():
+                    counted = fill_shard_counts(due, shards_needed(due, stored_size(), writers.FILE_BYTES, PANE))
+                    manifest.append(write_pane_files(deal_shards(counted), sinks, root), batch.name)
+            step.finish(panes.groupBy(*WINDOW).agg(*(F.max(name).alias(name) for name in PANE[len(WINDOW) :])))
+
+    return [Branch("pane-files", check_lines(lines, sinks), handle)]
+
+
+def pane_manifest(spark: SparkSession, root: str) -> AppendTable:
+    """The ``PANE_FILES`` that ``write_panes`` has finished below ``root``."""
+    return AppendTable(spark, f"{root}/_manifest", PANE_FILES)
+
+
+def stream_text(
+    rows: DataFrame,
+    text: str,
+    root: str,
+    prefix: str,
+    delay_seconds: int,
+    num_shards: int | None = None,
+    suffix: str = "",
+    poll_seconds: float | None = None,
+) -> None:
+    """Write the column ``text`` of any stream with a ``window`` and an ``arrival_ts`` pane by pane below ``root``.
+
+    It works off what is there, or with ``poll_seconds`` keeps running. Calling it again resumes the open panes.
+    """
+    lines, sink = to_single_sink(rows, text, prefix, num_shards, suffix)
+    run(write_panes(lines, sink, root, delay_seconds), f"{root}/_checkpoint", poll_seconds)

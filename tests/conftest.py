@@ -6,6 +6,7 @@ import pytest
 
 from lullwatch.session import build_session
 from lullwatch.sources.folders import Folder
+from lullwatch.streaming import replay
 from tests.tables import awkward_rows, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -30,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,7 +59,7 @@ def crash_once(monkeypatch):
         adopt, matches = Folder.adopt, itertools.count(1)
 
         def failing_adopt(folder, source, name):
-            fails = marker in folder.child(name) and next(matches) == nth
+            fails = marker in folder.child(name) and "/_" not in folder.path and next(matches) == nth
             if moment == "after" or not fails:
                 adopt(folder, source, name)
             if fails:
@@ -67,6 +70,12 @@ def crash_once(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def forced_restarts(monkeypatch):
+    """Replay even a small log in three batches, with a restart of the job between them."""
+    monkeypatch.setattr(replay, "MIN_REPLAY_BATCHES", 3)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -34,6 +34,7 @@ STATEMENTS = {
     messages.stream_forward_once: messages_sql.FIRST_DELIVERIES,
     messages.import_message_dump: messages_sql.IMPORTED_DUMP_LINES,
     messages.load_payload_table: messages_sql.LOADED_PAYLOAD_TABLE,
+    messages.load_json_payloads: messages_sql.LOADED_JSON_PAYLOADS,
     panes.assign_panes: panes_sql.MESSAGE_PANES,
     panes.count_per_pane: panes_sql.PANE_COUNTS,
     panes.filter_idle_panes: panes_sql.IDLE_PANES,
@@ -69,6 +70,8 @@ STATEMENTS = {
     audits.missing_deliveries: audits_sql.MISSING_DELIVERIES,
     audits.backlog_peaks: audits_sql.BACKLOG_PEAKS,
     audits.lateness_profile: audits_sql.LATENESS_PROFILE,
+    audits.monitor_coverage_gaps: audits_sql.MONITOR_COVERAGE_GAPS,
+    audits.monitor_settings_audit: audits_sql.SETTINGS_FINDINGS,
     traffic.topic_publish_volume: traffic_sql.TOPIC_PUBLISH_VOLUME,
     traffic.frequent_payloads: traffic_sql.FREQUENT_PAYLOADS,
     traffic.topic_reach: traffic_sql.TOPIC_REACH,

@@ -42,6 +42,24 @@ def test_a_window_closes_at_its_deadline_even_if_only_a_late_row_gets_there(spar
     deliver(job, message(4, 180, published=30))
     assert tuples(counts.read()) == [(1, 0, 2, 1, 8)]
     assert tuples(late.read(), "message_id") == [(4,)]
+    deliver(job, message(5, 31, published=30))
+    assert tuples(late.read(), "message_id") == [(4,), (5,)]
+
+
+def test_a_busy_subscription_meets_its_target_as_one_row_per_minute(spark, tmp_path, deliver, monkeypatch):
+    rates, joined = VersionedTable(spark, tmp_path / "rates", activity.RATES, activity.RATE_KEY), []
+
+    def counting_lookup(targets, on):
+        return lambda facts, how: joined.append(facts.count()) or facts.join(targets, on, how)
+
+    def job(stream):
+        return activity.track_rates(stream, frame(spark, "subscriptions", [(1, "busy", 1, 5, 2, 3)]), rates, 120)
+
+    monkeypatch.setattr(activity, "prepare_lookup", counting_lookup)
+    deliver(job, *(message(number, number / 10) for number in range(1200)))
+    deliver(job, message(0, 120))
+    assert joined == [2, 1]
+    assert [count for _, count in tuples(rates.read(), "window_start_us", "message_count")] == [600, 1200, 601, 1]
 
 
 def test_a_session_spans_restarts_and_ends_to_the_microsecond(spark, tmp_path, deliver):

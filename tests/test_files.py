@@ -1,21 +1,26 @@
+import contextlib
 import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lullwatch.archive import writers
 from lullwatch.archive.store import BYTE_ORDER_MARK, Archive
-from lullwatch.functions.clock import DAY, HOUR, MINUTE
+from lullwatch.functions.clock import DAY, HOUR, MINUTE, SECOND
 from lullwatch.operators import shards
 from lullwatch.operators.windows import WINDOW, check_lines, valid_lines
 from lullwatch.plans import files, files_sql
 from lullwatch.sources.results import AppendTable, VersionedTable
+from lullwatch.sources.tables import read_table
 from lullwatch.sources.topics import Topic
-from lullwatch.streaming.windowed_text import SET_ASIDE_LINES
+from lullwatch.streaming.windowed_text import SET_ASIDE_LINES, pane_manifest, stream_text
 from tests.compare import assert_matches_sql, tuples
 from tests.tables import SINKS, frame, write_tables
 
+pytestmark = pytest.mark.usefixtures("forced_restarts")
+
 TEN_O_CLOCK = (10 * HOUR, 10 * HOUR + 5 * MINUTE)
 NEXT_DAY = (TEN_O_CLOCK[0] + DAY, TEN_O_CLOCK[1] + DAY)
 LAST_HOUR = (23 * HOUR, DAY)
@@ -101,17 +106,18 @@ def test_input_without_a_window_is_refused(spark, sinks):
 
 
 @pytest.mark.parametrize(
-    ("prefix", "width", "names"),
+    ("prefix", "suffix", "width", "names"),
     [
-        ("dir/out", "5 minutes", ["out-10:00-10:05-0-of-1"] * 2),
-        ("dir/", "5 seconds", ["-10:00-10:00-0-of-1"] * 2),
+        ("dir/out", "", "5 minutes", ["out-10:00-10:05-0-of-1"] * 2),
+        ("dir/", ".log", "5 seconds", ["-10:00-10:00-0-of-1.log"] * 2),
     ],
 )
-def test_any_windowed_frame_can_be_written(spark, archive, prefix, width, names):
+def test_any_windowed_frame_can_be_written(spark, archive, prefix, suffix, width, names):
     rows = spark.createDataFrame([(TEN_O_CLOCK[0], "a"), (NEXT_DAY[0], "b")], "at long, value string")
     with pytest.raises(ValueError, match="window"):
         writers.write_text(rows, "value", archive, prefix)
-    writers.write_text(rows.withColumn("window", F.window(F.timestamp_micros("at"), width)), "value", archive, prefix)
+    windowed = rows.withColumn("window", F.window(F.timestamp_micros("at"), width))
+    writers.write_text(windowed, "value", archive, prefix, suffix=suffix)
     assert on_disk(archive) == list(zip(names, [b"a\n", b"b\n"]))
 
 
@@ -240,3 +246,69 @@ def test_a_replay_reads_each_current_file_once(spark, valid, sinks, archive, tmp
     assert tuples(Topic(spark, tmp_path / "topic").read(), "payload", "attributes") == [
         (text.encode(), None) for text in ("", "dummy\r", "next", f"{BYTE_ORDER_MARK}dummy")
     ]
+
+
+def test_lines_that_merges_carry_over_are_published_once(spark, valid, sinks, archive, tmp_path, crash_once):
+    texts = [f"{BYTE_ORDER_MARK}{number}\nsame" for number in range(15)]
+    lines = [line(number, text, sink_id=3) for number, text in enumerate(texts)]
+    writers.write_lines(valid(*lines[:12]), sinks, archive)
+    writers.merge_lines(valid(lines[12]), sinks, archive)
+    crash_once("/topic/")
+    with pytest.raises(Exception, match="staged crash"):
+        files.replay_archive(spark, archive.folder.path, str(tmp_path))
+    writers.merge_lines(valid(lines[13]), sinks, archive)
+    writers.merge_lines(valid(lines[14]).withColumn("num_shards", F.lit(1)), sinks, archive)
+
+    totals = files.replay_archive(spark, archive.folder.path, str(tmp_path))
+    assert tuples(totals, "lines_read", "published_count") == [(30, 30)]
+    published = tuples(Topic(spark, tmp_path / "topic").read(), "payload")
+    assert published == sorted((part.encode(),) for text in texts for part in text.split("\n"))
+
+
+def test_reading_some_files_opens_no_others(valid, sinks, archive):
+    writers.write_lines(valid(line(1, "wanted"), line(2, "other", NEXT_DAY)), sinks, archive)
+    wanted, other = (archive.manifest().where(f"window_start_us = {start}") for start, _ in (TEN_O_CLOCK, NEXT_DAY))
+    # The damage is made up for the test: opening this file would now fail its checksum.
+    with open(archive.folder.child(other.first().path), "wb") as file:
+        file.write(b"wrong\n")
+    assert tuples(archive.read(wanted), "line_text") == [("wanted",)]
+
+
+def test_no_round_of_late_lines_reads_the_source_again(spark, tmp_path, monkeypatch):
+    rounds, merge_lines = [], writers.merge_lines
+    monkeypatch.setattr(writers, "merge_lines", lambda rows, *rest: rounds.append(rows) or merge_lines(rows, *rest))
+    lines = [line(day, str(day), arrival_us=day * DAY) for day in (0, 2, 10, 1)]
+    files.merge_late_lines(spark, write_tables(tmp_path, window_lines=lines, file_sinks=SINKS), str(tmp_path))
+    assert ["window_lines.parquet" in str(rows.inputFiles()) for rows in rounds] == [True, False, False, False]
+    assert on_disk(Archive(spark, tmp_path / "archive"))[0][1] == b"0\n1\n2\n10\n"
+
+
+def test_every_fired_pane_is_written_once_through_a_crash(spark, data_dir, tmp_path, crash_once):
+    crash_once("/carried/after-", 2)
+    with contextlib.suppress(StreamingQueryException):
+        files.stream_pane_files(spark, data_dir, str(tmp_path))
+    written = files.stream_pane_files(spark, data_dir, str(tmp_path))
+    assert_matches_sql(written.drop("file_count"), files_sql.FIRED_PANE_SIZES, data_dir)
+    limits = written.join(read_table(spark, data_dir, "file_sinks"), "sink_id")
+    assert limits.where("num_shards > 0 AND file_count > num_shards").isEmpty()
+
+    root = tmp_path / "files"
+    found = {str(file.relative_to(root)): file.read_bytes() for file in root.glob("**/window=*/*")}
+    assert tuples(pane_manifest(spark, root).read(), "path", "line_count", "byte_count") == sorted(
+        (path, content.count(b"\n"), len(content)) for path, content in found.items()
+    )
+
+
+def test_one_call_writes_a_windowed_stream_below_its_prefix_and_resumes_its_open_pane(spark, tmp_path):
+    source, root = AppendTable(spark, tmp_path / "source", "arrival_ts timestamp, value string"), tmp_path / "a root"
+
+    def deliver(**seconds):
+        source.append(spark.createDataFrame([(at, text) for text, at in seconds.items()], ["arrival_ts", "value"]))
+        rows = source.stream().withColumn("window", F.window(F.timestamp_seconds(F.lit(1)), "5 seconds"))
+        stream_text(rows, "value", root, "gs://../my 100%/out", delay_seconds=60, num_shards=1, suffix=".gz")
+        folder = root / f"gs_/my 100%/sink=0/window=0_{5 * SECOND}"
+        return {file.name: sorted(file.read_text().split()) for file in folder.glob("*")}
+
+    assert deliver(a=0) == {}
+    assert deliver(b=59, c=60, d=900) == {"out-pane-0-shard-0-of-1.gz": ["a", "b"], "out-pane-1-shard-0-of-1.gz": ["c"]}
+    assert deliver(e=960)["out-pane-2-shard-0-of-1.gz"] == ["d"]

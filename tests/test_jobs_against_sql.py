@@ -5,6 +5,8 @@ from lullwatch.plans import activity, audits, files, idleness, monitoring, traff
 from tests.compare import assert_matches_sql
 from tests.statements import STATEMENTS
 
+pytestmark = pytest.mark.usefixtures("forced_restarts")
+
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_matches_its_statement(spark, data_dir, job):

@@ -11,12 +11,11 @@ from lullwatch.operators.panes import with_delay
 from lullwatch.plans import monitoring
 from lullwatch.schemas import MESSAGES
 from lullwatch.sources.results import AppendTable
-from lullwatch.sources.topics import Topic
-from lullwatch.streaming import recorded
-from lullwatch.streaming.branches import run
+from lullwatch.sources.topics import SEGMENT_SECONDS, Topic
+from lullwatch.streaming import branches
+from lullwatch.streaming.branches import read_until, run
 from lullwatch.streaming.monitor import Monitor
 from lullwatch.streaming.panes import LIVE_PANES, recorded_panes
-from lullwatch.streaming.recorded import replay
 from tests.compare import tuples
 from tests.tables import frame, message, write_tables
 
@@ -62,7 +61,7 @@ def test_the_recorded_monitor_forwards_at_once_and_keeps_its_pane_across_restart
     assert sent(monitor.forwarded) == [(1, b"a"), (4, b"b"), (5, b"c"), (11, b"d"), (30, b"e")]
     assert sent(monitor.heartbeats) == [(6, b"dummy"), (12, b"dummy"), (17, b"dummy")]
     assert sent(monitor.signals) == [(17, b"1")]
-    assert len(list((tmp_path / "export").iterdir())) == 1
+    assert len(list(tmp_path.glob("export/[0-9]*/*"))) == 1
 
 
 def test_the_recorded_clock_refuses_a_message_without_an_arrival_time(spark, tmp_path):
@@ -72,22 +71,6 @@ def test_the_recorded_clock_refuses_a_message_without_an_arrival_time(spark, tmp
         run(counting(counts)(source.subscribe()), tmp_path / "checkpoint")
 
 
-@pytest.mark.parametrize("batches", [1, 2, 7])
-def test_batch_boundaries_do_not_change_the_panes(spark, tmp_path, batches):
-    counts = AppendTable(spark, tmp_path / "counts", PANE_COUNTS)
-    replay(arrivals(spark, *TIMELINE), counting(counts), tmp_path, batches)
-    assert len(counts.folder.names()) == batches
-    assert tuples(counts.read()) == [(1 * SECOND, 3), (7 * SECOND, 2), (12 * SECOND, 1)]
-
-
-def test_a_larger_log_is_replayed_in_more_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(recorded, "input_bytes", lambda log: 4 * recorded.MICRO_BATCH_BYTES + 1)
-    counts = AppendTable(spark, tmp_path / "counts", PANE_COUNTS)
-    replay(arrivals(spark, *range(20)), counting(counts), tmp_path)
-    assert len(counts.folder.names()) == 5
-    assert tuples(counts.read(), "message_count") == [(5,)] * 3
-
-
 def test_a_row_from_the_past_counts_now_and_old_state_is_cleared(spark, tmp_path):
     source, counts = Topic(spark, tmp_path / "source"), AppendTable(spark, tmp_path / "counts", PANE_COUNTS)
     batches = [(0, 20), (2,), (40,), (60,)]
@@ -172,3 +155,60 @@ def test_a_failing_branch_stops_the_whole_live_monitor(spark, tmp_path, crash_on
         run(monitor.live(), tmp_path / "checkpoint", 0.1, soon(lambda: False))
     assert not spark.streams.active
     assert spark.conf.getAll == settings
+
+
+def test_panes_fire_on_time_after_a_day_of_consumed_heartbeats(spark, tmp_path):
+    monitor, log = Monitor.in_folder(spark, tmp_path, 1), AppendTable(spark, tmp_path / "panes", LIVE_PANES)
+    source, checkpoint, now = Topic(spark, tmp_path / "source"), tmp_path / "checkpoint", int(time.time())
+    for second in range(now - 88_000, now - 1600, 5):
+        batch = tmp_path / f"foo/{second // SEGMENT_SECONDS:010d}/monitor-heartbeats.{second}"
+        batch.mkdir(parents=True)
+    # This file is made up for the test. It is no Parquet, so a query that listed it would fail.
+    (batch / "part-0").write_text("consumed")
+    (checkpoint / f"read-until/{now - 1000}").mkdir(parents=True)
+
+    source.publish(arrivals(spark, 1, 4), "test", "0")
+    monitor.watch(checkpoint, 0.1, soon(lambda: len(log.folder.names()) >= 2), log, source)
+    assert tuples(log.read(), "pane_number", "message_count", "fed_back")[:2] == [(1, 2, 0), (2, 1, 1)]
+    assert (sent(monitor.forwarded), source.read().count()) == ([(1, b"a"), (4, b"b")], 2)
+    assert read_until(spark, checkpoint) >= now - branches.CLOCK_SKEW_SECONDS
+    assert monitor.heartbeats.consumed(read_until(spark, checkpoint))[-1] == str(batch.parent)
+
+
+def test_the_loop_goes_on_across_shifts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(branches, "SHIFT_SECONDS", 4)
+    monitor, log = Monitor.in_folder(spark, tmp_path, 3), AppendTable(spark, tmp_path / "panes", LIVE_PANES)
+    monitor.heartbeats.publish(arrivals(spark, 1, 4), "test", "0")
+    monitor.watch(tmp_path / "checkpoint", 0.1, soon(lambda: len(log.folder.names()) >= 2), log)
+    assert tuples(log.read(), "pane_number", "message_count", "fed_back") == [(1, 2, 0), (2, 1, 1)]
+
+
+def test_each_branch_runs_in_a_scheduler_pool_of_its_own(spark, tmp_path):
+    source, pools = Topic(spark, tmp_path / "source"), set()
+    source.publish(arrivals(spark, 1), "test", "0")
+
+    def note_pool(_):
+        pools.add(spark.sparkContext.getLocalProperty("spark.scheduler.pool"))
+
+    run([branches.Branch(name, source.subscribe(), note_pool) for name in "ab"], tmp_path)
+    note_pool(None)
+    assert pools == {f"{tmp_path}/a", f"{tmp_path}/b", None}
+
+
+def test_a_chain_shuts_down_in_order_and_loses_nothing_in_a_crash(spark, tmp_path, crash_once):
+    data_dir = write_tables(tmp_path, messages=[message(1, 0, payload) for payload in (b"ab", b"dummy", None, b"\xff")])
+    crash_once("/stage-2/topics/bq_topic/")
+    with pytest.raises(StreamingQueryException, match="staged crash"):
+        monitoring.drain_monitor_chain(spark, data_dir, str(tmp_path), delay_seconds=1)
+    assert not spark.streams.active
+
+    stages = tuples(monitoring.drain_monitor_chain(spark, data_dir, str(tmp_path), delay_seconds=1))
+    assert [stage[:4] for stage in stages] == [(1, 4, 3, 5), (2, 3, 3, 5)]
+    assert all(fired == heartbeats >= 2 and 1 <= idle <= fired for *_, fired, heartbeats, idle in stages)
+    first, second = (tuples(AppendTable(spark, tmp_path / f"stage-{n}/panes", LIVE_PANES).read())[-1] for n in (1, 2))
+    assert first[2] <= second[1]
+    assert tuples(monitoring.drain_monitor_chain(spark, data_dir, str(tmp_path), delay_seconds=1)) == stages
+
+
+def test_a_chain_over_an_empty_log_fires_nothing(spark, tmp_path):
+    assert tuples(monitoring.drain_monitor_chain(spark, write_tables(tmp_path))) == [(n, *[0] * 6) for n in (1, 2)]

@@ -9,9 +9,9 @@ from lullwatch.functions import payloads
 from lullwatch.operators.dumps import parse_dump_lines
 from lullwatch.operators.messages import forward_payloads
 from lullwatch.plans.audits import heartbeat_filter_audit, quarantine_malformed_payloads
-from lullwatch.plans.messages import import_message_dump
+from lullwatch.plans.messages import import_message_dump, load_json_payloads
 from lullwatch.schemas import MESSAGES
-from lullwatch.sources.results import VersionedTable
+from lullwatch.sources.results import AppendTable, VersionedTable
 from lullwatch.sources.topics import Topic
 from tests.compare import tuples
 from tests.tables import PAYLOADS, frame, message, write_tables
@@ -31,7 +31,7 @@ DUMP_LINES = {
         dump_line(extra={"messageId": [1]}, seal="x"),
         dump_line(messageId=12),
         dump_line(data=None),
-        dump_line(data=""),
+        *(dump_line(data=text) for text in ("", "true", "1234")),
         dump_line(data="AAAA" * 300_000),
         *(dump_line(attributes=other) for other in (None, "", '{"k":"v"}', 3, [{"k": "v"}], {"k": {"n": 1}})),
     ],
@@ -61,7 +61,7 @@ DUMP_LINES = {
             "01-01T00:00:00+00:00",
         )
     ],
-    "bad_data": [dump_line(data=bad) for bad in ("aGk", "aGk=\n", "a===", "====", "aG=k", "-_-_", {})],
+    "bad_data": [dump_line(data=bad) for bad in ("aGk", "aGk=\n", "a===", "====", "aG=k", "-_-_", {}, True, 1234)],
 }
 
 
@@ -105,7 +105,8 @@ def test_dump_lines_get_the_status_of_their_first_fault(spark, status):
 def test_imported_messages_keep_their_attributes(spark, tmp_path):
     repeated_key = dump_line(messageId="13").replace('"k": "v"', '"k": "old", "k": "v"')
     lines = [(1, 7, dump_line()), (2, 7, dump_line(attributes='{"k":"v"}')), (3, 7, repeated_key)]
-    import_message_dump(spark, write_tables(tmp_path, dump_lines=lines), str(tmp_path))
+    imported = import_message_dump(spark, write_tables(tmp_path, dump_lines=lines), str(tmp_path))
+    assert tuples(imported, "dump_line_id", "attribute_count") == [(1, 1), (2, 0), (3, 1)]
     topic = Topic(spark, tmp_path / "topic").read()
     assert tuples(topic, "message_id", F.unix_micros("publish_ts"), "payload", "attributes") == [
         (12, 1_500_000, b"hi", None),
@@ -123,3 +124,30 @@ def test_rows_that_are_set_aside_can_be_recovered_whole(spark, tmp_path, job, ta
     job(spark, write_tables(tmp_path, messages=log), str(tmp_path))
     stored = VersionedTable(spark, tmp_path / table, MESSAGES).read()
     assert tuples(stored, "payload", "attributes") == [(payload, {"k": "v"})]
+
+
+def test_json_payloads_are_loaded_only_if_every_field_has_its_type(spark, tmp_path):
+    def reading(unit='"C"', value="1", ok="true", more=""):
+        return f'{{"unit": {unit}, "reading": {value}, "ok": {ok}{more}}}'.encode()
+
+    # These payloads are made up for the test, and most are broken on purpose.
+    loaded = {
+        b" \n" + reading() + b"\t\r": ("C", 1.0, True),
+        reading(r'"\"_\u00e9\\"', "-2.5E+1", "false"): ('"_\xe9\\', -25.0, False),
+        reading('""', "1" + "0" * 30, more=', "Unit": 1, "x": {"ok": 1, "ok": 2}'): ("", 1e30, True),
+        reading("null", more=r', "\u0075nit": "true"'): ("true", 1.0, True),
+        reading('"' + "\\n" * 200_000 + '"'): ("\n" * 200_000, 1.0, True),
+    }
+    bad_fields = [b"{}", reading("1"), reading("[]"), reading(value='"1"'), reading(value="1e999"), reading(ok="1")]
+    bad_fields += [reading(ok='"true"'), reading(more=', "ok": null'), reading().replace(b"ok", b"OK")]
+    not_json = [None, b"", b"null", b"[" + reading() + b"]", reading() * 2, reading()[:-1], reading(more=",")]
+    not_json += [reading(value="NaN"), reading(value="01"), reading("'C'"), reading().replace(b"C", b"\xff")]
+    expected = {payload: ("loaded", *fields) for payload, fields in loaded.items()}
+    expected |= {payload: ("bad_fields", None, None, None) for payload in bad_fields}
+    expected |= {payload: ("not_json", None, None, None) for payload in not_json}
+
+    log = [message(key, 0, payload, attributes=[("k", "v")]) for key, payload in enumerate([*expected, b"dummy"])]
+    result = load_json_payloads(spark, write_tables(tmp_path, messages=log), str(tmp_path))
+    assert [row[3:] for row in tuples(result)] == list(expected.values())
+    rejects = tuples(AppendTable(spark, tmp_path / "rejects", MESSAGES).read(), "message_id", "payload", "attributes")
+    assert [row[1:] for row in rejects] == [(payload, {"k": "v"}) for payload in bad_fields + not_json]

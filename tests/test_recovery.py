@@ -8,6 +8,8 @@ from tests.compare import assert_matches_sql, tuples
 from tests.statements import STATEMENTS
 from tests.tables import message, write_tables
 
+pytestmark = pytest.mark.usefixtures("forced_restarts")
+
 
 @pytest.mark.parametrize(
     ("job", "failing_output", "nth_write", "moment"),
@@ -61,8 +63,10 @@ def test_reruns_after_a_crash_lose_and_repeat_nothing(
 def test_a_message_that_joins_an_exported_pane_later_is_still_exported_once(spark, tmp_path):
     def export(*log):
         batches = idleness.export_on_idle(spark, write_tables(tmp_path / str(len(log)), messages=log), str(tmp_path))
-        return tuples(batches, "exported_us", "row_count")
+        return tuples(batches, "batch_number", "exported_us", "row_count")
 
-    assert export(message(1, 0)) == [(5 * SECOND, 1)]
-    assert export(message(1, 0), message(2, 0)) == [(None, 1), (5 * SECOND, 1)]
-    assert export(message(1, 0), message(2, 0), message(3, 6, b"dummy")) == [(5 * SECOND, 1), (11 * SECOND, 1)]
+    first, log = (1, 5 * SECOND, 1), [message(1, 0), message(2, 0), message(3, 6, b"dummy"), message(4, 20)]
+    assert export(*log[:1]) == [first]
+    assert export(*log[:2]) == [first, (2, None, 1)]
+    assert export(*log[:3]) == [first, (2, 11 * SECOND, 1)]
+    assert export(*log) == [first, (2, 11 * SECOND, 1), (3, 25 * SECOND, 1)]
