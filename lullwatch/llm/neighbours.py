@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from lullwatch.llm.frames import shuffle_partitions
 
-# The number of components in one block of vectors, and in one group of queries.
+# About the most components in one block of vectors, and in one group of queries.
 BLOCK_VALUES = 1 << 20
-GROUP_VALUES = 1 << 16
+GROUP_VALUES = 1 << 20
 _LEAST_WIDTH = 64
 _QUERIES_PER_PASS = 256
 _QUERIES_AT_ONCE = 8
@@ -116,7 +116,10 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    (vectors, blocks), (queries, groups) = _deal(vectors, "block", BLOCK_VALUES), _deal(queries, "group", GROUP_VALUES)
+    vectors, blocks = _deal(vectors, "block", BLOCK_VALUES)
+    # Every group gets a copy of every block, so groups are no smaller than it takes to keep all cores busy.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    queries, groups = _deal(queries, "group", GROUP_VALUES, least_parts=math.ceil(cores / blocks))
     tile = ("width", "block", "group")
 
     def search_tile(block: pa.Table, group: pa.Table) -> pa.Table:
@@ -179,14 +182,14 @@ def _best(vectors: np.ndarray, query: np.ndarray, places: np.ndarray, k: int) ->
     return places[best], scores[best]
 
 
-def _deal(rows: DataFrame, name: str, values_per_part: int) -> tuple[DataFrame, int]:
+def _deal(rows: DataFrame, name: str, values_per_part: int, least_parts: int = 1) -> tuple[DataFrame, int]:
     """The usable vectors with their ``width`` and the part ``name`` that they belong to, and the number of parts."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
     rows = rows.select(F.col("vec_id").cast("long"), vector, F.size(vector).alias("width"))
     values = rows.agg(F.sum(F.greatest("width", F.lit(_LEAST_WIDTH)))).first()[0] or 1
-    parts = math.ceil(values / values_per_part)
+    parts = max(math.ceil(values / values_per_part), least_parts)
     return rows.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
 
 
