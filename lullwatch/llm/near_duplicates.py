@@ -22,7 +22,7 @@ from lullwatch.llm.arrays import binary_rows, flat_bytes, offsets_of, ranges
 from lullwatch.llm.components import connected_components
 from lullwatch.llm.dart_minhash import WEIGHTINGS, shingles, signatures
 from lullwatch.llm.frames import columns_of, text_or_empty
-from lullwatch.operators.joins import join_weighted
+from lullwatch.operators.joins import join_salted, join_weighted
 from lullwatch.session import cut_and_measure, cut_and_release, cut_lineage
 
 # A block holds about this much text. Each document counts for a little more, which bounds their number too.
@@ -161,7 +161,7 @@ def _with_class(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _links(guests: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    meetings = guests.join(candidates.hint("merge"), "doc_id").groupBy("meeting")
+    meetings = join_salted(guests, candidates, ["doc_id"]).groupBy("meeting")
     return cut_and_release(meetings.applyInArrow(lambda rows: _join_classes(rows, similarity), "node long, root long"))
 
 
