@@ -31,6 +31,7 @@ from lullwatch.llm.warc_frames import (
 )
 from lullwatch.operators.joins import join_salted, lookup
 from lullwatch.session import cut_lineage
+from lullwatch.sources.folders import Folder
 
 # Spark hands a file to a task in one piece. A larger one is streamed by the task itself.
 WHOLE_FILE_BYTES = 64 << 20
@@ -125,6 +126,9 @@ def write_warc(pages: DataFrame, path: str, revisit_bytes: int = 1000, date: dat
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     frames = owned.mapInArrow(lambda batches: _frames(batches, stamp), "frame binary")
     frames.select(F.col("frame").cast("string")).write.options(maxRecordsPerFile=0, compression="none").text(path)
+    folder = Folder(pages.sparkSession, path)
+    for name in folder.names():
+        folder.adopt(folder.child(name), f"{name.removesuffix('.txt')}.warc.zst")
 
 
 def _frames(pages: Iterable[pa.RecordBatch], stamp: str) -> Iterator[pa.RecordBatch]:

@@ -110,7 +110,7 @@ def test_every_payload_survives_a_round_trip(spark, tmp_path, monkeypatch, confi
 def test_written_files_start_with_their_dictionary_and_are_plain_zstandard(spark, tmp_path):
     rows = [(key, "http://a.example/", prose(random.Random(key), 200)) for key in range(100)]
     write_warc(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{tmp_path}/out")
-    [data] = [file.read_bytes() for file in tmp_path.glob("out/part-*")]
+    [data] = [file.read_bytes() for file in tmp_path.glob("out/*.warc.zst")]
     magic, size = struct.unpack("<II", data[:8])
     decoder = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(zstandard.decompress(data[8 : 8 + size])))
     plain = decoder.stream_reader(data, read_across_frames=True).read()
