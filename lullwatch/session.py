@@ -19,8 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default type, this one has statistics, so that filters on time can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Only narrow rows reach Python, and measuring a batch after each one costs more than sending it.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Streams build the same plans for every batch. These three make that cheap and reuse the code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
