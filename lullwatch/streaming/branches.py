@@ -159,5 +159,7 @@ def _own_pool(spark: SparkSession, name: str) -> Iterator[None]:
 
 
 def _last_look(query: StreamingQuery) -> float:
-    progress = query._jsq.lastProgress()
-    return datetime.fromisoformat(progress.timestamp()).timestamp() if progress else 0
+    """The first trigger does not count, since it may only have repeated an unfinished batch without looking."""
+    if len(query._jsq.recentProgress()) < 2:
+        return 0
+    return datetime.fromisoformat(query._jsq.lastProgress().timestamp()).timestamp()

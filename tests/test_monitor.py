@@ -212,3 +212,13 @@ def test_a_chain_shuts_down_in_order_and_loses_nothing_in_a_crash(spark, tmp_pat
 
 def test_a_chain_over_an_empty_log_fires_nothing(spark, tmp_path):
     assert tuples(monitoring.drain_monitor_chain(spark, write_tables(tmp_path))) == [(n, *[0] * 6) for n in (1, 2)]
+
+
+def test_a_run_that_only_repeats_an_unfinished_batch_has_not_looked_for_input(spark, tmp_path, crash_once):
+    monitor = Monitor.in_folder(spark, tmp_path)
+    monitor.heartbeats.publish(arrivals(spark, 1), "test", "0")
+    forwarding, _ = monitor.live()
+    crash_once("/bq_topic/")
+    with pytest.raises(StreamingQueryException, match="staged crash"):
+        run([forwarding], tmp_path)
+    assert run([forwarding], tmp_path, 86_400, soon(lambda: spark.streams.active[0].lastProgress)) == 0
