@@ -104,30 +104,15 @@ def sample_suffixes(
     layout: Layout, data: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, batch_bytes: int
 ) -> Iterator[np.ndarray]:
     """The entries of all strings of the documents in ``data``, in text order, for ``batch_bytes`` at a time."""
-    size, reach = layout.min_bytes, layout.reach
-    for base in range(0, len(data) - size + 1, batch_bytes):
-        text = data[base : base + batch_bytes + size - 1]
-        starts = range(0, len(text) - size + 1, _CACHE_SIZED)
-        chosen = np.concatenate([at + _anchor_places(layout, text[at : at + _CACHE_SIZED + size - 1]) for at in starts])
-        first, count = runs(chosen)
-        anchor = chosen[first].astype(np.int64)
-        doc = np.searchsorted(offsets, base + anchor, "right") - 1
-        stop = np.minimum(first + count, offsets[doc + 1] - base - size + 1)
-        first = np.maximum(first, offsets[doc] - base)
-        first, stop, anchor, doc = (values[first < stop] for values in (first, stop, anchor, doc))
-        if not len(anchor):
-            continue
-        entries = np.zeros(len(anchor), layout.entry)
-        entries["doc_id"] = doc_ids[doc]
-        entries["offset"] = base + anchor - reach - offsets[doc]
-        entries["fresh"] = ((1 << (stop - first)) - 1) << (first - anchor + reach)
-        entries["context"] = sliding_window_view(np.pad(text, reach), reach + size)[anchor]
-        yield _fold_periods(entries, doc)
-
-
-def suffix_array(layout: Layout, entries: np.ndarray) -> np.ndarray:
-    """Sort entries by their suffixes. Parts that are sorted already are merged in linear time."""
-    return entries.take(np.argsort(layout.anchors(entries), kind="stable"))
+    for base in range(0, len(data) - layout.min_bytes + 1, batch_bytes):
+        text = data[base : base + batch_bytes + layout.min_bytes - 1]
+        if len(entries := _sample_stretch(layout, text, offsets - base, doc_ids)):
+            yield entries
+
+
+def sort_suffixes(layout: Layout, entries: np.ndarray) -> None:
+    """Turn ``entries`` into a suffix array."""
+    _opaque(entries)[:] = _opaque(entries).take(np.argsort(layout.anchors(entries), kind="stable"))
 
 
 def merge_scan(layout: Layout, batch: np.ndarray, levels: Sequence[np.ndarray] = ()) -> None:
@@ -143,17 +128,23 @@ def merge_scan(layout: Layout, batch: np.ndarray, levels: Sequence[np.ndarray] =
         known = layout.anchors(level)
         first = np.searchsorted(known, distinct, "left")
         found.append((first, np.searchsorted(known, distinct, "right") - first))
-    shared = np.flatnonzero(sum(count for _, count in found) > 1)
-    arrays = [batch, *levels]
-    places = [ranges(first[shared], count[shared]) for first, count in found]
-    run = np.concatenate([np.repeat(shared, count[shared]) for _, count in found])
-    matches = np.concatenate([array.take(at) for array, at in zip(arrays, places)])
-    order = np.argsort(run, kind="stable")
-    struck = np.zeros(len(matches), np.uint64)
-    struck[order] = _repeated_strings(layout, matches.take(order), run[order])
-    for array, at, bits in zip(arrays, places, np.split(struck, np.cumsum([len(at) for at in places]))):
-        array["fresh"][at] &= ~bits
-        array["repeated"][at] |= bits
+    sizes = sum(count for _, count in found)
+    shared, arrays = np.flatnonzero(sizes > 1), [batch, *levels]
+    for group in np.split(shared, runs(np.cumsum(sizes[shared]) // _CACHE_SIZED)[0][1:]):
+        places = [ranges(first[group], count[group]) for first, count in found]
+        run = np.concatenate([np.repeat(group, count[group]) for _, count in found])
+        matches = joined([array.take(at) for array, at in zip(arrays, places)])
+        order = np.argsort(run, kind="stable")
+        struck = np.zeros(len(matches), np.uint64)
+        struck[order] = _repeated_strings(layout, matches.take(order), run[order])
+        for array, at, bits in zip(arrays, places, np.split(struck, np.cumsum([len(at) for at in places]))):
+            array["fresh"][at] &= ~bits
+            array["repeated"][at] |= bits
+
+
+def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """Arrays of entries, one after the other."""
+    return np.concatenate(list(map(_opaque, parts))).view(parts[0].dtype)
 
 
 class Family:
@@ -169,24 +160,27 @@ class Family:
 
     def fresh_levels(self) -> list[np.ndarray]:
         """The levels to store. Entries that lost all their strings go, since packing would drop their anchors."""
-        return [level.compress(level["fresh"] != 0) for level in self.levels if level["fresh"].any()]
+        return [_still_fresh(level) for level in self.levels if level["fresh"].any()]
 
-    def add(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def add(self, batch: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index a batch, and return the ``doc_id``, start and end of the spans that it shows to be repeated.
 
         Only fresh strings are kept, so any number of copies takes the room of one.
         """
-        batch = suffix_array(self.layout, entries)
+        sort_suffixes(self.layout, batch)
         merge_scan(self.layout, batch, self.levels)
         spans = [self._take_spans(array) for array in (batch, *self.levels)]
-        level = batch.compress(batch["fresh"] != 0)
+        level = _still_fresh(batch)
         while self.levels and len(self.levels[-1]).bit_length() <= len(level).bit_length():
-            older = self.levels.pop()
-            level = suffix_array(self.layout, np.concatenate([older.compress(older["fresh"] != 0), level]))
+            level = self._merge(_still_fresh(self.levels.pop()), level)
         if len(level):
             self.restore(level)
         return tuple(np.concatenate(column) for column in zip(*spans))
 
+    def _merge(self, older: np.ndarray, newer: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.layout.anchors(older), self.layout.anchors(newer))
+        return np.insert(_opaque(older), places, _opaque(newer)).view(older.dtype)
+
     def _take_spans(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The strings of one entry all overlap, so those that are repeated cover one span."""
         marked = entries.compress(entries["repeated"] != 0)
@@ -196,6 +190,24 @@ class Family:
         return marked["doc_id"], marked["offset"] + first, end
 
 
+def _sample_stretch(layout: Layout, text: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """``offsets`` says where the documents start, counted from the start of ``text``, which may cut through them."""
+    size, reach = layout.min_bytes, layout.reach
+    starts = range(0, len(text) - size + 1, _CACHE_SIZED)
+    anchor = np.concatenate([at + _anchor_places(layout, text[at : at + _CACHE_SIZED + size - 1]) for at in starts])
+    first, count = runs(anchor)
+    anchor = anchor[first].astype(np.int64)
+    doc = np.searchsorted(offsets, anchor, "right") - 1
+    first, stop = np.maximum(first, offsets[doc]), np.minimum(first + count, offsets[doc + 1] - size + 1)
+    first, stop, anchor, doc = (values[first < stop] for values in (first, stop, anchor, doc))
+    entries = np.zeros(len(anchor), layout.entry)
+    entries["doc_id"] = doc_ids[doc]
+    entries["offset"] = anchor - reach - offsets[doc]
+    entries["fresh"] = ((1 << (stop - first)) - 1) << (first - anchor + reach)
+    entries["context"] = sliding_window_view(np.pad(text, reach), reach + size)[anchor]
+    return _fold_periods(entries, doc)
+
+
 def _anchor_places(layout: Layout, text: np.ndarray) -> np.ndarray:
     """Where the anchor of each string of ``text`` starts. Of equal candidates, the first is taken."""
     count, words = len(text) - layout.anchor_bytes + 1, eight_byte_view(text).copy()
@@ -219,7 +231,7 @@ def _fold_periods(entries: np.ndarray, doc: np.ndarray) -> np.ndarray:
     leads = np.ones(len(entries), bool)
     leads[twins + 1] = (entries["context"][twins] != entries["context"][twins + 1]).any(axis=1)
     folded = entries.compress(leads)
-    folded["stretch"] = entries["offset"][np.append(leads[1:], True)] - folded["offset"]
+    folded["stretch"] = entries["offset"][np.roll(leads, -1)] - folded["offset"]
     return folded
 
 
@@ -249,6 +261,15 @@ def _bit_range(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.frexp((bits & (~bits + _ONE)).astype(float))[1] - 1, np.frexp(bits.astype(float))[1] - 1
 
 
+def _still_fresh(entries: np.ndarray) -> np.ndarray:
+    return entries.compress(entries["fresh"] != 0)
+
+
+def _opaque(entries: np.ndarray) -> np.ndarray:
+    """A view that numpy copies entry by entry, which is several times faster than field by field."""
+    return entries.view(f"V{entries.itemsize}")
+
+
 def _as_strings(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel()
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.llm.arrays import flat_bytes, offsets_of, runs
 from lullwatch.llm.frames import columns_of, shuffle_partitions, spare_name, unit_hash, utf8
-from lullwatch.llm.suffix_arrays import Family, Layout, merge_scan, sample_suffixes, suffix_array
+from lullwatch.llm.suffix_arrays import Family, Layout, joined, merge_scan, sample_suffixes, sort_suffixes
 from lullwatch.session import cut_and_release
 from lullwatch.sources.folders import Folder
 
@@ -199,7 +199,7 @@ def _entries(layout: Layout, rows: Iterable[pa.RecordBatch]) -> Iterator[np.ndar
 def _deal(layout: Layout, batches: Iterable[np.ndarray], width: int, first: int = 0) -> Iterator[pa.RecordBatch]:
     """Sort each batch, settle the copies within it, and cut it into one block per ``width`` buckets from ``first``."""
     for entries in batches:
-        entries = suffix_array(layout, entries)
+        sort_suffixes(layout, entries)
         merge_scan(layout, entries)
         entries, buckets = layout.route(entries, range(first, min(first + width * FAN_OUT, layout.buckets)))
         groups = buckets // width
@@ -242,10 +242,10 @@ def _batches(layout: Layout, blocks: Iterable[tuple]) -> Iterator[np.ndarray]:
         waiting.append(layout.unpack(block))
         size += len(waiting[-1])
         if size >= BATCH_ENTRIES:
-            batch, waiting, size = np.concatenate(waiting), [], 0
+            batch, waiting, size = joined(waiting), [], 0
             yield batch
     if waiting:
-        yield np.concatenate(waiting)
+        yield joined(waiting)
 
 
 def _finding_rows(count: int, **columns: Iterable) -> pa.RecordBatch:
