@@ -10,6 +10,9 @@ Memory is bounded by the size of a batch and of a bucket, whatever the corpus ho
 - Phrases that are frequent enough to overfill a bucket are spread over all of them.
 - No shuffle cuts a batch more than ``FAN_OUT`` ways. More buckets are reached in several hops,
   so that blocks stay large enough to compress.
+
+Where an entry is sent depends on what else is in its batch. So every task sorts its input first, and
+one that runs again after an executor was lost sends the very same blocks.
 """
 
 from __future__ import annotations
@@ -100,7 +103,8 @@ class SuffixIndex:
         widths = [1]
         while widths[0] * FAN_OUT < layout.buckets:
             widths.insert(0, widths[0] * FAN_OUT)
-        blocks = _texts(docs).mapInArrow(lambda rows: _deal(layout, _entries(layout, rows), widths[0]), _BLOCKS)
+        texts = _texts(docs).sortWithinPartitions("doc_id", "text")
+        blocks = texts.mapInArrow(lambda rows: _deal(layout, _entries(layout, rows), widths[0]), _BLOCKS)
         for wider, width in pairwise(widths):
             blocks = _shuffle(layout, blocks, wider).mapInArrow(partial(_deal_again, layout, width), _BLOCKS)
         if self.levels is not None:
@@ -169,7 +173,7 @@ def _shuffle(layout: Layout, blocks: DataFrame, width: int) -> DataFrame:
     first = F.col("bucket") * width
     bucket = first + F.pmod(F.xxhash64("block"), F.least(F.lit(width), layout.buckets - first))
     dealt = blocks.repartitionById(math.ceil(layout.buckets / per_task), F.floor(bucket / per_task).cast("int"))
-    return dealt.sortWithinPartitions("bucket", F.desc("stored"))
+    return dealt.sortWithinPartitions("bucket", F.desc("stored"), "block")
 
 
 def _spans_by_document(findings: DataFrame) -> DataFrame:
