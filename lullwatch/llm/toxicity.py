@@ -8,6 +8,7 @@ One weight vector scores a text, and ordered thresholds cut that score into grad
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,8 @@ MAX_WEIGHTS = 200_000
 _STEM_BYTES = 5
 _SEPARATORS = byte_set((string.whitespace + string.punctuation).encode())
 _PORTION_BYTES = 1 << 18
+_PORTION_ROWS = 256
+_GRADE_BITS = 32 - FEATURE_BITS
 # A feature is used only if its presence goes with higher grades by this many standard errors.
 _LEAST_EVIDENCE = 3.0
 
@@ -64,8 +67,8 @@ def fit_severity(
     that are null or out of range are ignored, and a document with several counts with the highest.
     A grade without examples is never predicted, so without any labels every text is harmless.
     """
-    if grades < 2:
-        raise ValueError("there must be at least two grades")
+    if not 2 <= grades <= 1 << _GRADE_BITS:
+        raise ValueError(f"there must be between 2 and {1 << _GRADE_BITS} grades")
     graded = labels.where(F.col("grade").between(0, grades - 1)).groupBy("doc_id")
     graded = graded.agg(F.max("grade").cast("int").alias("grade"))
     graded = cut_lineage(graded.join(docs.select("doc_id"), "doc_id", "left_semi"))
@@ -156,16 +159,27 @@ def _sample_features(
 
 def _select_features(sample: pa.Table, level: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
     """The features that speak for higher grades, and the sample's rows, columns and values for just those."""
-    row = pc.list_parent_indices(sample["features"]).to_numpy()
-    feature, value = (pc.list_flatten(sample[name]).to_numpy() for name in ("features", "values"))
-    keys = np.sort(feature.astype(np.int64) << 16 | level[row])
-    firsts, counts = runs(keys >> 16)
-    excess = np.add.reduceat(keys & 0xFFFF, firsts) - counts * level.mean()
+    small_level = level.astype(np.uint32)
+    keys = np.concatenate([f.view(np.uint32) << _GRADE_BITS | small_level[row] for row, f, _ in _entries(sample)])
+    keys.sort()
+    firsts, counts = runs(keys >> _GRADE_BITS)
+    excess = np.add.reduceat(keys % (1 << _GRADE_BITS), firsts, dtype=np.uint32) - counts * level.mean()
     evidence = (excess - level.max()) / (level.std() * np.sqrt(counts))
-    best = np.argsort(-evidence, kind="stable")[: min(MAX_WEIGHTS, np.count_nonzero(evidence > _LEAST_EVIDENCE))]
-    features = np.sort(keys[firsts[best]] >> 16).astype(np.int32)
-    known, column = _look_up(features, feature)
-    return features, (row[known], column, value[known])
+    telling = np.flatnonzero(evidence > _LEAST_EVIDENCE)
+    best = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_WEIGHTS]]
+    features, parts = np.sort(keys[firsts[best]] >> _GRADE_BITS).view(np.int32), []
+    for row, feature, value in _entries(sample):
+        known, column = _look_up(features, feature)
+        parts.append((row[known], column, value[known]))
+    return features, tuple(map(np.concatenate, zip(*parts)))
+
+
+def _entries(sample: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """The row, feature and value of each entry, for a few rows at a time."""
+    for start in range(0, len(sample), _PORTION_ROWS):
+        part = sample.slice(start, _PORTION_ROWS)
+        row = start + pc.list_parent_indices(part["features"]).to_numpy()
+        yield row, *(pc.list_flatten(part[name]).to_numpy() for name in ("features", "values"))
 
 
 def _look_up(features: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
