@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lullwatch.archive.pieces import FILE, in_pieces, worth_cutting
 from lullwatch.functions.payloads import payload_size
 from lullwatch.operators.joins import lookup
 from lullwatch.operators.windows import WINDOW, name_files
@@ -55,9 +56,9 @@ class Archive:
     def write(self, lines: DataFrame, sinks: DataFrame, batch_name: str | None = None) -> None:
         """Replace the windows of ``lines`` by one file per shard, with each ``line_text`` unescaped before an LF.
 
-        ``lines`` has the window columns, ``shard`` and ``num_shards``. If it has a ``position``, files
-        are ordered by it. If it has a ``line_id``, that is remembered with ``arrival_ts`` for later
-        merges. A write whose ``batch_name`` was used before is skipped.
+        ``lines`` has the window columns, ``shard`` and ``num_shards``. If it has the ``position`` that ``read``
+        gives, files are ordered by it. If it has a ``line_id``, that is remembered with ``arrival_ts`` for
+        later merges. A write whose ``batch_name`` was used before is skipped.
         """
         label = f"batch-{batch_name}" if batch_name else "write"
         if not (batch_name and self.folder.labelled(label)):
@@ -164,7 +165,7 @@ class Archive:
     ) -> None:
         def write_revision(draft: str, revision: str) -> None:
             _write_text(lines, draft)
-            files = _list_files(self.spark, draft, revision)
+            files = _list_files(self.spark, draft).withColumn("path", F.concat(F.lit(f"{revision}/"), "path"))
             if kept is not None:
                 files = files.unionByName(kept.select(*files.columns))
             index = {"manifest": name_files(files, sinks)}
@@ -189,27 +190,54 @@ def stored_size() -> Column:
 
 
 def _write_text(lines: DataFrame, path: str) -> None:
-    file_key, text = [*WINDOW, "shard"], F.col("line_text")
+    draft = Folder(lines.sparkSession, path)
+    if worth_cutting(lines, draft):
+        with in_pieces(lines, stored_size()) as cut:
+            _write_files(cut, path, ["piece"])
+        _join_pieces(draft)
+    else:
+        _write_files(lines, path, [])
+
+
+def _write_files(lines: DataFrame, path: str, cut_by: list[str]) -> None:
+    """Write one file for each shard and value of ``cut_by``, with which the name of its folder then ends."""
+    key, text = [*FILE, *cut_by], F.col("line_text")
     position = [F.isnull("position"), F.col("position")] if "position" in lines.columns else []
     order = F.struct(*position, text.startswith(BYTE_ORDER_MARK).alias("marked"))
-    whole_file = Window.partitionBy(*file_key)
+    whole_file = Window.partitionBy(*key)
     line_count = F.sum(stored_size() - payload_size(F.replace(text, F.lit("\n")))).over(whole_file)
-    mark = F.when(F.min(order).over(whole_file)["marked"], "marked")
     # Creating a file is slow however little it holds, so small partitions must not be merged.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartition(tasks, *file_key)
-        .withColumn("shard", F.concat_ws("-", "shard", F.lit("of"), "num_shards", F.lit("lines"), line_count, mark))
-        .sortWithinPartitions(*file_key, order)
-        .select(*file_key, "line_text")
-        .write.partitionBy(*file_key)
+        lines.repartition(tasks, *key)
+        .withColumn("shard", _shard_folder(line_count, F.min(order).over(whole_file)["marked"], *cut_by))
+        .sortWithinPartitions(*FILE, order)
+        .select(*FILE, "line_text")
+        .write.partitionBy(*FILE)
         .option("maxRecordsPerFile", 0)
         .text(path, compression="none", lineSep="\n")
     )
 
 
-def _list_files(spark: SparkSession, draft: str, revision: str) -> DataFrame:
-    """Describe the files of a revision by their paths and sizes, without opening them."""
+def _shard_folder(line_count: Column, marked: Column, *more: str) -> Column:
+    words = ["shard", F.lit("of"), "num_shards", F.lit("lines"), line_count, F.when(marked, "marked"), *more]
+    return F.concat_ws("-", *words)
+
+
+def _join_pieces(draft: Folder) -> None:
+    """Make one file of each shard that has several. Only the names of those pieces leave the cluster."""
+    number = F.regexp_extract("path", r"(\d+)/[^/]+$", 1).cast("long")
+    in_order = F.sort_array(F.collect_list(F.struct(number, "path", "starts_with_mark"))).alias("pieces")
+    shards = _list_files(draft.spark, draft.path).groupBy(*FILE, "num_shards")
+    large = shards.agg(in_order, F.sum("line_count").alias("line_count")).where(F.size("pieces") > 1)
+    folder = _shard_folder(F.col("line_count"), F.col("pieces")[0]["starts_with_mark"])
+    for file in large.withColumn("shard", folder).toLocalIterator():
+        folders = "/".join(f"{name}={file[name]}" for name in FILE)
+        draft.concatenate([piece.path for piece in file.pieces], f"{folders}/part-joined.txt")
+
+
+def _list_files(spark: SparkSession, draft: str) -> DataFrame:
+    """Describe the files of a revision by their paths within it and their sizes, without opening them."""
     within_revision = F.substring_index("path", "/", -5)
     folders = F.str_to_map(within_revision, F.lit("/"), F.lit("="))
     words = F.split(folders["shard"], "-")
@@ -217,7 +245,7 @@ def _list_files(spark: SparkSession, draft: str, revision: str) -> DataFrame:
         *(folders[name].cast("long").alias(name) for name in WINDOW),
         words[0].cast("int").alias("shard"),
         words[2].cast("int").alias("num_shards"),
-        F.concat(F.lit(f"{revision}/"), within_revision).alias("path"),
+        within_revision.alias("path"),
         words[4].cast("long").alias("line_count"),
         F.col("length").alias("byte_count"),
         F.array_contains(words, "marked").alias("starts_with_mark"),

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 _CHILD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.=-]*")
 # The folders that this process made and may remove again.
 _RETIRABLE: set[str] = set()
+# The hidden folders that this process is filling for a commit.
+_OPEN_DRAFTS: set[str] = set()
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -89,11 +91,13 @@ class Folder:
         draft = f"_draft-{uuid.uuid4().hex}"
         # A rename onto a name that another writer took first puts the draft inside that folder.
         beaten_draft = f"{name}/{draft}"
+        _OPEN_DRAFTS.add(self.child(draft))
         try:
             write(self.child(draft))
             self.adopt(self.child(draft), name)
             won = not self.has(beaten_draft)
         finally:
+            _OPEN_DRAFTS.remove(self.child(draft))
             for leftover in (draft, beaten_draft):
                 self._files.delete(self._to_path(self.child(leftover)), True)
         if won and retirable:
@@ -130,6 +134,28 @@ class Folder:
         if not self._files.rename(self._to_path(source), self._to_path(self.child(name))):
             raise OSError(f"could not rename {source} to {self.child(name)}")
 
+    def can_concatenate(self) -> bool:
+        """Whether the file system joins files itself, as HDFS does."""
+        return self._files.hasPathCapability(self._to_path(self.path), "fs.capability.paths.concat")
+
+    def concatenate(self, pieces: Sequence[str], name: str) -> None:
+        """Join the files ``pieces``, in order, into the new file ``name``.
+
+        That uses them up, so it is refused anywhere but in the hidden folder of a running ``commit``.
+        """
+        if self.path not in _OPEN_DRAFTS:
+            raise ValueError(f"{self.path} is not being written by this process")
+        target = self._to_path(self.child(name))
+        self._files.create(target, False).close()
+        # HDFS joins only files of one folder.
+        sources = self.spark.sparkContext._gateway.new_array(self._to_path, len(pieces))
+        for number, piece in enumerate(pieces):
+            self.adopt(self.child(piece), f"{name}.{number}")
+            sources[number] = target.suffix(f".{number}")
+        self._files.concat(target, sources)
+        for source in sources:
+            self._files.delete(source, False)
+
     def retire(self, name: str) -> None:
         """Remove the child ``name`` if this process committed it as ``retirable``. Leave all else alone."""
         if self.child(name) in _RETIRABLE:

@@ -1,10 +1,11 @@
+import contextlib
 import itertools
 import os
 from pathlib import Path
 
 import pytest
 
-from lullwatch.session import build_session
+from lullwatch.session import build_session, setting
 from lullwatch.sources.folders import Folder
 from lullwatch.streaming import replay
 from tests.tables import awkward_rows, write_tables
@@ -79,12 +80,5 @@ def forced_restarts(monkeypatch):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    original = {}
-
-    def change(name, value):
-        original.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in original.items():
-        spark.conf.set(name, value)
+    with contextlib.ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lullwatch.archive import writers
-from lullwatch.archive.store import BYTE_ORDER_MARK, Archive
+from lullwatch.archive import pieces, writers
+from lullwatch.archive.store import BYTE_ORDER_MARK, Archive, stored_size
 from lullwatch.functions.clock import DAY, HOUR, MINUTE, SECOND
 from lullwatch.operators import shards
 from lullwatch.operators.windows import WINDOW, check_lines, valid_lines
 from lullwatch.plans import files, files_sql
+from lullwatch.sources.folders import Folder
 from lullwatch.sources.results import AppendTable, VersionedTable
 from lullwatch.sources.tables import read_table
 from lullwatch.sources.topics import Topic
@@ -45,6 +46,23 @@ def valid(spark, sinks):
     return lambda *rows: valid_lines(frame(spark, "window_lines", rows), sinks)
 
 
+@pytest.fixture
+def joined_pieces(configure, monkeypatch):
+    """Write tiny pieces to a file system that can join them, and list how many went into each joined file."""
+    configure("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    configure("fs.file.impl.disable.cache", "true")
+    configure("spark.sql.files.maxPartitionBytes", "3000")
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 2000)
+    concatenate, counts = Folder.concatenate, []
+
+    def counting(folder, paths, name):
+        counts.append(len(paths))
+        concatenate(folder, paths, name)
+
+    monkeypatch.setattr(Folder, "concatenate", counting)
+    return counts
+
+
 def on_disk(archive):
     """The name and bytes of each current file, read without Spark."""
     contents = []
@@ -139,6 +157,37 @@ def test_a_flood_of_copies_is_dealt_evenly_however_the_input_is_split(valid):
     assert sorted(sizes) == list(range(24)) and max(sizes.values()) < 560
 
 
+def test_a_flood_in_one_file_is_cut_into_even_pieces(valid, monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 6000)
+    lines = valid(*[line(7, "again")] * 8000, line(8, "alone", NEXT_DAY)).withColumn("shard", F.lit(0))
+    with pieces.in_pieces(lines.repartition(16), stored_size()) as cut:
+        sizes = Counter(tuples(cut, "line_text", "piece"))
+    assert sizes == pytest.approx({("alone", 0): 1} | {("again", piece): 1000 for piece in range(8)}, rel=0.05)
+
+
+def test_a_large_file_is_joined_from_pieces_and_keeps_its_order_in_a_merge(joined_pieces, valid, sinks, archive):
+    old = [f"{BYTE_ORDER_MARK}old {number}" for number in range(1000)]
+    new = [f"new {number}" for number in range(1000)]
+    small = line(-1, "small", LAST_HOUR)
+    writers.write_lines(valid(small, *(line(key, text) for key, text in enumerate(old))), sinks, archive)
+    (name, before), untouched = on_disk(archive)
+    assert (name, sorted(before.decode().splitlines())) == ("-10:00-10:05-0-of-1.gz", sorted(old))
+    assert untouched == ("-23:00-00:00-0-of-1.gz", b"small\n")
+
+    writers.merge_lines(valid(*(line(key, text) for key, text in enumerate(new, 1000))), sinks, archive)
+    (_, after), _ = on_disk(archive)
+    assert after.startswith(before)
+    assert tuples(archive.read(), "line_text") == [(text,) for text in sorted([*old, *new, "small"])]
+    assert len(joined_pieces) == 2 and min(joined_pieces) > 1
+
+
+def test_files_outside_a_running_commit_are_never_joined(spark, tmp_path):
+    (tmp_path / "mine").write_text("kept")
+    with pytest.raises(ValueError, match="not being written"):
+        Folder(spark, tmp_path).concatenate(["mine"], "joined")
+    assert (tmp_path / "mine").read_text() == "kept"
+
+
 def test_windows_with_one_name_both_survive_and_a_rerun_replaces_only_its_own(valid, sinks, archive):
     writers.write_lines(valid(line(1, "old"), line(2, 'a\r\n"b"', NEXT_DAY), line(3, "", LAST_HOUR)), sinks, archive)
     writers.write_lines(valid(line(1, "new")), sinks, archive)
