@@ -3,6 +3,9 @@
 Sizes are summed per source, which gives each source a rate: its target over its size. A document is
 then emitted ``floor(rate)`` times, and once more if its hash falls below the fraction. Texts are not
 shuffled unless the sources are too many to broadcast.
+
+Independent draws can leave a source of few or very uneven documents far from its target.
+``choose_seeds`` therefore tries several seeds on the sizes alone and keeps each source's best.
 """
 
 from __future__ import annotations
@@ -56,6 +59,22 @@ def source_rates(
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def choose_seeds(docs: DataFrame, size: Column, rates: DataFrame, seeds: Sequence[int] = range(32)) -> DataFrame:
+    """``rates`` with the ``seed``, out of ``seeds``, whose draws bring each source of ``docs`` nearest to its target.
+
+    The miss shrinks about in proportion to the number of seeds, and ties go to the smallest. The
+    price is that a document which makes up much of its source is rounded rather than drawn.
+    """
+    if not seeds:
+        raise ValueError("there must be at least one seed")
+    rates = rates.drop("seed")
+    sized = with_rates(docs.select("doc_id", "source", size.alias("size")), rates, "plan")
+    tried = sized.select("doc_id", "source", "size", "plan.*", F.explode(F.lit(list(seeds))).alias("seed"))
+    taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("seed"))).alias("taken")
+    best = F.min(F.struct(F.abs(F.col("taken") - F.col("target")), "seed"))["seed"].alias("seed")
+    return cut_lineage(tried.groupBy(*rates.columns, "seed").agg(taken).groupBy(*rates.columns).agg(best))
+
+
 def with_rates(docs: DataFrame, rates: DataFrame, name: str) -> DataFrame:
     """Add the struct ``name``, the row of ``rates`` for the document's source, or null if there is none."""
     key, packed = spare_name(docs, "source"), [spare_name(docs, column) for column in rates.columns[1:]]
@@ -70,16 +89,20 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, copy_column: str | Non
     """Each row of ``docs``, unchanged, as often as the ``rate`` of its source and its hash say.
 
     The same ``doc_id`` and ``seed`` always give the same draw, so reruns, retried tasks and repeated
-    rows agree. ``copy_column`` names a column to add or replace that counts a row's copies from 0.
+    rows agree. If ``rates`` comes from ``choose_seeds``, its seeds take the place of ``seed``.
+    ``copy_column`` names a column to add or replace that counts a row's copies from 0.
     """
     plan, copy = spare_name(docs, "plan"), spare_name(docs, "copy")
-    rate = F.coalesce(F.col(plan)["rate"], F.lit(0.0))
-    copies = F.floor(rate) + (unit_hash("doc_id", F.lit("mix"), F.lit(seed)) < rate - F.floor(rate)).cast("long")
+    copies = _copies(F.col(plan)["rate"], F.col(plan)["seed"] if "seed" in rates.columns else F.lit(seed))
     numbers = F.when(copies > 0, F.sequence(F.lit(0), copies.cast("int") - 1))
     mixed = with_rates(docs, rates, plan).select(*columns_of(docs), F.explode(numbers).alias(copy))
     return (mixed.withColumn(copy_column, F.col(copy)) if copy_column else mixed).drop(copy)
 
 
+def _copies(rate: Column, seed: Column) -> Column:
+    return F.floor(rate) + (unit_hash("doc_id", F.lit("mix"), seed) < rate - F.floor(rate)).cast("long")
+
+
 def _water_level(sources: DataFrame, cap: Column, total: float) -> float:
     """The target per unit of weight at which the targets, each held to its ``cap``, add up to ``total``."""
     level = 0.0

@@ -67,15 +67,24 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, repeats counted, beside its source's size and target."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    sized = cut_lineage(docs.select("doc_id", "source", mixing.word_count().alias("size")))
-    rates = mixing.source_rates(sized, F.col("size"), mixing.repeating_weights(sized, SOURCE_WEIGHTS))
-    taken = mixing.mix(sized, rates).groupBy("doc_id").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
-    report = mixing.with_rates(sized, rates, "plan").join(taken, "doc_id", "left").fillna(0, ["taken", "copies"])
+    """How many words the mix takes from each document, repeats counted, beside its source's size and target.
+
+    Rows that share a ``doc_id``, or have none, are each reported on their own.
+    """
+    sized, rates = plan_mix(read_corpus_table(spark, data_dir, "documents"))
+    taken = mixing.mix(sized, rates).groupBy("row").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
+    report = mixing.with_rates(sized, rates, "plan").join(taken, "row", "left").fillna(0, ["taken", "copies"])
     return report.select("doc_id", "size", "plan.source_size", "plan.target", "taken", "copies")
 
 
+def plan_mix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``size`` in words of each ``row``, and the rates and seeds that mix them by ``SOURCE_WEIGHTS``."""
+    row = F.monotonically_increasing_id().alias("row")
+    sized = cut_lineage(docs.select(row, "doc_id", "source", mixing.word_count().alias("size")))
+    rates = mixing.source_rates(sized, F.col("size"), mixing.repeating_weights(sized, SOURCE_WEIGHTS))
+    return sized, mixing.choose_seeds(sized, F.col("size"), rates)
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document an earlier one already has, and a digest of what is left."""
     size = F.length(utf8()).cast("long")

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lullwatch.llm import queries
-from lullwatch.llm.mixing import mix, source_rates
+from lullwatch.llm.mixing import choose_seeds, mix, source_rates
 from lullwatch.operators import joins
 from tests.compare import tuples
-from tests.llm.corpus import assert_clashing_columns_survive, stored, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_survive, stored, with_clashing_columns, write_corpus
 
 
 def reshared_targets(sizes):
@@ -68,3 +68,29 @@ def test_repeated_rows_are_each_repeated(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (2, "unlisted")], "doc_id long, source string")
     mixed = mix(docs, spark.createDataFrame([("a", 2.0)], "source string, rate double"))
     assert tuples(mixed) == [(None, "a")] * 2 + [(1, "a")] * 4
+
+
+def test_each_source_gets_the_seed_that_misses_its_target_least(spark):
+    docs = spark.range(60).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a', NULL) AS source", "id * id AS size")
+    rates = source_rates(docs, F.col("size"), spark.createDataFrame([("a", 1.0), (None, 1.0)], ["source", "weight"]))
+    targets = dict(tuples(rates, "source", "target"))
+
+    def misses(mixed):
+        return {source: abs(taken - targets[source]) for source, taken in tuples(mixed.groupBy("source").sum("size"))}
+
+    tried = [misses(mix(docs, rates, seed)) for seed in range(4)]
+    chosen = misses(mix(docs, choose_seeds(docs, F.col("size"), rates, range(4))))
+    assert chosen == {source: min(miss[source] for miss in tried) for source in targets}
+
+
+def test_sources_of_fifty_documents_come_near_their_targets(spark, data_root):
+    sources, taken, targets = stored(data_root / "sf0.01", "documents", "doc_id", "source"), Counter(), {}
+    for key, target, words in tuples(queries.source_mix(spark, data_root / "sf0.01"), "doc_id", "target", "taken"):
+        taken[sources[key]] += words
+        targets[sources[key]] = target
+    assert taken == pytest.approx(targets, rel=0.06)
+
+
+def test_the_job_reports_repeated_rows_and_rows_without_an_id_one_by_one(spark, tmp_path):
+    data_dir = write_corpus(tmp_path, documents=[(key, "two words", "en", "a", 9) for key in (1, 1, None)])
+    assert tuples(queries.source_mix(spark, data_dir), "doc_id", "taken") == [(None, 2), (1, 2), (1, 2)]
