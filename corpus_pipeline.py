@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lullwatch.llm import mixing, near_duplicates, packing, suffix_dedup, toxicity
-from lullwatch.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, severity_model
+from lullwatch.llm.queries import SEQUENCE_TOKENS, plan_mix, severity_model
 from lullwatch.llm.tables import read_corpus_table
 from lullwatch.session import cut_and_release
 
@@ -33,8 +33,8 @@ def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin documents until the sources have their weights. Copies keep their ``doc_id``."""
-    weights = mixing.repeating_weights(docs, SOURCE_WEIGHTS)
-    return mixing.mix(docs, mixing.source_rates(docs, mixing.word_count(), weights))
+    _, rates = plan_mix(docs)
+    return mixing.mix(docs, rates)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
