@@ -36,7 +36,8 @@ def write_text(
 def write_payloads(messages: DataFrame, archive: Archive, prefix: str = "out", num_shards: int = 3) -> None:
     """Archive the text of every real message by UTC hour of arrival, sharded by message id.
 
-    A file is written by one task, so ``num_shards`` should grow with the traffic of an hour.
+    Unless the file system can join pieces, a file is written by one task, so ``num_shards`` should
+    then grow with the traffic of an hour.
     """
     if num_shards < 1:
         raise ValueError(f"num_shards must be at least 1, got {num_shards}")
