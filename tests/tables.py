@@ -3,6 +3,7 @@
 import base64
 import json
 import random
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -86,10 +87,10 @@ def message(message_id, second, payload=b"x", subscription_id=1, published=None,
 
 
 def connect(data_dir):
-    """A DuckDB connection with a view for each input table."""
+    """A DuckDB connection with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 
