@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.operators.joins import explode_range, lookup
+from lullwatch.operators.joins import RANGE_PIECE, explode_range, lookup
 from lullwatch.operators.windows import WINDOW
 
 
@@ -42,9 +42,12 @@ def scatter_shards(lines: DataFrame) -> DataFrame:
 def deal_shards(lines: DataFrame) -> DataFrame:
     """Add an even ``shard`` that depends on nothing but the rows themselves.
 
-    A line's hash picks its shard, and its copies are dealt to the following shards in turn.
+    A line's hash picks its shard, and its copies are dealt to the following shards in turn. Only
+    floods of copies are shuffled a second time, so that no task has to make all of one.
     """
     tallies = lines.groupBy(*lines.columns).agg(F.count("*").alias("_copies"))
-    copies = explode_range(tallies, F.lit(1), F.col("_copies"), "_copy", ["line_id"])
+    is_flood = F.col("_copies") > RANGE_PIECE
+    few = tallies.where(~is_flood).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    copies = few.unionByName(explode_range(tallies.where(is_flood), F.lit(1), F.col("_copies"), "_copy", ["line_id"]))
     seat = F.pmod(F.xxhash64("line_id"), "num_shards") + F.col("_copy")
     return shard_by_key(copies, seat).drop("_copies", "_copy")
