@@ -6,11 +6,11 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from lullwatch.functions.clock import MINUTE, quotient
+from lullwatch.functions.clock import END_OF_TIME, MINUTE, quotient
 from lullwatch.functions.payloads import payload_size
 from lullwatch.session import broadcast_threshold, cut_lineage
 
@@ -87,20 +87,28 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str, sprea
 def join_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
     """Pair each point with the spans of its key for which ``start_us <= at < end_us``.
 
-    A null ``end_us`` means no end. Spans are clipped to the time in which their key has points and
-    meet those points block by block, so a point is only compared with spans that are near it.
+    A null ``end_us`` means no end. Spans meet points block by block, so a point is only compared with
+    spans that are near it. The blocks in which a key has points are ranked, and a span is repeated
+    for just the ranks that it reaches, so time without points costs nothing, however long it is.
     """
     points = points.withColumn("_block", quotient(at, SPAN_BLOCK))
-    extents = points.groupBy(*keys).agg(F.min("_block").alias("_first"), F.max("_block").alias("_last"))
-    pieces = explode_range(
-        lookup(spans, cut_lineage(extents), keys),
-        first=F.greatest(quotient("start_us", SPAN_BLOCK), "_first"),
-        last=F.least(quotient("end_us", SPAN_BLOCK), "_last"),
-        name="_block",
-        spread_by=[*keys, "start_us"],
-    )
+    edges = {
+        "_before": quotient("start_us", SPAN_BLOCK) - 1,
+        "_last": quotient(F.coalesce("end_us", F.lit(END_OF_TIME)), SPAN_BLOCK),
+    }
+    filled = points.select(*keys, "_block").distinct().withColumn("_filled", F.lit(True))
+    marks = filled.union(spans.select(*keys, F.explode(F.array(*edges.values())), F.lit(False)))
+    blocks = marks.groupBy(*keys, "_block").agg(F.bool_or("_filled").alias("_filled"))
+    rank = F.count_if("_filled").over(Window.partitionBy(*keys).orderBy("_block"))
+    ranked = cut_lineage(blocks.withColumn("_rank", rank))
+    for name, block in edges.items():
+        ranks = ranked.select(*keys, "_block", F.col("_rank").alias(name))
+        spans = spans.withColumn("_block", block).join(ranks, [*keys, "_block"]).drop("_block")
+
+    reached = explode_range(spans, F.col("_before") + 1, F.col("_last"), "_rank", spread_by=[*keys, "start_us"])
+    pieces = reached.drop(*edges).join(ranked.where("_filled").hint("merge"), [*keys, "_rank"]).drop("_rank", "_filled")
     covered = (F.col(at) >= F.col("start_us")) & (F.col("end_us").isNull() | (F.col(at) < F.col("end_us")))
-    return points.join(pieces, [*keys, "_block"]).where(covered).drop("_block", "_first", "_last")
+    return points.join(pieces, [*keys, "_block"]).where(covered).drop("_block")
 
 
 def _mark_heavy_keys(sides: Sequence[DataFrame], on: Sequence[str], key_counts: DataFrame) -> list[DataFrame]:

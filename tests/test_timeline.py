@@ -1,10 +1,11 @@
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from lullwatch.functions.clock import HOUR, MINUTE, SECOND
+from lullwatch.functions.clock import DAY, HOUR, MINUTE, SECOND
 from lullwatch.operators import joins, timeline
 from tests.compare import tuples
 
@@ -61,3 +62,31 @@ def test_ranges_of_any_length_are_expanded(spark):
     rows = spark.createDataFrame(ranges, "first long, last long")
     expanded = joins.explode_range(rows, F.col("first"), F.col("last"), "n", ["first"])
     assert tuples(expanded) == sorted((first, last, n) for first, last in ranges for n in range(first, last + 1))
+
+
+def test_points_meet_exactly_the_spans_that_cover_them(spark, times):
+    rng, lengths = random.Random(3), [-HOUR, 0, 1, 10 * SECOND, MINUTE, 7 * MINUTE, HOUR]
+    points = [(key, time) for key in "ab" for time in [*rng.choices(times, k=300), -1, 0, None]]
+    spans = [(key, start, start + rng.choice(lengths)) for key in "ac" for start in rng.sample(times, 100)]
+    spans += [("a", -DAY, None), ("a", 0, None), ("a", 0, None), ("a", DAY, None), ("a", -DAY, 0)]
+    joined = joins.join_covering(
+        spark.createDataFrame(points, "key string, at long"),
+        spark.createDataFrame(spans, "key string, start_us long, end_us long"),
+        ["key"],
+        "at",
+    )
+    assert Counter(map(tuple, joined.collect())) == Counter(
+        (key, at, start, end)
+        for key, at in points
+        for owner, start, end in spans
+        if key == owner and at is not None and start <= at and (end is None or at < end)
+    )
+
+
+def test_a_span_is_not_repeated_for_time_without_points(spark, monkeypatch):
+    pieces, explode = [], joins.explode_range
+    monkeypatch.setattr(joins, "explode_range", lambda *a, **named: pieces.append(explode(*a, **named)) or pieces[-1])
+    points = spark.createDataFrame([(1, 0), (1, SECOND), (1, 365 * DAY)], "key long, at long")
+    spans = spark.createDataFrame([(1, 0, None)], "key long, start_us long, end_us long")
+    assert tuples(joins.join_covering(points, spans, ["key"], "at"), "at") == [(0,), (SECOND,), (365 * DAY,)]
+    assert pieces[0].count() == 2
