@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import platform
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +75,17 @@ def portions(texts: pa.Array, max_bytes: int, max_rows: int = 1 << 20) -> Iterat
         start = stop
 
 
+def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the ``batches`` that a task makes, and then hand the memory that it has freed back to the system.
+
+    Spark reuses its Python workers, whose allocators would otherwise hold on to it through all later steps.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def byte_set(members: bytes) -> np.ndarray:
     """A table that tells for each byte value whether it is one of ``members``."""
     return np.isin(np.arange(256), list(members))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.llm.arrays import expand, offsets_of, portions
+from lullwatch.llm.arrays import expand, offsets_of, portions, releasing_memory
 from lullwatch.llm.frames import array_literal, count_up_to, number_rows, spare_name, text_or_empty
 from lullwatch.llm.tokens import ID_TYPE, Encoder
 from lullwatch.session import cut_lineage
@@ -50,7 +50,9 @@ def cut_pieces(docs: DataFrame, capacity: int, end_id: int = 0, tokenizer_path:
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(
+        lambda batches: releasing_memory(cut(batches)), "doc_id long, piece int, start long, length long, ids binary"
+    )
 
 
 def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lullwatch.llm.arrays import flat_bytes, offsets_of, runs
+from lullwatch.llm.arrays import flat_bytes, offsets_of, releasing_memory, runs
 from lullwatch.llm.frames import columns_of, shuffle_partitions, spare_name, unit_hash, utf8
 from lullwatch.llm.suffix_arrays import Family, Layout, joined, merge_scan, sample_suffixes, sort_suffixes
 from lullwatch.session import cut_and_release
@@ -110,7 +110,7 @@ class SuffixIndex:
         if self.levels is not None:
             blocks = blocks.unionByName(self.levels.withColumn("stored", F.lit(True)))
         return _shuffle(layout, blocks, 1).mapInArrow(
-            lambda rows: _scan_buckets(layout, rows, keep_levels),
+            lambda rows: releasing_memory(_scan_buckets(layout, rows, keep_levels)),
             "bucket long, block binary, doc_id long, start long, end long",
         )
 

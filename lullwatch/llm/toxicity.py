@@ -8,7 +8,6 @@ One weight vector scores a text, and ordered thresholds cut that score into grad
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lullwatch.llm.arrays import GOLDEN, byte_set, find_words, flat_bytes, hash_spans, mix, portions, runs
+from lullwatch.llm.arrays import GOLDEN, byte_set, find_words, flat_bytes, hash_spans, mix, offsets_of, portions, runs
 from lullwatch.llm.frames import spare_name, text_or_empty, unit_hash
 from lullwatch.llm.optimize import minimize, sigmoid
 from lullwatch.session import cut_lineage
@@ -28,8 +27,7 @@ MAX_WEIGHTS = 200_000
 _STEM_BYTES = 5
 _SEPARATORS = byte_set((string.whitespace + string.punctuation).encode())
 _PORTION_BYTES = 1 << 18
-_PORTION_ROWS = 256
-_GRADE_BITS = 32 - FEATURE_BITS
+_MAX_GRADES = 64
 # A feature is used only if its presence goes with higher grades by this many standard errors.
 _LEAST_EVIDENCE = 3.0
 
@@ -67,20 +65,20 @@ def fit_severity(
     that are null or out of range are ignored, and a document with several counts with the highest.
     A grade without examples is never predicted, so without any labels every text is harmless.
     """
-    if not 2 <= grades <= 1 << _GRADE_BITS:
-        raise ValueError(f"there must be between 2 and {1 << _GRADE_BITS} grades")
+    if not 2 <= grades <= _MAX_GRADES:
+        raise ValueError(f"there must be between 2 and {_MAX_GRADES} grades")
     graded = labels.where(F.col("grade").between(0, grades - 1)).groupBy("doc_id")
     graded = graded.agg(F.max("grade").cast("int").alias("grade"))
     graded = cut_lineage(graded.join(docs.select("doc_id"), "doc_id", "left_semi"))
     totals = dict(graded.groupBy("grade").count().collect())
     totals = np.array([totals.get(grade, 0) for grade in range(grades)])
 
-    sample = _sample_features(docs, graded, totals, max_rows, max_entries)
-    grade = sample["grade"].to_numpy() if len(sample) else np.zeros(1, int)
-    present, level, counts = np.unique(grade, return_inverse=True, return_counts=True)
+    sample, grade = _sample_features(docs, graded, totals, max_rows, max_entries)
+    present, level, counts = np.unique(grade if len(grade) else [0], return_inverse=True, return_counts=True)
     features, weights, inner = np.zeros(0, np.int32), np.zeros(0), np.zeros(0)
     if len(present) > 1:
-        features, matrix = _select_features(sample, level)
+        features = _select_features(sample, present, level)
+        matrix = _collect_entries(sample, features)
         weights, inner = _fit_ordinal(matrix, len(features), level, totals[grade] / counts[level], penalty)
     bounds = np.concatenate([[-np.inf], inner, [np.inf]])
     return SeverityModel(features, weights, bounds[np.searchsorted(present, np.arange(grades - 1), "right")])
@@ -134,8 +132,11 @@ def _with_exceedance(docs: DataFrame, model: SeverityModel, name: str) -> DataFr
 
 def _sample_features(
     docs: DataFrame, graded: DataFrame, totals: np.ndarray, max_rows: int, max_entries: int
-) -> pa.Table:
-    """Take documents from all grades at the same pace, each grade in hashed order, until a limit is reached."""
+) -> tuple[DataFrame, np.ndarray]:
+    """Take documents from all grades at the same pace, each grade in hashed order, until a limit is reached.
+
+    Returns their vectors, which stay on the cluster, and their grades in order of ``turn``.
+    """
 
     @F.arrow_udf("features array<int>, values array<float>")
     def sparse_vector(texts: pa.Array) -> pa.Array:
@@ -152,34 +153,35 @@ def _sample_features(
     vector = sparse_vector(F.make_valid_utf8(text_or_empty())).alias("vector")
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"])
     vectors = cut_lineage(texts.select("turn", "grade", vector).select("turn", "grade", "vector.*"))
-    turns, sizes = vectors.select("turn", F.size("features")).toArrow().sort_by("turn").columns
+    turns, grades, sizes = vectors.select("turn", "grade", F.size("features")).toArrow().sort_by("turn").columns
     last_turn = turns.to_numpy()[np.cumsum(sizes) <= max_entries].max(initial=-1.0)
-    return vectors.where(F.col("turn") <= float(last_turn)).toArrow().sort_by("turn")
-
-
-def _select_features(sample: pa.Table, level: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-    """The features that speak for higher grades, and the sample's rows, columns and values for just those."""
-    small_level = level.astype(np.uint32)
-    keys = np.concatenate([f.view(np.uint32) << _GRADE_BITS | small_level[row] for row, f, _ in _entries(sample)])
-    keys.sort()
-    firsts, counts = runs(keys >> _GRADE_BITS)
-    excess = np.add.reduceat(keys % (1 << _GRADE_BITS), firsts, dtype=np.uint32) - counts * level.mean()
-    evidence = (excess - level.max()) / (level.std() * np.sqrt(counts))
-    telling = np.flatnonzero(evidence > _LEAST_EVIDENCE)
-    best = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_WEIGHTS]]
-    features, parts = np.sort(keys[firsts[best]] >> _GRADE_BITS).view(np.int32), []
-    for row, feature, value in _entries(sample):
-        known, column = _look_up(features, feature)
-        parts.append((row[known], column, value[known]))
-    return features, tuple(map(np.concatenate, zip(*parts)))
-
-
-def _entries(sample: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    """The row, feature and value of each entry, for a few rows at a time."""
-    for start in range(0, len(sample), _PORTION_ROWS):
-        part = sample.slice(start, _PORTION_ROWS)
-        row = start + pc.list_parent_indices(part["features"]).to_numpy()
-        yield row, *(pc.list_flatten(part[name]).to_numpy() for name in ("features", "values"))
+    return vectors.where(F.col("turn") <= float(last_turn)), grades.to_numpy()[turns.to_numpy() <= last_turn]
+
+
+def _select_features(sample: DataFrame, present: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The ascending features that speak for higher grades. A level is a grade's place among those ``present``."""
+    own_level = F.array_position(F.lit(present.tolist()), F.col("grade")) - 1
+    entries = sample.select(own_level.alias("level"), F.explode("features").alias("feature"))
+    excess = F.sum("level") - F.count("*") * float(level.mean())
+    evidence = (excess - int(level.max())) / (float(level.std()) * F.sqrt(F.count("*")))
+    telling = entries.groupBy("feature").agg(evidence.alias("evidence")).where(F.col("evidence") > _LEAST_EVIDENCE)
+    best = telling.orderBy(F.desc("evidence"), "feature").limit(MAX_WEIGHTS)
+    return np.sort(best.select("feature").toArrow()["feature"].to_numpy())
+
+
+def _collect_entries(sample: DataFrame, features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sample's rows, columns and values for just ``features``. The tasks leave all other entries behind."""
+
+    @F.arrow_udf("columns array<int>, values array<float>")
+    def narrow(own_features: pa.Array, values: pa.Array) -> pa.Array:
+        known, column = _look_up(features, pc.list_flatten(own_features).to_numpy())
+        offsets = np.searchsorted(known, offsets_of(pc.list_value_length(own_features).to_numpy()))
+        lists = [pa.ListArray.from_arrays(offsets, kept) for kept in (column, pc.list_flatten(values).take(known))]
+        return pa.StructArray.from_arrays(lists, ["columns", "values"])
+
+    narrowed = sample.select("turn", narrow("features", "values").alias("vector")).select("turn", "vector.*")
+    _, columns, values = narrowed.toArrow().sort_by("turn").columns
+    return pc.list_parent_indices(columns).to_numpy(), *(pc.list_flatten(kept).to_numpy() for kept in (columns, values))
 
 
 def _look_up(features: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -52,6 +52,18 @@ def test_the_fit_recovers_the_model_that_drew_the_grades():
     assert [*weights, *thresholds] == pytest.approx([1.5, -0.7, -1.0, 0.5, 2.0], abs=0.06)
 
 
+def test_the_fit_collects_only_the_features_that_it_uses(spark, monkeypatch):
+    rng, grades, collected = random.Random(5), [0, 2] * 100, []
+    # Made-up texts: 500 words that no other text has, and insults in every second one.
+    texts = [" ".join([*(f"{rng.getrandbits(64):x}" for _ in range(500)), *INSULTS[:grade]]) for grade in grades]
+    docs = documents(spark, texts)
+    to_arrow = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda rows: collected.append(to_arrow(rows)) or collected[-1])
+    fitted = fit_severity(docs, labels(spark, grades), grades=3)
+    assert sum(table.nbytes for table in collected) < 100 * len(texts)
+    assert tuples(score_severity(docs, fitted), "doc_id", "grade") == list(enumerate(grades))
+
+
 def test_odd_and_repeated_rows_stay_and_a_text_is_read_to_its_end(spark, model):
     texts = [*ODD_TEXTS, prose(random.Random(4), 100_000) + " DOLT, oaf!" * 5000]
     docs = with_clashing_columns(documents(spark, texts))
