@@ -51,11 +51,15 @@ def cut_panes(arrivals: DataFrame, keys: Sequence[str] = (), **measures: Column)
     opens = ~within_anchor_delay()
     opening = F.when(opens, F.col("arrival_us")).otherwise(F.col("anchor_arrival_us"))
     pane = (F.col("anchor_number") + opens.cast("long"), opening, opening + F.col("delay_us"))
+    # A pane's times are not grouped by, so that they stay out of the shuffle where nothing uses them.
+    totals = {"pane_open_us": F.min("pane_open_us"), "message_count": F.sum("message_count"), **measures}
     return (
         crowded_panes.find_anchors(arrivals, keys)
         .withColumns(dict(zip(PANE_COLUMNS, pane)))
-        .groupBy(*keys, *PANE_COLUMNS)
-        .agg(F.sum("message_count").alias("message_count"), *_named(measures))
+        .groupBy(*crowded_panes.timeline_of(keys), "pane_number")
+        .agg(*_named(totals))
+        .withColumn("pane_close_us", F.col("pane_open_us") + F.col("delay_us"))
+        .select(*keys, *PANE_COLUMNS, "message_count", *measures)
     )
 
 

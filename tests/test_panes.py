@@ -104,6 +104,14 @@ def test_crowded_panes_match_a_sequential_scan(spark, traffic, monkeypatch, conf
     assert tuples(panes.count_per_pane(log, delay_seconds=60)) == brute_force.plain_panes(everything, 60 * SECOND)
 
 
+def test_rows_that_come_twice_and_null_measures_stay_in_their_pane(spark):
+    rows = [("a", 5, -1, 2, None), ("a", 5, 3, 1, "x"), ("a", 5, 4, 1, None), ("b", 2, 3, 1, None)] * 2
+    arrivals = spark.createDataFrame(rows, "key string, delay_us long, arrival_us long, message_count long, tag string")
+    found = panes.cut_panes(arrivals, ["key"], tag=F.max("tag"))
+    assert found.columns == ["key", *panes.PANE_COLUMNS, "message_count", "tag"]
+    assert tuples(found) == [("a", 1, -1, 4, 6, "x"), ("a", 2, 4, 9, 2, None), ("b", 1, 3, 5, 2, None)]
+
+
 def test_an_empty_log_has_no_panes(spark):
     assert panes.count_per_pane(log_of(spark, {})).isEmpty()
 

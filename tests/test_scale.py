@@ -58,6 +58,13 @@ def test_the_pane_scan_reads_one_column_once_and_shares_its_shuffle(spark, data_
     assert re.search(r"ReusedExchange .*hashpartitioning\(_block", plan)
 
 
+def test_the_times_of_panes_are_not_shuffled_where_only_their_totals_count(spark, awkward_dir):
+    plan = final_plan(idleness.pane_delay_sweep(spark, awkward_dir))
+    shuffled = "\n".join(re.findall(r"HashAggregate.*partial_.*", plan))
+    assert "pane_number" in shuffled
+    assert not re.search(r"keys=\[[^]]*pane_(open|close)_us|pane_open_us", shuffled)
+
+
 @pytest.mark.parametrize(
     "job",
     [
