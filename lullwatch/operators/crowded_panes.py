Shuffle each arrival once for all delays in pane_delay_sweep

Symptom: pane_delay_sweep shuffled and sorted every arrival once per candidate delay, six times its input in all.
Evidence: On 0.04 GB of messages, 1.8 million tallies became 12.9 million rows and 163 MB before the pane scan, which reads them twice.
Fix: The delays share the blocks of the longest one and are applied after the shuffle; large inputs rule out crowded panes from counts instead of shuffling the tallies again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1340 -> 648 s, shuffle 5.13 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 776 -> 419 MB; at 6 GB of input CPU 6667 -> 2577 s, shuffle 39.33 -> 9.83 GB, spill 2.49 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 44 -> 9 s, peak JVM execution memory of a task 1845 -> 671 MB; with hot keys, at 1 GB of input CPU 1304 -> 603 s, shuffle 5.13 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 776 -> 419 MB.

@@ -31,19 +31,22 @@ CHECK_FROM_BYTES = 128 << 20
 STRIPES = 1000
 
 
-def find_anchors(arrivals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def find_anchors(
+    arrivals: DataFrame, keys: Sequence[str], delays_us: Sequence[int] = (), check_crowding: bool = True
+) -> DataFrame:
     """``pane_scan.find_anchors`` for panes that only their delay ends, however many arrivals they hold."""
     timeline = timeline_of(keys)
-    longest_delay = arrivals.schema["delay_us"].metadata.get("longest", END_OF_TIME)
-    worth_checking = longest_delay > MAX_PANE_TIMES and input_bytes(arrivals) >= CHECK_FROM_BYTES
-    if not worth_checking or _crowded(arrivals, timeline).isEmpty():
-        return pane_scan.find_anchors(arrivals, keys)
+    if not (check_crowding and any_crowded(arrivals, keys)):
+        return pane_scan.find_anchors(arrivals, keys, delays_us=delays_us)
 
     arrivals = cut_lineage(arrivals)
     crowded = cut_lineage(_crowded(arrivals, timeline))
-    calm = pane_scan.find_anchors(lookup(arrivals, crowded, timeline, "left_anti"), keys)
-    blurred = _blur(lookup(arrivals, crowded, timeline), keys)
-    scanned = pane_scan.find_anchors(blurred, keys, longest_unit_us=MAX_PANE_TIMES)
+    calm = pane_scan.find_anchors(lookup(arrivals, crowded, timeline, "left_anti"), keys, delays_us=delays_us)
+    busy = lookup(arrivals, crowded, timeline)
+    if delays_us:
+        # Stripes differ from delay to delay, so these keys cannot share their blocks.
+        return calm.unionByName(find_anchors(pane_scan.repeat_for_delays(busy, delays_us), timeline))
+    scanned = pane_scan.find_anchors(_blur(busy, keys), keys, longest_unit_us=MAX_PANE_TIMES)
     return calm.unionByName(scanned.withColumn("arrival_us", F.col("_exact_us")).drop("_exact_us"))
 
 
@@ -52,6 +55,13 @@ def timeline_of(keys: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*keys, "delay_us"]))
 
 
+def any_crowded(arrivals: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has too many rows in one pane length."""
+    longest_delay = arrivals.schema["delay_us"].metadata.get("longest", END_OF_TIME)
+    worth_checking = longest_delay > MAX_PANE_TIMES and input_bytes(arrivals) >= CHECK_FROM_BYTES
+    return worth_checking and not _crowded(arrivals, timeline_of(keys)).isEmpty()
+
+
 def _crowded(arrivals: DataFrame, timeline: Sequence[str]) -> DataFrame:
     """The timelines that have more than ``MAX_PANE_TIMES`` arrival times in some pane length."""
     sizes = arrivals.where(F.col("delay_us") > MAX_PANE_TIMES).groupBy(*timeline, _slot()).count()

@@ -11,7 +11,7 @@ from lullwatch.functions.clock import SECOND, quotient
 from lullwatch.functions.payloads import is_exact_heartbeat
 from lullwatch.operators.joins import lookup
 from lullwatch.operators.messages import filter_idle_panes, is_idle, real_messages
-from lullwatch.operators.panes import cut_panes, join_panes, tally_arrivals, with_delay
+from lullwatch.operators.panes import cut_panes, join_panes, may_crowd, tally_arrivals, with_delay
 from lullwatch.operators.subscriptions import DELAYED, SUBSCRIPTION, subscription_panes, with_configured_delay
 from lullwatch.operators.timeline import max_before, merge_spans, min_after, running, sum_before
 from lullwatch.session import cut_lineage
@@ -50,12 +50,14 @@ def idle_signal_audit(panes: DataFrame) -> DataFrame:
 def sweep_delays(messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS) -> DataFrame:
     """Per subscription and candidate delay: panes, idle panes, the largest pane and the mean wait.
 
-    All candidates share one pass over the log and one pane scan.
+    All candidates share one pane scan, in which an arrival is shuffled once however many there are.
     """
-    arrivals = with_delay(tally_arrivals(messages, SUBSCRIPTION), *delays)
+    arrivals = with_delay(tally_arrivals(messages, SUBSCRIPTION), max(delays))
+    crowding = may_crowd(with_delay(messages, max(delays)), SUBSCRIPTION)
     wait_us = (F.col("pane_close_us") - F.col("arrival_us")).cast("double")
+    waited = F.sum(wait_us * F.col("message_count"))
     return (
-        cut_panes(arrivals, DELAYED, waited=F.sum(wait_us * F.col("message_count")))
+        cut_panes(arrivals, SUBSCRIPTION, delays=delays, check_crowding=crowding, waited=waited)
         .groupBy("subscription_id", quotient("delay_us", SECOND).cast("int").alias("delay_seconds"))
         .agg(
             F.count("*").alias("pane_count"),

@@ -3,6 +3,7 @@
 A row that opens a pane is an *anchor*, and each anchor decides which later row is the next one.
 A row may stand for a whole stretch of arrivals: if it becomes an anchor, the stretch ends with the
 anchor ``_exit_*``, ``_panes`` panes later. ``condense`` builds such rows and ``walk`` follows them.
+Given ``delays_us``, both work through every batch once for each of those.
 """
 
 from __future__ import annotations
@@ -40,34 +41,43 @@ class PaneRule:
         """The columns that hold the latest anchor and the number of its pane."""
         return [*self.axes("anchor_"), "anchor_number"]
 
+    def anchor_columns_at(self, delay_us: int) -> dict[str, str]:
+        """What each of ``anchor_columns`` is called for one delay, in a row that has the anchors of several."""
+        return {name: f"{name}_{delay_us}" for name in self.anchor_columns()}
 
-def condense(batches: Iterator[pa.RecordBatch], groups: Sequence[str], rule: PaneRule) -> Iterator[pa.RecordBatch]:
+
+def condense(
+    batches: Iterator[pa.RecordBatch], groups: Sequence[str], rule: PaneRule, delays_us: Sequence[int] = ()
+) -> Iterator[pa.RecordBatch]:
     """Reduce each group to the rows that could be its first anchor, with where each leads.
 
     ``_leads`` is 1 in the first row of a group. A group that spans batches is reduced as it comes
     in, so about one pane of it is in memory.
     """
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
+    pending_by_delay: dict[int | None, list[pa.RecordBatch]] = {}
+    for delay, batch in _per_delay(batches, rule, delays_us):
+        pending = pending_by_delay.setdefault(delay, [])
         pending.append(_with_columns(_with_exits(batch, rule), {"_leads": np.zeros(len(batch), np.int64)}))
         if sum(map(len, pending)) >= 2 * len(pending[0]):
             summary = _Rows(pa.concat_batches(pending), groups, rule).summary()
             unfinished = np.flatnonzero(_group_starts(summary, groups))[-1]
             yield summary.slice(0, unfinished)
-            pending = [summary.slice(unfinished)]
-    if pending:
+            pending_by_delay[delay] = [summary.slice(unfinished)]
+    for pending in pending_by_delay.values():
         yield _Rows(pa.concat_batches(pending), groups, rule).summary()
 
 
-def walk(batches: Iterator[pa.RecordBatch], groups: Sequence[str], rule: PaneRule) -> Iterator[pa.RecordBatch]:
+def walk(
+    batches: Iterator[pa.RecordBatch], groups: Sequence[str], rule: PaneRule, delays_us: Sequence[int] = ()
+) -> Iterator[pa.RecordBatch]:
     """Advance ``anchor_*`` from the anchor before each group to the anchor before each row."""
-    last_group = last_state = None
-    for batch in batches:
+    last_group, last_state = {}, {}
+    for delay, batch in _per_delay(batches, rule, delays_us):
         state = _matrix(batch, rule.anchor_columns())
-        if [batch[name][0] for name in groups] == last_group:
-            state[:, 0] = last_state
-        before, last_state = _Rows(_with_exits(batch, rule), groups, rule).anchors_before(state)
-        last_group = [batch[name][-1] for name in groups]
+        if [batch[name][0] for name in groups] == last_group.get(delay):
+            state[:, 0] = last_state[delay]
+        before, last_state[delay] = _Rows(_with_exits(batch, rule), groups, rule).anchors_before(state)
+        last_group[delay] = [batch[name][-1] for name in groups]
         yield _with_columns(batch, dict(zip(rule.anchor_columns(), before)))
 
 
@@ -196,6 +206,24 @@ class _Rows:
         return np.append(differs, True) | np.append(True, differs)
 
 
+def _per_delay(
+    batches: Iterator[pa.RecordBatch], rule: PaneRule, delays_us: Sequence[int]
+) -> Iterator[tuple[int | None, pa.RecordBatch]]:
+    """Each batch with each delay as its ``delay_us`` and with that delay's anchors, or just as it is."""
+    if not delays_us:
+        yield from ((None, batch) for batch in batches)
+        return
+    for batch in batches:
+        columns = dict(zip(batch.schema.names, batch.columns))
+        anchors = {
+            delay: {name: columns.pop(own) for name, own in rule.anchor_columns_at(delay).items() if own in columns}
+            for delay in delays_us
+        }
+        for delay in delays_us:
+            columns["delay_us"] = np.full(len(batch), delay, np.int64)
+            yield delay, pa.record_batch({**columns, **anchors[delay]})
+
+
 def _group_starts(batch: pa.RecordBatch, groups: Sequence[str]) -> np.ndarray:
     starts = np.arange(len(batch)) == 0
     for name in groups:

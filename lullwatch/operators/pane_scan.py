@@ -10,7 +10,8 @@ This is a prefix scan over blocks of time:
 3. Going down again, each level tells the blocks below it which pane is open when they begin.
 
 However busy a key is, a group therefore holds the distinct arrival times of a few pane lengths,
-and it streams through its task in batches.
+and it streams through its task in batches. Several delays over the same arrivals share the blocks
+of the longest one, so the arrivals are shuffled and sorted once for all of them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from lullwatch.functions.clock import END_OF_TIME, floor_to
 from lullwatch.operators import pane_kernel
 from lullwatch.operators.pane_kernel import PaneRule
-from lullwatch.session import input_bytes
+from lullwatch.session import input_bytes, shuffle_partitions
 
 # Widths are counted in pane lengths. They are built from primes, so that blocks do not keep
 # starting just when producers that run on the hour burst.
@@ -42,7 +43,11 @@ cloudpickle.register_pickle_by_value(pane_kernel)
 
 
 def find_anchors(
-    arrivals: DataFrame, keys: Sequence[str], rule: PaneRule = PaneRule(), longest_unit_us: int = LONGEST_UNIT_US
+    arrivals: DataFrame,
+    keys: Sequence[str],
+    rule: PaneRule = PaneRule(),
+    longest_unit_us: int = LONGEST_UNIT_US,
+    delays_us: Sequence[int] = (),
 ) -> DataFrame:
     """Tell each arrival which earlier arrival of its key last opened a pane.
 
@@ -52,10 +57,19 @@ def find_anchors(
 
     Rows that already stand for several arrivals bring their own ``rule.exit_columns()``. For the
     width of blocks, a pane counts as ``longest_unit_us`` at most, which never changes the result.
+
+    With ``delays_us``, every arrival is returned once for each of them, which replaces its ``delay_us``.
     """
-    unit = F.least("delay_us", F.lit(longest_unit_us))
+    unit = F.least(F.lit(max(delays_us)).cast("long") if delays_us else "delay_us", F.lit(longest_unit_us))
     levels = [floor_to(F.col("arrival_us"), unit * width) for width in block_widths(input_bytes(arrivals))]
-    return _scan(arrivals, keys, rule, levels).drop("_block", *rule.exit_columns())
+    return _scan(arrivals, keys, rule, levels, delays_us).drop("_block", *rule.exit_columns())
+
+
+def repeat_for_delays(rows: DataFrame, delays_us: Sequence[int]) -> DataFrame:
+    """Each row once with each of ``delays_us`` as its ``delay_us``."""
+    # Spark would fold a plain constant into one pass of the scan, which then could not share its shuffle.
+    delayed = rows.withColumn("delay_us", F.explode(F.lit(list(delays_us)).cast("array<long>")))
+    return delayed.withMetadata("delay_us", {"longest": max(delays_us)})
 
 
 def within_anchor_delay() -> Column:
@@ -76,9 +90,9 @@ def block_widths(size: int) -> list[int]:
     return widths
 
 
-def condense(blocks: DataFrame, keys: Sequence[str], rule: PaneRule) -> DataFrame:
-    """Summarize the rows of every key and ``_block``."""
-    return _per_block(blocks, keys, rule, pane_kernel.condense, [*rule.exit_columns(), "_leads"])
+def condense(blocks: DataFrame, keys: Sequence[str], rule: PaneRule, delays_us: Sequence[int] = ()) -> DataFrame:
+    """Summarize the rows of every key and ``_block``, at their own delay or at each of ``delays_us``."""
+    return _per_block(blocks, keys, rule, pane_kernel.condense, [*rule.exit_columns(), "_leads"], delays_us)
 
 
 def walk_from_start(summaries: DataFrame, keys: Sequence[str], rule: PaneRule) -> DataFrame:
@@ -87,22 +101,51 @@ def walk_from_start(summaries: DataFrame, keys: Sequence[str], rule: PaneRule) -
     return _per_block(summaries.withColumns(nothing_before), keys, rule, pane_kernel.walk)
 
 
-def _scan(rows: DataFrame, keys: Sequence[str], rule: PaneRule, levels: Sequence[Column]) -> DataFrame:
+def _scan(
+    rows: DataFrame, keys: Sequence[str], rule: PaneRule, levels: Sequence[Column], delays_us: Sequence[int] = ()
+) -> DataFrame:
     """``levels`` gives the start of a row's block at this level and at each one above."""
     if not levels:
         return walk_from_start(rows, keys, rule)
+    groups = [*keys, "_block"]
+    timeline = [*keys, "delay_us"] if delays_us else keys
     # Both passes and the join want this partitioning, so Spark shuffles the rows only once.
-    blocks = rows.withColumn("_block", levels[0]).repartition(*keys, "_block")
-    leading = _scan(condense(blocks, keys, rule), keys, rule, levels[1:]).where("_leads = 1")
-    incoming = leading.select(*keys, levels[0].alias("_block"), *rule.anchor_columns())
-    return _per_block(blocks.join(incoming, [*keys, "_block"], "left"), keys, rule, pane_kernel.walk)
+    blocks = _deal(rows.withColumn("_block", levels[0]), groups, delays_us)
+    leading = _scan(condense(blocks, keys, rule, delays_us), timeline, rule, levels[1:]).where("_leads = 1")
+    incoming = leading.select(*timeline, levels[0].alias("_block"), *rule.anchor_columns())
+    if delays_us:
+        incoming = _side_by_side(incoming, groups, rule, delays_us)
+    anchored = blocks.join(incoming, groups, "left")
+    return _per_block(anchored, keys, rule, pane_kernel.walk, rule.anchor_columns(), delays_us)
+
+
+def _deal(rows: DataFrame, groups: Sequence[str], delays_us: Sequence[int]) -> DataFrame:
+    """Spark merges partitions by their bytes, which would overfill tasks that repeat their rows for each delay."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *groups) if delays_us else rows.repartition(*groups)
+
+
+def _side_by_side(anchors: DataFrame, groups: Sequence[str], rule: PaneRule, delays_us: Sequence[int]) -> DataFrame:
+    """One row per group with the anchors of all delays, so that joining them does not repeat its arrivals."""
+    columns = [
+        F.max(F.when(F.col("delay_us") == delay, F.col(name))).alias(own)
+        for delay in delays_us
+        for name, own in rule.anchor_columns_at(delay).items()
+    ]
+    # The rows are shuffled while they are still narrow.
+    return _deal(anchors, groups, delays_us).groupBy(*groups).agg(*columns)
 
 
 def _per_block(
-    blocks: DataFrame, keys: Sequence[str], rule: PaneRule, kernel: Callable, added: Sequence[str] = ()
+    blocks: DataFrame,
+    keys: Sequence[str],
+    rule: PaneRule,
+    kernel: Callable,
+    added: Sequence[str] = (),
+    delays_us: Sequence[int] = (),
 ) -> DataFrame:
     groups = [*keys, "_block"]
-    types = {**dict(blocks.dtypes), **dict.fromkeys(added, "bigint")}
+    used_up = [own for delay in delays_us for own in rule.anchor_columns_at(delay).values()]
+    types = {name: kind for name, kind in blocks.dtypes if name not in used_up} | dict.fromkeys(added, "bigint")
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
-    ordered = blocks.repartition(*groups).sortWithinPartitions(*groups, *rule.axes())
-    return ordered.mapInArrow(partial(kernel, groups=groups, rule=rule), schema)
+    ordered = _deal(blocks, groups, delays_us).sortWithinPartitions(*groups, *rule.axes())
+    return ordered.mapInArrow(partial(kernel, groups=groups, rule=rule, delays_us=delays_us), schema)

@@ -17,7 +17,7 @@ from lullwatch.functions.clock import MILLISECOND, duration_us, quotient
 from lullwatch.operators import crowded_panes
 from lullwatch.operators.joins import explode_range, join_weighted
 from lullwatch.operators.pane_kernel import PaneRule
-from lullwatch.operators.pane_scan import find_anchors, within_anchor_delay
+from lullwatch.operators.pane_scan import find_anchors, repeat_for_delays, within_anchor_delay
 from lullwatch.operators.timeline import max_before, running, sum_before
 from lullwatch.session import cut_lineage
 
@@ -37,29 +37,45 @@ def tally_arrivals(messages: DataFrame, keys: Sequence[str] = (), **measures: Co
 
 def with_delay(rows: DataFrame, delay_seconds: int, *other_delays: int) -> DataFrame:
     """Give all rows the same ``delay_us``, or repeat them for several. Less than a second is refused."""
-    delays = sorted({duration_us(seconds, "delay_seconds") for seconds in (delay_seconds, *other_delays)})
-    # Spark would fold a plain constant into one pass of the scan, which then could not share its shuffle.
-    delayed = rows.withColumn("delay_us", F.explode(F.lit(delays).cast("array<long>")))
-    return delayed.withMetadata("delay_us", {"longest": delays[-1]})
+    return repeat_for_delays(rows, _delays_us([delay_seconds, *other_delays]))
 
 
-def cut_panes(arrivals: DataFrame, keys: Sequence[str] = (), **measures: Column) -> DataFrame:
+def may_crowd(messages: DataFrame, keys: Sequence[str] = ()) -> bool:
+    """Whether messages, which carry their key's ``delay_us``, are enough to crowd a pane if no two tie.
+
+    This shuffles only counts, whereas the exact check in ``cut_panes`` computes its arrivals a second time.
+    """
+    return crowded_panes.any_crowded(messages.withColumn("arrival_us", F.unix_micros("arrival_ts")), keys)
+
+
+def cut_panes(
+    arrivals: DataFrame,
+    keys: Sequence[str] = (),
+    *,
+    delays: Sequence[int] = (),
+    check_crowding: bool = True,
+    **measures: Column,
+) -> DataFrame:
     """Group tallied arrivals, which carry their key's ``delay_us``, into panes.
 
     Returns the keys, ``PANE_COLUMNS``, ``message_count`` and the aggregates ``measures``.
+
+    With ``delays``, in seconds, the arrivals carry the longest of them. They are cut once for each, and
+    the result has ``delay_us`` as one more key. Pass what ``may_crowd`` found as ``check_crowding``.
     """
+    timeline = crowded_panes.timeline_of(keys)
     opens = ~within_anchor_delay()
     opening = F.when(opens, F.col("arrival_us")).otherwise(F.col("anchor_arrival_us"))
     pane = (F.col("anchor_number") + opens.cast("long"), opening, opening + F.col("delay_us"))
     # A pane's times are not grouped by, so that they stay out of the shuffle where nothing uses them.
     totals = {"pane_open_us": F.min("pane_open_us"), "message_count": F.sum("message_count"), **measures}
     return (
-        crowded_panes.find_anchors(arrivals, keys)
+        crowded_panes.find_anchors(arrivals, keys, _delays_us(delays), check_crowding)
         .withColumns(dict(zip(PANE_COLUMNS, pane)))
-        .groupBy(*crowded_panes.timeline_of(keys), "pane_number")
+        .groupBy(*timeline, "pane_number")
         .agg(*_named(totals))
         .withColumn("pane_close_us", F.col("pane_open_us") + F.col("delay_us"))
-        .select(*keys, *PANE_COLUMNS, "message_count", *measures)
+        .select(*(timeline if delays else keys), *PANE_COLUMNS, "message_count", *measures)
     )
 
 
@@ -201,5 +217,9 @@ def _share_among_panes(instants: DataFrame, keys: Sequence[str], capacity: int)
     )
 
 
+def _delays_us(delays: Sequence[int]) -> list[int]:
+    return sorted({duration_us(seconds, "delay_seconds") for seconds in delays})
+
+
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

@@ -150,5 +150,10 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """``spark.sql.shuffle.partitions``, or the number that adaptive execution starts from in its place."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def _is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"

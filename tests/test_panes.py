@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import DAY, MILLISECOND, SECOND
-from lullwatch.operators import crowded_panes, joins, pane_scan, panes
+from lullwatch.operators import crowded_panes, idleness, joins, pane_scan, panes
 from tests import brute_force
 from tests.compare import tuples
 
@@ -65,6 +65,25 @@ def test_keyed_panes_match_a_sequential_scan(spark, traffic, scan_shape, delay_s
     assert tuples(found) == expected(traffic, brute_force.plain_panes, delay_seconds * SECOND)
 
 
+def assert_each_delay_has_its_own_panes(spark, traffic, delays):
+    arrivals = panes.with_delay(panes.tally_arrivals(log_of(spark, traffic), ["key"]), max(delays))
+    assert tuples(panes.cut_panes(arrivals, ["key"], delays=delays)) == sorted(
+        (key, seconds * SECOND, *pane)
+        for seconds in set(delays)
+        for key, *pane in expected(traffic, brute_force.plain_panes, seconds * SECOND)
+    )
+
+
+def test_delays_that_share_a_scan_each_match_a_sequential_one(spark, traffic, scan_shape):
+    assert_each_delay_has_its_own_panes(spark, traffic, [7, 1, 3, 3])
+
+
+def test_delays_share_a_scan_beside_crowded_keys(spark, traffic, monkeypatch):
+    monkeypatch.setattr(crowded_panes, "CHECK_FROM_BYTES", 0)
+    monkeypatch.setattr(crowded_panes, "MAX_PANE_TIMES", 25)
+    assert_each_delay_has_its_own_panes(spark, traffic, [1, 7])
+
+
 def test_unkeyed_panes_match_a_sequential_scan(spark, traffic, scan_shape):
     everything = [time for times in traffic.values() for time in times]
     assert tuples(panes.count_per_pane(log_of(spark, traffic))) == brute_force.plain_panes(everything, DELAY)
@@ -123,6 +142,20 @@ def test_nulls_are_refused_and_not_miscounted(spark, times_by_key):
         panes.count_per_pane(log_of(spark, times_by_key), ["key"]).collect()
 
 
+@pytest.mark.parametrize("times_by_key", [{None: [1]}, {"key": [None]}])
+def test_the_sweep_refuses_nulls_too(spark, times_by_key):
+    with pytest.raises((PythonException, Py4JJavaError), match="panes cannot be cut"):
+        idleness.sweep_delays(log_of(spark, times_by_key).withColumnRenamed("key", "subscription_id")).collect()
+
+
+@pytest.mark.parametrize(
+    ("seconds", "rows"), [([], []), ([-1, -1, 0, 2], [("key", 1, 3, 2, 2, 1.0), ("key", 3, 2, 1, 3, 2.75)])]
+)
+def test_the_sweep_counts_copies_and_takes_an_empty_log(spark, seconds, rows):
+    log = log_of(spark, {"key": [second * SECOND for second in seconds]}).withColumnRenamed("key", "subscription_id")
+    assert tuples(idleness.sweep_delays(log, [3, 1])) == rows
+
+
 def test_the_longest_delay_and_the_widest_span_of_time_do_not_overflow(spark, scan_shape):
     times, delay_seconds = {"key": [year * 365 * DAY for year in range(-1900, 8000, 25)]}, 2**31 - 1
     found = panes.count_per_pane(log_of(spark, times), ["key"], delay_seconds)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lullwatch import session
-from lullwatch.operators import joins, reconciliation, timeline, topology
+from lullwatch.functions.clock import SECOND
+from lullwatch.operators import crowded_panes, joins, reconciliation, timeline, topology
 from lullwatch.operators.pane_scan import find_anchors
 from lullwatch.operators.panes import assign_panes, tally_arrivals, with_delay
 from lullwatch.plans import audits, idleness, panes, traffic
@@ -21,6 +22,18 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows):
+    """How many rows the shuffles of ``rows`` write. Adaptive execution must be off."""
+
+    def written(node):
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def largest_task_share(rows):
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -58,6 +71,26 @@ def test_the_pane_scan_reads_one_column_once_and_shares_its_shuffle(spark, data_
     assert re.search(r"ReusedExchange .*hashpartitioning\(_block", plan)
 
 
+def test_one_busy_key_is_scanned_by_many_tasks_for_several_delays(spark, no_runtime_help):
+    arrivals = with_delay(tally_arrivals(one_key(spark, F.col("id") * 500), ["key"]), 5)
+    assert largest_task_share(find_anchors(arrivals, ["key"], delays_us=[SECOND, 5 * SECOND])) < 0.25
+
+
+def test_the_sweep_shuffles_an_arrival_once_for_all_delays(spark, tmp_path, no_runtime_help):
+    log = [message(number, 1000 + number / 500) for number in range(5000)]
+    # Once to be tallied and once to be scanned.
+    assert shuffled_rows(idleness.pane_delay_sweep(spark, write_tables(tmp_path, messages=log))) < 2.1 * len(log)
+
+
+@pytest.mark.parametrize("job", [idleness.pane_delay_sweep])
+def test_crowding_is_ruled_out_without_tallying_arrivals(spark, awkward_dir, monkeypatch, job):
+    checked, crowded = [], crowded_panes._crowded
+    monkeypatch.setattr(crowded_panes, "CHECK_FROM_BYTES", 0)
+    monkeypatch.setattr(crowded_panes, "_crowded", lambda rows, keys: checked.append(rows) or crowded(rows, keys))
+    job(spark, awkward_dir)
+    assert ["message_count" in rows.columns for rows in checked] == [False]
+
+
 def test_the_times_of_panes_are_not_shuffled_where_only_their_totals_count(spark, awkward_dir):
     plan = final_plan(idleness.pane_delay_sweep(spark, awkward_dir))
     shuffled = "\n".join(re.findall(r"HashAggregate.*partial_.*", plan))
