@@ -118,6 +118,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def compute_observed(rows: DataFrame, name: str) -> object:
+    """Compute ``rows``, and return the value that ``observe(name, ...)`` took on the way.
+
+    That is None if the step is not in the final plan, as when Spark finds that a join above it is empty.
+    """
+    counted = rows.groupBy().count()
+    counted.collect()
+    found = counted._jdf.queryExecution().observedMetrics().get(name)
+    return found.get().get(0) if found.isDefined() else None
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting another value for the work that runs inside."""

@@ -12,8 +12,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from lullwatch.functions.clock import MILLISECOND, duration_us
-from lullwatch.operators.panes import cut_panes, tally_arrivals
-from lullwatch.session import cached
+from lullwatch.operators.panes import cut_panes, may_crowd, tally_arrivals
+from lullwatch.session import cached, compute_observed
 from lullwatch.streaming.branches import IDLE_BATCHES, Branch, MicroBatch
 from lullwatch.streaming.recorded import ClockStep
 
@@ -33,10 +33,14 @@ def recorded_panes(
     """
 
     def handle(batch: MicroBatch) -> None:
-        step = ClockStep(batch)
-        arrivals = step.with_carried(tally_arrivals(step.rows, keys))
-        fired = F.col("pane_close_us") <= step.now_us
-        with cached(cut_panes(add_delay(arrivals), keys).drop("pane_number")) as panes:
+        step = ClockStep(batch, advance=False)
+        watched = step.rows.observe("latest_us", F.unix_micros(F.max("arrival_ts")))
+        arrivals = add_delay(step.with_carried(tally_arrivals(watched, keys)))
+        crowding = may_crowd(add_delay(step.rows), keys)
+        with cached(cut_panes(arrivals, keys, check_crowding=crowding).drop("pane_number")) as panes:
+            # One pass moves the clock and fills the cache, before several readers can each start to fill it.
+            step.advance(compute_observed(panes, "latest_us"))
+            fired = F.col("pane_close_us") <= step.now_us
             on_fired(panes.where(fired), batch.name)
             step.finish(panes.where(~fired).select(*keys, F.col("pane_open_us").alias("arrival_us"), "message_count"))
 

@@ -24,10 +24,10 @@ class ClockStep:
     """A batch that moves the recorded clock from ``previous_us`` to ``now_us``.
 
     The clock never runs backwards: in ``rows``, an arrival before ``previous_us`` is moved up to it.
-    Every batch must call ``finish`` last.
+    With ``advance=False``, ``now_us`` is left to a later call of ``advance``. Every batch must call ``finish`` last.
     """
 
-    def __init__(self, batch: MicroBatch) -> None:
+    def __init__(self, batch: MicroBatch, advance: bool = True) -> None:
         self._batch = batch
         self._previous = [self._name(-1)] if batch.number else []
         notes = batch.state.read_json(f"{self._name(-1)}/_notes.json") if batch.number else {}
@@ -36,9 +36,16 @@ class ClockStep:
         self._held = {name: last for name, last in notes.get("held", {}).items() if last > self.previous_us}
         self._drained = notes.get("held", {}).keys() - self._held.keys()
         arrival_us = F.greatest(F.unix_micros("arrival_ts"), F.lit(self.previous_us))
-        self.rows = batch.rows.withColumn("arrival_ts", F.timestamp_micros(arrival_us))
-        latest = batch.rows.withColumns(required(["arrival_ts"])).agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
-        self.now_us = self.previous_us if latest is None else max(latest, self.previous_us)
+        self._checked = batch.rows.withColumns(required(["arrival_ts"]))
+        self.rows = self._checked.withColumn("arrival_ts", F.timestamp_micros(arrival_us))
+        if advance:
+            self.advance()
+
+    def advance(self, latest_us: int | None = None) -> None:
+        """Set ``now_us`` from the batch's latest arrival. Unless that is given, the batch is read to find it."""
+        if latest_us is None:
+            latest_us = self._checked.agg(F.unix_micros(F.max("arrival_ts"))).first()[0]
+        self.now_us = self.previous_us if latest_us is None else max(latest_us, self.previous_us)
 
     def carried(self, schema: StructType) -> DataFrame:
         """The rows that the previous batch passed to ``finish``."""

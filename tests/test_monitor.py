@@ -10,11 +10,12 @@ from lullwatch.functions.clock import SECOND
 from lullwatch.operators.panes import with_delay
 from lullwatch.plans import monitoring
 from lullwatch.schemas import MESSAGES
+from lullwatch.sources.folders import Folder
 from lullwatch.sources.results import AppendTable
 from lullwatch.sources.topics import SEGMENT_SECONDS, Topic
 from lullwatch.streaming import branches
-from lullwatch.streaming.branches import read_until, run
-from lullwatch.streaming.monitor import Monitor
+from lullwatch.streaming.branches import MicroBatch, read_until, run
+from lullwatch.streaming.monitor import OUTBOX_COLUMNS, Monitor, monitor_all
 from lullwatch.streaming.panes import LIVE_PANES, recorded_panes
 from tests.compare import tuples
 from tests.tables import frame, message, write_tables
@@ -106,6 +107,50 @@ def test_rejected_messages_are_kept_with_their_reason(spark, tmp_path):
     ]
 
 
+def test_the_clock_and_the_panes_share_one_read_of_a_batch(spark, tmp_path):
+    log, reads = arrivals(spark, *TIMELINE), spark.sparkContext.accumulator(0)
+    counts = AppendTable(spark, tmp_path / "counts", PANE_COUNTS)
+
+    def note_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    (branch,) = counting(counts)(log)
+    rows = branch.stream.mapInArrow(note_reads, branch.stream.schema)
+    branch.handle(MicroBatch(rows, 0, "first", Folder(spark, tmp_path / "state")))
+    assert tuples(counts.read()) == [(SECOND, 3), (7 * SECOND, 2), (12 * SECOND, 1)]
+    assert reads.value == len(TIMELINE)
+
+
+def test_a_rejected_heartbeat_is_kept_and_moves_the_clock(spark, tmp_path):
+    log = [message(1, 0, None)] * 2 + [message(2, 5, b"dummy"), message(3, 10, b"dummy", subscription_id=2)]
+    data_dir = write_tables(tmp_path, messages=log, subscriptions=[(1, "no settings", None, None, None, None)])
+    assert tuples(monitoring.monitor_subscriptions(spark, data_dir)) == [
+        (1, "forward", None, 2),
+        (1, "heartbeat", None, 2),
+        (1, "idle", None, 1),
+        (2, "rejected", None, 1),
+    ]
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_batches_without_monitored_rows_keep_or_fire_an_open_pane(spark, tmp_path, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    outbox, state = Topic(spark, tmp_path / "outbox", OUTBOX_COLUMNS), Folder(spark, tmp_path / "state")
+    subscriptions = frame(spark, "subscriptions", [(1, "fine", 1, 5, 2, 3), (2, "bad", 1, 0, 2, 3)])
+    _, branch = monitor_all(arrivals(spark), subscriptions, outbox, AppendTable(spark, tmp_path / "rejects", MESSAGES))
+
+    def deliver(number, *log):
+        rows = frame(spark, "messages", log).select(*branch.stream.columns)
+        branch.handle(MicroBatch(rows, number, str(number), state))
+        return sent(outbox)
+
+    assert deliver(0, message(1, 0), message(2, 4, subscription_id=3)) == []
+    assert deliver(1) == []
+    assert deliver(2, message(3, 5, subscription_id=2)) == [(5, b"1"), (5, b"dummy")]
+
+
 @pytest.mark.parametrize("seconds", [(1,), tuple(TIMELINE)])
 def test_the_live_monitor_keeps_signalling_through_silence(spark, tmp_path, seconds):
     data_dir = write_tables(tmp_path, messages=[message(second, second, TIMELINE[second]) for second in seconds])

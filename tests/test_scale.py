@@ -11,7 +11,7 @@ from lullwatch.functions.clock import SECOND
 from lullwatch.operators import crowded_panes, joins, reconciliation, timeline, topology
 from lullwatch.operators.pane_scan import find_anchors
 from lullwatch.operators.panes import assign_panes, tally_arrivals, with_delay
-from lullwatch.plans import audits, idleness, panes, traffic
+from lullwatch.plans import audits, idleness, monitoring, panes, traffic
 from tests.tables import message, write_tables
 
 ROWS = 60_000
@@ -82,7 +82,7 @@ def test_the_sweep_shuffles_an_arrival_once_for_all_delays(spark, tmp_path, no_r
     assert shuffled_rows(idleness.pane_delay_sweep(spark, write_tables(tmp_path, messages=log))) < 2.1 * len(log)
 
 
-@pytest.mark.parametrize("job", [idleness.pane_delay_sweep])
+@pytest.mark.parametrize("job", [idleness.pane_delay_sweep, monitoring.monitor_subscriptions])
 def test_crowding_is_ruled_out_without_tallying_arrivals(spark, awkward_dir, monkeypatch, job):
     checked, crowded = [], crowded_panes._crowded
     monkeypatch.setattr(crowded_panes, "CHECK_FROM_BYTES", 0)
