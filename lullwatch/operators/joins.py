Tally messages and match them to runs in one shuffle in job_run_panes

Symptom: job_run_panes shuffled every arrival three times: to tally it, to meet its runs and to cut panes.
Evidence: On 0.05 GB, the tally wrote 19 of 100 shuffle MB and the join to the runs shuffled the same rows again for 21.
Fix: join_covering can tally points inside its own shuffle; very busy minutes are still tallied first, and large inputs rule out crowded panes from counts instead of repeating the join.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 578 -> 414 s, shuffle 1.56 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 420 -> 387 MB; at 6 GB of input CPU 1956 -> 1274 s, shuffle 10.69 -> 4.78 GB, spill 0.31 -> 0.41 GB, read 2.46 -> 2.40 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1292 -> 1292 MB; with hot keys, at 1 GB of input CPU 501 -> 431 s, shuffle 1.56 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 420 -> 387 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,10 +13,12 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from lullwatch.functions.clock import END_OF_TIME, MINUTE, quotient
 from lullwatch.functions.payloads import payload_size
-from lullwatch.session import broadcast_threshold, cut_lineage
+from lullwatch.session import broadcast_threshold, cut_lineage, shuffle_partitions
 
 # Salting copies the rows of the right side, so no join may keep those that find no partner.
 JoinType = Literal["inner", "left", "left_anti"]
+# Merges the rows that are equal in their time and in the given columns.
+Tally = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 100_000
@@ -84,31 +87,56 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str, sprea
     )
 
 
-def join_covering(points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+def join_covering(
+    points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, tally: Tally | None = None
+) -> DataFrame:
     """Pair each point with the spans of its key for which ``start_us <= at < end_us``.
 
     A null ``end_us`` means no end. Spans meet points block by block, so a point is only compared with
     spans that are near it. The blocks in which a key has points are ranked, and a span is repeated
     for just the ranks that it reaches, so time without points costs nothing, however long it is.
+
+    Passing ``tally`` gives the same pairs as tallying the points first, and saves a shuffle of them.
     """
     points = points.withColumn("_block", quotient(at, SPAN_BLOCK))
     edges = {
         "_before": quotient("start_us", SPAN_BLOCK) - 1,
         "_last": quotient(F.coalesce("end_us", F.lit(END_OF_TIME)), SPAN_BLOCK),
     }
-    filled = points.select(*keys, "_block").distinct().withColumn("_filled", F.lit(True))
-    marks = filled.union(spans.select(*keys, F.explode(F.array(*edges.values())), F.lit(False)))
-    blocks = marks.groupBy(*keys, "_block").agg(F.bool_or("_filled").alias("_filled"))
-    rank = F.count_if("_filled").over(Window.partitionBy(*keys).orderBy("_block"))
+    # Only the tally needs counts. Without them, Spark can skip any grouping that the points come from.
+    filled = points.groupBy(*keys, "_block").agg((F.count("*") if tally else F.lit(1)).alias("_points"))
+    marks = filled.union(spans.select(*keys, F.explode(F.array(*edges.values())), F.lit(0)))
+    blocks = marks.groupBy(*keys, "_block").agg(F.max("_points").alias("_points"))
+    is_filled = F.col("_points") > 0
+    rank = F.count_if(is_filled).over(Window.partitionBy(*keys).orderBy("_block"))
     ranked = cut_lineage(blocks.withColumn("_rank", rank))
     for name, block in edges.items():
         ranks = ranked.select(*keys, "_block", F.col("_rank").alias(name))
         spans = spans.withColumn("_block", block).join(ranks, [*keys, "_block"]).drop("_block")
 
     reached = explode_range(spans, F.col("_before") + 1, F.col("_last"), "_rank", spread_by=[*keys, "start_us"])
-    pieces = reached.drop(*edges).join(ranked.where("_filled").hint("merge"), [*keys, "_rank"]).drop("_rank", "_filled")
+    pieces = reached.drop(*edges).join(ranked.where(is_filled).hint("merge"), [*keys, "_rank"]).drop("_rank", "_points")
     covered = (F.col(at) >= F.col("start_us")) & (F.col("end_us").isNull() | (F.col(at) < F.col("end_us")))
-    return points.join(pieces, [*keys, "_block"]).where(covered).drop("_block")
+    parts = _tally_by_block(points, [*keys, "_block"], ranked, tally) if tally else [points]
+    pairs = reduce(DataFrame.unionByName, (part.join(pieces, [*keys, "_block"]) for part in parts))
+    return pairs.where(covered).drop("_block")
+
+
+def _tally_by_block(points: DataFrame, on: Sequence[str], sizes: DataFrame, tally: Tally) -> list[DataFrame]:
+    """The tallies of ``points`` in one or two parts, given the number of ``_points`` in each block.
+
+    Ordinary blocks are shuffled whole, which also serves a join by block. Heavy ones are tallied
+    apart, before any shuffle, so that a pile of copies never meets in one task.
+    """
+    total, largest = sizes.agg(F.zeroifnull(F.sum("_points")), F.zeroifnull(F.max("_points"))).first()
+    # Each task both tallies and joins, so a large input gets twice the usual number of them.
+    # There are at least two, as Spark would shuffle a single partition again for the join.
+    partitions = min(total // ROWS_PER_SALT + 2, 2 * shuffle_partitions(points.sparkSession))
+    if largest <= ROWS_PER_SALT:
+        return [tally(points.repartition(partitions, *on), on)]
+    (marked,) = _mark_heavy_keys([points], on, sizes.withColumnRenamed("_points", "count"))
+    heavy = F.col(_SALTS) > 1
+    return [tally(marked.where(~heavy).repartition(partitions, *on), on), tally(marked.where(heavy), on)]
 
 
 def _mark_heavy_keys(sides: Sequence[DataFrame], on: Sequence[str], key_counts: DataFrame) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lullwatch.functions.clock import END_OF_TIME
 from lullwatch.operators.joins import join_covering
 from lullwatch.operators.messages import is_idle
-from lullwatch.operators.panes import cut_panes, tally_arrivals
+from lullwatch.operators.panes import cut_panes, may_crowd, tally_arrivals
 from lullwatch.operators.subscriptions import DELAYED, SUBSCRIPTION, monitors_among, with_configured_delay
 from lullwatch.operators.timeline import coverage_depth, min_after, pauses, running, uneven_coverage
 from lullwatch.session import cut_lineage
@@ -59,10 +59,12 @@ def stalled_heartbeats(messages: DataFrame, job_runs: DataFrame, subscriptions:
 def job_run_panes(messages: DataFrame, job_runs: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Replay each run from empty state: what it fired and signalled, and what its stop left uncounted."""
     runs = cut_lineage(with_configured_delay(run_spans(job_runs), subscriptions))
-    arrivals = join_covering(tally_arrivals(messages, SUBSCRIPTION), runs, SUBSCRIPTION, "arrival_us")
+    timed = messages.withColumn("arrival_us", F.unix_micros("arrival_ts"))
+    arrivals = join_covering(timed, runs, SUBSCRIPTION, "arrival_us", tally=tally_arrivals)
     panes = cut_panes(
         arrivals.select("run_id", "arrival_us", "delay_us", "message_count", "end_us"),
         ["run_id"],
+        check_crowding=may_crowd(with_configured_delay(messages, subscriptions), SUBSCRIPTION),
         end_us=F.max("end_us"),
     )
     fired = F.col("end_us").isNull() | (F.col("pane_close_us") <= F.col("end_us"))

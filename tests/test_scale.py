@@ -82,7 +82,21 @@ def test_the_sweep_shuffles_an_arrival_once_for_all_delays(spark, tmp_path, no_r
     assert shuffled_rows(idleness.pane_delay_sweep(spark, write_tables(tmp_path, messages=log))) < 2.1 * len(log)
 
 
-@pytest.mark.parametrize("job", [idleness.pane_delay_sweep, monitoring.monitor_subscriptions])
+def test_messages_are_tallied_and_meet_their_runs_in_one_shuffle(spark, tmp_path, no_runtime_help):
+    log = [message(number, 1000 + number / 500) for number in range(5000)]
+    data_dir = write_tables(tmp_path, messages=log, job_runs=[(1, 1, 0, None, None)])
+    # Once to meet the runs and once to be scanned.
+    assert shuffled_rows(idleness.job_run_panes(spark, data_dir)) < 2.1 * len(log)
+
+
+def test_a_pile_of_copies_is_tallied_before_it_is_shuffled_to_its_spans(spark, no_runtime_help, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1000)
+    copies = one_key(spark, F.col("id") % 1).withColumn("arrival_us", F.unix_micros("arrival_ts"))
+    spans = spark.createDataFrame([(0, 0, None)], "key long, start_us long, end_us long")
+    assert shuffled_rows(joins.join_covering(copies, spans, ["key"], "arrival_us", tally_arrivals)) < ROWS / 100
+
+
+@pytest.mark.parametrize("job", [idleness.pane_delay_sweep, idleness.job_run_panes, monitoring.monitor_subscriptions])
 def test_crowding_is_ruled_out_without_tallying_arrivals(spark, awkward_dir, monkeypatch, job):
     checked, crowded = [], crowded_panes._crowded
     monkeypatch.setattr(crowded_panes, "CHECK_FROM_BYTES", 0)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lullwatch.functions.clock import DAY, HOUR, MINUTE, SECOND
 from lullwatch.operators import joins, timeline
+from lullwatch.operators.panes import tally_arrivals
 from tests.compare import tuples
 
 
@@ -83,6 +84,19 @@ def test_points_meet_exactly_the_spans_that_cover_them(spark, times):
     )
 
 
+@pytest.mark.parametrize("heavy_above", [3, 1000])
+def test_tallying_in_the_join_keeps_copies_and_drops_nulls_like_tallying_first(spark, monkeypatch, heavy_above):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", heavy_above)
+    rows = [("a", 0)] * 5 + [("a", -1), ("a", HOUR), ("a", HOUR), ("b", 0)] + [("a", None), (None, 0)] * 4
+    points = spark.createDataFrame(rows, "key string, arrival_us long")
+    points = points.withColumn("arrival_ts", F.timestamp_micros("arrival_us"))
+    bounds = [("a", 0, None), ("a", 0, None), ("a", -1, 0), ("a", 0, 0), ("a", None, None), (None, 0, None)]
+    spans = spark.createDataFrame(bounds, "key string, start_us long, end_us long")
+    pairs = [("a", -1, 1, -1, 0)] + [("a", 0, 5, 0, None)] * 2 + [("a", HOUR, 2, 0, None)] * 2
+    assert tuples(joins.join_covering(points, spans, ["key"], "arrival_us", tally_arrivals)) == pairs
+    assert tuples(joins.join_covering(tally_arrivals(points, ["key"]), spans, ["key"], "arrival_us")) == pairs
+
+
 def test_a_span_is_not_repeated_for_time_without_points(spark, monkeypatch):
     pieces, explode = [], joins.explode_range
     monkeypatch.setattr(joins, "explode_range", lambda *a, **named: pieces.append(explode(*a, **named)) or pieces[-1])
