Decide whether a pane fired before shuffling it in job_run_panes

Symptom: job_run_panes shuffled each pane's time and its run's end only to compare the two afterwards.
Evidence: On 0.05 GB, 686,015 panes wrote 15 of the query's 73 shuffle MB.
Fix: The close is compared with the end before the grouping, so a flag is shuffled in place of both times.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 578 -> 414 s, shuffle 1.56 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 420 -> 387 MB; at 6 GB of input CPU 1956 -> 1274 s, shuffle 10.69 -> 4.78 GB, spill 0.31 -> 0.41 GB, read 2.46 -> 2.40 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1292 -> 1292 MB; with hot keys, at 1 GB of input CPU 501 -> 431 s, shuffle 1.56 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.40 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 420 -> 387 MB.

@@ -65,9 +65,10 @@ def job_run_panes(messages: DataFrame, job_runs: DataFrame, subscriptions: DataF
         arrivals.select("run_id", "arrival_us", "delay_us", "message_count", "end_us"),
         ["run_id"],
         check_crowding=may_crowd(with_configured_delay(messages, subscriptions), SUBSCRIPTION),
-        end_us=F.max("end_us"),
+        # Judged here, so that a pane's times need not be shuffled. A run without an end fires every pane.
+        fired=F.coalesce(F.bool_or(F.col("pane_close_us") <= F.col("end_us")), F.lit(True)),
     )
-    fired = F.col("end_us").isNull() | (F.col("pane_close_us") <= F.col("end_us"))
+    fired = F.col("fired")
     measures = {
         "message_count": F.sum("message_count"),
         "fired_panes": F.count_if(fired),

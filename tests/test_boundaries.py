@@ -95,6 +95,12 @@ def test_a_pane_that_closes_as_its_run_ends_still_fires(result):
     assert found == [(1, 2, 1, 0, 0), (2, 2, 0, 0, 2), (3, 1, 0, 0, 1), (4, 0, 0, 0, 0), (5, 1, 1, 1, 0)]
 
 
+def test_runs_that_share_an_id_are_counted_together_and_judged_by_the_latest_known_end(result):
+    log = [message(1, second) for second in (1, 10, 20)]
+    runs = [launch(1, 0, 3), launch(1, 0, 12), launch(1, 0, None)]
+    assert result(idleness.job_run_panes, messages=log, job_runs=runs) == [(1, 1, None, 6, 2, 1, 2)] * 3
+
+
 def test_a_forwarded_text_matches_from_its_arrival_to_exactly_a_minute_later(result):
     sent = {b"at once": 10, b"too early": 20, b"just in time": 30, b"too late": 40}
     published = {b"at once": 10, b"too early": 20 - TICK, b"just in time": 90, b"too late": 100 + TICK}

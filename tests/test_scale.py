@@ -105,8 +105,9 @@ def test_crowding_is_ruled_out_without_tallying_arrivals(spark, awkward_dir, mon
     assert ["message_count" in rows.columns for rows in checked] == [False]
 
 
-def test_the_times_of_panes_are_not_shuffled_where_only_their_totals_count(spark, awkward_dir):
-    plan = final_plan(idleness.pane_delay_sweep(spark, awkward_dir))
+@pytest.mark.parametrize("job", [idleness.pane_delay_sweep, idleness.job_run_panes])
+def test_the_times_of_panes_are_not_shuffled_where_only_their_totals_count(spark, awkward_dir, job):
+    plan = final_plan(job(spark, awkward_dir))
     shuffled = "\n".join(re.findall(r"HashAggregate.*partial_.*", plan))
     assert "pane_number" in shuffled
     assert not re.search(r"keys=\[[^]]*pane_(open|close)_us|pane_open_us", shuffled)
